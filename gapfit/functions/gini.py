@@ -1,0 +1,54 @@
+"""Score the splits of one feature from its class counts."""
+
+import numpy as np
+
+from gapfit.functions.batches import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+
+def impurity(class_rows: np.ndarray) -> float:
+    """The Gini impurity of rows with these class counts."""
+    return float(1 - class_rows @ class_rows / class_rows.sum() ** 2)
+
+
+def gain(left: np.ndarray, right: np.ndarray) -> float:
+    """By how much dividing rows into these two sides lowers their weighted impurity."""
+    left_rows, right_rows = left.sum(), right.sum()
+    if not left_rows or not right_rows:
+        return 0.0
+    contrast = left / left_rows - right / right_rows
+    return float(contrast @ contrast * left_rows * right_rows / (left_rows + right_rows) ** 2)
+
+
+def best_split(
+    values: np.ndarray, classes: np.ndarray, rows: np.ndarray, is_code: bool
+) -> tuple[int, np.ndarray, np.ndarray]:
+    """The best value to split at, and the class counts to its left and right.
+
+    Entry ``i`` says that ``rows[i]`` rows have ``values[i]`` and class number ``classes[i]``. Bins
+    up to the chosen one go left; a chosen code goes right on its own.
+    """
+    candidates, candidate = np.unique(values, return_inverse=True)
+    rows = rows.astype(float)
+    totals = np.bincount(classes, rows)
+    if is_code:
+        # There may be many codes and many classes, so no matrix of the two is built.
+        apart, squares = np.bincount(candidate, rows), np.bincount(candidate, rows**2)
+        other_squares = totals @ totals - np.bincount(candidate, rows * (2 * totals[classes] - rows))
+    else:
+        below = np.zeros((len(candidates), len(totals)))
+        below[candidate, classes] = rows
+        below = below.cumsum(axis=0)
+        apart, squares = below.sum(axis=1), (below**2).sum(axis=1)
+        other_squares = ((totals - below) ** 2).sum(axis=1)
+    others = totals.sum() - apart
+    purity = squares / apart + np.clip(other_squares, 0, others**2) / np.maximum(others, 1)
+    best = candidates[purity.argmax()]
+    left = np.bincount(classes, rows * goes_left(values, best, is_code))
+    return int(best), left, totals - left
+
+
+def goes_left(values: np.ndarray, split_value: int, is_code: bool) -> np.ndarray:
+    """Which of the bins or codes a split sends to its left child."""
+    return values != split_value if is_code else values <= split_value

@@ -7,15 +7,14 @@ column such as a latitude in millionths of a degree.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import cloudpickle
 
-# Tasks receive these classes with their closure, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from gapfit.functions.batches import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # Variance below this share of the largest is floating-point noise, not information.
 NOISE = 1e-12

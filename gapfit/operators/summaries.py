@@ -5,7 +5,6 @@ that holds most of the rows costs no more than any other. A second stage merges
 summaries down to at most `MERGE_GROUPS` per group, however many partitions the input has.
 """
 
-import sys
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import combinations
@@ -13,25 +12,23 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from gapfit.functions.batches import gather, ship_with_tasks
 from gapfit.functions.moments import Moments, PairMoments
 from gapfit.functions.sql import quote
 from gapfit.sources.workspace import small_table
 
-# Tasks receive the helpers below with their closure, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 Summary = Moments | PairMoments
 
 MERGE_GROUPS = 128
 
-# What a task holds at most: numbers waiting to be summarised, and summaries waiting to be sent.
-_BLOCK_BYTES = 16 << 20
+# A task that meets very many groups sends their summaries on once they take this much memory.
 _PENDING_BYTES = 64 << 20
 
 
@@ -47,7 +44,7 @@ def summarize(
     def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (
             (key, kind.of(block))
-            for table in _gather(batches)
+            for table in gather(batches)
             for key, block in _blocks_by_key(table, keys)
         )
         return _add_by_key(parts, arrow_schema, width)
@@ -94,19 +91,6 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Join batches into tables that are large enough to be worth splitting into groups."""
-    waiting, size = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        size += batch.nbytes
-        if size >= _BLOCK_BYTES:
-            yield pa.Table.from_batches(waiting)
-            waiting, size = [], 0
-    if waiting:
-        yield pa.Table.from_batches(waiting)
-
-
 def _blocks_by_key(table: pa.Table, keys: list[str]) -> Iterator[tuple[tuple, np.ndarray]]:
     """Each key in the table with the matrix of its numbers, in which null has become NaN."""
     by_column = np.stack([column.to_numpy() for column in table.columns[len(keys) :]])

@@ -1,66 +1,43 @@
 """Predict and fill a category with a Gini tree that is grown from grouped counts.
 
-Each level of the tree is one ``groupBy`` over the rows, and windows over the counts pick the best
-splits. The splits are those of a tree on one-hot indicators, but no indicators are built: a row
-costs one cell per column. ``pyspark.ml``'s tree keeps and visits one per indicator, which for
+For each level, tasks count the classes of their own rows by node, feature and value; a ``groupBy``
+adds the counts up, and another picks each node's best split. Rows are never shuffled.
+
+The splits are those of a tree on one-hot indicators, but no indicators are built, so a row costs
+one cell per column. ``pyspark.ml``'s tree caches and visits one cell per indicator, which with
 city and zip codes makes the training set tens of times larger than the table.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from gapfit.functions import gini
+from gapfit.functions.batches import gather, pack, unpack
 from gapfit.functions.missing import as_number, type_of
-from gapfit.functions.sql import count_below, literal, quote, with_expressions
+from gapfit.functions.sql import literal, quote, with_expressions
 from gapfit.operators.columns import cells
 from gapfit.operators.fills import MISSING_CODE, learn_means
 from gapfit.operators.rows import split_by_null
+from gapfit.session import run_concurrently
 from gapfit.sources import filesystem
 from gapfit.sources.workspace import cached, small_table
 
 # Candidate thresholds are read off this many rows; every row counts when they are compared.
-THRESHOLD_ROWS = 1 << 14
-
-# The best split of each node and feature. A numeric feature sets apart the bins up to a value, a
-# categorical one the value alone. Sums of squared class counts are exact decimals, so that a split
-# of a few rows from very many is not judged by floating-point error.
-_BEST_SPLITS = """
-    WITH classes AS (
-        SELECT *, IF(position < :code_features, value, 0) AS run,
-            CAST(n AS DECIMAL(19)) AS size,
-            sum(n) OVER (PARTITION BY node, position, label) AS class_rows,
-            IF(position < :code_features, n,
-                sum(n) OVER (PARTITION BY node, position, label ORDER BY value)) AS class_apart
-        FROM {counts}
-    ), sides AS (
-        SELECT node, position, value,
-            sum(n) OVER apart AS rows_apart,
-            sum(size * (2 * class_apart - n)) OVER apart AS squares_apart,
-            sum(size * class_rows) OVER apart AS overlap,
-            sum(n) OVER whole AS rows_in_all,
-            sum(size * class_rows) OVER whole AS squares_in_all
-        FROM classes
-        WINDOW apart AS (PARTITION BY node, position, run ORDER BY value),
-            whole AS (PARTITION BY node, position)
-    ), gains AS (
-        SELECT node, position, value,
-            (DOUBLE(squares_apart) / rows_apart
-                + DOUBLE(squares_in_all - 2 * overlap + squares_apart)
-                    / nullif(rows_in_all - rows_apart, 0)
-                - DOUBLE(squares_in_all) / rows_in_all) / rows_in_all AS gain
-        FROM sides
-    )
-    SELECT node, position, max(gain) AS gain, max_by(value, (gain, -value)) AS value
-    FROM gains
-    WHERE gain > 1e-12
-    GROUP BY node, position
-"""
+THRESHOLD_ROWS = 1 << 13
+
+# A split must lower the impurity by more than floating-point error could.
+MIN_GAIN = 1e-12
 
 
 @dataclass(frozen=True)
@@ -82,24 +59,27 @@ class Node:
 
 @dataclass(frozen=True)
 class DecisionTree:
-    """A fitted tree with the values that stand in for its features' gaps."""
+    """A fitted tree with the means that stand in for its numeric features' gaps."""
 
     nodes: list[Node]
     class_type: str
-    fill_values: dict[str, float | None]
+    means: dict[str, float | None]
 
     def expression(self) -> str:
         """SQL for the predicted class, which is null only if there were no training rows."""
-        tests, leaves = {}, {1: "NULL"}
-        for node in self.nodes:
-            leaves[node.node_no] = literal(node.predicted)
+        nodes = {node.node_no: node for node in self.nodes}
+
+        def descend(node: Node) -> str:
+            if node.feature is None:
+                return literal(node.predicted)
             if node.code is not None:
-                code = _code(node.feature, self.fill_values)
-                tests[node.node_no] = f"{code} != {node.code}"
-            elif node.threshold is not None:
-                number = _number(node.feature, self.fill_values)
-                tests[node.node_no] = f"{number} <= {literal(node.threshold)}"
-        return f"CAST({_descend(tests, leaves.get)} AS {self.class_type})"
+                test = f"{_code(node.feature)} != {node.code}"
+            else:
+                test = f"{_number(node.feature, self.means)} <= {literal(node.threshold)}"
+            left, right = nodes[2 * node.node_no], nodes[2 * node.node_no + 1]
+            return f"IF({test}, {descend(left)}, {descend(right)})"
+
+        return f"CAST({descend(nodes[1]) if nodes else 'NULL'} AS {self.class_type})"
 
     def transform(self, df: DataFrame, output: str = "predicted") -> DataFrame:
         """Append the predicted class to a table or a stream."""
@@ -137,44 +117,44 @@ def fit_tree(
     max_bins: int = 32,
     means: Mapping[str, float | None] | None = None,
 ) -> DecisionTree:
-    """Learn `target` from the rows that have it. The same rows always give the same tree.
+    """Learn `target` from the rows that have it, however they are ordered or divided.
 
     `categorical` columns hold integer codes, with null counted as a code of its own; the target
     itself is skipped among them. Numeric gaps take `means`, by default the training rows' own.
     """
-    training, _ = split_by_null(df, target)
     codes = [name for name in categorical if name != target]
-    features = [*codes, *numeric]
-    if not features:
-        raise ValueError("a tree needs at least one feature")
-    means = learn_means(training, numeric) if means is None else means
-    fills = dict.fromkeys(codes, MISSING_CODE) | {name: means[name] for name in numeric}
-
-    numbers = [_number(name, fills) for name in numeric]
-    thresholds = _candidate_thresholds(training, numbers, max_bins)
-    values = [_code(name, fills) for name in codes]
-    values += [f"SMALLINT({count_below(*pair)})" for pair in zip(thresholds, numbers)]
-    columns = [f"f{position}" for position in range(len(features))]
-    binned = training.selectExpr(quote(target), *values).toDF("label", *columns)
-
-    tests: dict[int, str] = {}
-    splits: dict[int, dict[str, Any]] = {}
-    with cached(binned):
+    features, class_type = [*codes, *numeric], type_of(df, target)
+    if not features or max_depth < 1 or max_bins < 3:
+        raise ValueError("a tree needs a feature, a depth of at least 1 and at least 3 bins")
+
+    training, _ = split_by_null(df, target)
+    fills, quantiles = run_concurrently(
+        df.sparkSession,
+        lambda: learn_means(training, numeric) if means is None else dict(means),
+        lambda: _candidate_thresholds(training, numeric, max_bins - 2),
+    )
+    # All gaps pile up at the mean, so that is a candidate too.
+    thresholds = {name: sorted({*quantiles[name], fills[name] or 0.0}) for name in numeric}
+    values = [*map(_code, codes), *(_number(name, fills) for name in numeric)]
+    rows = training.selectExpr(quote(target), *values).toDF("label", *map(str, range(len(values))))
+
+    nodes: dict[int, Node] = {}
+    splits: dict[int, tuple[int, int]] = {}
+    with cached(_bin_rows(rows, list(thresholds.values()))) as blocks:
         for depth in range(max_depth):
-            level = _place(binned, tests).where(f"node >= {2**depth}")
-            best = _best_splits(level, columns, len(codes))
-            for node, (position, value) in best.items():
-                if position < len(codes):
-                    tests[node], split = f"f{position} != {value}", {"code": value}
-                else:
-                    threshold = thresholds[position - len(codes)][value]
-                    tests[node], split = f"f{position} <= {value}", {"threshold": threshold}
-                splits[node] = {"feature": features[position], **split}
-            if not best:
+            counts = _count_classes(blocks, splits, depth, len(codes), class_type)
+            for best in _best_splits(counts, len(codes), class_type):
+                whole, *children = (Node(*described) for described in best.nodes)
+                if children:
+                    splits[whole.node_no], name = (best.position, best.value), features[best.position]
+                    if name in codes:
+                        whole = replace(whole, feature=name, code=best.value)
+                    else:
+                        whole = replace(whole, feature=name, threshold=thresholds[name][best.value])
+                nodes |= {node.node_no: node for node in (whole, *children)}
+            if max(splits, default=0) < 2**depth:
                 break
-        described = _describe_nodes(_place(binned, tests), max_depth).collect()
-    nodes = [Node(**row.asDict(), **splits.get(row.node_no, {})) for row in sorted(described)]
-    return DecisionTree(nodes, type_of(df, target), fills)
+    return DecisionTree([nodes[number] for number in sorted(nodes)], class_type, fills)
 
 
 def fill_with_trees(
@@ -191,86 +171,109 @@ def fill_with_trees(
     return df
 
 
-def _code(name: str, fills: Mapping[str, float | None]) -> str:
-    return f"coalesce(BIGINT({quote(name)}), {literal(fills[name])})"
-
-
-def _number(name: str, fills: Mapping[str, float | None]) -> str:
-    return f"coalesce({as_number(name)}, {literal(fills[name])}, 0)"
-
+def _code(name: str) -> str:
+    return f"coalesce(BIGINT({quote(name)}), {MISSING_CODE})"
 
-def _descend(tests: Mapping[int, str], leaf: Callable[[int], str], node: int = 1) -> str:
-    """SQL that follows the inner nodes' `tests` from `node` down to a leaf."""
-    if node not in tests:
-        return leaf(node)
-    left, right = _descend(tests, leaf, 2 * node), _descend(tests, leaf, 2 * node + 1)
-    return f"IF({tests[node]}, {left}, {right})"
 
-
-def _place(binned: DataFrame, tests: Mapping[int, str]) -> DataFrame:
-    return binned.selectExpr("*", f"{_descend(tests, str)} AS node")
+def _number(name: str, means: Mapping[str, float | None]) -> str:
+    return f"coalesce({as_number(name)}, {literal(means[name] or 0.0)})"
 
 
 def _candidate_thresholds(
-    df: DataFrame, numbers: Sequence[str], max_bins: int
-) -> list[list[float]]:
-    """Fewer than `max_bins` ascending thresholds per number: all its values, or its quantiles.
+    df: DataFrame, columns: Sequence[str], most: int
+) -> dict[str, list[float]]:
+    """At most `most` thresholds per column: all of its known values, or else their quantiles.
 
     Rows are dealt into buckets by a hash and the smallest hash represents its bucket. That gives a
     sample of bounded size which, unlike a sketch, does not depend on how the rows are divided.
     """
-    if not numbers:
-        return []
-    names = [f"x{position}" for position in range(len(numbers))]
+    if not columns:
+        return {}
+    names = [f"x{position}" for position in range(len(columns))]
     sample = (
-        df.selectExpr(*numbers)
-        .toDF(*names)
+        df.selectExpr(*(f"{as_number(column)} AS {name}" for column, name in zip(columns, names)))
         .selectExpr("*", "xxhash64(*) AS hashed")
         .groupBy(F.expr(f"pmod(hashed, {THRESHOLD_ROWS})"))
         .agg(*(F.expr(f"min_by({name}, hashed) AS {name}") for name in names))
     )
-    ordered = (
-        cells(sample, names)
-        .groupBy("position")
-        .agg(F.expr("sort_array(collect_list(value)) AS ranked"))
-        .selectExpr("*", "array_distinct(ranked) AS different")
-    )
-    quantile = f"ranked[INT((edge * size(ranked) - 1) DIV {max_bins})]"
-    quantiles = f"array_distinct(transform(sequence(1, {max_bins - 1}), edge -> {quantile}))"
-    all_but_largest = "slice(different, 1, size(different) - 1)"
-    choice = f"IF(size(different) <= {max_bins}, {all_but_largest}, {quantiles})"
-    found = dict(ordered.selectExpr("position", choice).collect())
-    return [found.get(position, []) for position in range(len(numbers))]
-
-
-def _best_splits(
-    level: DataFrame, columns: Sequence[str], code_features: int
-) -> dict[int, tuple[int, int]]:
-    """The feature position and value of the best split of each node that a split improves."""
-    counts = (
-        cells(level, columns, "node", "label")
-        .groupBy("node", "position", "value", "label")
-        .agg(F.expr("count(1) AS n"))
-        .repartition("node", "position")
+
+    def choose(group: pa.Table) -> pa.Table:
+        values = group["value"].to_numpy()
+        edges = np.unique(values)
+        if len(edges) > most:
+            edges = np.quantile(values, np.arange(1, most + 1) / (most + 1), method="lower")
+        return pa.table({"position": group["position"][:1], "edges": [edges]})
+
+    by_column = cells(sample, names).where("value IS NOT NULL").groupBy("position")
+    found = dict(by_column.applyInArrow(choose, "position int, edges array<double>").collect())
+    return {name: found.get(position, []) for position, name in enumerate(columns)}
+
+
+def _bin_rows(rows: DataFrame, thresholds: Sequence[Sequence[float]]) -> DataFrame:
+    """Replace the last columns by their bin numbers, and pack the rows into blocks."""
+
+    def bin_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in gather(batches):
+            columns = table.columns
+            for at, edges in enumerate(thresholds, len(columns) - len(thresholds)):
+                bins = np.searchsorted(edges, columns[at].to_numpy())
+                columns[at] = bins.astype(np.min_scalar_type(len(edges)))
+            yield pack(pa.table(columns, table.column_names))
+
+    return rows.mapInArrow(bin_partition, "block binary")
+
+
+def _count_classes(
+    blocks: DataFrame,
+    splits: Mapping[int, tuple[int, int]],
+    depth: int,
+    code_features: int,
+    class_type: str,
+) -> DataFrame:
+    """The ``rows`` of each class for every node at `depth`, feature position and value."""
+    keys = ["node", "position", "value", "label"]
+    schema = StructType.fromDDL(f"node int, position int, value long, label {class_type}, rows long")
+    arrow_schema, top_down = to_arrow_schema(schema), sorted(splits.items())
+
+    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in gather(unpack(batches)):
+            node = np.ones(table.num_rows, np.int32)
+            for parent, (position, value) in top_down:
+                left = gini.goes_left(table[str(position)].to_numpy(), value, position < code_features)
+                node = np.where(node == parent, 2 * parent + 1 - left, node)
+            level = table.append_column("node", pa.array(node)).filter(node >= 2**depth)
+            for position in range(table.num_columns - 1):
+                grouped = level.group_by(["node", str(position), "label"], use_threads=False)
+                counts = grouped.aggregate([([], "count_all")])
+                counts = counts.add_column(1, "position", pa.repeat(position, counts.num_rows))
+                yield from counts.rename_columns(arrow_schema.names).cast(arrow_schema).to_batches()
+
+    partial_counts = blocks.mapInArrow(count_partition, schema)
+    return partial_counts.groupBy(*keys).agg(F.expr("sum(rows) AS rows"))
+
+
+def _best_splits(counts: DataFrame, code_features: int, class_type: str) -> list[Row]:
+    """Each node's best split, with ``nodes`` describing it and, if it helps, both children."""
+    schema = StructType.fromDDL(
+        "position int, value long, gain double, "
+        f"nodes array<struct<node_no int, row_count long, predicted {class_type}, gini double>>"
     )
-    per_feature = level.sparkSession.sql(
-        _BEST_SPLITS, {"code_features": code_features}, counts=counts
-    ).collect()
+    arrow_schema = to_arrow_schema(schema)
+
+    def split_feature(group: pa.Table) -> pa.Table:
+        node, position = group["node"][0].as_py(), group["position"][0].as_py()
+        labels, classes = np.unique(group["label"].to_numpy(), return_inverse=True)
+        values, rows = group["value"].to_numpy(), group["rows"].to_numpy()
+        value, left, right = gini.best_split(values, classes, rows, position < code_features)
+        gain, sides = gini.gain(left, right), {node: left + right}
+        if gain > MIN_GAIN:
+            sides |= {2 * node: left, 2 * node + 1: right}
+        nodes = [
+            (number, int(side.sum()), labels.item(side.argmax()), gini.impurity(side))
+            for number, side in sides.items()
+        ]
+        return pa.table([[position], [value], [gain], [nodes]], schema=arrow_schema)
+
+    per_feature = counts.groupBy("node", "position").applyInArrow(split_feature, schema).collect()
     per_feature.sort(key=lambda split: (split.gain, -split.position))
-    return {split.node: (split.position, split.value) for split in per_feature}
-
-
-def _describe_nodes(placed: DataFrame, max_depth: int) -> DataFrame:
-    path = ", ".join(f"shiftright(node, {up})" for up in range(max_depth + 1))
-    return (
-        placed.selectExpr("label", f"explode(array({path})) AS node_no")
-        .where("node_no > 0")
-        .groupBy("node_no", "label")
-        .agg(F.expr("count(1) AS n"))
-        .groupBy("node_no")
-        .agg(
-            F.expr("sum(n) AS row_count"),
-            F.expr("min_by(label, (-n, label)) AS predicted"),
-            F.expr("1 - sum(pow(n, 2)) / pow(sum(n), 2) AS gini"),
-        )
-    )
+    return list({split.nodes[0].node_no: split for split in per_feature}.values())

@@ -1,16 +1,19 @@
 """Steps that the house-sale jobs share."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gapfit import presets
-from gapfit.operators.columns import drop_columns, matching, present
+from gapfit.operators.columns import derive, drop_columns, matching, present
 from gapfit.operators.draws import fill_weighted
 from gapfit.operators.fills import fill_constants, fill_flags
 from gapfit.operators.joins import join_on_key
 from gapfit.operators.metrics import with_residual
 from gapfit.operators.regression import LinearModel, fit_linear
 from gapfit.presets import LOGERROR, PARCEL
-from gapfit.sources.tables import find_table, read_tables
+from gapfit.session import run_concurrently
+from gapfit.sources.tables import find_table, read_table
 
 
 def join_sales(transactions: DataFrame, properties: DataFrame) -> DataFrame:
@@ -18,9 +21,24 @@ def join_sales(transactions: DataFrame, properties: DataFrame) -> DataFrame:
     return join_on_key(transactions, properties, PARCEL)
 
 
+def read_files(spark: SparkSession, *paths: str) -> list[DataFrame]:
+    """Open files of parcels or sales, as CSV or Parquet, inferring their types side by side.
+
+    Inference takes a number column for text if it is empty or spells NaN in lower case. Those
+    among the label and the regressors are converted, so that their gaps are seen as gaps.
+    """
+
+    def read(path: str) -> DataFrame:
+        df, numbers = read_table(spark, path), (LOGERROR, *presets.REGRESSORS)
+        mistaken = [name for name, kind in df.dtypes if kind == "string" and name in numbers]
+        return derive(df, casts=dict.fromkeys(mistaken, "double")) if mistaken else df
+
+    return run_concurrently(spark, *(partial(read, path) for path in paths))
+
+
 def read_sales(spark: SparkSession, properties_path: str, transactions_path: str) -> DataFrame:
-    """Read a period's two files, as CSV or Parquet, and join them."""
-    return join_sales(*read_tables(spark, transactions_path, properties_path))
+    """Read a period's two files and join them."""
+    return join_sales(*read_files(spark, transactions_path, properties_path))
 
 
 def read_year(spark: SparkSession, folder: str, year: int) -> DataFrame:

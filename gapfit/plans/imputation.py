@@ -6,17 +6,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from gapfit.functions.sql import quote, with_expressions
-from gapfit.operators.columns import select_present
+from gapfit.operators.columns import present, select_present
 from gapfit.operators.draws import fill_weighted, learn_distributions
 from gapfit.operators.fills import fill_constants, learn_means
 from gapfit.operators.rows import split_by_null
 from gapfit.operators.sampling import mark_holdout, sample_fraction
 from gapfit.operators.trees import fit_tree
-from gapfit.plans.housing import join_sales
+from gapfit.plans.housing import join_sales, read_files
 from gapfit.presets import CATEGORICAL, NUMERIC, PARCEL, QUALITY
 from gapfit.session import run_concurrently
 from gapfit.sources import filesystem
-from gapfit.sources.tables import read_table, read_tables
 from gapfit.sources.workspace import store
 
 
@@ -24,7 +23,7 @@ def sampled_tree_training(
     spark: SparkSession, path: str, target: str = QUALITY, fraction: float = 0.01
 ) -> DataFrame:
     """Quickly train a coarse tree on a sample of parcels and score the rows it learned from."""
-    table = read_table(spark, path)
+    (table,) = read_files(spark, path)
     known, _ = split_by_null(sample_fraction(table, fraction, [PARCEL]), target)
     return _predict_sample(table, known, target, max_bins=10)
 
@@ -42,9 +41,9 @@ def sampled_tree_imputation(
     the narrow transactions are sampled before the join.
     """
     if transactions is None:
-        sales = _model_columns(read_table(spark, path), target)
+        sales = _model_columns(*read_files(spark, path), target)
         return _predict_sample(sales, sample_fraction(sales, fraction), target)
-    parcels, sold = read_tables(spark, path, transactions)
+    parcels, sold = read_files(spark, path, transactions)
     sold = sold.select(PARCEL)
     sample = join_sales(sample_fraction(sold, fraction), parcels)
     return _predict_sample(join_sales(sold, parcels), sample, target)
@@ -113,5 +112,6 @@ def _predict_sample(
         partial(store, _model_columns(sample, target)),
         partial(learn_means, population, NUMERIC),
     )
-    tree = fit_tree(rows, target, CATEGORICAL, NUMERIC, max_bins=max_bins, means=means)
+    codes, numbers = present(rows, CATEGORICAL), present(rows, NUMERIC)
+    tree = fit_tree(rows, target, codes, numbers, max_bins=max_bins, means=means)
     return tree.transform(rows).select(PARCEL, quote(target), "predicted")

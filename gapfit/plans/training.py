@@ -9,11 +9,10 @@ from gapfit.operators.fills import fill_constants, learn_means
 from gapfit.operators.metrics import ERROR_METRICS, regression_metrics
 from gapfit.operators.regression import summarize_regression
 from gapfit.operators.validation import compare_models
-from gapfit.plans.housing import draw_codes, fill_defaults, fit_logerror, read_sales
+from gapfit.plans.housing import draw_codes, fill_defaults, fit_logerror, read_files, read_sales
 from gapfit.presets import DEFAULTS, LOGERROR, NUMERIC, REGRESSORS
 from gapfit.session import run_concurrently
 from gapfit.sources.csv import write_csv
-from gapfit.sources.tables import read_tables
 from gapfit.sources.workspace import store
 
 
@@ -66,7 +65,7 @@ def prepare_train_evaluate(
 
 def train_evaluate_prepared(spark: SparkSession, train: str, test: str) -> DataFrame:
     """Fit on one prepared file and report the error metrics on another."""
-    return train_and_evaluate(*read_tables(spark, train, test))
+    return train_and_evaluate(*read_files(spark, train, test))
 
 
 def compare_numeric_fills(train: DataFrame, test: DataFrame) -> DataFrame:

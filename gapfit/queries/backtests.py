@@ -6,6 +6,7 @@ from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 
 from gapfit.operators import validation
+from gapfit.operators.metrics import with_residual
 from gapfit.operators.stages import LeastSquares, MeanFiller
 from gapfit.plans import backtests, training
 from gapfit.plans.housing import fill_defaults
@@ -37,7 +38,7 @@ def chained_stages_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = (fill_defaults(load_sales(spark, data_dir, year)) for year in (2016, 2017))
     stages = [MeanFiller(inputCols=NUMERIC), LeastSquares(labelCol=LOGERROR, inputCols=NUMERIC)]
     predicted = Pipeline(stages=stages).fit(train).transform(test)
-    return predicted.select(PARCEL, SALE_DATE, LOGERROR, "prediction")
+    return with_residual(predicted.select(PARCEL, SALE_DATE, LOGERROR, "prediction"), LOGERROR)
 
 
 def complete_case_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def cells_sql(table: str, columns: Iterable[str], sql_type: str) -> str:
 def known_sql(name: str) -> str:
     """A column of the parcels or the sales, with NaN turned into null."""
     is_double = name == "logerror" or PROPERTY_TYPES.get(name) == "double"
-    return f"nullif({name}, 'NaN')" if is_double else name
+    return f"if(isnan({name}), NULL, {name})" if is_double else name
 
 
 def mean_sql(name: str, window: str = "") -> str:

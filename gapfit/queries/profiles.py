@@ -89,7 +89,8 @@ STATISTICS_SQL = """
 DESCRIBE_COLUMNS_SQL = f"""
     SELECT column_name, {STATISTICS_SQL}
     FROM (
-        SELECT *, nullif(value, 'NaN') AS known FROM {cells_sql("properties_2016", NUMBERS, "DOUBLE")}
+        SELECT *, if(isnan(value), NULL, value) AS known
+        FROM {cells_sql("properties_2016", NUMBERS, "DOUBLE")}
     )
     GROUP BY column_name
 """

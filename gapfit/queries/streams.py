@@ -48,7 +48,7 @@ def stream_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_COLUMN_PROFILE_SQL = f"""
     SELECT column_name, count_if(value IS NULL) / count(*) AS null_ratio, {STATISTICS_SQL}
     FROM (
-        SELECT *, nullif(value, 'NaN') AS known
+        SELECT *, if(isnan(value), NULL, value) AS known
         FROM {cells_sql("properties_2017", REGRESSORS, "DOUBLE")}
     )
     GROUP BY column_name

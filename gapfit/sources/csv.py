@@ -26,7 +26,8 @@ def read_csv(
     that do not fit a declared type are null; short lines are padded and surplus fields ignored.
 
     Spark can split a large file among tasks only if no record spans lines. Unless `multiline`
-    says whether any does, a scan for unbalanced quotes finds out. Other `options` go to Spark.
+    says whether any does, a scan for unbalanced quotes finds out. Lines of only spaces are skipped,
+    except among multiline records, where Spark reads them as values. Other `options` go to Spark.
     """
     if multiline is None:
         multiline = has_multiline_records(spark, path)
@@ -59,9 +60,11 @@ def has_multiline_records(spark: SparkSession, path: str) -> bool:
 def write_csv(df: DataFrame, path: str, *, single_file: bool = False) -> DataFrame:
     """Write a new folder of CSV files and return their rows, read back with the same types.
 
-    Nothing is lost: outer spaces, quotes, line breaks and NaN survive, and only an empty string
-    comes back as null. Every task writes its own file. With `single_file` one task writes them
-    all, which only suits a small result; the work before the write stays parallel.
+    Outer spaces, quotes, line breaks, NaN and every digit survive. An empty string comes back as
+    null, and Spark's CSV library drops the NUL characters of a text that also holds a quote.
+
+    Every task writes its own file. With `single_file` one task writes all rows, which only suits a
+    small result; the work before the write stays parallel.
     """
     writer = (df.repartition(1) if single_file else df).write.options(**DIALECT)
     writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, lineSep="\n")

@@ -1,10 +1,7 @@
 """Find and open input tables, and the declared schemas of the house and restaurant data."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from gapfit.session import run_concurrently
 from gapfit.sources import filesystem
 from gapfit.sources.csv import read_csv
 
@@ -54,11 +51,6 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path)
 
 
-def read_tables(spark: SparkSession, *paths: str) -> list[DataFrame]:
-    """Open several tables, inferring their schemas side by side."""
-    return run_concurrently(spark, *(partial(read_table, spark, path) for path in paths))
-
-
 def find_table(spark: SparkSession, folder: str, *names: str) -> str:
     """The path in `folder` of the first of `names` that exists as Parquet, CSV or a folder."""
     for name in names:

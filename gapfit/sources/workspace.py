@@ -6,11 +6,11 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gapfit.functions.sql import array_literal
+
 
 def work_path(spark: SparkSession, name: str) -> str:
     """A new path ending in `name`, in this application's part of ``spark.checkpoint.dir``.
@@ -60,6 +60,6 @@ def estimated_bytes(df: DataFrame) -> int:
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A DataFrame of a few computed rows, such as model weights, held in the plan itself."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    names = StructType.fromDDL(schema).names
+    records = [dict(zip(names, row, strict=True)) for row in rows]
+    return spark.sql(f"SELECT inline({array_literal(records, f'struct<{schema}>')})")
