@@ -3,43 +3,62 @@
 import sys
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-BLOCK_BYTES = 16 << 20
-
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need no installation."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Join batches into tables of about `BLOCK_BYTES`, on which vectorised calls pay off."""
+def gather(batches: Iterable[pa.RecordBatch], table_bytes: int = 4 << 20) -> Iterator[pa.Table]:
+    """Join batches into tables of about `table_bytes`, on which vectorised calls pay off."""
     waiting, size = [], 0
     for batch in batches:
         waiting.append(batch)
         size += batch.nbytes
-        if size >= BLOCK_BYTES:
+        if size >= table_bytes:
             yield pa.Table.from_batches(waiting)
             waiting, size = [], 0
     if waiting:
         yield pa.Table.from_batches(waiting)
 
 
-def pack(table: pa.Table) -> pa.RecordBatch:
-    """A whole table as one binary ``block``, which Spark caches and hands back unconverted."""
+def as_matrix(arrays: pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long arrays as a matrix with a row for each."""
+    return arrays.combine_chunks().flatten().to_numpy().reshape(len(arrays), -1)
+
+
+def row_groups(keys: np.ndarray) -> list[np.ndarray]:
+    """The row numbers of each distinct key."""
+    order = np.argsort(keys, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(keys[order])) + 1)
+
+
+def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct non-negative keys and their counts; by sorting only if the keys are sparse."""
+    if keys.max(initial=0) > 8 * len(keys):
+        return np.unique(keys, return_counts=True)
+    counts = np.bincount(keys)
+    return np.flatnonzero(counts), counts[counts > 0]
+
+
+def pack(columns: list[pa.Array]) -> pa.RecordBatch:
+    """Whole columns as one binary ``block``, which Spark caches and hands back unconverted."""
+    batch = pa.record_batch(columns, [str(at) for at in range(len(columns))])
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema) as writer:
-        writer.write_table(table.combine_chunks())
+    with pa.ipc.new_stream(sink, batch.schema) as writer:
+        writer.write_batch(batch)
     return pa.record_batch({"block": [sink.getvalue().to_pybytes()]})
 
 
-def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows inside the blocks that `pack` made."""
+def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
+    """The columns inside each block that `pack` made."""
     for batch in batches:
         for block in batch["block"]:
-            yield from pa.ipc.open_stream(block.as_py())
+            yield pa.ipc.open_stream(block.as_py()).read_next_batch().columns
 
 
 ship_with_tasks(__name__)

@@ -12,7 +12,7 @@ def impurity(class_rows: np.ndarray) -> float:
     return float(1 - class_rows @ class_rows / class_rows.sum() ** 2)
 
 
-def gain(left: np.ndarray, right: np.ndarray) -> float:
+def gain_of(left: np.ndarray, right: np.ndarray) -> float:
     """By how much dividing rows into these two sides lowers their weighted impurity."""
     left_rows, right_rows = left.sum(), right.sum()
     if not left_rows or not right_rows:
@@ -35,7 +35,8 @@ def best_split(
     if is_code:
         # There may be many codes and many classes, so no matrix of the two is built.
         apart, squares = np.bincount(candidate, rows), np.bincount(candidate, rows**2)
-        other_squares = totals @ totals - np.bincount(candidate, rows * (2 * totals[classes] - rows))
+        removed = np.bincount(candidate, rows * (2 * totals[classes] - rows))
+        other_squares = totals @ totals - removed
     else:
         below = np.zeros((len(candidates), len(totals)))
         below[candidate, classes] = rows

@@ -33,5 +33,11 @@ def as_number(name: str) -> str:
     return f"nanvl(DOUBLE({quote(name)}), NULL)"
 
 
+def number_or(df: DataFrame, name: str, fallback: str) -> str:
+    """SQL for a column as a double, with the SQL `fallback` in place of null and NaN."""
+    number = f"DOUBLE({quote(name)})" if is_integer(df, name) else as_number(name)
+    return f"coalesce({number}, {fallback})"
+
+
 def _is_floating(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, (FloatType, DoubleType))

@@ -6,6 +6,7 @@ several calls into the JVM, which adds up to seconds for sixty columns.
 """
 
 import json
+import math
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
@@ -25,7 +26,7 @@ def literal(value: Any) -> str:
     if isinstance(value, (bool, int)):
         return str(value).upper()
     if isinstance(value, float):
-        return f"DOUBLE('{float(value)!r}')"
+        return f"{float(value)!r}D" if math.isfinite(value) else f"DOUBLE('{value}')"
     # A dollar sign is escaped too, because Spark expands ${...} even inside string literals.
     escaped = re.sub(r"[\\'$]", lambda found: f"\\u{ord(found[0]):04x}", str(value))
     return f"'{escaped}'"
@@ -43,9 +44,13 @@ def array_literal(values: Iterable[Any], element_type: str) -> str:
 
 
 def count_below(bounds: Sequence[float], value: str) -> str:
-    """How many of the ascending `bounds` are less than `value`, found by binary search."""
-    if not bounds:
-        return "0"
+    """How many of the ascending `bounds` are less than the column `value`.
+
+    A few bounds are all compared, in generated code. More are searched by halving, which takes a
+    lambda that Spark interprets.
+    """
+    if len(bounds) < 12:
+        return " + ".join(f"INT({literal(bound)} < {value})" for bound in bounds) or "0"
     steps = [1 << bit for bit in reversed(range(len(bounds).bit_length()))]
     probe = f"get({array_literal(bounds, 'double')}, _below + _step - 1)"
     return (

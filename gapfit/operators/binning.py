@@ -1,0 +1,102 @@
+"""Cut numeric features into bins, and pack training rows compactly for repeated passes."""
+
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gapfit.functions.batches import as_matrix, gather, pack
+from gapfit.functions.missing import as_number, number_or
+from gapfit.functions.sql import array_of, literal, quote
+from gapfit.operators.columns import cells
+from gapfit.operators.fills import MISSING_CODE, learn_means
+from gapfit.session import run_concurrently
+
+# Candidate thresholds are read off this many rows; every row counts when they are compared.
+THRESHOLD_ROWS = 1 << 13
+
+_BLOCK_BYTES = 16 << 20
+
+
+class Bins(NamedTuple):
+    """Each numeric feature's fill value and ascending thresholds. A bin includes its threshold."""
+
+    means: dict[str, float | None]
+    thresholds: dict[str, list[float]]
+
+
+def learn_bins(
+    df: DataFrame,
+    numeric: Sequence[str],
+    max_bins: int,
+    means: Mapping[str, float | None] | None = None,
+) -> Bins:
+    """At most `max_bins` bins for each column, and its mean unless `means` gives them."""
+    if max_bins < 2:
+        raise ValueError(f"at least two bins are needed, not {max_bins}")
+    fills, quantiles = run_concurrently(
+        df.sparkSession,
+        lambda: learn_means(df, numeric) if means is None else dict(means),
+        lambda: _candidate_thresholds(df, numeric, max_bins - 2),
+    )
+    # All gaps pile up at the mean, so that is a candidate too.
+    return Bins(fills, {name: sorted({*quantiles[name], fills[name] or 0.0}) for name in numeric})
+
+
+def bin_rows(training: DataFrame, target: str, codes: Sequence[str], bins: Bins) -> DataFrame:
+    """Blocks of dictionary-encoded columns: the label, then each feature's code or bin number."""
+    numbers = [number_or(training, c, literal(bins.means[c] or 0.0)) for c in bins.thresholds]
+    rows = training.selectExpr(
+        quote(target),
+        *(f"coalesce(BIGINT({quote(name)}), {MISSING_CODE})" for name in codes),
+        f"CAST({array_of(numbers)} AS array<double>)",
+    )
+    thresholds = list(bins.thresholds.values())
+    names = [str(at) for at in range(1 + len(codes) + len(thresholds))]
+
+    def bin_table(table: pa.Table) -> pa.RecordBatch:
+        *columns, arrays = table.columns
+        binned = [
+            np.searchsorted(edges, values).astype(np.min_scalar_type(len(edges)))
+            for edges, values in zip(thresholds, as_matrix(arrays).T)
+        ]
+        return pa.record_batch([column.combine_chunks() for column in columns] + binned, names)
+
+    def bin_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in gather(map(bin_table, gather(batches)), _BLOCK_BYTES):
+            yield pack([column.combine_chunks().dictionary_encode() for column in block.columns])
+
+    return rows.toDF(*names[: len(codes) + 1], "numbers").mapInArrow(bin_partition, "block binary")
+
+
+def _candidate_thresholds(
+    df: DataFrame, columns: Sequence[str], most: int
+) -> dict[str, list[float]]:
+    """At most `most` thresholds per column: all of its known values, or else their quantiles.
+
+    Rows are dealt into buckets by a hash and the smallest hash represents its bucket. That gives a
+    sample of bounded size which, unlike a sketch, does not depend on how the rows are divided.
+    """
+    if not columns:
+        return {}
+    names = [f"x{position}" for position in range(len(columns))]
+    sample = (
+        df.selectExpr(*(f"{as_number(column)} AS {name}" for column, name in zip(columns, names)))
+        .selectExpr("*", "xxhash64(*) AS hashed")
+        .groupBy(F.expr(f"pmod(hashed, {THRESHOLD_ROWS})"))
+        .agg(*(F.expr(f"min_by({name}, hashed) AS {name}") for name in names))
+    )
+
+    def choose(group: pa.Table) -> pa.Table:
+        values = group["value"].to_numpy()
+        edges = np.unique(values)
+        if len(edges) > most:
+            edges = np.quantile(values, np.arange(1, most + 1) / (most + 1), method="lower")
+        return pa.table({"position": group["position"][:1], "edges": [edges]})
+
+    by_column = cells(sample, names).where("value IS NOT NULL").groupBy("position")
+    found = dict(by_column.applyInArrow(choose, "position int, edges array<double>").collect())
+    return {name: found.get(position, []) for position, name in enumerate(columns)}

@@ -58,3 +58,10 @@ def cells(df: DataFrame, expressions: Iterable[str], *carried: str) -> DataFrame
 def name_at_position(columns: Sequence[str]) -> str:
     """SQL that turns the ``position`` of `cells` back into a ``column_name``."""
     return f"{array_literal(columns, 'string')}[position] AS column_name"
+
+
+def with_every_position(aggregate: DataFrame, width: int, counts: Sequence[str]) -> DataFrame:
+    """Complete an aggregate of `cells` with the positions that had none; their `counts` are 0."""
+    positions = aggregate.sparkSession.range(width, numPartitions=1).toDF("position")
+    one_row_per_position = aggregate.hint("broadcast")
+    return positions.join(one_row_per_position, "position", "left").fillna(0, list(counts))

@@ -6,7 +6,7 @@ without a shuffle. For the others the gaps are sorted in among the values. Both
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gapfit.functions.missing import is_missing, known, type_of
 from gapfit.functions.randomness import DEFAULT_SEED, key_hash, uniform
-from gapfit.functions.sql import array_literal, count_below, literal, quote, with_expressions
+from gapfit.functions.sql import array_literal, count_below, literal, quote
 from gapfit.operators.columns import cells, name_at_position
 from gapfit.operators.frequencies import cumulative_distribution, value_counts
 from gapfit.operators.joins import join_on_key
@@ -55,29 +55,33 @@ def fill_weighted(
     small = [name for name in columns if 0 < sizes.get(name, 0) <= inline_bytes]
     large = [name for name in columns if sizes.get(name, 0) > inline_bytes]
 
-    keyed = df.selectExpr("*", f"{key_hash(df, keys)} AS _key")
-    draws = _inline_draws(_only(distributions, small), seed) if small else {}
+    keyed, draws = df.selectExpr("*", f"{key_hash(df, keys)} AS _key"), {}
     if large:
         drawn = _sorted_draws(keyed, large, _only(distributions, large), seed)
         keyed = join_on_key(keyed, drawn, "_key", "left")
-        draws |= {name: f"_drawn_{position}" for position, name in enumerate(large)}
+        draws = {name: f"_drawn_{position}" for position, name in enumerate(large)}
+    if small:
+        points = {name: f"_point_{position}" for position, name in enumerate(small)}
+        keyed = keyed.selectExpr("*", *(f"{_point(df, c, seed)} AS {points[c]}" for c in small))
+        draws |= _inline_draws(_only(distributions, small), points)
     fills = {
-        name: f"coalesce({known(df, name)}, CAST({draw} AS {type_of(df, name)}))"
+        name: f"coalesce({known(df, name)}, CAST({draw} AS {type_of(df, name)})) AS {quote(name)}"
         for name, draw in draws.items()
     }
-    return with_expressions(keyed, fills).selectExpr(*map(quote, df.columns))
+    return keyed.selectExpr(*(fills.get(name, quote(name)) for name in df.columns))
 
 
 def _only(distributions: DataFrame, columns: Sequence[str]) -> DataFrame:
     return distributions.where(f"column_name IN ({', '.join(map(literal, columns))})")
 
 
-def _point(column: str, seed: int) -> str:
-    return uniform("_key", seed, f"fill {column}")
+def _point(df: DataFrame, column: str, seed: int) -> str:
+    """SQL for a gap's uniform number; null where the column is known."""
+    return f"IF({is_missing(df, column)}, {uniform('_key', seed, f'fill {column}')}, NULL)"
 
 
-def _inline_draws(distributions: DataFrame, seed: int) -> dict[str, str]:
-    """SQL for the drawn value of each column, from distributions known to be small."""
+def _inline_draws(distributions: DataFrame, points: Mapping[str, str]) -> dict[str, str]:
+    """SQL for each column's value at its point, from distributions known to be small."""
     entries = distributions.selectExpr("row_count", "value", "STRING(value) AS text", "column_name")
     values, counts = defaultdict(list), defaultdict(list)
     for entry in sorted(entries.collect()):
@@ -85,10 +89,12 @@ def _inline_draws(distributions: DataFrame, seed: int) -> dict[str, str]:
         counts[entry.column_name].append(entry.row_count)
 
     draws = {}
-    for name in values:
+    for name, point in points.items():
         *running, total = accumulate(counts[name])
-        position = count_below([count / total for count in running], _point(name, seed))
-        draws[name] = f"{array_literal(values[name], 'string')}[{position}]"
+        position = count_below([count / total for count in running], point)
+        texts = array_literal(values[name], "string")
+        choices = f"CAST({texts} AS array<{type_of(entries, 'value')}>)"
+        draws[name] = f"IF({point} IS NULL, NULL, {choices}[{position}])"
     return draws
 
 
@@ -101,7 +107,7 @@ def _sorted_draws(
     however uneven the distribution is; a frequent value is repeated in every slice it covers.
     """
     slices = 16 * int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    points = [f"IF({is_missing(keyed, name)}, {_point(name, seed)}, NULL)" for name in columns]
+    points = [_point(keyed, name, seed) for name in columns]
     gaps = (
         cells(keyed, points, "_key")
         .where("value IS NOT NULL")

@@ -6,11 +6,11 @@ column may have any number of labels, and nulls pass through instead of stopping
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapfit.functions.missing import as_number
 from gapfit.functions.sql import array_literal, array_of, literal, quote, with_expressions
 from gapfit.operators.columns import cells, name_at_position
 from gapfit.operators.frequencies import value_counts
@@ -116,20 +116,18 @@ def assemble_features(
     The vector is ``vector_size`` with the ascending ``positions`` of its non-zero ``entries``.
     Fill the gaps first: any that remain count as zero.
     """
-    positions, entries, offset = [], [], 0
-    for name, width in widths.items():
-        is_hot = f"{quote(name)} >= 0 AND {quote(name)} < {width}"
-        positions.append(f"IF({is_hot}, {offset} + INT({quote(name)}), -1)")
-        entries.append(f"IF({is_hot}, 1D, 0D)")
-        offset += width
-    for position, name in enumerate(numeric, offset):
-        positions.append(f"IF({as_number(name)} != 0, {position}, -1)")
-        entries.append(f"coalesce({as_number(name)}, 0D)")
-    return df.selectExpr(
-        "*",
-        f"INT({offset + len(numeric)}) AS vector_size",
-        f"array_remove({array_of(positions)}, -1) AS positions",
-        f"array_remove({array_of(entries)}, 0D) AS entries",
+    *starts, numbers_start = accumulate(widths.values(), initial=0)
+    size = numbers_start + len(numeric)
+    positions = [f"{start} + INT({quote(name)})" for start, name in zip(starts, widths)]
+    positions += map(str, range(numbers_start, size))
+    indicators = [f"{quote(name)} BETWEEN 0 AND {width - 1}" for name, width in widths.items()]
+    entries = array_of(f"DOUBLE({value})" for value in [*indicators, *map(quote, numeric)])
+    is_set = "(_item, _at) -> nanvl(_entries[_at], 0) != 0"
+    return df.selectExpr("*", f"{entries} AS _entries").selectExpr(
+        "* EXCEPT (_entries)",
+        f"INT({size}) AS vector_size",
+        f"filter({array_of(positions)}, {is_set}) AS positions",
+        f"filter(_entries, {is_set}) AS entries",
     )
 
 

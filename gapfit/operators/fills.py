@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from gapfit.functions.missing import is_missing, type_of
 from gapfit.functions.sql import array_literal, literal, quote, with_expressions
 from gapfit.operators.columns import present
-from gapfit.operators.profiling import column_means, mean_as_fill_value, summarize_numbers
+from gapfit.operators.profiling import mean_as_fill_value, summarize_numbers
 
 # The code that stands for "missing" when that is a category of its own.
 MISSING_CODE = 404
@@ -57,8 +57,9 @@ def learn_means(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None
     columns = present(df, columns)
     if not columns:
         return {}
-    means = dict(column_means(df, columns).select("column_name", "fill_value").collect())
-    return {name: means[name] for name in columns}
+    summary = summarize_numbers(df, columns, report_empty=False)
+    means = summary.selectExpr("column_name", mean_as_fill_value(df, columns))
+    return dict.fromkeys(columns) | dict(means.collect())
 
 
 def fill_mean(df: DataFrame, columns: Sequence[str], widen: bool = False) -> DataFrame:

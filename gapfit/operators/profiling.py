@@ -1,31 +1,35 @@
 """Describe columns and their gaps. Each report reads its input once, however wide it is."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapfit.functions.missing import is_integer, is_missing
+from gapfit.functions.missing import as_number, is_integer, is_missing
 from gapfit.functions.sql import array_literal, array_of, literal, quote
-from gapfit.operators.columns import cells, name_at_position
+from gapfit.operators.columns import cells, name_at_position, with_every_position
 
 # A column is sparse when strictly more than this share of it is null.
 SPARSE_ABOVE = 0.60
 
 
-def summarize_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per numeric column, of a table or a stream, with its counts and statistics.
+def summarize_numbers(
+    df: DataFrame, columns: Sequence[str], report_empty: bool = True
+) -> DataFrame:
+    """One row per numeric column with its counts and statistics.
 
     ``row_count`` and ``null_count`` are followed by ``known_count``, ``mean_value``,
-    ``stddev_value``, ``min_value`` and ``max_value``, which leave out both null and NaN.
+    ``stddev_value``, ``min_value`` and ``max_value``, which leave out both null and NaN. Without
+    `report_empty`, no input gives no rows; the result is then a plain aggregate, as streams need.
     """
-    numbers = _seeded_cells(df, [f"DOUBLE({quote(name)})" for name in columns])
     statistics = (
-        numbers.selectExpr("*", "nanvl(value, NULL) AS known")
+        cells(df, [f"DOUBLE({quote(name)})" for name in columns])
+        .selectExpr("*", "nanvl(value, NULL) AS known")
         .groupBy("position")
         .agg(
-            F.expr("count_if(is_row) AS row_count"),
-            F.expr("count(value) AS non_null_count"),
+            F.expr("count(1) AS row_count"),
+            F.expr("count(1) - count(value) AS null_count"),
             F.expr("count(known) AS known_count"),
             F.expr("avg(known) AS mean"),
             F.expr("stddev_samp(known) AS stddev"),
@@ -33,11 +37,14 @@ def summarize_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.expr("max(known) AS max_value"),
         )
     )
+    if report_empty:
+        counts = ["row_count", "null_count", "known_count"]
+        statistics = with_every_position(statistics, len(columns), counts)
     # Equal values get exactly their own mean and no spread, free of floating-point residue.
     return statistics.selectExpr(
         name_at_position(columns),
         "row_count",
-        "row_count - non_null_count AS null_count",
+        "null_count",
         "known_count",
         "IF(min_value = max_value, min_value, mean) AS mean_value",
         "IF(min_value = max_value AND known_count > 1, 0D, stddev) AS stddev_value",
@@ -70,10 +77,9 @@ def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     Works on any type. NaN and blank text are values here; the ratio is null without rows.
     """
     columns = df.columns if columns is None else columns
-    counts = (
-        _seeded_cells(df, [f"{quote(name)} IS NOT NULL" for name in columns])
-        .groupBy("position")
-        .agg(F.expr("count(value) AS row_count"), F.expr("count_if(value) AS non_null_count"))
+    non_null = array_of(f"count({quote(name)})" for name in columns)
+    counts = df.selectExpr("count(1) AS row_count", f"{non_null} AS counts").selectExpr(
+        "row_count", "posexplode(counts) AS (position, non_null_count)"
     )
     return counts.selectExpr(
         name_at_position(columns),
@@ -103,17 +109,15 @@ def drop_sparse_columns(df: DataFrame, threshold: float = SPARSE_ABOVE) -> DataF
 
 def missingness_patterns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count the rows for each combination of columns that is missing together."""
-    names = [f"IF({is_missing(df, name)}, {literal(name)}, NULL)" for name in sorted(columns)]
-    patterns = (
-        df.selectExpr(
-            f"concat_ws(',', {array_of(names)}) AS missing_columns",
-            f"{_count_gaps(df, columns)} AS missing_count",
-        )
-        .groupBy("missing_columns", "missing_count")
-        .agg(F.expr("count(1) AS row_count"))
+    names = sorted(columns)
+    patterns = _count_gap_patterns(df, names)
+    missing = f"filter({array_literal(names, 'string')}, (name, at) -> gaps[at])"
+    return patterns.select(
+        F.expr(f"concat_ws(',', {missing}) AS missing_columns"),
+        "missing_count",
+        "row_count",
+        (F.col("row_count") / patterns.selectExpr("sum(row_count)").scalar()).alias("share"),
     )
-    all_rows = patterns.selectExpr("sum(row_count)").scalar()
-    return patterns.withColumn("share", F.col("row_count") / all_rows)
 
 
 def complete_case_attrition(df: DataFrame) -> DataFrame:
@@ -122,21 +126,19 @@ def complete_case_attrition(df: DataFrame) -> DataFrame:
     ``missing_rows`` lack this column and ``sole_cause_rows`` lack nothing else;
     ``complete_rows_without`` is what would remain if the column were dropped first.
     """
-    flags = [is_missing(df, name) for name in df.columns]
-    flagged = df.selectExpr(f"{array_of(flags)} AS flags").selectExpr(
-        "flags", "size(array_remove(flags, FALSE)) AS gaps"
-    )
-    gap_cells = flagged.selectExpr("gaps", "posexplode(flags) AS (position, value)")
+    conditions = {
+        "missing_rows": "is_gap",
+        "sole_cause_rows": "is_gap AND missing_count = 1",
+        "complete_rows_without": "missing_count = INT(is_gap)",
+    }
     counts = (
-        _with_every_position(gap_cells, len(flags))
+        _count_gap_patterns(df, df.columns)
+        .selectExpr("missing_count", "row_count", "posexplode(gaps) AS (position, is_gap)")
         .groupBy("position")
-        .agg(
-            F.expr("count_if(value) AS missing_rows"),
-            F.expr("count_if(value AND gaps = 1) AS sole_cause_rows"),
-            F.expr("count_if(gaps = INT(value)) AS complete_rows_without"),
-        )
+        .agg(*(F.expr(f"sum(INT({sql}) * row_count) AS {c}") for c, sql in conditions.items()))
     )
-    return counts.selectExpr(name_at_position(df.columns), "* EXCEPT (position)")
+    every_column = with_every_position(counts, len(df.columns), list(conditions))
+    return every_column.selectExpr(name_at_position(df.columns), *conditions)
 
 
 def drift_report(
@@ -148,19 +150,12 @@ def drift_report(
 ) -> DataFrame:
     """Compare two periods' null ratios, their drop decisions and the means of `numeric` columns."""
     columns = before.columns
-    # Only whether they are null matters for the other columns, so NaN stands in for any value.
-    numbers = [
-        quote(name)
-        if name in numeric
-        else f"IF({quote(name)} IS NULL, NULL, DOUBLE('NaN')) AS {quote(name)}"
-        for name in columns
-    ]
+    null_ratios = array_of(f"try_divide(count(1) - count({quote(c)}), count(1))" for c in columns)
+    means = array_of(f"avg({as_number(c)})" if c in numeric else "DOUBLE(NULL)" for c in columns)
     earlier, later = (
-        summarize_numbers(period.selectExpr(*numbers), columns).selectExpr(
-            "column_name",
-            f"try_divide(null_count, row_count) AS null_ratio_{suffix}",
-            f"mean_value AS mean_{suffix}",
-        )
+        period.selectExpr(f"{null_ratios} AS ratios", f"{means} AS means")
+        .selectExpr(f"inline(arrays_zip({array_literal(columns, 'string')}, ratios, means))")
+        .toDF("column_name", f"null_ratio_{suffix}", f"mean_{suffix}")
         for period, suffix in zip((before, after), suffixes)
     )
     ratios = [f"null_ratio_{suffix}" for suffix in suffixes]
@@ -177,17 +172,20 @@ def _is_sparse(ratio: str, threshold: float) -> str:
     return f"coalesce({ratio} > {literal(threshold)}, FALSE)"
 
 
-def _count_gaps(df: DataFrame, columns: Iterable[str]) -> str:
-    return f"size(array_remove({array_of(is_missing(df, name) for name in columns)}, FALSE))"
-
-
-def _seeded_cells(df: DataFrame, expressions: Sequence[str]) -> DataFrame:
-    return _with_every_position(cells(df, expressions, "TRUE AS is_row"), len(expressions))
+def _count_gap_patterns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``row_count`` of each array of ``gaps`` flags, with its ``missing_count``.
 
-
-def _with_every_position(cell_rows: DataFrame, width: int) -> DataFrame:
-    """Add an all-null cell per position, so that an empty table still reports every column."""
-    if cell_rows.isStreaming:
-        return cell_rows
-    seeds = cell_rows.sparkSession.range(width, numPartitions=1).selectExpr("INT(id) AS position")
-    return cell_rows.unionByName(seeds, allowMissingColumns=True)
+    Rows are grouped by their flags packed into integers, which are unpacked once per pattern.
+    """
+    words = {f"word_{number}": names for number, names in enumerate(batched(columns, 63))}
+    packed = [
+        " + ".join(f"IF({is_missing(df, name)}, {1 << bit}L, 0L)" for bit, name in enumerate(names))
+        for names in words.values()
+    ]
+    flags = [f"getbit({word}, {bit}) = 1" for word in words for bit in range(len(words[word]))]
+    counted = df.selectExpr(*packed).toDF(*words).groupBy(*words).count()
+    return counted.selectExpr(
+        f"{array_of(flags)} AS gaps",
+        f"{' + '.join(f'bit_count({word})' for word in words)} AS missing_count",
+        "count AS row_count",
+    )

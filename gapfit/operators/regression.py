@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gapfit.functions.missing import as_number, is_integer, type_of
+from gapfit.functions.missing import as_number, is_integer, number_or, type_of
 from gapfit.functions.moments import Moments, Scatter
 from gapfit.functions.sql import array_literal, literal, quote, with_expressions
 from gapfit.operators.frequencies import value_counts
@@ -55,21 +55,22 @@ class LinearModel:
     train_rmse: float | None
     level_weights: dict[str, dict[str, float]] = field(default_factory=dict)
 
-    def expression(self) -> str:
-        """SQL for the prediction. It is null where a category is null or was not fitted."""
+    def expression(self, df: DataFrame) -> str:
+        """SQL for the prediction on `df`. It is null where a category is null or was not fitted."""
         terms = [f"DOUBLE({literal(self.intercept)})"]
         for name, weight in self.weights.items():
             if weight:
-                value = f"coalesce({as_number(name)}, {literal(self.fill_values[name])})"
+                value = number_or(df, name, literal(self.fill_values[name]))
                 terms.append(f"{literal(weight)} * {value}")
         for name, levels in self.level_weights.items():
-            keys, weights = array_literal(levels, "string"), array_literal(levels.values(), "double")
+            keys = array_literal(levels, "string")
+            weights = array_literal(levels.values(), "double")
             terms.append(f"map_from_arrays({keys}, {weights})[STRING({quote(name)})]")
         return " + ".join(terms)
 
     def transform(self, df: DataFrame, output: str = "prediction") -> DataFrame:
         """Append the prediction to a table or a stream."""
-        return with_expressions(df, {output: self.expression()})
+        return with_expressions(df, {output: self.expression(df)})
 
     def terms(self, spark: SparkSession) -> DataFrame:
         """One row per ``term``: the intercept, each feature and each ``column=value`` indicator."""
@@ -124,7 +125,7 @@ class RegressionSummary:
         """Fit on the features in `use`, by default all. Gaps take `fill_values`, else the mean."""
         use = self.features if use is None else use
         fills = self.means()
-        fills |= {name: float(fill) for name, fill in (fill_values or {}).items() if fill is not None}
+        fills |= {c: float(fill) for c, fill in (fill_values or {}).items() if fill is not None}
         fills = {name: fills[name] for name in use}
         if not self.labelled.rows:
             return LinearModel(None, dict.fromkeys(use, 0.0), fills, 0, None)
@@ -213,7 +214,7 @@ def fit_by_group(
     overall = collect_summaries(merge_summaries(summaries.select("summary"), width), width)
     fills = list(_assemble(df, label, features, None, overall.get(())).means().values())
     schema = StructType.fromDDL(
-        f"{quote(by)} {type_of(df, by)}, train_rows bigint, rmse double, r2 double, {_MODEL_COLUMNS}"
+        f"{quote(by)} {type_of(df, by)}, train_rows long, rmse double, r2 double, {_MODEL_COLUMNS}"
     )
     arrow_schema = to_arrow_schema(schema)
 
@@ -245,13 +246,12 @@ def predict_by_group(
     df: DataFrame, models: DataFrame, features: Sequence[str], by: str, output: str = "prediction"
 ) -> DataFrame:
     """Append the prediction of each row's own model, or null if its group has none."""
-    hidden = {"intercept": "_intercept", "weights": "_weights", "fill_values": "_fills"}
-    parameters = models.select(quote(by), *hidden).withColumnsRenamed(hidden)
-    terms = [
-        f"_weights[{at}] * coalesce({as_number(name)}, _fills[{at}], 0)"
-        for at, name in enumerate(features)
-    ]
-    prediction = f"{' + '.join(['_intercept', *terms])} AS {quote(output)}"
+    columns, terms = ["intercept AS _intercept"], ["_intercept"]
+    for at, name in enumerate(features):
+        columns += [f"weights[{at}] AS _weight_{at}", f"nvl(fill_values[{at}], 0) AS _fill_{at}"]
+        terms.append(f"_weight_{at} * {number_or(df, name, f'_fill_{at}')}")
+    parameters = models.selectExpr(quote(by), *columns)
+    prediction = f"{' + '.join(terms)} AS {quote(output)}"
     return join_on_key(df, parameters, by, "left").selectExpr(*map(quote, df.columns), prediction)
 
 

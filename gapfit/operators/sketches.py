@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gapfit.functions.missing import as_number
 from gapfit.functions.sql import array_of, literal, quote
-from gapfit.operators.columns import cells, name_at_position
+from gapfit.operators.columns import cells, name_at_position, with_every_position
 
 MERGE_GROUPS = 256
 
@@ -29,10 +29,9 @@ def approx_distinct_values(df: DataFrame, columns: Sequence[str] | None = None)
     hashes = [f"IF({quote(name)} IS NULL, NULL, xxhash64({quote(name)}))" for name in columns]
     build = f"hll_sketch_agg(value, {DISTINCT_PRECISION})"
     sketches = _sketch(df, hashes, build, "hll_union_agg(sketch)")
-    positions = df.sparkSession.range(len(columns), numPartitions=1).toDF("position")
-    return positions.join(sketches, "position", "left").selectExpr(
+    return with_every_position(sketches, len(columns), ["known_count"]).selectExpr(
         name_at_position(columns),
-        "coalesce(known_count, 0) AS non_null_count",
+        "known_count AS non_null_count",
         "coalesce(hll_sketch_estimate(sketch), 0) AS distinct_estimate",
     )
 

@@ -1,0 +1,105 @@
+"""One level of a decision tree: count the classes in its nodes and choose their best splits.
+
+A feature is known by its position, with the code features first, and a split by that position and
+a code or bin number.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from gapfit.functions.batches import row_groups, ship_with_tasks, tally, unpack
+from gapfit.functions.gini import best_split, gain_of, goes_left, impurity
+
+ship_with_tasks(__name__)
+
+# A split must lower the impurity by more than floating-point error could.
+MIN_GAIN = 1e-12
+
+
+def count_classes(
+    blocks: DataFrame,
+    splits: Mapping[int, tuple[int, int]],
+    depth: int,
+    code_features: int,
+    class_type: str,
+) -> DataFrame:
+    """The ``rows`` of each ``label`` for every ``node`` at `depth`, ``position`` and ``value``."""
+    schema = StructType.fromDDL(
+        f"node int, position int, value bigint, label {class_type}, rows bigint"
+    )
+    arrow_schema = to_arrow_schema(schema)
+
+    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for label, *features in unpack(batches):
+            node = _nodes_of_rows(features, splits, code_features)
+            for columns in _count_block(node, np.flatnonzero(node >= 2**depth), label, features):
+                yield pa.record_batch(columns, schema=arrow_schema)
+
+    partial_counts = blocks.mapInArrow(count_partition, schema)
+    return partial_counts.groupBy(*schema.names[:-1]).agg(F.expr("sum(rows) AS rows"))
+
+
+def best_splits(counts: DataFrame, code_features: int, class_type: str) -> list[Row]:
+    """Each node's best split, with ``nodes`` describing it and, if it helps, both children."""
+    schema = StructType.fromDDL(
+        "position int, value bigint, gain double, "
+        f"nodes array<struct<node_no int, row_count bigint, predicted {class_type}, gini double>>"
+    )
+    arrow_schema = to_arrow_schema(schema)
+
+    def split_feature(group: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(list(_split_nodes(group, code_features)), arrow_schema)
+
+    per_feature = counts.groupBy("position").applyInArrow(split_feature, schema).collect()
+    per_feature.sort(key=lambda split: (split.gain, -split.position))
+    return list({split.nodes[0].node_no: split for split in per_feature}.values())
+
+
+def _nodes_of_rows(
+    features: Sequence[pa.DictionaryArray],
+    splits: Mapping[int, tuple[int, int]],
+    code_features: int,
+) -> np.ndarray:
+    node = np.ones(len(features[0]), np.int64)
+    for parent, (position, value) in sorted(splits.items()):
+        feature, here = features[position], np.flatnonzero(node == parent)
+        left = goes_left(feature.dictionary.to_numpy(), value, position < code_features)
+        node[here] = 2 * parent + 1 - left[feature.indices.to_numpy()[here]]
+    return node
+
+
+def _count_block(
+    node: np.ndarray,
+    open_rows: np.ndarray,
+    label: pa.DictionaryArray,
+    features: Sequence[pa.DictionaryArray],
+) -> Iterator[list]:
+    node_and_class = node[open_rows] * len(label.dictionary) + label.indices.to_numpy()[open_rows]
+    for position, feature in enumerate(features):
+        width = len(feature.dictionary)
+        found, rows = tally(node_and_class * width + feature.indices.to_numpy()[open_rows])
+        nodes, classes = np.divmod(found // width, len(label.dictionary))
+        values, labels = feature.dictionary.take(found % width), label.dictionary.take(classes)
+        yield [nodes, np.full(len(rows), position), values, labels, rows]
+
+
+def _split_nodes(feature_counts: pa.Table, code_features: int) -> Iterator[dict]:
+    nodes, positions, values, labels, rows = (column.to_numpy() for column in feature_counts)
+    for here in row_groups(nodes):
+        node, position = nodes.item(here[0]), positions.item(0)
+        names, classes = np.unique(labels[here], return_inverse=True)
+        value, left, right = best_split(values[here], classes, rows[here], position < code_features)
+        gain, sides = gain_of(left, right), {node: left + right}
+        if gain > MIN_GAIN:
+            sides |= {2 * node: left, 2 * node + 1: right}
+        described = [
+            (number, int(side.sum()), names.item(side.argmax()), impurity(side))
+            for number, side in sides.items()
+        ]
+        yield {"position": position, "value": value, "gain": gain, "nodes": described}

@@ -25,7 +25,7 @@ class ExpressionModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     """A fitted stage that sets columns from SQL expressions."""
 
     expressions = Param(
-        Params._dummy(), "expressions", "JSON object of column names and SQL", TypeConverters.toString
+        Params._dummy(), "expressions", "JSON of column names and SQL", TypeConverters.toString
     )
 
     def __init__(self, expressions: Mapping[str, str] | None = None):
@@ -44,7 +44,7 @@ class _Stage(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWritab
 
 class _SupervisedStage(_Stage, HasLabelCol):
     categoricalCols = Param(
-        Params._dummy(), "categoricalCols", "categorical feature columns", TypeConverters.toListString
+        Params._dummy(), "categoricalCols", "categorical features", TypeConverters.toListString
     )
 
     def __init__(self, **params: Any):
@@ -74,4 +74,4 @@ class LeastSquares(_SupervisedStage, HasPredictionCol):
     def _fit(self, dataset: DataFrame) -> ExpressionModel:
         categorical = self.getOrDefault(self.categoricalCols)
         model = fit_linear(dataset, self.getLabelCol(), self.getInputCols(), categorical)
-        return ExpressionModel({self.getPredictionCol(): model.expression()})
+        return ExpressionModel({self.getPredictionCol(): model.expression(dataset)})

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from gapfit.functions.batches import gather, ship_with_tasks
+from gapfit.functions.batches import as_matrix, gather, row_groups, ship_with_tasks
 from gapfit.functions.moments import Moments, PairMoments
-from gapfit.functions.sql import quote
+from gapfit.functions.sql import array_of, quote
 from gapfit.sources.workspace import small_table
 
 ship_with_tasks(__name__)
@@ -36,8 +36,9 @@ def summarize(
     df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), kind: type[Summary] = Moments
 ) -> DataFrame:
     """A table of the `by` columns and a packed ``summary``; a group's summaries add up to it."""
-    numbers = [f"DOUBLE({quote(name)}) AS _number_{at}" for at, name in enumerate(columns)]
-    selected = df.selectExpr(*map(quote, by), *numbers)
+    # One array converts to Arrow faster than many columns, and is a matrix without a copy.
+    numbers = array_of(f"coalesce(DOUBLE({quote(name)}), DOUBLE('NaN'))" for name in columns)
+    selected = df.selectExpr(*map(quote, by), f"{numbers} AS _numbers")
     schema = StructType([*selected.schema.fields[: len(by)], StructField("summary", BinaryType())])
     arrow_schema, keys, width = to_arrow_schema(schema), list(by), len(columns)
 
@@ -92,15 +93,13 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _blocks_by_key(table: pa.Table, keys: list[str]) -> Iterator[tuple[tuple, np.ndarray]]:
-    """Each key in the table with the matrix of its numbers, in which null has become NaN."""
-    by_column = np.stack([column.to_numpy() for column in table.columns[len(keys) :]])
-    group_ids = np.zeros(table.num_rows, np.int64)
+    """Each key in the table with the matrix of its rows' numbers."""
+    matrix, group_ids = as_matrix(table["_numbers"]), np.zeros(table.num_rows, np.int64)
     for key in keys:
         encoded = table[key].combine_chunks().dictionary_encode(null_encoding="encode")
         group_ids = group_ids * len(encoded.dictionary) + encoded.indices.to_numpy()
-    order = np.argsort(group_ids, kind="stable")
-    for rows in np.split(order, np.flatnonzero(np.diff(group_ids[order])) + 1):
-        yield tuple(table[key][rows[0]].as_py() for key in keys), by_column.take(rows, axis=1).T
+    for rows in row_groups(group_ids):
+        yield tuple(table[key][rows[0]].as_py() for key in keys), matrix[rows]
 
 
 def _add_by_key(

@@ -11,34 +11,21 @@ city and zip codes makes the training set tens of times larger than the table.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from gapfit.functions import gini
-from gapfit.functions.batches import gather, pack, unpack
 from gapfit.functions.missing import as_number, type_of
 from gapfit.functions.sql import literal, quote, with_expressions
-from gapfit.operators.columns import cells
-from gapfit.operators.fills import MISSING_CODE, learn_means
+from gapfit.operators.binning import Bins, bin_rows, learn_bins
+from gapfit.operators.fills import MISSING_CODE
 from gapfit.operators.rows import split_by_null
-from gapfit.session import run_concurrently
+from gapfit.operators.splits import best_splits, count_classes
 from gapfit.sources import filesystem
 from gapfit.sources.workspace import cached, small_table
 
-# Candidate thresholds are read off this many rows; every row counts when they are compared.
-THRESHOLD_ROWS = 1 << 13
-
-# A split must lower the impurity by more than floating-point error could.
-MIN_GAIN = 1e-12
-
 
 @dataclass(frozen=True)
 class Node:
@@ -72,12 +59,16 @@ class DecisionTree:
         def descend(node: Node) -> str:
             if node.feature is None:
                 return literal(node.predicted)
+            left, right = descend(nodes[2 * node.node_no]), descend(nodes[2 * node.node_no + 1])
+            # A gap fails every test, so each is phrased to pass on the side that gaps do not take.
+            column = quote(node.feature)
+            if node.code == MISSING_CODE:
+                return f"IF({column} != {node.code}, {left}, {right})"
             if node.code is not None:
-                test = f"{_code(node.feature)} != {node.code}"
-            else:
-                test = f"{_number(node.feature, self.means)} <= {literal(node.threshold)}"
-            left, right = nodes[2 * node.node_no], nodes[2 * node.node_no + 1]
-            return f"IF({test}, {descend(left)}, {descend(right)})"
+                return f"IF({column} = {node.code}, {right}, {left})"
+            if (self.means[node.feature] or 0.0) > node.threshold:
+                return f"IF({column} <= {literal(node.threshold)}, {left}, {right})"
+            return f"IF({as_number(node.feature)} > {literal(node.threshold)}, {right}, {left})"
 
         return f"CAST({descend(nodes[1]) if nodes else 'NULL'} AS {self.class_type})"
 
@@ -122,39 +113,9 @@ def fit_tree(
     `categorical` columns hold integer codes, with null counted as a code of its own; the target
     itself is skipped among them. Numeric gaps take `means`, by default the training rows' own.
     """
-    codes = [name for name in categorical if name != target]
-    features, class_type = [*codes, *numeric], type_of(df, target)
-    if not features or max_depth < 1 or max_bins < 3:
-        raise ValueError("a tree needs a feature, a depth of at least 1 and at least 3 bins")
-
     training, _ = split_by_null(df, target)
-    fills, quantiles = run_concurrently(
-        df.sparkSession,
-        lambda: learn_means(training, numeric) if means is None else dict(means),
-        lambda: _candidate_thresholds(training, numeric, max_bins - 2),
-    )
-    # All gaps pile up at the mean, so that is a candidate too.
-    thresholds = {name: sorted({*quantiles[name], fills[name] or 0.0}) for name in numeric}
-    values = [*map(_code, codes), *(_number(name, fills) for name in numeric)]
-    rows = training.selectExpr(quote(target), *values).toDF("label", *map(str, range(len(values))))
-
-    nodes: dict[int, Node] = {}
-    splits: dict[int, tuple[int, int]] = {}
-    with cached(_bin_rows(rows, list(thresholds.values()))) as blocks:
-        for depth in range(max_depth):
-            counts = _count_classes(blocks, splits, depth, len(codes), class_type)
-            for best in _best_splits(counts, len(codes), class_type):
-                whole, *children = (Node(*described) for described in best.nodes)
-                if children:
-                    splits[whole.node_no], name = (best.position, best.value), features[best.position]
-                    if name in codes:
-                        whole = replace(whole, feature=name, code=best.value)
-                    else:
-                        whole = replace(whole, feature=name, threshold=thresholds[name][best.value])
-                nodes |= {node.node_no: node for node in (whole, *children)}
-            if max(splits, default=0) < 2**depth:
-                break
-    return DecisionTree([nodes[number] for number in sorted(nodes)], class_type, fills)
+    bins = learn_bins(training, numeric, max_bins, means)
+    return _grow(training, target, categorical, bins, max_depth)
 
 
 def fill_with_trees(
@@ -165,115 +126,42 @@ def fill_with_trees(
     max_depth: int = 5,
     max_bins: int = 32,
 ) -> DataFrame:
-    """Fill the nulls of each target in turn; later trees see the columns filled before them."""
-    for target in targets:
-        df = fit_tree(df, target, categorical, numeric, max_depth, max_bins).fill(df, target)
-    return df
-
-
-def _code(name: str) -> str:
-    return f"coalesce(BIGINT({quote(name)}), {MISSING_CODE})"
+    """Fill the nulls of each target in turn; later trees see the columns filled before them.
 
-
-def _number(name: str, means: Mapping[str, float | None]) -> str:
-    return f"coalesce({as_number(name)}, {literal(means[name] or 0.0)})"
-
-
-def _candidate_thresholds(
-    df: DataFrame, columns: Sequence[str], most: int
-) -> dict[str, list[float]]:
-    """At most `most` thresholds per column: all of its known values, or else their quantiles.
-
-    Rows are dealt into buckets by a hash and the smallest hash represents its bucket. That gives a
-    sample of bounded size which, unlike a sketch, does not depend on how the rows are divided.
+    The numeric means and bins are learned once, on all rows, and shared by the trees.
     """
-    if not columns:
-        return {}
-    names = [f"x{position}" for position in range(len(columns))]
-    sample = (
-        df.selectExpr(*(f"{as_number(column)} AS {name}" for column, name in zip(columns, names)))
-        .selectExpr("*", "xxhash64(*) AS hashed")
-        .groupBy(F.expr(f"pmod(hashed, {THRESHOLD_ROWS})"))
-        .agg(*(F.expr(f"min_by({name}, hashed) AS {name}") for name in names))
-    )
-
-    def choose(group: pa.Table) -> pa.Table:
-        values = group["value"].to_numpy()
-        edges = np.unique(values)
-        if len(edges) > most:
-            edges = np.quantile(values, np.arange(1, most + 1) / (most + 1), method="lower")
-        return pa.table({"position": group["position"][:1], "edges": [edges]})
-
-    by_column = cells(sample, names).where("value IS NOT NULL").groupBy("position")
-    found = dict(by_column.applyInArrow(choose, "position int, edges array<double>").collect())
-    return {name: found.get(position, []) for position, name in enumerate(columns)}
-
-
-def _bin_rows(rows: DataFrame, thresholds: Sequence[Sequence[float]]) -> DataFrame:
-    """Replace the last columns by their bin numbers, and pack the rows into blocks."""
-
-    def bin_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in gather(batches):
-            columns = table.columns
-            for at, edges in enumerate(thresholds, len(columns) - len(thresholds)):
-                bins = np.searchsorted(edges, columns[at].to_numpy())
-                columns[at] = bins.astype(np.min_scalar_type(len(edges)))
-            yield pack(pa.table(columns, table.column_names))
-
-    return rows.mapInArrow(bin_partition, "block binary")
-
-
-def _count_classes(
-    blocks: DataFrame,
-    splits: Mapping[int, tuple[int, int]],
-    depth: int,
-    code_features: int,
-    class_type: str,
-) -> DataFrame:
-    """The ``rows`` of each class for every node at `depth`, feature position and value."""
-    keys = ["node", "position", "value", "label"]
-    schema = StructType.fromDDL(f"node int, position int, value long, label {class_type}, rows long")
-    arrow_schema, top_down = to_arrow_schema(schema), sorted(splits.items())
-
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in gather(unpack(batches)):
-            node = np.ones(table.num_rows, np.int32)
-            for parent, (position, value) in top_down:
-                left = gini.goes_left(table[str(position)].to_numpy(), value, position < code_features)
-                node = np.where(node == parent, 2 * parent + 1 - left, node)
-            level = table.append_column("node", pa.array(node)).filter(node >= 2**depth)
-            for position in range(table.num_columns - 1):
-                grouped = level.group_by(["node", str(position), "label"], use_threads=False)
-                counts = grouped.aggregate([([], "count_all")])
-                counts = counts.add_column(1, "position", pa.repeat(position, counts.num_rows))
-                yield from counts.rename_columns(arrow_schema.names).cast(arrow_schema).to_batches()
-
-    partial_counts = blocks.mapInArrow(count_partition, schema)
-    return partial_counts.groupBy(*keys).agg(F.expr("sum(rows) AS rows"))
+    bins = learn_bins(df, numeric, max_bins)
+    for target in targets:
+        training, _ = split_by_null(df, target)
+        df = _grow(training, target, categorical, bins, max_depth).fill(df, target)
+    return df
 
 
-def _best_splits(counts: DataFrame, code_features: int, class_type: str) -> list[Row]:
-    """Each node's best split, with ``nodes`` describing it and, if it helps, both children."""
-    schema = StructType.fromDDL(
-        "position int, value long, gain double, "
-        f"nodes array<struct<node_no int, row_count long, predicted {class_type}, gini double>>"
-    )
-    arrow_schema = to_arrow_schema(schema)
+def _grow(
+    training: DataFrame, target: str, categorical: Sequence[str], bins: Bins, max_depth: int
+) -> DecisionTree:
+    codes = [name for name in categorical if name != target]
+    features, class_type = [*codes, *bins.thresholds], type_of(training, target)
+    if not features or max_depth < 1:
+        raise ValueError("a tree needs a feature and a depth of at least 1")
 
-    def split_feature(group: pa.Table) -> pa.Table:
-        node, position = group["node"][0].as_py(), group["position"][0].as_py()
-        labels, classes = np.unique(group["label"].to_numpy(), return_inverse=True)
-        values, rows = group["value"].to_numpy(), group["rows"].to_numpy()
-        value, left, right = gini.best_split(values, classes, rows, position < code_features)
-        gain, sides = gini.gain(left, right), {node: left + right}
-        if gain > MIN_GAIN:
-            sides |= {2 * node: left, 2 * node + 1: right}
-        nodes = [
-            (number, int(side.sum()), labels.item(side.argmax()), gini.impurity(side))
-            for number, side in sides.items()
-        ]
-        return pa.table([[position], [value], [gain], [nodes]], schema=arrow_schema)
+    def with_rule(node: Node, position: int, value: int) -> Node:
+        name = features[position]
+        if position < len(codes):
+            return replace(node, feature=name, code=value)
+        return replace(node, feature=name, threshold=bins.thresholds[name][value])
 
-    per_feature = counts.groupBy("node", "position").applyInArrow(split_feature, schema).collect()
-    per_feature.sort(key=lambda split: (split.gain, -split.position))
-    return list({split.nodes[0].node_no: split for split in per_feature}.values())
+    nodes: dict[int, Node] = {}
+    splits: dict[int, tuple[int, int]] = {}
+    with cached(bin_rows(training, target, codes, bins)) as blocks:
+        for depth in range(max_depth):
+            counts = count_classes(blocks, splits, depth, len(codes), class_type)
+            for best in best_splits(counts, len(codes), class_type):
+                whole, *children = (Node(*described) for described in best.nodes)
+                if children:
+                    splits[whole.node_no] = (best.position, best.value)
+                    whole = with_rule(whole, best.position, best.value)
+                nodes |= {node.node_no: node for node in (whole, *children)}
+            if max(splits, default=0) < 2**depth:
+                break
+    return DecisionTree([nodes[number] for number in sorted(nodes)], class_type, bins.means)

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 
 from gapfit.functions.randomness import DEFAULT_SEED
 from gapfit.functions.sql import array_literal, quote, with_expressions
-from gapfit.operators.columns import cells
 from gapfit.operators.metrics import regression_metrics, with_rmse
 from gapfit.operators.regression import (
     LinearModel,
@@ -45,7 +44,7 @@ def holdout_regression(
     """Fit on most rows; append ``is_test``, the test rows' ``prediction`` and ``test_rmse``."""
     marked = mark_holdout(df, keys, test_fraction, seed)
     model = fit_linear(marked.where("NOT is_test"), label, numeric, categorical)
-    scored = with_expressions(marked, {"prediction": _on_test_rows(model)})
+    scored = with_expressions(marked, {"prediction": _on_test_rows(marked, model)})
     return with_rmse(scored, label, {"test_rmse": "prediction"})
 
 
@@ -65,7 +64,7 @@ def compare_feature_sets(
     train = marked.where("NOT is_test")
     fits = [partial(fit_linear, train, label, *features) for features in feature_sets.values()]
     models = dict(zip(feature_sets, run_concurrently(df.sparkSession, *fits)))
-    predictions = {f"{name}_prediction": _on_test_rows(model) for name, model in models.items()}
+    predictions = {f"{name}_prediction": _on_test_rows(marked, models[name]) for name in models}
     errors = {f"{name}_rmse": f"{name}_prediction" for name in models}
     return with_rmse(with_expressions(marked, predictions), label, errors)
 
@@ -124,10 +123,13 @@ def rolling_backtest(
 
 
 def compare_models(test: DataFrame, label: str, models: Mapping[str, LinearModel]) -> DataFrame:
-    """The metrics of each named ``model`` on the same rows, which are read once."""
-    scored = cells(test, [model.expression() for model in models.values()], f"{quote(label)} AS y")
-    return regression_metrics(scored, "y", "value", by=["position"]).selectExpr(
-        f"{array_literal(models, 'string')}[position] AS model", "* EXCEPT (position)"
+    """The metrics of each named ``model`` of the same numeric features, in one pass."""
+    numbered = dict(enumerate(models.values()))
+    table = model_table(test.sparkSession, numbered, "_model")
+    rows = test.selectExpr("*", f"explode(sequence(0, {len(models) - 1})) AS _model")
+    scored = predict_by_group(rows, table, list(numbered[0].weights), "_model")
+    return regression_metrics(scored, label, by=["_model"]).selectExpr(
+        f"{array_literal(models, 'string')}[_model] AS model", "* EXCEPT (_model)"
     )
 
 
@@ -168,5 +170,5 @@ def forward_selection(
     return small_table(df.sparkSession, rows, "step_no int, feature string, rmse double")
 
 
-def _on_test_rows(model: LinearModel) -> str:
-    return f"IF(is_test, {model.expression()}, NULL)"
+def _on_test_rows(marked: DataFrame, model: LinearModel) -> str:
+    return f"IF(is_test, {model.expression(marked)}, NULL)"

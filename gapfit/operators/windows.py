@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gapfit.sources.workspace import estimated_bytes, store
 
 # Up to this stored size, one task per group is faster than the two-level sum.
-SINGLE_TASK_BYTES = 16 << 20
+SINGLE_TASK_BYTES = 2 << 20
 
 
 def running_total(
@@ -32,7 +32,8 @@ def running_total(
         return df.withColumns({"running_total": running, "group_total": total})
 
     # Range bounds come from a sample, so they are stored before two branches depend on them.
-    ranged = store(df.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = df.repartitionByRange(group, *order)
+    ranged = store(ranged.withColumn("_range", F.spark_partition_id()))
     earlier_ranges = whole_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy(group, "_range")

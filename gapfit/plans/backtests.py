@@ -32,7 +32,8 @@ def complete_case_backtest(
     train, test = map(clean, _read_years(spark, folder, train_year, test_year))
     summary = summarize_regression(train, LOGERROR, present(train, REGRESSORS))
     model = summary.fit()
-    fitted = score_complete_rows(model, train).selectExpr(f"DOUBLE({LOGERROR}) AS label", "residual")
+    label = f"DOUBLE({LOGERROR}) AS label"
+    fitted = score_complete_rows(model, train).selectExpr(label, "residual")
     tested = score_complete_rows(model, test).selectExpr("residual AS test_residual")
     statistics = {"mean": "avg", "stddev": "stddev_samp", "min": "min", "max": "max"}
     return fitted.unionByName(tested, allowMissingColumns=True).selectExpr(

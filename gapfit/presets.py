@@ -95,6 +95,8 @@ NUMERIC = (
 # Everything the logerror model uses, where the table has it.
 REGRESSORS = (*NUMERIC, "garagecarcnt", "numberofstories", "poolcnt")
 
+MODEL_COLUMNS = (PARCEL, *CATEGORICAL, *NUMERIC)
+
 RESTAURANT = "restaurant_id"
 REVENUE = "revenue"
 SITE_SCORES = tuple(f"p{number}" for number in range(1, 38))

@@ -74,4 +74,5 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_numeric_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2017 error of the 2016 model under four ways of filling numeric gaps."""
     train, test = load_sales(spark, data_dir, 2016), load_sales(spark, data_dir, 2017)
-    return training.compare_numeric_fills(train, test).select("strategy", "test_rows", "rmse", "mae")
+    compared = training.compare_numeric_fills(train, test)
+    return compared.select("strategy", "test_rows", "rmse", "mae")

@@ -35,7 +35,7 @@ def typed_sql(text: str, sql_type: str) -> str:
         "double": r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN",
         "date": r"\d{4}-\d\d-\d\d",
     }.get(sql_type, r"[+-]?\d+")
-    return f"try_cast(CASE WHEN regexp_full_match({text}, '{notation}') THEN {text} END AS {sql_type})"
+    return f"try_cast(if(regexp_full_match({text}, '{notation}'), {text}, NULL) AS {sql_type})"
 
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,9 @@ CSV_INFER_SCHEMA_SQL = " UNION ALL ".join(
         coalesce(inferred_type, 'string') AS inferred_type
     FROM (
         SELECT unnest(fields) AS column_name, generate_subscripts(fields, 1) AS column_no
-        FROM (SELECT {FIELDS_SQL} AS fields FROM {table} WHERE line_no = 1 ORDER BY file_name LIMIT 1)
+        FROM (
+            SELECT {FIELDS_SQL} AS fields FROM {table} WHERE line_no = 1 ORDER BY file_name LIMIT 1
+        )
     ) LEFT JOIN (
         SELECT column_no, CASE count(*)
             WHEN count({typed_sql("value", "int")}) THEN 'int'
@@ -80,7 +82,8 @@ def csv_non_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CSV_NON_NULL_COUNTS_SQL = f"""
-    SELECT unnest({list(PROPERTY_TYPES)}) AS column_name, row_count, unnest(counts) AS non_null_count
+    SELECT unnest({list(PROPERTY_TYPES)}) AS column_name, row_count,
+        unnest(counts) AS non_null_count
     FROM (
         SELECT count(*) AS row_count,
             [{", ".join(f"count(fields[{at + 1}])" for at in range(len(PROPERTY_TYPES)))}] AS counts

@@ -44,11 +44,11 @@ STRING_INDEX_SQL = f"""
 
 def one_hot_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each restaurant's type and city group as an index and an indicator vector."""
-    encoded = load(spark, data_dir, "restaurants").select(RESTAURANT, *RESTAURANT_CATEGORIES)
-    labels = encoding.learn_labels(encoded, RESTAURANT_CATEGORIES)
-    encoded = encoding.one_hot_labels(encoded, labels, "restaurant_type", "type_index", "type_vector")
-    encoded = encoding.one_hot_labels(encoded, labels, "city_group", "group_index", "group_vector")
-    return encoded.drop(*RESTAURANT_CATEGORIES)
+    rows = load(spark, data_dir, "restaurants").select(RESTAURANT, *RESTAURANT_CATEGORIES)
+    labels = encoding.learn_labels(rows, RESTAURANT_CATEGORIES)
+    for column, name in (("restaurant_type", "type"), ("city_group", "group")):
+        rows = encoding.one_hot_labels(rows, labels, column, f"{name}_index", f"{name}_vector")
+    return rows.drop(*RESTAURANT_CATEGORIES)
 
 
 def _indicators_sql(column: str, name: str) -> str:

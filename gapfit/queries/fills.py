@@ -8,7 +8,15 @@ from gapfit.operators.columns import select_present
 from gapfit.operators.draws import fill_weighted
 from gapfit.plans import housing
 from gapfit.plans.imputation import fill_from_statistics, save_fill_statistics
-from gapfit.presets import CATEGORICAL, DEFAULTS, FALSE_FLAGS, NUMERIC, PARCEL, TEXT_CATEGORIES
+from gapfit.presets import (
+    CATEGORICAL,
+    DEFAULTS,
+    FALSE_FLAGS,
+    MODEL_COLUMNS,
+    NUMERIC,
+    PARCEL,
+    TEXT_CATEGORIES,
+)
 from gapfit.queries.inputs import (
     PROPERTY_TYPES,
     cells_sql,
@@ -46,7 +54,8 @@ def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     The delinquency flag is text and stays as it is; ``is_delinquent`` is its boolean form.
     """
     parcels = housing.fill_defaults(load(spark, data_dir, "properties_2017"))
-    flags = parcels.selectExpr(PARCEL, *FALSE_FLAGS, "taxdelinquencyflag AS is_delinquent", *DEFAULTS)
+    copied_flag = "taxdelinquencyflag AS is_delinquent"
+    flags = parcels.selectExpr(PARCEL, *FALSE_FLAGS, copied_flag, *DEFAULTS)
     return fills.fill_flags(flags, ["is_delinquent"], true_values=["Y"])
 
 
@@ -102,7 +111,7 @@ def fill_from_training_statistics(spark: SparkSession, data_dir: str) -> DataFra
     statistics = work_path(spark, "statistics")
     save_fill_statistics(load(spark, data_dir, "properties_2016"), statistics)
     parcels = load(spark, data_dir, "properties_2017")
-    return fill_from_statistics(select_present(parcels, [PARCEL, *CATEGORICAL, *NUMERIC]), statistics)
+    return fill_from_statistics(select_present(parcels, MODEL_COLUMNS), statistics)
 
 
 def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:

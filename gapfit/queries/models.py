@@ -60,5 +60,6 @@ def _save_model(spark: SparkSession, data_dir: str) -> str:
 
 
 def _save_city_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    models = fit_by_group(load_sales(spark, data_dir, 2016), LOGERROR, REGRESSORS, CITY, min_rows=30)
+    sales = load_sales(spark, data_dir, 2016)
+    models = fit_by_group(sales, LOGERROR, REGRESSORS, CITY, min_rows=30)
     return store(models, work_path(spark, "city-models.parquet"))

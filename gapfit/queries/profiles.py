@@ -118,7 +118,8 @@ VALUE_FREQUENCIES_SQL = code_frequencies_sql("properties_2017")
 def cumulative_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cumulative code distributions of the 2016 sales, from which missing codes are drawn."""
     sales = load_sales(spark, data_dir, 2016)
-    cumulative = frequencies.cumulative_distribution(learn_distributions(sales, code_columns(sales)))
+    counts = learn_distributions(sales, code_columns(sales))
+    cumulative = frequencies.cumulative_distribution(counts)
     return cumulative.withColumnRenamed("value", "code").drop("preceding_share")
 
 
@@ -228,7 +229,9 @@ REGRESSOR_CORRELATIONS_SQL = f"""
         SELECT column_a, a, unnest({_CORRELATED}) AS column_b, unnest(numbers) AS b
         FROM (
             SELECT numbers, unnest({_CORRELATED}) AS column_a, unnest(numbers) AS a
-            FROM (SELECT [{", ".join(map(known_sql, _CORRELATED))}] AS numbers FROM {sales_sql(2016)})
+            FROM (
+                SELECT [{", ".join(map(known_sql, _CORRELATED))}] AS numbers FROM {sales_sql(2016)}
+            )
         )
     )
     WHERE column_a < column_b GROUP BY column_a, column_b

@@ -28,8 +28,8 @@ STREAM_CSV_INGEST_SQL = f"""
 
 def stream_score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2017 sales, each scored by the 2016 model as it is reported."""
-    model = fit_logerror(load_sales(spark, data_dir, 2016))
-    job = jobs.score_transactions(*_arriving_sales(spark, data_dir), model, work_path(spark, "scored"))
+    model, path = fit_logerror(load_sales(spark, data_dir, 2016)), work_path(spark, "scored")
+    job = jobs.score_transactions(*_arriving_sales(spark, data_dir), model, path)
     return job.catch_up().select(PARCEL, SALE_DATE, LOGERROR, "prediction", "residual")
 
 
@@ -72,4 +72,5 @@ def stream_refit_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _arriving_sales(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The stream of 2017 transactions, and the fixed table of their parcels."""
-    return load_stream(spark, data_dir, "transactions_2017"), load(spark, data_dir, "properties_2017")
+    transactions = load_stream(spark, data_dir, "transactions_2017")
+    return transactions, load(spark, data_dir, "properties_2017")

@@ -66,7 +66,7 @@ JOIN_AUDIT_SQL = " UNION ALL ".join(
 
 def replace_column_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2016 parcels that still exist in 2017, with their 2017 tax amount."""
-    older, newer = load(spark, data_dir, "properties_2016"), load(spark, data_dir, "properties_2017")
+    older, newer = (load(spark, data_dir, f"properties_{year}") for year in (2016, 2017))
     return joins.replace_column_by_key(older, newer, "taxamount", PARCEL)
 
 
@@ -115,7 +115,8 @@ def derive_cast_rename(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DERIVE_CAST_RENAME_SQL = f"""
     SELECT parcelid, exp(logerror) AS estimate_ratio,
-        year(transactiondate) - yearbuilt AS age_at_sale, finishedsquarefeet12::DOUBLE AS living_area
+        year(transactiondate) - yearbuilt AS age_at_sale,
+        finishedsquarefeet12::DOUBLE AS living_area
     FROM {sales_sql(2016)}
 """
 

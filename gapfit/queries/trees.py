@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gapfit.operators.columns import select_present
 from gapfit.operators.trees import fill_with_trees, fit_tree
 from gapfit.plans import imputation
-from gapfit.presets import CATEGORICAL, NUMERIC, PARCEL, QUALITY
+from gapfit.presets import CATEGORICAL, MODEL_COLUMNS, NUMERIC, PARCEL, QUALITY
 from gapfit.sources.tables import load, table_path
 from gapfit.sources.workspace import store, work_path
 
@@ -29,8 +29,7 @@ def fill_decision_tree(spark: SparkSession, data_dir: str, column: str = QUALITY
 
 def fill_categories_in_turn(spark: SparkSession, data_dir: str) -> DataFrame:
     """All six categories of the 2017 parcels, each filled by a tree that sees the earlier fills."""
-    wanted = [PARCEL, *CATEGORICAL, *NUMERIC]
-    parcels = select_present(load(spark, data_dir, "properties_2017"), wanted)
+    parcels = select_present(load(spark, data_dir, "properties_2017"), MODEL_COLUMNS)
     return fill_with_trees(parcels, CATEGORICAL, CATEGORICAL, NUMERIC).select(PARCEL, *CATEGORICAL)
 
 
@@ -48,6 +47,5 @@ def sampled_tree_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_category_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the tree or weighted draws better recover a hidden tenth of the 2017 qualities."""
-    wanted = [PARCEL, *CATEGORICAL, *NUMERIC]
-    parcels = select_present(load(spark, data_dir, "properties_2017"), wanted)
+    parcels = select_present(load(spark, data_dir, "properties_2017"), MODEL_COLUMNS)
     return imputation.compare_category_fills(parcels)

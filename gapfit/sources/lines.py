@@ -26,10 +26,9 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Split data lines into text columns by position; empty and absent fields are null."""
-    fields = data_lines(lines).selectExpr(f"{csv_fields('line_text')} AS fields")
-    return fields.selectExpr(
-        *(f"nullif(get(fields, {at}), '') AS {quote(name)}" for at, name in enumerate(names))
-    )
+    values = f"transform({csv_fields('line_text')}, field -> nullif(field, '')) AS fields"
+    columns = [f"get(fields, {at}) AS {quote(name)}" for at, name in enumerate(names)]
+    return data_lines(lines).selectExpr(values).selectExpr(*columns)
 
 
 def infer_schema(lines: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ def monitor_monthly_error(
 
 def profile_parcels(properties: DataFrame, path: str) -> StreamJob:
     """Keep the null ratio and the summary statistics of each regressor."""
-    profile = summarize_numbers(properties, REGRESSORS).selectExpr(
+    profile = summarize_numbers(properties, REGRESSORS, report_empty=False).selectExpr(
         "column_name",
         "null_count / row_count AS null_ratio",
         "* EXCEPT (column_name, row_count, null_count)",

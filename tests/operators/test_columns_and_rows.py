@@ -27,7 +27,8 @@ def test_wish_lists_patterns_and_drop_lists(spark):
 
 def test_derive_casts_and_renames_what_it_has_added(spark):
     df = table(spark, "y int, p int", [(3, 1), (None, 1)])
-    derived = columns.derive(df, {"gap": "y - p"}, {"gap": "double"}, {"gap": "error", "p": "guess"})
+    renames = {"gap": "error", "p": "guess"}
+    derived = columns.derive(df, {"gap": "y - p"}, {"gap": "double"}, renames)
     assert derived.dtypes == [("y", "int"), ("guess", "int"), ("error", "double")]
     assert_rows(derived, [(3, 1, 2.0), (None, 1, None)])
 

@@ -52,7 +52,7 @@ def test_decoding_inverts_indexing_when_the_dictionary_is_too_large_to_broadcast
     with without_broadcasts(spark):
         dictionary = encoding.learn_labels(df, ["code"])
         indexed = encoding.index_labels(df, dictionary, "code", "index")
-        decoded = rows(encoding.decode_labels(indexed, dictionary, "code", "index", {"back": "long"}))
+        decoded = rows(encoding.decode_labels(indexed, dictionary, "code", "index", {"to": "long"}))
     assert len(decoded) == 3000
     assert all(code == back for code, _, back in decoded)
 

@@ -24,7 +24,8 @@ def test_constants_keep_types_and_skip_absent_columns(spark):
     schema = "n smallint, x float, `the text` string, nested array<int>"
     df = table(spark, schema, [(None, NAN, None, None), (0, 0.0, "", [1])])
     text = "it's ${env:HOME} \\n"
-    filled = fills.fill_constants(df, {"n": 1, "x": 2, "the text": text, "absent": 0, "nested": None})
+    values = {"n": 1, "x": 2, "the text": text, "absent": 0, "nested": None}
+    filled = fills.fill_constants(df, values)
     assert filled.dtypes == df.dtypes
     assert_rows(filled, [(1, 2.0, text, None), (0, 0.0, "", [1])])
 

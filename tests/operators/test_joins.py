@@ -11,8 +11,10 @@ from tests.helpers import NAN, assert_rows, configured, rows, table, without_bro
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_the_plain_join(spark, how):
-    sales = table(spark, "`the key` string, n int", [("hot", 0)] * 50 + [(None, 1), ("a", 2), ("b", 3)])
-    homes = table(spark, "`the key` string, m int", [("hot", 7), ("hot", 8), (None, 9), ("a", None)])
+    sold = [*[("hot", 0)] * 50, (None, 1), ("a", 2), ("b", 3)]
+    built = [("hot", 7), ("hot", 8), (None, 9), ("a", None)]
+    sales = table(spark, "`the key` string, n int", sold)
+    homes = table(spark, "`the key` string, m int", built)
     with without_broadcasts(spark):
         joined = joins.join_on_key(sales, homes, "the key", how)
         assert joined.columns == ["the key", "n", "m"]

@@ -23,7 +23,8 @@ from tests.helpers import NAN, assert_rows, frame, rows, table
 @pytest.fixture(scope="module")
 def line(spark):
     points = table(spark, "x int, y int", zip([1, 2, 3, 4, 5], [2, 4, 5, 4, 5]))
-    return points.selectExpr("*", "x AS copy", "x * 10 AS tenfold", "0.1D AS same", "INT(NULL) empty")
+    redundant = ["x AS copy", "x * 10 AS tenfold", "0.1D AS same", "INT(NULL) AS empty"]
+    return points.selectExpr("*", *redundant)
 
 
 @pytest.fixture(scope="module")
@@ -95,7 +96,7 @@ def test_unlabelled_rows_count_toward_the_means_only(spark, tmp_path):
     model.save(spark, f"{tmp_path}/model.json")
     loaded = LinearModel.load(spark, f"{tmp_path}/model.json")
     assert loaded == model
-    assert_rows(loaded.transform(df).select("prediction"), [(1.0,), (2.0,), (4.0,), (10.0,), (4.0,)])
+    assert_rows(loaded.transform(df).select("prediction"), zip([1.0, 2.0, 4.0, 10.0, 4.0]))
 
 
 def test_no_rows_give_a_model_that_predicts_nothing(line):

@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegression
 
 from gapfit.operators.stages import LeastSquares, MeanFiller, TreeFiller
 from gapfit.operators.trees import DecisionTree, fill_with_trees, fit_tree
-from tests.helpers import NAN, assert_rows, frame, rows, table
+from tests.helpers import NAN, assert_rows, rows, table
 
 
 def test_a_separable_class_is_recovered_and_nothing_else_changes(spark, tmp_path):

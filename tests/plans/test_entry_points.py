@@ -33,7 +33,8 @@ def csv_dir(small_dir, tmp_path_factory):
         'restaurant_id AS Id, city_group AS "City Group", restaurant_type AS Type, revenue',
         *(f"{name} AS {name.upper()}" for name in SITE_SCORES),
     ]
-    delivery = duckdb.read_parquet(f"{small_dir}/restaurants.parquet").select(",".join(delivered_names))
+    stored = duckdb.read_parquet(f"{small_dir}/restaurants.parquet")
+    delivery = stored.select(", ".join(delivered_names))
     delivery.write_csv(f"{folder}/restaurants.csv")
     return str(folder)
 
@@ -53,7 +54,8 @@ def test_the_main_job_gives_the_same_metrics_on_csv(spark, small_dir, prepared,
 
 def test_the_exported_tables_are_whole_and_filled(spark, small_dir, prepared):
     for name, year in (("train", 2017), ("test", 2016)):
-        exported, sales = frame(read_csv(spark, f"{prepared[0]}/{name}")), brute.sales(small_dir, year)
+        exported = frame(read_csv(spark, f"{prepared[0]}/{name}"))
+        sales = brute.sales(small_dir, year)
         assert exported.shape == sales.shape
         drawn = [code for code in CODES if sales[code].count()]
         assert exported[["fireplaceflag", *NUMERIC, *drawn]].notna().all(axis=None)
@@ -61,13 +63,15 @@ def test_the_exported_tables_are_whole_and_filled(spark, small_dir, prepared):
 
 def test_the_exported_tables_reproduce_the_metrics(spark, prepared):
     output, metrics = prepared
-    assert_rows(training.train_evaluate_prepared(spark, f"{output}/train", f"{output}/test"), metrics)
+    again = training.train_evaluate_prepared(spark, f"{output}/train", f"{output}/test")
+    assert_rows(again, metrics)
 
 
 def test_prepared_files_may_lack_regressors(spark, tmp_path):
     (tmp_path / "train.csv").write_text("logerror,roomcnt,poolcnt\n1,1,\n2,2,\n3,3,\n")
     (tmp_path / "test.csv").write_text("logerror,roomcnt,poolcnt,taxamount\n5,4,1,7\n3,,1,8\n")
-    result = training.train_evaluate_prepared(spark, f"{tmp_path}/train.csv", f"{tmp_path}/test.csv")
+    paths = f"{tmp_path}/train.csv", f"{tmp_path}/test.csv"
+    result = training.train_evaluate_prepared(spark, *paths)
     assert_rows(result, [(3, 2, 1.0, 1.0, 1.0, 2.0, 0.0)])
 
 

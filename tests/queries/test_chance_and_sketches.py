@@ -42,7 +42,8 @@ def test_row_id(spark, data_dir):
 
 
 def test_sample_fraction(spark, data_dir):
-    sample, parcels = tables.sample_fraction(spark, data_dir), brute.read(data_dir, "properties_2017")
+    parcels = brute.read(data_dir, "properties_2017")
+    sample = tables.sample_fraction(spark, data_dir)
     ids = frame(sample).parcelid
     kept = parcels.parcelid.isin(ids)
     assert_about(kept.sum(), len(kept), 0.1)
@@ -59,12 +60,14 @@ def test_fill_weighted_distribution(spark, data_dir):
 
 def test_fill_weighted_large_domains(spark, data_dir):
     given, columns = parcels_of(data_dir, 2017), [*TEXT_CATEGORIES, "censustractandblock"]
-    assert_filled_by_draws(fills.fill_weighted_large_domains(spark, data_dir), given, given, columns)
+    filled = fills.fill_weighted_large_domains(spark, data_dir)
+    assert_filled_by_draws(filled, given, given, columns)
 
 
 def test_fill_from_training_statistics(spark, data_dir):
     filled = fills.fill_from_training_statistics(spark, data_dir)
-    assert_filled_by_draws(filled, parcels_of(data_dir, 2017), parcels_of(data_dir, 2016), CATEGORICAL)
+    given, learned_from = parcels_of(data_dir, 2017), parcels_of(data_dir, 2016)
+    assert_filled_by_draws(filled, given, learned_from, CATEGORICAL)
     means = brute.means(brute.read(data_dir, "properties_2016"), NUMERIC)
     got, expected = (
         parcels.sort_values("parcelid")[list(NUMERIC)].to_numpy(float)
@@ -97,7 +100,8 @@ def test_approx_feature_quantiles(spark, data_dir):
 
 
 def test_approx_frequent_values(spark, data_dir):
-    given, found = parcels_of(data_dir, 2017), rows(sketches.approx_frequent_values(spark, data_dir))
+    given = parcels_of(data_dir, 2017)
+    found = rows(sketches.approx_frequent_values(spark, data_dir))
     for name in CATEGORICAL + TEXT_CATEGORIES:
         counts = Counter(str(value) for value in given[name] if value is not None)
         total = counts.total()

@@ -61,12 +61,10 @@ def test_cross_validated_regression(spark, data_dir):
 def test_forward_feature_selection(spark, data_dir):
     rows, chosen, expected = brute.read(data_dir, "restaurants"), [], []
     for step in range(1, 11):
-        errors = {
-            name: brute.rmse(rows.revenue - brute.fit(rows, [*chosen, name], "revenue").predict(rows))
-            for name in SITE_SCORES
-            if name not in chosen
-        }
+        unused = [name for name in SITE_SCORES if name not in chosen]
+        fits = {name: brute.fit(rows, [*chosen, name], "revenue") for name in unused}
+        errors = {name: brute.rmse(rows.revenue - fit.predict(rows)) for name, fit in fits.items()}
         smallest = min(errors.values())
-        chosen.append(next(name for name in errors if errors[name] ** 2 <= smallest**2 * (1 + 1e-9)))
+        chosen.append(next(name for name in unused if (errors[name] / smallest) ** 2 <= 1 + 1e-9))
         expected.append((step, chosen[-1], smallest))
     assert_rows(restaurants.forward_feature_selection(spark, data_dir), expected, rel=1e-8)

@@ -10,7 +10,7 @@ from tests.helpers import assert_about, assert_drawn_from, frame
 
 def beside_parcels(df, parcels):
     result = frame(df)
-    merged = result.merge(parcels, on="parcelid", suffixes=("_returned", ""), validate="many_to_one")
+    merged = result.merge(parcels, on="parcelid", suffixes=("_returned", ""), validate="m:1")
     assert len(merged) == len(result)
     assert merged[f"{QUALITY}_returned"].astype(float).equals(merged[QUALITY].astype(float))
     return merged
@@ -66,7 +66,8 @@ def test_fill_decision_tree(spark, data_dir):
 
 def test_fill_categories_in_turn(spark, data_dir):
     parcels = brute.read(data_dir, "properties_2017").set_index("parcelid").sort_index()
-    filled = frame(trees.fill_categories_in_turn(spark, data_dir)).set_index("parcelid").sort_index()
+    filled = frame(trees.fill_categories_in_turn(spark, data_dir))
+    filled = filled.set_index("parcelid").sort_index()
     assert filled.index.equals(parcels.index)
     for name in CATEGORICAL:
         known = parcels[name].dropna()

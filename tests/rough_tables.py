@@ -77,7 +77,7 @@ def _roughen_restaurants(records):
 
 def _roughen_transaction_lines(records):
     for line_no, text in enumerate(ODD_TRANSACTION_LINES, start=2):
-        records.append({"file_name": "a_file_without_header", "line_no": line_no, "line_text": text})
+        records.append({"file_name": "a_headless_file", "line_no": line_no, "line_text": text})
     records += [records[5]] * (len(records) // 2)
 
 
