@@ -18,6 +18,7 @@ from gapfit.functions.sql import array_literal, count_below, literal, quote
 from gapfit.operators.columns import cells, name_at_position
 from gapfit.operators.frequencies import cumulative_distribution, value_counts
 from gapfit.operators.joins import join_on_key
+from gapfit.session import shuffle_partitions
 from gapfit.sources.workspace import store
 
 # A column's distribution is written into the query plan only up to this size.
@@ -106,7 +107,7 @@ def _sorted_draws(
     The unit interval is cut into equal slices, so each slice receives the same number of gaps
     however uneven the distribution is; a frequent value is repeated in every slice it covers.
     """
-    slices = 16 * int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = 16 * shuffle_partitions(keyed.sparkSession)
     points = [_point(keyed, name, seed) for name in columns]
     gaps = (
         cells(keyed, points, "_key")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapfit.functions.sql import quote
+from gapfit.session import shuffle_partitions
 from gapfit.sources.workspace import estimated_bytes
 
 # A key with this share of the rows is spread over many tasks. At most 1 / share keys qualify;
@@ -42,7 +43,7 @@ def salted_join(
     A hot observation is salted by the partition it was read in. That also separates exact copies,
     and a task that is rerun salts its rows the same way. Only hot entities are replicated.
     """
-    salts = 4 * int(observations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = 4 * shuffle_partitions(observations.sparkSession)
     column = F.col(quote(key))
     is_hot = column.isin(hot)
     own_salt = F.when(is_hot | column.isNull(), F.spark_partition_id() % salts).otherwise(0)

@@ -131,9 +131,10 @@ def complete_case_attrition(df: DataFrame) -> DataFrame:
         "sole_cause_rows": "is_gap AND missing_count = 1",
         "complete_rows_without": "missing_count = INT(is_gap)",
     }
+    # From a plain explode Spark would infer a filter that repeats every test for every flag.
     counts = (
         _count_gap_patterns(df, df.columns)
-        .selectExpr("missing_count", "row_count", "posexplode(gaps) AS (position, is_gap)")
+        .selectExpr("missing_count", "row_count", "posexplode_outer(gaps) AS (position, is_gap)")
         .groupBy("position")
         .agg(*(F.expr(f"sum(INT({sql}) * row_count) AS {c}") for c, sql in conditions.items()))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gapfit.functions.missing import is_missing
 from gapfit.functions.sql import quote
+from gapfit.session import shuffle_partitions
 from gapfit.sources.workspace import store
 
 
@@ -38,7 +39,7 @@ def number_copies(df: DataFrame, name: str = "copy_no", chunk_rows: int = 100_00
     many = (
         counted.where(f"_copies > {chunk_rows}")
         .selectExpr("*", f"explode(sequence(0L, _copies - 1, {chunk_rows}L)) AS _first")
-        .repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        .repartition(shuffle_partitions(df.sparkSession))
     )
     numbers = f"sequence(_first, least(_first + {chunk_rows}, _copies) - 1)"
     return few.union(many).selectExpr(*columns, f"explode({numbers}) AS {quote(name)}")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from gapfit.functions.randomness import DEFAULT_SEED
 from gapfit.functions.sql import array_literal, quote, with_expressions
+from gapfit.operators.columns import with_every_position
 from gapfit.operators.metrics import regression_metrics, with_rmse
 from gapfit.operators.regression import (
     LinearModel,
@@ -128,8 +129,9 @@ def compare_models(test: DataFrame, label: str, models: Mapping[str, LinearModel
     table = model_table(test.sparkSession, numbered, "_model")
     rows = test.selectExpr("*", f"explode(sequence(0, {len(models) - 1})) AS _model")
     scored = predict_by_group(rows, table, list(numbered[0].weights), "_model")
-    return regression_metrics(scored, label, by=["_model"]).selectExpr(
-        f"{array_literal(models, 'string')}[_model] AS model", "* EXCEPT (_model)"
+    found = regression_metrics(scored, label, by=["_model"]).withColumnRenamed("_model", "position")
+    return with_every_position(found, len(models), ["test_rows"]).selectExpr(
+        f"{array_literal(models, 'string')}[position] AS model", "* EXCEPT (position)"
     )
 
 

@@ -163,8 +163,8 @@ COMPLETE_CASE_ATTRITION_SQL = f"""
         count(*) FILTER (gaps = [column_name]) AS sole_cause_rows,
         sole_cause_rows + count(*) FILTER (len(gaps) = 0) AS complete_rows_without
     FROM (
-        SELECT {_gaps_sql(_CLEANED_COLUMNS)} AS gaps, unnest({_CLEANED_COLUMNS}) AS column_name
-        FROM {cleaned_sql(sales_sql(2017))}
+        SELECT gaps, unnest({_CLEANED_COLUMNS}) AS column_name
+        FROM (SELECT {_gaps_sql(_CLEANED_COLUMNS)} AS gaps FROM {cleaned_sql(sales_sql(2017))})
     )
     GROUP BY column_name
 """

@@ -19,7 +19,13 @@ from gapfit.plans.housing import code_columns, join_sales, score_parcels, score_
 from gapfit.plans.ingestion import OUTCOME_COLUMN, check_transaction_lines
 from gapfit.presets import LOGERROR, OUTCOME, REGRESSORS, SALE_DATE
 from gapfit.sources.workspace import store
-from gapfit.streaming.sinks import StreamJob, append_rows, fold_batches, publish_aggregate
+from gapfit.streaming.sinks import (
+    STATE_ON_DISK,
+    StreamJob,
+    append_rows,
+    fold_batches,
+    publish_aggregate,
+)
 
 
 def ingest_transactions(lines: DataFrame, path: str) -> StreamJob:
@@ -27,7 +33,8 @@ def ingest_transactions(lines: DataFrame, path: str) -> StreamJob:
 
     An upload may be retried at any time, so the state holds the key of every line seen.
     """
-    return append_rows(check_transaction_lines(lines), path, [OUTCOME_COLUMN])
+    job = append_rows(check_transaction_lines(lines), path, [OUTCOME_COLUMN])
+    return replace(job, settings=STATE_ON_DISK)
 
 
 def score_transactions(
@@ -69,7 +76,8 @@ def profile_parcels(properties: DataFrame, path: str) -> StreamJob:
         "null_count / row_count AS null_ratio",
         "* EXCEPT (column_name, row_count, null_count)",
     )
-    return publish_aggregate(profile, path)
+    # The state is one row per column, and every state partition costs a file in each batch.
+    return replace(publish_aggregate(profile, path), settings={"spark.sql.shuffle.partitions": "2"})
 
 
 def count_sold_codes(transactions: DataFrame, properties: DataFrame, path: str) -> StreamJob:

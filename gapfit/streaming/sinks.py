@@ -4,40 +4,41 @@ The checkpoint lies inside the table's folder, so the two cannot get out of step
 set up again on the same folder resumes where it stopped.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gapfit.session import configured
 from gapfit.sources.versioned import VersionedTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# For state that grows with the stream, and so must not live on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A streaming write that has not started yet, and a way to `read` the table it keeps."""
+    """A streaming write that has not started yet, and a way to `read` the table it keeps.
+
+    `settings` hold for this job alone: a query copies the session's when it starts.
+    """
 
     spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, **trigger: Any) -> StreamingQuery:
-        """Start the job, with a trigger such as ``processingTime="1 minute"`` if one is given.
-
-        State is kept on disk, in RocksDB, unless the session names another store.
-        """
-        writer = self.writer.trigger(**trigger) if trigger else self.writer
-        if self.spark.conf.get(_STATE_STORE, None):
-            return writer.start()
-        self.spark.conf.set(_STATE_STORE, _ROCKSDB)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.unset(_STATE_STORE)
+        """Start the job, with a trigger such as ``processingTime="1 minute"`` if one is given."""
+        with configured(self.spark, self.settings):
+            return (self.writer.trigger(**trigger) if trigger else self.writer).start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived so far, stop, and return the table."""

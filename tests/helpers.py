@@ -3,7 +3,6 @@
 import math
 import re
 from collections import Counter
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -11,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gapfit.session import session_builder
+from gapfit.session import configured, session_builder
 from gapfit.sources.tables import SCHEMAS
 
 NAN = float("nan")
@@ -24,6 +23,8 @@ def local_session(work_folder):
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
+        # Generated code that does not compile fails a test instead of only slowing it down.
+        "spark.sql.codegen.fallback": "false",
         # Tests run many short queries, for which the optimizing compiler never pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
@@ -31,19 +32,6 @@ def local_session(work_folder):
     return session_builder("gapfit-tests").master("local[*]").config(map=settings).getOrCreate()
 
 
-@contextmanager
-def configured(spark, settings):
-    """Change session settings for a block."""
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def without_broadcasts(spark):
     """Make small tables take the paths that large ones do."""
     return configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})

@@ -13,7 +13,8 @@ from gapfit.operators.rows import (
     split_by_null,
     with_row_id,
 )
-from tests.helpers import NAN, assert_about, assert_rows, configured, rows, table
+from gapfit.session import configured
+from tests.helpers import NAN, assert_about, assert_rows, rows, table
 
 
 def test_wish_lists_patterns_and_drop_lists(spark):

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gapfit.operators import joins
-from tests.helpers import NAN, assert_rows, configured, rows, table, without_broadcasts
+from gapfit.session import configured
+from tests.helpers import NAN, assert_rows, rows, table, without_broadcasts
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

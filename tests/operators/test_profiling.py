@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from gapfit.operators import frequencies, profiling, sketches
 from gapfit.operators.summaries import correlations
 from gapfit.operators.windows import running_total
-from tests.helpers import NAN, assert_rows, configured, rows, table
+from gapfit.session import configured
+from tests.helpers import NAN, assert_rows, rows, table
 
 
 def test_statistics_of_empty_single_constant_and_ordinary_columns(spark):
