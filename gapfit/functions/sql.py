@@ -8,6 +8,7 @@ several calls into the JVM, which adds up to seconds for sixty columns.
 import json
 import math
 import re
+import zlib
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
@@ -43,6 +44,18 @@ def array_literal(values: Iterable[Any], element_type: str) -> str:
     return f"from_json({literal(text)}, {literal(f'array<{element_type}>')})"
 
 
+def look_up(numbers: Mapping[str, float], text: str) -> str:
+    """The number listed for the SQL `text`, or null.
+
+    Spark searches a map from end to end, so the entries are hashed into many short ones.
+    """
+    buckets: list[dict[str, float]] = [{} for _ in range(len(numbers) // 16 + 1)]
+    for key, number in numbers.items():
+        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = number
+    bucket = f"INT(crc32({text}) % {len(buckets)})"
+    return f"{array_literal(buckets, 'map<string, double>')}[{bucket}][{text}]"
+
+
 def count_below(bounds: Sequence[float], value: str) -> str:
     """How many of the ascending `bounds` are less than the column `value`.
 

@@ -42,8 +42,9 @@ def learn_bins(
         lambda: learn_means(df, numeric) if means is None else dict(means),
         lambda: _candidate_thresholds(df, numeric, max_bins - 2),
     )
-    # All gaps pile up at the mean, so that is a candidate too.
-    return Bins(fills, {name: sorted({*quantiles[name], fills[name] or 0.0}) for name in numeric})
+    # All gaps pile up at the mean, so a threshold just above it is a candidate too.
+    thresholds = {c: sorted({*quantiles[c], _just_above(fills[c] or 0.0)}) for c in numeric}
+    return Bins(fills, thresholds)
 
 
 def bin_rows(training: DataFrame, target: str, codes: Sequence[str], bins: Bins) -> DataFrame:
@@ -72,6 +73,11 @@ def bin_rows(training: DataFrame, target: str, codes: Sequence[str], bins: Bins)
     return rows.toDF(*names[: len(codes) + 1], "numbers").mapInArrow(bin_partition, "block binary")
 
 
+def _just_above(mean: float) -> float:
+    """Clear of the mean's last digits, which vary with the order of summation."""
+    return float(f"{mean + abs(mean) * 1e-8:.10g}")
+
+
 def _candidate_thresholds(
     df: DataFrame, columns: Sequence[str], most: int
 ) -> dict[str, list[float]]:

@@ -59,7 +59,10 @@ def fill_weighted(
     keyed, draws = df.selectExpr("*", f"{key_hash(df, keys)} AS _key"), {}
     if large:
         drawn = _sorted_draws(keyed, large, _only(distributions, large), seed)
-        keyed = join_on_key(keyed, drawn, "_key", "left")
+        # Only the rows that have a gap go through the join's shuffle.
+        has_gap = " OR ".join(is_missing(df, name) for name in large)
+        matched = join_on_key(keyed.where(has_gap), drawn, "_key", "left")
+        keyed = matched.unionByName(keyed.where(f"NOT ({has_gap})"), allowMissingColumns=True)
         draws = {name: f"_drawn_{position}" for position, name in enumerate(large)}
     if small:
         points = {name: f"_point_{position}" for position, name in enumerate(small)}

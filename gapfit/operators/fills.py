@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from gapfit.functions.missing import is_missing, type_of
-from gapfit.functions.sql import array_literal, literal, quote, with_expressions
+from gapfit.functions.sql import array_literal, literal, look_up, quote, with_expressions
 from gapfit.operators.columns import present
 from gapfit.operators.profiling import mean_as_fill_value, summarize_numbers
 
@@ -79,9 +79,7 @@ def imputation_audit(
 
     The statistics after the fill follow from those before it, so the table is read only once.
     """
-    names = array_literal(list(constants), "string")
-    values = array_literal(list(constants.values()), "double")
-    constant = f"map_from_arrays({names}, {values})[column_name]"
+    constant = look_up(constants, "column_name")
     planned = summarize_numbers(df, columns).selectExpr(
         "*",
         f"IF({constant} IS NULL, 'mean', 'constant') AS fill_method",

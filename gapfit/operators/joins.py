@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gapfit.functions.missing import type_of
+from gapfit.functions.randomness import DEFAULT_SEED
 from gapfit.functions.sql import quote
+from gapfit.operators.sketches import approx_frequent_values
 from gapfit.session import shuffle_partitions
 from gapfit.sources.workspace import estimated_bytes
 
-# A key with this share of the rows is spread over many tasks. At most 1 / share keys qualify;
-# milder skew is left to adaptive execution.
+# A key with this share of the rows is spread over many tasks. Only about 1 / share keys can
+# qualify; milder skew is left to adaptive execution.
 HOT_KEY_SHARE = 0.01
 
+_ESTIMATE_FRACTION = 0.05
+
 
 def join_on_key(
     observations: DataFrame, entities: DataFrame, key: str, how: str = "inner"
@@ -20,19 +25,25 @@ def join_on_key(
     The key comes out once, repeated keys fan out and null keys never match. When Spark can
     broadcast a side there is no shuffle to balance. Otherwise the observations' hot keys are
     salted: adaptive execution sizes partitions by their input, and so misses a key whose narrow
-    rows become wide ones in the join.
+    rows become wide ones in the join. A stream cannot be measured beforehand and is left to it.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     if observations.isStreaming or _fits_broadcast(observations) or _fits_broadcast(entities):
         return observations.join(entities, key, how)
-    return salted_join(observations, entities, key, hot_keys(observations, key), how)
+    hot = hot_keys(observations, key)
+    if not hot and how == "inner":
+        # Without a salt, tables that are bucketed by the key need no shuffle at all.
+        return observations.join(entities, key)
+    return salted_join(observations, entities, key, hot, how)
 
 
 def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
-    """At most ``1 / share`` keys, among them every one that holds that share of the rows."""
-    keys = df.selectExpr(f"{quote(key)} AS key").where("key IS NOT NULL")
-    return keys.freqItems(["key"], share).first()[0]
+    """The few keys that each hold about `share` of the rows or more, estimated from a sample."""
+    keys = df.select(quote(key)).sample(_ESTIMATE_FRACTION, seed=DEFAULT_SEED)
+    frequent = approx_frequent_values(keys, [key], share)
+    typed = frequent.selectExpr(f"CAST(category AS {type_of(df, key)})")
+    return [value for (value,) in typed.collect()]
 
 
 def salted_join(

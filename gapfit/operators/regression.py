@@ -12,32 +12,32 @@ import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
-from operator import add
+from functools import partial
 from typing import Any
 
 import numpy as np
-import pyarrow as pa
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from gapfit.functions.missing import as_number, is_integer, number_or, type_of
+from gapfit.functions.missing import as_number, is_integer, number_or
 from gapfit.functions.moments import Moments, Scatter
-from gapfit.functions.sql import array_literal, literal, quote, with_expressions
+from gapfit.functions.sql import literal, look_up, quote, with_expressions
 from gapfit.operators.frequencies import value_counts
-from gapfit.operators.joins import join_on_key
 from gapfit.operators.rows import drop_incomplete_rows
-from gapfit.operators.summaries import collect_summaries, merge_summaries, summarize
+from gapfit.operators.summaries import collect_summaries, summarize
 from gapfit.sources import filesystem
-from gapfit.sources.workspace import small_table, store
+from gapfit.sources.workspace import cached, small_table
 
-# Moments grow with the square of the number of features, so the indicators are limited.
-MAX_INDICATORS = 1024
+# Moments grow with the square of the number of features. With more category values than this,
+# the fit is left to pyspark.ml, whose sparse vectors cost nothing for an indicator that is off.
+DENSE_LEVELS = 256
 
-FillValues = Mapping[str, float | None]
+# A model is written into the plans that use it, so its number of category values is limited.
+MAX_LEVELS = 100_000
 
-_MODEL_COLUMNS = "intercept double, weights array<double>, fill_values array<double>"
+FillValues = Mapping[str, float | None]
 
 
 @dataclass(frozen=True)
@@ -63,9 +63,7 @@ class LinearModel:
                 value = number_or(df, name, literal(self.fill_values[name]))
                 terms.append(f"{literal(weight)} * {value}")
         for name, levels in self.level_weights.items():
-            keys = array_literal(levels, "string")
-            weights = array_literal(levels.values(), "double")
-            terms.append(f"map_from_arrays({keys}, {weights})[STRING({quote(name)})]")
+            terms.append(look_up(levels, f"STRING({quote(name)})"))
         return " + ".join(terms)
 
     def transform(self, df: DataFrame, output: str = "prediction") -> DataFrame:
@@ -106,6 +104,24 @@ class RegressionSummary:
     labelled: Moments
     unlabelled: Moments
 
+    @classmethod
+    def of(
+        cls,
+        df: DataFrame,
+        label: str,
+        features: Sequence[str],
+        labelled: Moments | None,
+        unlabelled: Moments | None,
+    ) -> RegressionSummary:
+        """Name and check the moments of some rows of `df`; None stands for no rows."""
+        empty = Moments.empty(len(features) + 1)
+        labelled, unlabelled = labelled or empty, unlabelled or empty
+        for name, total in zip([*features, label], labelled.totals + unlabelled.totals):
+            if not math.isfinite(total):
+                raise ValueError(f"cannot fit on {name}: it holds infinite values")
+        integers = frozenset(name for name in features if is_integer(df, name))
+        return cls(tuple(features), integers, labelled, unlabelled)
+
     def __add__(self, other: RegressionSummary) -> RegressionSummary:
         labelled, unlabelled = self.labelled + other.labelled, self.unlabelled + other.unlabelled
         return replace(self, labelled=labelled, unlabelled=unlabelled)
@@ -157,11 +173,15 @@ def summarize_regression_parts(
 ) -> dict[Any, RegressionSummary]:
     """Summarise, in one pass, the rows that have each of the listed `parts` in column `by`."""
     listed = df.where(f"{quote(by)} IN ({', '.join(map(literal, parts))})")
-    found = collect_summaries(_summaries(listed, label, features, by), len(features) + 1)
-    return {
-        part: _assemble(df, label, features, found.get((part, True)), found.get((part, False)))
-        for part in parts
-    }
+    found = collect_summaries(moments_by_group(listed, label, features, by), len(features) + 1)
+    summary_of = partial(RegressionSummary.of, df, label, features)
+    return {part: summary_of(found.get((part, True)), found.get((part, False))) for part in parts}
+
+
+def moments_by_group(df: DataFrame, label: str, features: Sequence[str], by: str) -> DataFrame:
+    """A table of the moments of the features and the label, by group and by ``_labelled``."""
+    flagged = df.selectExpr("*", f"{as_number(label)} IS NOT NULL AS _labelled")
+    return summarize(flagged, [*features, label], [by, "_labelled"])
 
 
 def fit_linear(
@@ -179,17 +199,41 @@ def fit_linear(
     """
     if not categorical:
         return summarize_regression(df, label, numeric).fit(fill_values)
-
     rows = drop_incomplete_rows(df, categorical)
     levels = _learn_levels(drop_incomplete_rows(rows, [label]), categorical)
-    indicated = [(name, level) for name in categorical for level in levels[name][:-1]]
+    if sum(map(len, levels.values())) <= DENSE_LEVELS:
+        return _fit_dense(rows, label, numeric, levels, fill_values)
+    return _fit_sparse(rows, label, levels, fit_linear(rows, label, numeric, (), fill_values))
+
+
+def _learn_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """Each column's values as text, by descending frequency and then by text."""
+    counts = value_counts(df, columns, as_text=True).take(MAX_LEVELS + 1)
+    if len(counts) > MAX_LEVELS:
+        raise ValueError(
+            f"{list(columns)} have more than {MAX_LEVELS} values, too many for one model to hold; "
+            "merge rare values first, or fit a model per value with fit_by_group"
+        )
+    counts.sort(key=lambda row: (-row.row_count, row.value))
+    return {name: [row.value for row in counts if row.column_name == name] for name in columns}
+
+
+def _fit_dense(
+    rows: DataFrame,
+    label: str,
+    numeric: Sequence[str],
+    levels: Mapping[str, list[str]],
+    fill_values: FillValues | None,
+) -> LinearModel:
+    """Fit exactly, with each indicator as one more numeric feature."""
+    indicated = [(name, level) for name in levels for level in levels[name][:-1]]
     indicators = {
         f"_indicator_{at}": f"STRING({quote(name)}) = {literal(level)}"
         for at, (name, level) in enumerate(indicated)
     }
     design = with_expressions(rows, indicators)
     model = summarize_regression(design, label, [*numeric, *indicators]).fit(fill_values)
-    level_weights = {name: dict.fromkeys(levels[name], 0.0) for name in categorical}
+    level_weights = {name: dict.fromkeys(levels[name], 0.0) for name in levels}
     for (name, level), indicator in zip(indicated, indicators):
         level_weights[name][level] = model.weights[indicator]
     return replace(
@@ -200,90 +244,32 @@ def fit_linear(
     )
 
 
-def fit_by_group(
-    df: DataFrame, label: str, features: Sequence[str], by: str, min_rows: int = 30
-) -> DataFrame:
-    """Fit one model per non-null value of `by`; gaps take their mean over all groups.
-
-    Returns ``train_rows``, ``rmse``, ``r2`` and the model as `predict_by_group` takes it. A group
-    with fewer than `min_rows` labelled rows gets only its count. The rows are never shuffled and
-    the groups never collected, so neither the size nor the number of groups is limited.
-    """
-    width = len(features) + 1
-    summaries = store(_summaries(df, label, features, by))
-    overall = collect_summaries(merge_summaries(summaries.select("summary"), width), width)
-    fills = list(_assemble(df, label, features, None, overall.get(())).means().values())
-    schema = StructType.fromDDL(
-        f"{quote(by)} {type_of(df, by)}, train_rows long, rmse double, r2 double, {_MODEL_COLUMNS}"
+def _fit_sparse(
+    rows: DataFrame, label: str, levels: Mapping[str, list[str]], numeric_model: LinearModel
+) -> LinearModel:
+    """Refit a numeric model with many indicators added, iteratively and on sparse vectors."""
+    fills, varying = numeric_model.fill_values, [name for name in levels if len(levels[name]) > 1]
+    numbers = [f"number_{at}" for at in range(len(fills))]
+    texts, indexes, vectors = (
+        [f"{kind}_{at}" for at in range(len(varying))] for kind in ("text", "index", "vector")
     )
-    arrow_schema = to_arrow_schema(schema)
-
-    def fit_group(group: pa.Table) -> pa.Table:
-        parts = (Moments.from_bytes(packed, width) for packed in group["summary"].to_pylist())
-        scatter = reduce(add, parts).filled([*fills, None])
-        result = {by: group[by][0].as_py(), "train_rows": scatter.rows}
-        if scatter.rows >= min_rows:
-            intercept, weights = scatter.solve()
-            mse, variance = scatter.mse(intercept, weights), scatter.matrix[-1, -1] / scatter.rows
-            result |= {"rmse": math.sqrt(mse), "r2": 1 - mse / variance if variance else None}
-            result |= {"intercept": intercept, "weights": weights.tolist(), "fill_values": fills}
-        return pa.Table.from_pylist([result], arrow_schema)
-
-    fitted = summaries.where(f"_labelled AND {quote(by)} IS NOT NULL")
-    return fitted.groupBy(quote(by)).applyInArrow(fit_group, schema)
-
-
-def model_table(spark: SparkSession, models: Mapping[int, LinearModel], by: str) -> DataFrame:
-    """Numbered models of the same numeric features, as `predict_by_group` takes them."""
-    rows = [
-        (key, model.intercept, list(model.weights.values()), list(model.fill_values.values()))
-        for key, model in models.items()
+    inputs = [number_or(rows, name, literal(fill or 0.0)) for name, fill in fills.items()]
+    inputs += [f"STRING({quote(name)})" for name in varying]
+    design = drop_incomplete_rows(rows, [label]).selectExpr(as_number(label), *inputs)
+    stages = [
+        StringIndexer(inputCols=texts, outputCols=indexes),
+        OneHotEncoder(inputCols=indexes, outputCols=vectors),
+        VectorAssembler(inputCols=numbers + vectors, outputCol="features"),
+        LinearRegression(solver="l-bfgs", maxIter=1000, tol=1e-12),
     ]
-    return small_table(spark, rows, f"{quote(by)} int, {_MODEL_COLUMNS}")
-
-
-def predict_by_group(
-    df: DataFrame, models: DataFrame, features: Sequence[str], by: str, output: str = "prediction"
-) -> DataFrame:
-    """Append the prediction of each row's own model, or null if its group has none."""
-    columns, terms = ["intercept AS _intercept"], ["_intercept"]
-    for at, name in enumerate(features):
-        columns += [f"weights[{at}] AS _weight_{at}", f"nvl(fill_values[{at}], 0) AS _fill_{at}"]
-        terms.append(f"_weight_{at} * {number_or(df, name, f'_fill_{at}')}")
-    parameters = models.selectExpr(quote(by), *columns)
-    prediction = f"{' + '.join(terms)} AS {quote(output)}"
-    return join_on_key(df, parameters, by, "left").selectExpr(*map(quote, df.columns), prediction)
-
-
-def _summaries(df: DataFrame, label: str, features: Sequence[str], by: str) -> DataFrame:
-    flagged = df.selectExpr("*", f"{as_number(label)} IS NOT NULL AS _labelled")
-    return summarize(flagged, [*features, label], [by, "_labelled"])
-
-
-def _assemble(
-    df: DataFrame,
-    label: str,
-    features: Sequence[str],
-    labelled: Moments | None,
-    unlabelled: Moments | None,
-) -> RegressionSummary:
-    empty = Moments.empty(len(features) + 1)
-    labelled, unlabelled = labelled or empty, unlabelled or empty
-    for name, total in zip([*features, label], labelled.totals + unlabelled.totals):
-        if not math.isfinite(total):
-            raise ValueError(f"cannot fit on {name}: it holds infinite values")
-    integers = frozenset(name for name in features if is_integer(df, name))
-    return RegressionSummary(tuple(features), integers, labelled, unlabelled)
-
-
-def _learn_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """Each column's values as text, by descending frequency and then by text."""
-    most = MAX_INDICATORS + len(columns)
-    counts = value_counts(df, columns, as_text=True).take(most + 1)
-    if len(counts) > most:
-        raise ValueError(
-            f"{list(columns)} would need more than {MAX_INDICATORS} indicators; "
-            "merge rare values first, or fit a model per value with fit_by_group"
-        )
-    counts.sort(key=lambda row: (-row.row_count, row.value))
-    return {name: [row.value for row in counts if row.column_name == name] for name in columns}
+    with cached(design.toDF("label", *numbers, *texts)) as training:
+        indexer, *_, fitted = Pipeline(stages=stages).fit(training).stages
+        rmse = fitted.summary.rootMeanSquaredError
+
+    coefficients = iter(fitted.coefficients.toArray().tolist())
+    weights = dict(zip(fills, coefficients))
+    level_weights = {name: dict.fromkeys(levels[name], 0.0) for name in levels}
+    for name, (*indicated, rarest) in zip(varying, indexer.labelsArray):
+        level_weights[name] = dict(zip(indicated, coefficients)) | {rarest: 0.0}
+    train_rows = numeric_model.train_rows
+    return LinearModel(fitted.intercept, weights, fills, train_rows, rmse, level_weights)

@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame
 from gapfit.functions.randomness import DEFAULT_SEED
 from gapfit.functions.sql import array_literal, quote, with_expressions
 from gapfit.operators.columns import with_every_position
+from gapfit.operators.group_models import model_table, predict_by_group
 from gapfit.operators.metrics import regression_metrics, with_rmse
 from gapfit.operators.regression import (
     LinearModel,
     fit_linear,
-    model_table,
-    predict_by_group,
     summarize_regression,
     summarize_regression_parts,
 )
@@ -124,11 +123,11 @@ def rolling_backtest(
 
 
 def compare_models(test: DataFrame, label: str, models: Mapping[str, LinearModel]) -> DataFrame:
-    """The metrics of each named ``model`` of the same numeric features, in one pass."""
-    numbered = dict(enumerate(models.values()))
-    table = model_table(test.sparkSession, numbered, "_model")
+    """The metrics of each named numeric ``model`` on the same rows, which are read once."""
+    features = list(dict.fromkeys(name for model in models.values() for name in model.weights))
+    table = model_table(test.sparkSession, dict(enumerate(models.values())), "_model")
     rows = test.selectExpr("*", f"explode(sequence(0, {len(models) - 1})) AS _model")
-    scored = predict_by_group(rows, table, list(numbered[0].weights), "_model")
+    scored = predict_by_group(rows, table, features, "_model")
     found = regression_metrics(scored, label, by=["_model"]).withColumnRenamed("_model", "position")
     return with_every_position(found, len(models), ["test_rows"]).selectExpr(
         f"{array_literal(models, 'string')}[position] AS model", "* EXCEPT (position)"

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gapfit.functions.sql import array_literal
-from gapfit.operators.regression import LinearModel, fit_by_group, fit_linear
+from gapfit.operators.group_models import fit_by_group
+from gapfit.operators.regression import LinearModel, fit_linear
 from gapfit.operators.rows import drop_incomplete_rows
 from gapfit.plans.housing import fill_defaults, fit_logerror, score_parcels
 from gapfit.plans.scoring import refresh_scores
@@ -47,8 +47,7 @@ def regression_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight of each term in each city's own model, to compare what matters where."""
-    terms = array_literal(["intercept", *REGRESSORS], "string")
-    weights = f"map_from_arrays({terms}, array_prepend(weights, intercept))"
+    weights = "map_concat(map('intercept', intercept), weights)"
     fitted = _save_city_models(spark, data_dir).where("intercept IS NOT NULL")
     return fitted.selectExpr(CITY, f"explode({weights}) AS (term, weight)")
 

@@ -54,7 +54,7 @@ def read_csv_as(spark: SparkSession, path: str, layout: str, **options: Any) ->
 def has_multiline_records(spark: SparkSession, path: str) -> bool:
     """Whether some line leaves a quote open, as the lines of a record with line breaks do."""
     quotes = "octet_length(value) - octet_length(replace(value, '\"'))"
-    return spark.read.text(path).where(f"({quotes}) & 1 = 1").count() > 0
+    return not spark.read.text(path).where(f"({quotes}) & 1 = 1").isEmpty()
 
 
 def write_csv(df: DataFrame, path: str, *, single_file: bool = False) -> DataFrame:

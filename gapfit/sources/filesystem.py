@@ -20,12 +20,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+def last_name(spark: SparkSession, folder: str) -> str | None:
+    """The name in a folder that sorts last, or None if the folder is empty or absent."""
+    system, pattern = _locate(spark, f"{folder}/*")
+    in_order = system.globStatus(pattern)
+    return in_order[-1].getPath().getName() if in_order else None
 
 
 def create_text(spark: SparkSession, path: str, text: str = "") -> None:

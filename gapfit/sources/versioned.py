@@ -53,4 +53,4 @@ class VersionedTable:
         filesystem.create_text(self.spark, f"{self.path}/_published/{folder}")
 
     def _current_folder(self) -> str | None:
-        return max(filesystem.list_names(self.spark, f"{self.path}/_published"), default=None)
+        return filesystem.last_name(self.spark, f"{self.path}/_published")

@@ -97,7 +97,7 @@ def with_indicators(rows, training, columns):
         counts = training[column].value_counts()
         for level in sorted(counts.index, key=lambda level: (-counts[level], level))[:-1]:
             indicators[f"{column}={level}"] = rows[column] == level
-    return rows.assign(**indicators), list(indicators)
+    return rows.join(pd.DataFrame(indicators, index=rows.index)), list(indicators)
 
 
 def tree_features(rows, target, fills):

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from gapfit.operators import joins
 from gapfit.session import configured
-from tests.helpers import NAN, assert_rows, rows, table, without_broadcasts
+from tests.helpers import NAN, assert_rows, plan_of, rows, table, without_broadcasts
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_the_plain_join(spark, how):
-    sold = [*[("hot", 0)] * 50, (None, 1), ("a", 2), ("b", 3)]
+    sold = [*[("hot", 0)] * 500, (None, 1), ("a", 2), ("b", 3)]
     built = [("hot", 7), ("hot", 8), (None, 9), ("a", None)]
     sales = table(spark, "`the key` string, n int", sold)
     homes = table(spark, "`the key` string, m int", built)
+    assert "hot" in joins.hot_keys(sales, "the key")
     with without_broadcasts(spark):
         joined = joins.join_on_key(sales, homes, "the key", how)
         assert joined.columns == ["the key", "n", "m"]
@@ -34,6 +35,14 @@ def test_a_third_of_the_rows_on_one_key_is_spread_over_the_tasks(spark, hot_key)
     assert max(sizes.values()) < 60_000 / 5
 
 
+def test_bucketed_tables_without_a_hot_key_join_without_a_shuffle(spark, tmp_path):
+    for name in ("bucketed_sales", "bucketed_homes"):
+        spark.range(50_000).write.bucketBy(4, "id").saveAsTable(name, path=f"{tmp_path}/{name}")
+    sales, homes = spark.table("bucketed_sales"), spark.table("bucketed_homes")
+    with without_broadcasts(spark):
+        assert "Exchange" not in plan_of(joins.join_on_key(sales, homes, "id"))
+
+
 def test_other_join_types_are_refused(spark):
     with pytest.raises(ValueError, match="inner"):
         joins.join_on_key(spark.range(1), spark.range(1), "id", "full")

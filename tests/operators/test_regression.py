@@ -14,7 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
 from gapfit.functions.moments import Moments
-from gapfit.operators import metrics, regression, validation
+from gapfit.operators import group_models, metrics, regression, validation
 from gapfit.operators.regression import LinearModel, fit_linear
 from tests import brute_force as brute
 from tests.helpers import NAN, assert_rows, frame, rows, table
@@ -106,10 +106,11 @@ def test_no_rows_give_a_model_that_predicts_nothing(line):
 
 
 def test_unfit_inputs_are_named_in_the_error(spark):
-    df = spark.range(1100).selectExpr("id", "IF(id = 3, DOUBLE('Infinity'), id) AS area")
+    ids = spark.range(regression.MAX_LEVELS + 1)
+    df = ids.selectExpr("id", "IF(id = 3, DOUBLE('Infinity'), id) AS area")
     with pytest.raises(ValueError, match="area: it holds infinite"):
         fit_linear(df, "id", ["area"])
-    with pytest.raises(ValueError, match="indicators"):
+    with pytest.raises(ValueError, match="too many for one model"):
         fit_linear(df, "id", [], ["area"])
 
 
@@ -123,12 +124,25 @@ def test_categories_that_were_not_fitted_get_no_prediction(spark):
     assert_rows(model.transform(df), [(*row, p) for row, p in zip(records, predictions)])
 
 
+def test_a_category_with_many_values_is_fitted_on_sparse_vectors(spark, noisy):
+    towns = np.arange(600) % (regression.DENSE_LEVELS + 4)
+    data = noisy.assign(town=[f"\u00e9 {town}" for town in towns], lone="x", y=noisy.y + towns % 7)
+    data.loc[::9, "a"] = NAN
+    df = spark.createDataFrame(data).coalesce(2)
+    model = fit_linear(df, "y", ["a", "b"], ["lone", "town"])
+
+    design, indicators = brute.with_indicators(data, data, ["town"])
+    expected = brute.fit(design, ["a", "b", *indicators], "y").predict(design)
+    assert list(frame(model.transform(df)).prediction) == pytest.approx(list(expected), abs=1e-4)
+    assert model.train_rmse == pytest.approx(brute.rmse(data.y - expected))
+
+
 def test_models_by_group_with_a_hot_a_small_and_a_null_group(spark, noisy):
     data = noisy.assign(town=["hot"] * 400 + ["flat"] * 100 + ["small"] * 29 + [None] * 71)
     data.loc[data.town == "flat", "y"] = 0.1
     data.loc[::7, "a"] = NAN
     df = spark.createDataFrame(data.sample(frac=1, random_state=0))
-    models = regression.fit_by_group(df, "y", ["a", "b", "c"], "town")
+    models = group_models.fit_by_group(df, "y", ["a", "b", "c"], "town")
 
     hot = data[data.town == "hot"]
     errors = hot.y - brute.fit(hot, "abc", "y", brute.means(data, "abc")).predict(hot)
@@ -140,7 +154,7 @@ def test_models_by_group_with_a_hot_a_small_and_a_null_group(spark, noisy):
             ("small", 29, None, None),
         ],
     )
-    scored = frame(regression.predict_by_group(df, models, ["a", "b", "c"], "town"))
+    scored = frame(group_models.predict_by_group(df, models, ["a", "b", "c"], "town"))
     assert (len(scored), scored.prediction.count()) == (600, 500)
     assert ((scored.y - scored.prediction) ** 2).sum() == pytest.approx((errors**2).sum())
 

@@ -72,6 +72,13 @@ def test_a_failed_write_leaves_the_previous_version_in_force(spark, tmp_path):
     assert_rows(versioned.read(), [(10,), (11,)])
 
 
+def test_the_highest_version_is_the_current_one(spark, tmp_path):
+    versioned = VersionedTable(spark, str(tmp_path))
+    for version in (2, 9, 10, 99, 100):
+        versioned.publish(spark.range(version, version + 1, numPartitions=1), version)
+        assert (versioned.version(), rows(versioned.read())) == (version, [(version,)])
+
+
 def test_an_empty_partitioned_version_can_be_read(spark, tmp_path):
     versioned = VersionedTable(spark, str(tmp_path))
     versioned.publish(spark.range(0).selectExpr("id", "'a' AS part"), partition_by=["part"])
