@@ -43,3 +43,10 @@ def csv_fields(line: str) -> str:
     unquoted = f"""IF(_field RLIKE {whole}, replace({inner}, '""', '"'), _field)"""
     with_quotes = f"transform(regexp_extract_all({line} || ',', {field}), _field -> {unquoted})"
     return f"""IF(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
+
+
+def ends_inside_quotes(line: str) -> str:
+    """SQL that is true if the last field of a CSV line opens a quote and does not close it."""
+    text = r'"(?:[^"]++|"")*+'
+    pattern = rf'\A(?:(?:{text}"|(?!"))[^,]*+,)*+{text}\z'
+    return f"""contains({line}, '"') AND {line} RLIKE {literal(pattern)}"""

@@ -40,7 +40,7 @@ def array_of(expressions: Iterable[str]) -> str:
 
 def array_literal(values: Iterable[Any], element_type: str) -> str:
     """A constant array that stays a single node in the plan, however long it is."""
-    text = json.dumps(list(values), ensure_ascii=False)
+    text = json.dumps(list(values), ensure_ascii=False, default=str)
     return f"from_json({literal(text)}, {literal(f'array<{element_type}>')})"
 
 

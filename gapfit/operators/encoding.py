@@ -8,6 +8,7 @@ column may have any number of labels, and nulls pass through instead of stopping
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -131,6 +132,15 @@ def assemble_features(
     )
 
 
+def with_ml_vector(assembled: DataFrame, output: str = "features") -> DataFrame:
+    """Replace the columns of `assemble_features` by a vector that ``pyspark.ml`` models take."""
+    sparse = "struct(0Y AS type, vector_size AS size, positions AS indices, entries AS values)"
+    # This struct is how a sparse vector is stored; only a UDF can declare it to be one.
+    as_vector = F.arrow_udf(lambda vectors: vectors, VectorUDT())
+    with_vector = assembled.withColumn(output, as_vector(F.expr(sparse)))
+    return with_vector.drop("vector_size", "positions", "entries")
+
+
 def _entries(dictionary: DataFrame, column: str) -> DataFrame:
     return dictionary.where(f"column_name = {literal(column)}").selectExpr(
         "label AS _label", "label_index AS _index", "label_count AS _count"

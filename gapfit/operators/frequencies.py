@@ -20,8 +20,9 @@ def value_counts(df: DataFrame, columns: Sequence[str], as_text: bool = False) -
     ``value`` has the columns' own type if they share one, and is otherwise text.
     """
     value_type = "string" if as_text else _common_type(df, columns)
+    values = [known(df, name) for name in columns] or ["NULL"]
     return (
-        cells(df, [f"CAST({known(df, name)} AS {value_type})" for name in columns])
+        cells(df, [f"CAST({value} AS {value_type})" for value in values])
         .where("value IS NOT NULL")
         .groupBy("position", "value")
         .agg(F.expr("count(1) AS row_count"))

@@ -6,11 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gapfit.functions.sql import array_literal
 from gapfit.operators.columns import drop_columns, present
+from gapfit.operators.draws import fill_weighted
 from gapfit.operators.metrics import with_residual
 from gapfit.operators.profiling import missingness_report
 from gapfit.operators.regression import LinearModel, summarize_regression
 from gapfit.operators.rows import drop_incomplete_rows
-from gapfit.plans.housing import clean, draw_codes, fill_defaults, fit_logerror, read_year
+from gapfit.plans.housing import (
+    clean,
+    code_columns,
+    fill_defaults,
+    fit_logerror,
+    read_year,
+    sale_keys,
+)
 from gapfit.presets import LOGERROR, OUTCOME, REGRESSORS
 from gapfit.session import run_concurrently
 from gapfit.sources.csv import write_csv
@@ -70,8 +78,11 @@ def profiled_backtest(
     train, test = map(fill_defaults, _read_years(spark, folder, train_year, test_year))
     ratios = store(missingness_report(drop_columns(train, OUTCOME)), report)
     dropped = sorted(row.column_name for row in ratios.where("excluded").collect())
+    train, test = train.drop(*dropped), test.drop(*dropped)
     model, drawn = run_concurrently(
-        spark, partial(fit_logerror, train.drop(*dropped)), partial(draw_codes, test.drop(*dropped))
+        spark,
+        partial(fit_logerror, train),
+        partial(fill_weighted, test, code_columns(test), sale_keys(test)),
     )
     return score_complete_rows(model, drawn).selectExpr(
         f"{array_literal(dropped, 'string')} AS dropped_columns",

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gapfit import presets
 from gapfit.operators.columns import derive, drop_columns, matching, present
-from gapfit.operators.draws import fill_weighted
 from gapfit.operators.fills import fill_constants, fill_flags
 from gapfit.operators.joins import join_on_key
 from gapfit.operators.metrics import with_residual
@@ -66,9 +65,9 @@ def code_columns(df: DataFrame) -> list[str]:
     return matching(df, contains="id", exclude=[PARCEL])
 
 
-def draw_codes(sales: DataFrame) -> DataFrame:
-    """Draw the missing codes of each sale. A sale that is reported twice draws alike both times."""
-    return fill_weighted(sales, code_columns(sales), present(sales, [PARCEL, *presets.OUTCOME]))
+def sale_keys(sales: DataFrame) -> list[str]:
+    """What tells sales apart when codes are drawn. A sale reported twice draws alike both times."""
+    return present(sales, [PARCEL, *presets.OUTCOME])
 
 
 def fit_logerror(sales: DataFrame) -> LinearModel:

@@ -1,21 +1,19 @@
-"""Learn missing building qualities, and fill one year's parcels from another's statistics."""
+"""Learn missing building qualities on a sample, and test how well they can be recovered."""
 
-import json
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gapfit.functions.sql import quote, with_expressions
 from gapfit.operators.columns import present, select_present
-from gapfit.operators.draws import fill_weighted, learn_distributions
-from gapfit.operators.fills import fill_constants, learn_means
+from gapfit.operators.draws import fill_weighted
+from gapfit.operators.fills import learn_means
 from gapfit.operators.rows import split_by_null
 from gapfit.operators.sampling import mark_holdout, sample_fraction
 from gapfit.operators.trees import fit_tree
 from gapfit.plans.housing import join_sales, read_files
 from gapfit.presets import CATEGORICAL, NUMERIC, PARCEL, QUALITY
 from gapfit.session import run_concurrently
-from gapfit.sources import filesystem
 from gapfit.sources.workspace import store
 
 
@@ -79,25 +77,6 @@ def compare_category_fills(
     return guesses.withColumns({"tree_accuracy": tree_accuracy, "draw_accuracy": draw_accuracy})
 
 
-def save_fill_statistics(parcels: DataFrame, path: str) -> None:
-    """Learn the numeric means and the code distributions, and save them in a new folder."""
-    spark = parcels.sparkSession
-    means, _ = run_concurrently(
-        spark,
-        partial(learn_means, parcels, NUMERIC),
-        partial(learn_distributions, parcels, CATEGORICAL, f"{path}/distributions.parquet"),
-    )
-    filesystem.create_text(spark, f"{path}/means.json", json.dumps(means, indent=2))
-
-
-def fill_from_statistics(parcels: DataFrame, path: str) -> DataFrame:
-    """Fill parcels from saved statistics alone, so that nothing leaks from a test period."""
-    spark = parcels.sparkSession
-    means = json.loads(filesystem.read_text(spark, f"{path}/means.json"))
-    distributions = spark.read.parquet(f"{path}/distributions.parquet")
-    return fill_constants(fill_weighted(parcels, CATEGORICAL, [PARCEL], distributions), means)
-
-
 def _model_columns(df: DataFrame, target: str) -> DataFrame:
     """Only the key, the target and the features; a sale's outcome is not among them."""
     return select_present(df, [PARCEL, target, *CATEGORICAL, *NUMERIC])

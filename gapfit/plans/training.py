@@ -5,28 +5,37 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gapfit.operators.fills import fill_constants, learn_means
+from gapfit.operators.fill_statistics import FillStatistics
+from gapfit.operators.fills import learn_means
 from gapfit.operators.metrics import ERROR_METRICS, regression_metrics
 from gapfit.operators.regression import summarize_regression
 from gapfit.operators.validation import compare_models
-from gapfit.plans.housing import draw_codes, fill_defaults, fit_logerror, read_files, read_sales
+from gapfit.plans.housing import (
+    code_columns,
+    fill_defaults,
+    fit_logerror,
+    read_files,
+    read_sales,
+    sale_keys,
+)
 from gapfit.presets import DEFAULTS, LOGERROR, NUMERIC, REGRESSORS
 from gapfit.session import run_concurrently
 from gapfit.sources.csv import write_csv
 from gapfit.sources.workspace import store
 
 
-def prepare(sales: DataFrame) -> DataFrame:
-    """Make joined sales ready for a model: fill defaults, draw codes, then fill means.
+def prepare(
+    sales: DataFrame, statistics: FillStatistics | None = None
+) -> tuple[DataFrame, FillStatistics]:
+    """Make joined sales ready for a model: fill defaults, then draw codes and fill means.
 
-    The defaults go in first, so that those columns never receive a mean. The sales are stored
-    once, because both the statistics and whatever uses the result would repeat the join.
+    Returns the table and the `statistics` that filled it, by default its own. The defaults go in
+    first, so that those columns never receive a mean. The sales are stored once, because both the
+    statistics and whatever uses the result would repeat the join.
     """
     stored = store(fill_defaults(sales))
-    drawn, means = run_concurrently(
-        sales.sparkSession, partial(draw_codes, stored), partial(learn_means, stored, NUMERIC)
-    )
-    return fill_constants(drawn, means)
+    statistics = statistics or FillStatistics.learn(stored, NUMERIC, code_columns(stored))
+    return statistics.fill(stored, sale_keys(stored)), statistics
 
 
 def train_and_evaluate(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -43,17 +52,25 @@ def prepare_train_evaluate(
     test_properties: str,
     test_transactions: str,
     output: str,
+    reuse_statistics: bool = False,
 ) -> DataFrame:
     """From four raw files to error metrics, exporting the prepared tables as CSV on the way.
 
-    Each period is prepared from its own statistics, and written to ``train`` or ``test`` under
-    `output`.
+    The periods are written to ``train`` and ``test`` under `output`. Each is filled from its own
+    statistics, unless `reuse_statistics` fills both from those of the training period.
     """
-    train, test = run_concurrently(
+    train_sales, test_sales = run_concurrently(
         spark,
-        lambda: prepare(read_sales(spark, train_properties, train_transactions)),
-        lambda: prepare(read_sales(spark, test_properties, test_transactions)),
+        partial(read_sales, spark, train_properties, train_transactions),
+        partial(read_sales, spark, test_properties, test_transactions),
     )
+    if reuse_statistics:
+        train, statistics = prepare(train_sales)
+        test, _ = prepare(test_sales, statistics)
+    else:
+        (train, _), (test, _) = run_concurrently(
+            spark, partial(prepare, train_sales), partial(prepare, test_sales)
+        )
     metrics, _, _ = run_concurrently(
         spark,
         partial(train_and_evaluate, train, test),

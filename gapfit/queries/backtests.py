@@ -18,7 +18,8 @@ from gapfit.sources.workspace import work_path
 
 def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2016 sales made ready for a model: defaults filled, codes drawn and means filled."""
-    return training.prepare(load_sales(spark, data_dir, 2016))
+    prepared, _ = training.prepare(load_sales(spark, data_dir, 2016))
+    return prepared
 
 
 def prepare_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:

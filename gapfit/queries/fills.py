@@ -6,8 +6,8 @@ from gapfit.functions.sql import array_literal
 from gapfit.operators import fills, profiling
 from gapfit.operators.columns import select_present
 from gapfit.operators.draws import fill_weighted
+from gapfit.operators.fill_statistics import FillStatistics
 from gapfit.plans import housing
-from gapfit.plans.imputation import fill_from_statistics, save_fill_statistics
 from gapfit.presets import (
     CATEGORICAL,
     DEFAULTS,
@@ -108,10 +108,10 @@ def fill_weighted_large_domains(spark: SparkSession, data_dir: str) -> DataFrame
 
 def fill_from_training_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model columns of the 2017 parcels, filled from statistics saved for 2016."""
-    statistics = work_path(spark, "statistics")
-    save_fill_statistics(load(spark, data_dir, "properties_2016"), statistics)
-    parcels = load(spark, data_dir, "properties_2017")
-    return fill_from_statistics(select_present(parcels, MODEL_COLUMNS), statistics)
+    saved = work_path(spark, "statistics")
+    FillStatistics.learn(load(spark, data_dir, "properties_2016"), NUMERIC, CATEGORICAL, saved)
+    parcels = select_present(load(spark, data_dir, "properties_2017"), MODEL_COLUMNS)
+    return FillStatistics.load(spark, saved).fill(parcels, [PARCEL])
 
 
 def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from gapfit.functions.parsing import ends_inside_quotes
+
 DIALECT = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
 _WIDENINGS = {("int", "bigint"), ("int", "double"), ("bigint", "double")}
@@ -26,7 +28,7 @@ def read_csv(
     that do not fit a declared type are null; short lines are padded and surplus fields ignored.
 
     Spark can split a large file among tasks only if no record spans lines. Unless `multiline`
-    says whether any does, a scan for unbalanced quotes finds out. Lines of only spaces are skipped,
+    says whether any does, a scan for unclosed quotes finds out. Lines of only spaces are skipped,
     except among multiline records, where Spark reads them as values. Other `options` go to Spark.
     """
     if multiline is None:
@@ -52,9 +54,8 @@ def read_csv_as(spark: SparkSession, path: str, layout: str, **options: Any) ->
 
 
 def has_multiline_records(spark: SparkSession, path: str) -> bool:
-    """Whether some line leaves a quote open, as the lines of a record with line breaks do."""
-    quotes = "octet_length(value) - octet_length(replace(value, '\"'))"
-    return not spark.read.text(path).where(f"({quotes}) & 1 = 1").isEmpty()
+    """Whether some line ends inside a quoted field, as a record with a line break does."""
+    return not spark.read.text(path).where(ends_inside_quotes("value")).isEmpty()
 
 
 def write_csv(df: DataFrame, path: str, *, single_file: bool = False) -> DataFrame:

@@ -78,5 +78,6 @@ def load_stream(
     if filesystem.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", max_files_per_batch).parquet(path)
+    # By default Spark ignores a file whose timestamp is a week older than the newest it has seen.
+    options = {"maxFilesPerTrigger": max_files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)

@@ -82,4 +82,6 @@ def test_assembled_vectors_equal_those_of_pyspark_ml(spark):
         for row in assembled.collect()
     ]
     widths = encoding.learn_code_widths(df, ["a", "b"])
-    assert_rows(encoding.assemble_features(df, widths, ["x", "n"]), expected)
+    own = encoding.assemble_features(df, widths, ["x", "n"])
+    assert_rows(own, expected)
+    assert encoding.with_ml_vector(own, "v").collect() == assembled.drop("va", "vb").collect()

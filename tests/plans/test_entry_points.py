@@ -67,6 +67,23 @@ def test_the_exported_tables_reproduce_the_metrics(spark, prepared):
     assert_rows(again, metrics)
 
 
+@pytest.mark.parametrize("reuse_statistics, filled", [(False, 9), (True, 2)])
+def test_the_test_period_takes_its_own_or_the_training_means(
+    spark, tmp_path, reuse_statistics, filled
+):
+    files = {
+        "train_parcels": "parcelid,roomcnt\n1,1\n2,3\n",
+        "train_sales": "parcelid,logerror\n1,0.1\n2,0.3\n",
+        "test_parcels": "parcelid,roomcnt\n1,9\n2,\n",
+        "test_sales": "parcelid,logerror\n1,0.9\n2,0.5\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    paths = [f"{tmp_path}/{name}" for name in (*files, "out")]
+    training.prepare_train_evaluate(spark, *paths, reuse_statistics)
+    assert_rows(read_csv(spark, f"{tmp_path}/out/test"), [(1, 0.9, 9), (2, 0.5, filled)])
+
+
 def test_prepared_files_may_lack_regressors(spark, tmp_path):
     (tmp_path / "train.csv").write_text("logerror,roomcnt,poolcnt\n1,1,\n2,2,\n3,3,\n")
     (tmp_path / "test.csv").write_text("logerror,roomcnt,poolcnt,taxamount\n5,4,1,7\n3,,1,8\n")

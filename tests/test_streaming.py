@@ -1,11 +1,16 @@
 """Streams end in the same table however the rows are batched, stopped, resumed and replayed."""
 
+import os
+import time
+
 import pyarrow.parquet as pq
 import pytest
 
+from gapfit.operators.regression import LinearModel
 from gapfit.plans.housing import fit_logerror
 from gapfit.plans.ingestion import LoadedLines, load_transactions
 from gapfit.queries.inputs import load_sales
+from gapfit.session import configured
 from gapfit.sources.tables import load, load_stream
 from gapfit.streaming import jobs
 from tests.helpers import assert_rows, rows, without_broadcasts
@@ -55,6 +60,8 @@ def test_a_resumed_job_loses_and_doubles_nothing(spark, small_dir, fixed_inputs,
     forget_last_commit(tmp_path / "resumed")
     deliver(0)
     deliver(1)
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(inbox / "1.parquet", (a_year_ago, a_year_ago))
     with without_broadcasts(spark):
         at_once = rows(catch_up(small_dir, "at-once"))
     assert first_part and sorted(map(repr, first_part)) != sorted(map(repr, at_once))
@@ -68,3 +75,23 @@ def test_the_stream_quarantines_what_the_batch_load_does(spark, small_dir, tmp_p
     assert not loaded.quarantined().isEmpty()
     assert_rows(streamed.quarantined(), rows(loaded.quarantined()))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_hot_parcel_in_the_stream_is_split_among_tasks(spark, tmp_path):
+    sales = spark.range(90_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, 7, id) AS parcelid", "rand(1) AS logerror"
+    )
+    sales.write.parquet(f"{tmp_path}/transactions_2017.parquet")
+    stream = load_stream(spark, str(tmp_path), "transactions_2017")
+    parcels, model = spark.range(90_000).toDF("parcelid"), LinearModel(0.0, {}, {}, 1, 0.0)
+    scaled_down = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+    }
+    with without_broadcasts(spark), configured(spark, scaled_down):
+        job = jobs.score_transactions(stream, parcels, model, f"{tmp_path}/scored")
+        query = job.start(availableNow=True)
+        query.awaitTermination()
+    assert "skew=true" in query._jsq.explainInternal(False)
+    assert job.read().count() == 90_000
