@@ -45,6 +45,13 @@ def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(counts), counts[counts > 0]
 
 
+def compact(column: pa.ChunkedArray) -> pa.DictionaryArray:
+    """A column as its distinct values and the narrowest indexes into them."""
+    encoded = column.combine_chunks().dictionary_encode()
+    indexes = encoded.indices.to_numpy().astype(np.min_scalar_type(len(encoded.dictionary)))
+    return pa.DictionaryArray.from_arrays(indexes, encoded.dictionary)
+
+
 def pack(columns: list[pa.Array]) -> pa.RecordBatch:
     """Whole columns as one binary ``block``, which Spark caches and hands back unconverted."""
     batch = pa.record_batch(columns, [str(at) for at in range(len(columns))])

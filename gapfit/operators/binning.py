@@ -1,5 +1,6 @@
 """Cut numeric features into bins, and pack training rows compactly for repeated passes."""
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -8,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapfit.functions.batches import as_matrix, gather, pack
-from gapfit.functions.missing import as_number, number_or
+from gapfit.functions.batches import as_matrix, compact, gather, pack
+from gapfit.functions.missing import number_or
 from gapfit.functions.sql import array_of, literal, quote
 from gapfit.operators.columns import cells
 from gapfit.operators.fills import MISSING_CODE, learn_means
@@ -68,7 +69,7 @@ def bin_rows(training: DataFrame, target: str, codes: Sequence[str], bins: Bins)
 
     def bin_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in gather(map(bin_table, gather(batches)), _BLOCK_BYTES):
-            yield pack([column.combine_chunks().dictionary_encode() for column in block.columns])
+            yield pack([compact(column) for column in block.columns])
 
     return rows.toDF(*names[: len(codes) + 1], "numbers").mapInArrow(bin_partition, "block binary")
 
@@ -90,7 +91,8 @@ def _candidate_thresholds(
         return {}
     names = [f"x{position}" for position in range(len(columns))]
     sample = (
-        df.selectExpr(*(f"{as_number(column)} AS {name}" for column, name in zip(columns, names)))
+        df.selectExpr(*(number_or(df, column, literal(math.nan)) for column in columns))
+        .toDF(*names)
         .selectExpr("*", "xxhash64(*) AS hashed")
         .groupBy(F.expr(f"pmod(hashed, {THRESHOLD_ROWS})"))
         .agg(*(F.expr(f"min_by({name}, hashed) AS {name}") for name in names))
@@ -103,6 +105,6 @@ def _candidate_thresholds(
             edges = np.quantile(values, np.arange(1, most + 1) / (most + 1), method="lower")
         return pa.table({"position": group["position"][:1], "edges": [edges]})
 
-    by_column = cells(sample, names).where("value IS NOT NULL").groupBy("position")
+    by_column = cells(sample, names).where("NOT isnan(value)").groupBy("position")
     found = dict(by_column.applyInArrow(choose, "position int, edges array<double>").collect())
     return {name: found.get(position, []) for position, name in enumerate(columns)}

@@ -25,6 +25,8 @@ def local_session(work_folder):
         "spark.log.level": "ERROR",
         # Generated code that does not compile fails a test instead of only slowing it down.
         "spark.sql.codegen.fallback": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.leafNodeDefaultParallelism": "3",
         # Tests run many short queries, for which the optimizing compiler never pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
