@@ -18,6 +18,7 @@ from gapfit.functions.sql import array_literal, count_below, literal, quote
 from gapfit.operators.columns import cells, name_at_position
 from gapfit.operators.frequencies import cumulative_distribution, value_counts
 from gapfit.operators.joins import join_on_key
+from gapfit.operators.rows import number_copies
 from gapfit.session import shuffle_partitions
 from gapfit.sources.workspace import store
 
@@ -36,7 +37,7 @@ def learn_distributions(
 def fill_weighted(
     df: DataFrame,
     columns: Sequence[str],
-    keys: Sequence[str],
+    keys: Sequence[str] | None = None,
     distributions: DataFrame | None = None,
     seed: int = DEFAULT_SEED,
     inline_bytes: int = INLINE_BYTES,
@@ -45,12 +46,18 @@ def fill_weighted(
 
     The values come from `distributions`, as made by `learn_distributions`, or else from `df`
     itself. Draws are independent between keys and between columns, and the same on every run;
-    rows with equal `keys` draw alike. A column without known values stays null.
+    rows with equal `keys` draw alike. Without `keys` every row draws on its own, exact copies too,
+    at the cost of one shuffle. A column without known values stays null.
     """
     if not columns:
         return df
     if distributions is None:
         distributions = learn_distributions(df, columns)
+    if keys is None:
+        unique = number_copies(df, "_copy_no")
+        filled = fill_weighted(unique, columns, unique.columns, distributions, seed, inline_bytes)
+        return filled.drop("_copy_no")
+
     size = F.expr(f"sum(octet_length(STRING(value)) + {_BYTES_PER_SHARE})")
     sizes = dict(_only(distributions, columns).groupBy("column_name").agg(size).collect())
     small = [name for name in columns if 0 < sizes.get(name, 0) <= inline_bytes]

@@ -1,6 +1,6 @@
 """Test linear models on rows they were not fitted on, and choose among features and fills.
 
-However many models a comparison needs, the training rows are read once.
+Folds, months and subsets of numeric features all get their models from one pass over the rows.
 """
 
 import datetime

@@ -31,7 +31,8 @@ def local_session(work_folder):
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
     }
-    return session_builder("gapfit-tests").master("local[*]").config(map=settings).getOrCreate()
+    with_one_retry = session_builder("gapfit-tests").master("local[*,2]")
+    return with_one_retry.config(map=settings).getOrCreate()
 
 
 def without_broadcasts(spark):

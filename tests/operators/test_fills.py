@@ -105,6 +105,13 @@ def test_drawn_values_of_any_type_arrive_unchanged(spark, inline_bytes):
     assert_rows(filled, [(0, *values), (None, *values), (None, *values)], rel=0, absolute=0)
 
 
+@BOTH_WAYS
+def test_without_keys_each_copy_of_a_row_draws_on_its_own(gappy, inline_bytes):
+    counts = Counter(rows(fill_weighted(gappy.select("a"), ["a"], inline_bytes=inline_bytes)))
+    assert set(counts) == {(0,), (1,)} and counts.total() == 12_000
+    assert_about(counts[(1,)] - 1000, 8000, 0.25)
+
+
 def test_draws_can_come_from_another_table(spark):
     schema = "id int, code int, empty int"
     learned = learn_distributions(table(spark, schema, [(1, 5, None)]), ["code", "empty"])
