@@ -16,6 +16,9 @@ HOT_KEY_SHARE = 0.01
 
 _ESTIMATE_FRACTION = 0.05
 
+# A smaller table is read in too few partitions to salt by, so its rows are dealt out first.
+_FEW_SPLITS_BYTES = 1 << 30
+
 
 def join_on_key(
     observations: DataFrame, entities: DataFrame, key: str, how: str = "inner"
@@ -29,7 +32,7 @@ def join_on_key(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
-    if observations.isStreaming or _fits_broadcast(observations) or _fits_broadcast(entities):
+    if observations.isStreaming or _fits_broadcast(entities) or _fits_broadcast(observations):
         return observations.join(entities, key, how)
     hot = hot_keys(observations, key)
     if not hot and how == "inner":
@@ -54,8 +57,10 @@ def salted_join(
     A hot observation is salted by the partition it was read in. That also separates exact copies,
     and a task that is rerun salts its rows the same way. Only hot entities are replicated.
     """
-    salts = 4 * shuffle_partitions(observations.sparkSession)
-    column = F.col(quote(key))
+    partitions = shuffle_partitions(observations.sparkSession)
+    if hot and estimated_bytes(observations) < _FEW_SPLITS_BYTES:
+        observations = observations.repartition(2 * partitions)
+    salts, column = 4 * partitions, F.col(quote(key))
     is_hot = column.isin(hot)
     own_salt = F.when(is_hot | column.isNull(), F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))

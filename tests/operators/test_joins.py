@@ -24,9 +24,10 @@ def test_salted_join_equals_the_plain_join(spark, how):
         assert joins.join_on_key(sales.limit(0), homes, "the key", how).isEmpty()
 
 
-@pytest.mark.parametrize("hot_key", ["7", "NULL"])
-def test_a_third_of_the_rows_on_one_key_is_spread_over_the_tasks(spark, hot_key):
-    sales = spark.range(60_000, numPartitions=64).selectExpr(f"IF(id % 3 = 0, {hot_key}, id) AS id")
+@pytest.mark.parametrize("hot_key, splits", [("7", 64), ("7", 1), ("NULL", 64)])
+def test_a_third_of_the_rows_on_one_key_is_spread_over_the_tasks(spark, hot_key, splits):
+    ids = spark.range(60_000, numPartitions=splits)
+    sales = ids.selectExpr(f"IF(id % 3 = 0, {hot_key}, id) AS id")
     fixed_partitions = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with without_broadcasts(spark), configured(spark, fixed_partitions):
         joined = joins.join_on_key(sales, spark.range(60_000), "id", "left")
