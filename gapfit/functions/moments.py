@@ -155,20 +155,21 @@ class PairMoments:
     @classmethod
     def of(cls, block: np.ndarray) -> PairMoments:
         """Summarise a matrix of rows by columns."""
-        width = block.shape[1]
+        columns, width = np.ascontiguousarray(block.T), block.shape[1]
         rows, low, high, means, squares, products, leftover = np.zeros((7, width, width))
         for j in range(width):
-            shared = block[~np.isnan(block[:, j])]
-            known = ~np.isnan(shared)
-            rows[:, j] = known.sum(axis=0)
-            low[:, j] = np.fmin.reduce(shared, axis=0, initial=np.inf)
-            high[:, j] = np.fmax.reduce(shared, axis=0, initial=-np.inf)
-            centred = np.where(known, shared, 0.0)
-            means[:, j] = _means(centred.sum(axis=0), rows[:, j], low[:, j], high[:, j])
-            centred -= means[:, j]
-            centred *= known
-            squares[:, j] = np.einsum("ri,ri->i", centred, centred)
-            products[:, j], leftover[:, j] = centred[:, j] @ centred, centred.sum(axis=0)
+            shared = columns.compress(~np.isnan(columns[j]), axis=1)
+            gaps = np.isnan(shared)
+            rows[:, j] = shared.shape[1] - np.count_nonzero(gaps, axis=1)
+            low[:, j] = np.fmin.reduce(shared, axis=1, initial=np.inf)
+            high[:, j] = np.fmax.reduce(shared, axis=1, initial=-np.inf)
+            np.putmask(shared, gaps, 0.0)
+            means[:, j] = _means(shared.sum(axis=1), rows[:, j], low[:, j], high[:, j])
+            shared -= means[:, j, None]
+            shared *= ~gaps
+            squares[:, j] = np.einsum("ir,ir->i", shared, shared)
+            products[:, j], leftover[:, j] = shared @ shared[j], shared.sum(axis=1)
+        # Column j was centred on its own mean; move that to its mean within each pair.
         products -= leftover * (means.T - np.diag(means))
         return cls(rows, low, high, means, squares, products)
 
