@@ -18,20 +18,20 @@ def gain_of(left: np.ndarray, right: np.ndarray) -> float:
     if not left_rows or not right_rows:
         return 0.0
     contrast = left / left_rows - right / right_rows
-    return float(contrast @ contrast * left_rows * right_rows / (left_rows + right_rows) ** 2)
+    return float(contrast @ contrast * (left_rows * right_rows) / (left_rows + right_rows) ** 2)
 
 
 def best_split(
-    values: np.ndarray, classes: np.ndarray, rows: np.ndarray, is_code: bool
+    values: np.ndarray, classes: np.ndarray, rows: np.ndarray, totals: np.ndarray, is_code: bool
 ) -> tuple[int, np.ndarray, np.ndarray]:
     """The best value to split at, and the class counts to its left and right.
 
-    Entry ``i`` says that ``rows[i]`` rows have ``values[i]`` and class number ``classes[i]``. Bins
-    up to the chosen one go left; a chosen code goes right on its own.
+    Entry ``i`` says that ``rows[i]`` rows have ``values[i]`` and class number ``classes[i]``, and
+    `totals` counts all rows by class. Bins up to the chosen one go left; a chosen code goes right
+    on its own, so the entries need not cover every code.
     """
     candidates, candidate = np.unique(values, return_inverse=True)
     rows = rows.astype(float)
-    totals = np.bincount(classes, rows)
     if is_code:
         # There may be many codes and many classes, so no matrix of the two is built.
         apart, squares = np.bincount(candidate, rows), np.bincount(candidate, rows**2)
@@ -46,8 +46,8 @@ def best_split(
     others = totals.sum() - apart
     purity = squares / apart + np.clip(other_squares, 0, others**2) / np.maximum(others, 1)
     best = candidates[purity.argmax()]
-    left = np.bincount(classes, rows * goes_left(values, best, is_code))
-    return int(best), left, totals - left
+    right = np.bincount(classes, rows * ~goes_left(values, best, is_code), len(totals))
+    return int(best), totals - right, right
 
 
 def goes_left(values: np.ndarray, split_value: int, is_code: bool) -> np.ndarray:

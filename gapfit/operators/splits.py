@@ -15,12 +15,15 @@ from pyspark.sql.types import StructType
 
 from gapfit.functions.batches import row_groups, ship_with_tasks, tally, unpack
 from gapfit.functions.gini import best_split, gain_of, goes_left, impurity
+from gapfit.session import shuffle_partitions
 
 ship_with_tasks(__name__)
 
 # A split must lower the impurity by more than floating-point error could.
 MIN_GAIN = 1e-12
 
+_PARTITIONS_PER_SHARD = 128
+
 
 def count_classes(
     blocks: DataFrame,
@@ -29,7 +32,10 @@ def count_classes(
     code_features: int,
     class_type: str,
 ) -> DataFrame:
-    """The ``rows`` of each ``label`` for every ``node`` at `depth`, ``position`` and ``value``."""
+    """The ``rows`` of each ``label`` for every ``node`` at `depth`, ``position`` and ``value``.
+
+    A null value stands for all values together.
+    """
     schema = StructType.fromDDL(
         f"node int, position int, value bigint, label {class_type}, rows bigint"
     )
@@ -42,11 +48,17 @@ def count_classes(
                 yield pa.record_batch(columns, schema=arrow_schema)
 
     partial_counts = blocks.mapInArrow(count_partition, schema)
-    return partial_counts.groupBy(*schema.names[:-1]).agg(F.expr("sum(rows) AS rows"))
+    per_value, per_class = ["node", "position", "value", "label"], ["node", "position", "label"]
+    grouped = partial_counts.groupingSets([per_value, per_class], *per_value)
+    return grouped.agg(F.expr("sum(rows) AS rows"))
 
 
 def best_splits(counts: DataFrame, code_features: int, class_type: str) -> list[Row]:
-    """Each node's best split, with ``nodes`` describing it and, if it helps, both children."""
+    """Each node's best split, with ``nodes`` describing it and, if it helps, both children.
+
+    A numeric feature has few bins. A feature's codes may be many, so they are dealt into shards,
+    each of which also receives the class totals.
+    """
     schema = StructType.fromDDL(
         "position int, value bigint, gain double, "
         f"nodes array<struct<node_no int, row_count bigint, predicted {class_type}, gini double>>"
@@ -56,9 +68,13 @@ def best_splits(counts: DataFrame, code_features: int, class_type: str) -> list[
     def split_feature(group: pa.Table) -> pa.Table:
         return pa.Table.from_pylist(list(_split_nodes(group, code_features)), arrow_schema)
 
-    per_feature = counts.groupBy("position").applyInArrow(split_feature, schema).collect()
-    per_feature.sort(key=lambda split: (split.gain, -split.position))
-    return list({split.nodes[0].node_no: split for split in per_feature}.values())
+    code_shards = shuffle_partitions(counts.sparkSession) // _PARTITIONS_PER_SHARD + 1
+    shards = f"IF(position < {code_features}, {code_shards}, 1)"
+    dealt = f"IF(value IS NULL, sequence(0, {shards} - 1), array(pmod(hash(value), {shards})))"
+    grouped = counts.selectExpr("*", f"explode({dealt}) AS shard").groupBy("position", "shard")
+    found = grouped.applyInArrow(split_feature, schema).collect()
+    found.sort(key=lambda split: (split.gain, -split.position, -split.value))
+    return list({split.nodes[0].node_no: split for split in found}.values())
 
 
 def _nodes_of_rows(
@@ -89,12 +105,18 @@ def _count_block(
         yield [nodes, np.full(len(rows), position), values, labels, rows]
 
 
-def _split_nodes(feature_counts: pa.Table, code_features: int) -> Iterator[dict]:
-    nodes, positions, values, labels, rows = (column.to_numpy() for column in feature_counts)
+def _split_nodes(shard: pa.Table, code_features: int) -> Iterator[dict]:
+    position, is_total = shard["position"][0].as_py(), shard["value"].is_null().to_numpy()
+    nodes, labels, rows = (shard[name].to_numpy() for name in ("node", "label", "rows"))
+    values = shard["value"].fill_null(0).to_numpy()
+    names, classes = np.unique(labels, return_inverse=True)
     for here in row_groups(nodes):
-        node, position = nodes.item(here[0]), positions.item(0)
-        names, classes = np.unique(labels[here], return_inverse=True)
-        value, left, right = best_split(values[here], classes, rows[here], position < code_features)
+        node, whole, parts = nodes.item(here[0]), here[is_total[here]], here[~is_total[here]]
+        if not len(parts):
+            continue
+        totals = np.bincount(classes[whole], rows[whole])
+        counted = values[parts], classes[parts], rows[parts]
+        value, left, right = best_split(*counted, totals, position < code_features)
         gain, sides = gain_of(left, right), {node: left + right}
         if gain > MIN_GAIN:
             sides |= {2 * node: left, 2 * node + 1: right}

@@ -23,6 +23,7 @@ from gapfit.operators.binning import Bins, bin_rows, learn_bins
 from gapfit.operators.fills import MISSING_CODE
 from gapfit.operators.rows import split_by_null
 from gapfit.operators.splits import best_splits, count_classes
+from gapfit.session import SHORT_METHODS, configured
 from gapfit.sources import filesystem
 from gapfit.sources.workspace import cached, small_table
 
@@ -131,9 +132,11 @@ def fill_with_trees(
     The numeric means and bins are learned once, on all rows, and shared by the trees.
     """
     bins = learn_bins(df, numeric, max_bins)
-    for target in targets:
-        training, _ = split_by_null(df, target)
-        df = _grow(training, target, categorical, bins, max_depth).fill(df, target)
+    # Each tree's input evaluates all earlier trees, which makes for long generated code.
+    with configured(df.sparkSession, SHORT_METHODS):
+        for target in targets:
+            training, _ = split_by_null(df, target)
+            df = _grow(training, target, categorical, bins, max_depth).fill(df, target)
     return df
 
 

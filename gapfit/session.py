@@ -8,13 +8,14 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# The JVM never compiles a longer method, so wide stages are better off without fused code.
+SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
+SETTINGS = SHORT_METHODS | {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM never compiles a longer method, so wide stages are better off without fused code.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every Column takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
