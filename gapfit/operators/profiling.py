@@ -1,4 +1,4 @@
-"""Describe columns and their gaps. Each report reads its input once, however wide it is."""
+"""Describe columns and their gaps. The number of scans never grows with the columns."""
 
 from collections.abc import Sequence
 from itertools import batched
@@ -6,7 +6,7 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapfit.functions.missing import as_number, is_integer, is_missing
+from gapfit.functions.missing import is_integer, is_missing
 from gapfit.functions.sql import array_literal, array_of, literal, quote
 from gapfit.operators.columns import cells, name_at_position, with_every_position
 
@@ -149,16 +149,21 @@ def drift_report(
     threshold: float = SPARSE_ABOVE,
     suffixes: tuple[str, str] = ("before", "after"),
 ) -> DataFrame:
-    """Compare two periods' null ratios, their drop decisions and the means of `numeric` columns."""
-    columns = before.columns
-    null_ratios = array_of(f"try_divide(count(1) - count({quote(c)}), count(1))" for c in columns)
-    means = array_of(f"avg({as_number(c)})" if c in numeric else "DOUBLE(NULL)" for c in columns)
-    earlier, later = (
-        period.selectExpr(f"{null_ratios} AS ratios", f"{means} AS means")
-        .selectExpr(f"inline(arrays_zip({array_literal(columns, 'string')}, ratios, means))")
-        .toDF("column_name", f"null_ratio_{suffix}", f"mean_{suffix}")
-        for period, suffix in zip((before, after), suffixes)
-    )
+    """Compare two periods' null ratios, their drop decisions and the means of `numeric` columns.
+
+    The means take a scan of their own: one aggregate for everything is too wide to compile well.
+    """
+
+    def profile(period: DataFrame, suffix: str) -> DataFrame:
+        means = summarize_numbers(period, numeric, report_empty=False)
+        return (
+            null_counts(period)
+            .join(means, "column_name", "left")
+            .select("column_name", "null_ratio", "mean_value")
+            .toDF("column_name", f"null_ratio_{suffix}", f"mean_{suffix}")
+        )
+
+    earlier, later = map(profile, (before, after), suffixes)
     ratios = [f"null_ratio_{suffix}" for suffix in suffixes]
     changed = " != ".join(_is_sparse(ratio, threshold) for ratio in ratios)
     return earlier.join(later, "column_name").selectExpr(
