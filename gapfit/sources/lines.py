@@ -4,12 +4,14 @@ Line 1 of each file is its header, and no record spans lines. Lines are handled
 read, never gathered by file, so one large file does not become one large task.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gapfit.functions.batches import gather
 from gapfit.functions.parsing import NOTATIONS, csv_fields, is_written_as, parse_as
 from gapfit.functions.sql import array_literal, literal, quote
 
@@ -91,10 +93,21 @@ def validate_lines(
         results.append(f"IF(status = 'ok', _value_{at}, NULL) AS {quote(column.name)}")
     count_check = f"WHEN size(_fields) != {len(columns)} THEN 'field_count'"
     return (
-        data_lines(lines)
-        .dropDuplicates(LINE_KEY)
+        _once_each(data_lines(lines).select(*kept))
         .selectExpr(*kept, f"{csv_fields('line_text')} AS _fields")
         .selectExpr("*", *values)
         .selectExpr("*", f"CASE {count_check} {' '.join(checks)} ELSE 'ok' END AS status")
         .selectExpr(*kept, "status", *results)
     )
+
+
+def _once_each(lines: DataFrame) -> DataFrame:
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in gather(batches):
+            grouped = table.group_by(table.column_names, use_threads=False)
+            yield from grouped.aggregate([]).to_batches()
+
+    if lines.isStreaming:
+        # Spark has no map-side step here for a stream: all copies of a line would meet in one task.
+        lines = lines.mapInArrow(drop_nearby_copies, lines.schema)
+    return lines.dropDuplicates(LINE_KEY)

@@ -71,13 +71,18 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_stream(
-    spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int = 1000
+    spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """Open a table of a data folder as a stream of the files that arrive in it."""
+    """Open a table of a data folder as a stream of the files that arrive in it.
+
+    By default a backlog is one batch, since every batch reads the tables it is joined to again.
+    """
     path = table_path(data_dir, name)
     if filesystem.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
     # By default Spark ignores a file whose timestamp is a week older than the newest it has seen.
-    options = {"maxFilesPerTrigger": max_files_per_batch, "maxFileAge": "36500d"}
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader.parquet(path)

@@ -77,6 +77,21 @@ def test_the_stream_quarantines_what_the_batch_load_does(spark, small_dir, tmp_p
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_copies_of_a_line_are_dropped_before_the_shuffle(spark, tmp_path):
+    copies = spark.range(50_000, numPartitions=4).selectExpr(
+        "'sales.csv' AS file_name", "2L AS line_no", "'1,0.5,' AS line_text"
+    )
+    copies.write.parquet(f"{tmp_path}/transaction_lines.parquet")
+    stream = load_stream(spark, str(tmp_path), "transaction_lines")
+    job = jobs.ingest_transactions(stream, f"{tmp_path}/loaded")
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+    assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
+    assert rows(LoadedLines(job.read()).accepted()) == [("sales.csv", 2, 1, 0.5, None)]
+
+
 def test_a_hot_parcel_in_the_stream_is_split_among_tasks(spark, tmp_path):
     sales = spark.range(90_000, numPartitions=8).selectExpr(
         "IF(id % 3 = 0, 7, id) AS parcelid", "rand(1) AS logerror"
