@@ -3,33 +3,34 @@
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for `path`, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a single file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isFile(location)
 
 
 def last_name(spark: SparkSession, folder: str) -> str | None:
     """The name in a folder that sorts last, or None if the folder is empty or absent."""
-    system, pattern = _locate(spark, f"{folder}/*")
+    system, pattern = locate(spark, f"{folder}/*")
     in_order = system.globStatus(pattern)
     return in_order[-1].getPath().getName() if in_order else None
 
 
 def create_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small UTF-8 file, failing if one is already there."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, False)
     try:
         stream.write(text.encode())
@@ -39,7 +40,7 @@ def create_text(spark: SparkSession, path: str, text: str = "") -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

@@ -2,14 +2,27 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gapfit.functions.sql import array_literal
+from gapfit.session import configured
+from gapfit.sources import filesystem
+
+Store = Callable[[DataFrame], DataFrame]
+
+# Once a table is written, the shuffle files behind it are of no further use.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="gapfit-")
 
 
 def work_path(spark: SparkSession, name: str) -> str:
@@ -23,8 +36,7 @@ def work_path(spark: SparkSession, name: str) -> str:
     if not root:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="gapfit-"))
-        root = context.getCheckpointDir()
+        root = _local_root()
     return f"{root.rstrip('/')}/gapfit-{context.applicationId}/{uuid.uuid4().hex[:12]}-{name}"
 
 
@@ -39,6 +51,23 @@ def store(df: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Store]:
+    """A `store` for tables that only the block needs, so a long job holds little disk at a time.
+
+    The tables go to a new folder, which is removed when the block ends. During the block the
+    session frees the shuffle files of each query as it ends, not at the next garbage collection.
+    """
+    folder = work_path(spark, "scratch")
+    system, location = filesystem.locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        with configured(spark, _RELEASE_SHUFFLES):
+            yield lambda df: store(df, f"{folder}/{uuid.uuid4().hex[:12]}")
+    finally:
+        system.delete(location, True)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache `df` for a block of several passes. Lost partitions are recomputed from lineage."""
