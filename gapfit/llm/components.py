@@ -65,7 +65,7 @@ def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def first_of_component(nodes: DataFrame, links: DataFrame, store: Store) -> DataFrame:
     """Replace the ``first`` of each node, one row per ``id``, by the least of its component."""
     linked = store(nodes.select("id", "first").join(connected_components(links, store), "id"))
-    least = linked.groupBy("component").agg(F.min("first").alias("least"))
+    least = store(linked.groupBy("component").agg(F.min("first").alias("least")))
     return (
         nodes.join(linked.join(least, "component").select("id", "least"), "id", "left")
         .withColumn("first", F.coalesce("least", "first"))

@@ -67,7 +67,7 @@ def similar_pairs(docs: DataFrame, rule: Similarity = Similarity()) -> tuple[Dat
         rows, nodes, sets, members = _deal(docs, rule, hold)
         names = nodes.selectExpr("id", "first")
         pairs = (
-            all_links(members, sets, rule)
+            all_links(members, sets, rule, hold)
             .join(names, "id")
             .join(names.toDF("other", "second"), "other")
             .selectExpr(
@@ -93,7 +93,7 @@ def _deal(docs: DataFrame, rule: Similarity, hold: Store) -> tuple[DataFrame, ..
 
     suspects = _screen(rows, nodes, rule).select("id", "first.row_key").join(texts, "row_key")
     sets = hold(map_texts(suspects, shingle, "id long, size long, tokens array<long>"))
-    return rows, nodes, sets, hold(_prefix_buckets(sets, rule))
+    return rows, nodes, sets, hold(_prefix_buckets(sets, rule, hold))
 
 
 def _summarise(texts: DataFrame, rule: Similarity) -> DataFrame:
@@ -128,14 +128,14 @@ def _screen(rows: DataFrame, nodes: DataFrame, rule: Similarity) -> DataFrame:
     return nodes.join(alone, "id", "left").where(may_link)
 
 
-def _prefix_buckets(sets: DataFrame, rule: Similarity) -> DataFrame:
+def _prefix_buckets(sets: DataFrame, rule: Similarity, hold: Store) -> DataFrame:
     """The buckets of each set: any two linked sets are together in at least one.
 
     Shingles are ordered by their number of holders, then by their first holder. The rarest shingle
     that two linked sets share is followed, in both, by all the rest of their overlap.
     """
     postings = sets.selectExpr("id", "size", "explode(tokens) AS token")
-    shared = (
+    shared = hold(
         postings.groupBy("token")
         .agg(F.count("*").alias("holders"), F.min("id").alias("bucket"))
         .where("holders > 1")

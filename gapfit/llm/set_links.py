@@ -40,7 +40,7 @@ class Similarity:
         return F.least(share, F.lit(1.0))
 
 
-def all_links(members: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
+def all_links(members: DataFrame, sets: DataFrame, rule: Similarity, store: Store) -> DataFrame:
     """Every linked pair of a bucket once, as ``id``, ``other`` and ``similarity``."""
 
     def link(tile: pa.StructArray) -> dict[str, np.ndarray]:
@@ -49,7 +49,7 @@ def all_links(members: DataFrame, sets: DataFrame, rule: Similarity) -> DataFram
         ids = tile.field("id").to_numpy()[pairs]
         return {"id": ids.min(axis=1), "other": ids.max(axis=1), "similarity": similarities}
 
-    placed = pair_blocks(members.withColumns({"load": rule.load(), "settled": F.lit(False)}))
+    placed = pair_blocks(members.withColumns({"load": rule.load(), "settled": F.lit(False)}), store)
     filled = placed.select("tile", "side", "id").join(sets.select("id", "tokens"), "id")
     return map_tiles(filled, link, "id long, other long, similarity double").distinct()
 
@@ -71,7 +71,7 @@ def spanning_links(
     )
     visited = "if(id <= last_scout, sequence(0L, blocks - 1), array(pmod(xxhash64(id), blocks)))"
     in_blocks = (
-        members.join(buckets.where("n_members > 1"), "bucket")
+        members.join(store(buckets.where("n_members > 1")), "bucket")
         .selectExpr("bucket", "id", "blocks > 1 AS divided", f"explode({visited}) AS block")
         .selectExpr("xxhash64(bucket, block) AS tile", "0 AS side", "bucket", "id", "divided")
     )
@@ -82,7 +82,8 @@ def spanning_links(
 
     # A group is named by its smallest id, which is a scout's if it has one.
     grouped = divided.groupBy("bucket", "id", "size").agg(F.min("other").alias("group"))
-    placed = pair_blocks(store(settle_largest(grouped.withColumn("load", rule.load()), "group")))
+    settled = store(settle_largest(grouped.withColumn("load", rule.load()), "group", store))
+    placed = pair_blocks(settled, store)
     placed = placed.selectExpr("tile", "side", "bucket", "id", "true AS divided")
     return within.union(_group_tiles(placed, sets, rule)).select("id", "other")
 

@@ -1,7 +1,8 @@
 """Compare the members of buckets of any size in pieces of bounded size.
 
 A bucket is dealt into *blocks*, and a *tile* is one block or a pair of them. Members have a
-``bucket``, an ``id`` and a ``load``, which is the share of a block that they fill.
+``bucket``, an ``id`` and a ``load``, which is the share of a block that they fill. Totals by
+bucket are stored before they are joined back, since Spark can then split a hot bucket's join.
 """
 
 from collections.abc import Callable, Iterator
@@ -12,8 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gapfit.sources.workspace import Store
 
-def pair_blocks(members: DataFrame) -> DataFrame:
+
+def pair_blocks(members: DataFrame, store: Store) -> DataFrame:
     """Send members to tiles so that any two of a bucket meet once, unless both are ``settled``.
 
     Adds ``tile`` and ``side``. In a tile of one block the side is 0 and all members are to be
@@ -34,7 +37,7 @@ def pair_blocks(members: DataFrame) -> DataFrame:
              ELSE pmod(xxhash64(id), open_blocks) END"""
     partners = "sequence(0L, open_blocks + if(settled, 0, settled_blocks) - 1)"
     return (
-        members.join(blocks, "bucket")
+        members.join(store(blocks), "bucket")
         .selectExpr(*members.columns, f"{own_block} AS block", f"explode({partners}) AS partner")
         .selectExpr(
             *members.columns,
@@ -44,9 +47,9 @@ def pair_blocks(members: DataFrame) -> DataFrame:
     )
 
 
-def settle_largest(members: DataFrame, group: str) -> DataFrame:
+def settle_largest(members: DataFrame, group: str, store: Store) -> DataFrame:
     """Mark as ``settled`` the members with their bucket's commonest non-null value of `group`."""
-    largest = (
+    largest = store(
         members.where(F.isnotnull(group))
         .groupBy("bucket", group)
         .count()
