@@ -6,7 +6,17 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapfit.llm import bpe, jaccard_join, mixing
+from gapfit.llm import (
+    bpe,
+    embedding_dedup,
+    jaccard_join,
+    language_id,
+    mixing,
+    quality,
+    substring_dedup,
+    toxicity,
+)
+from gapfit.llm.training import in_fold
 
 SOURCE_WEIGHTS = (5, 2, 1)
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -58,6 +68,43 @@ FROM documents LEFT JOIN sizes USING (doc_id) JOIN components USING (doc_id)
 """
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that never saw the labels of a fifth of them."""
+    docs, held_out = load(spark, data_dir), in_fold(0, 5)
+    model = toxicity.fit_toxicity(docs, load(spark, data_dir, "labels").where(~held_out))
+    return model.transform(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a model that never saw a third of them."""
+    docs, held_out = load(spark, data_dir), in_fold(1, 3)
+    identified = language_id.fit_language_model(docs.where(~held_out)).transform(docs)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, by models that never saw the labels of a fifth of them.
+
+    A page belongs to the document whose id follows the language in its address.
+    """
+    docs, held_out = load(spark, data_dir), in_fold(0, 5)
+    owner = F.regexp_extract("url", r"//[^/]+/[a-z]{2}/(\d+)", 1).try_cast("long")
+    pages = load(spark, data_dir, "pages").withColumn("doc_id", owner)
+    labels = load(spark, data_dir, "labels").where(~held_out)
+    scored = quality.score_quality(docs, quality.page_metadata(docs, pages), labels)
+    return scored.withColumn("held_out", held_out)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95 or more, and the group that they connect."""
+    return embedding_dedup.near_duplicate_vectors(load(spark, data_dir, "embeddings"))
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text less the long passages that an earlier one has, and what was cut."""
+    return substring_dedup.remove_repeats(load(spark, data_dir).select("doc_id", "text"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes from each document."""
     planned = mixing.plan_mix(load(spark, data_dir), mixing.cycled_weights(*SOURCE_WEIGHTS))
