@@ -17,6 +17,7 @@ from gapfit.llm.arrays import Ragged, as_strings, offsets_of, text_slices
 from gapfit.llm.perfect_hash import PerfectHash
 
 # The split into pre-tokens that the public 50k byte-level vocabularies were trained with.
+# What counts as a letter or a number follows the Unicode version of the regex package.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A task remembers the ids of this many pre-tokens, of at most this many characters each.
