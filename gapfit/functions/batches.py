@@ -37,35 +37,4 @@ def row_groups(keys: np.ndarray) -> list[np.ndarray]:
     return np.split(order, np.flatnonzero(np.diff(keys[order])) + 1)
 
 
-def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct non-negative keys and their counts; by sorting only if the keys are sparse."""
-    if keys.max(initial=0) > 8 * len(keys):
-        return np.unique(keys, return_counts=True)
-    counts = np.bincount(keys)
-    return np.flatnonzero(counts), counts[counts > 0]
-
-
-def compact(column: pa.ChunkedArray) -> pa.DictionaryArray:
-    """A column as its distinct values and the narrowest indexes into them."""
-    encoded = column.combine_chunks().dictionary_encode()
-    indexes = encoded.indices.to_numpy().astype(np.min_scalar_type(len(encoded.dictionary)))
-    return pa.DictionaryArray.from_arrays(indexes, encoded.dictionary)
-
-
-def pack(columns: list[pa.Array]) -> pa.RecordBatch:
-    """Whole columns as one binary ``block``, which Spark caches and hands back unconverted."""
-    batch = pa.record_batch(columns, [str(at) for at in range(len(columns))])
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema) as writer:
-        writer.write_batch(batch)
-    return pa.record_batch({"block": [sink.getvalue().to_pybytes()]})
-
-
-def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
-    """The columns inside each block that `pack` made."""
-    for batch in batches:
-        for block in batch["block"]:
-            yield pa.ipc.open_stream(block.as_py()).read_next_batch().columns
-
-
 ship_with_tasks(__name__)

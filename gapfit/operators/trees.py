@@ -1,31 +1,34 @@
-"""Predict and fill a category with a Gini tree that is grown from grouped counts.
+"""Predict and fill a category with a Gini tree that ``pyspark.ml`` learns.
 
-For each level, tasks count the classes of their own rows by node, feature and value; a ``groupBy``
-adds the counts up, and another picks each node's best split. Rows are never shuffled.
-
-The splits are those of a tree on one-hot indicators, but no indicators are built, so a row costs
-one cell per column. ``pyspark.ml``'s tree caches and visits one cell per indicator, which with
-city and zip codes makes the training set tens of times larger than the table.
+The fitted model is kept as a small table of nodes over the original columns. Scoring is therefore
+one SQL expression that needs no feature vectors, and works on streams as well.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 
-from gapfit.functions.missing import as_number, type_of
+from gapfit.functions.missing import as_number, is_integer, number_or, type_of
+from gapfit.functions.randomness import DEFAULT_SEED
 from gapfit.functions.sql import literal, quote, with_expressions
-from gapfit.operators.binning import Bins, bin_rows, learn_bins
-from gapfit.operators.fills import MISSING_CODE
+from gapfit.operators.columns import select_present
+from gapfit.operators.fills import MISSING_CODE, learn_means
 from gapfit.operators.rows import split_by_null
-from gapfit.operators.splits import best_splits, count_classes
-from gapfit.session import SHORT_METHODS, configured
+from gapfit.session import run_concurrently
 from gapfit.sources import filesystem
-from gapfit.sources.workspace import cached, small_table
+from gapfit.sources.workspace import cached, small_table, store
+
+# The learner caches a number per row and indicator, so its partitions hold few rows.
+_MOST_TASK_ROWS, _LEAST_TASK_ROWS, _FEW_TASKS = 50_000, 2_500, 8
 
 
 @dataclass(frozen=True)
@@ -109,14 +112,56 @@ def fit_tree(
     max_bins: int = 32,
     means: Mapping[str, float | None] | None = None,
 ) -> DecisionTree:
-    """Learn `target` from the rows that have it, however they are ordered or divided.
+    """Learn `target` from all rows that have it, however they are ordered or divided.
 
-    `categorical` columns hold integer codes, with null counted as a code of its own; the target
-    itself is skipped among them. Numeric gaps take `means`, by default the training rows' own.
+    `categorical` columns hold integer codes, each with an indicator, and null is a code of its
+    own; the target itself is skipped among them. Numeric gaps take `means`, by default the
+    training rows' own. Spark reads candidate thresholds off about 10,000 of the rows.
     """
-    training, _ = split_by_null(df, target)
-    bins = learn_bins(training, numeric, max_bins, means)
-    return _grow(training, target, categorical, bins, max_depth)
+    codes = [name for name in categorical if name != target]
+    if not (codes or numeric) or max_depth < 1:
+        raise ValueError("a tree needs a feature and a depth of at least 1")
+    training, _ = split_by_null(select_present(df, [target, *codes, *numeric]), target)
+    row_count, means = run_concurrently(
+        df.sparkSession,
+        training.count,
+        lambda: learn_means(training, numeric) if means is None else dict(means),
+    )
+    if not row_count:
+        return DecisionTree([], type_of(df, target), means)
+
+    texts = [f"text_{at}" for at in range(1 + len(codes))]
+    numbers = [f"number_{at}" for at in range(len(numeric))]
+    inputs = _in_fixed_order(training, row_count).selectExpr(
+        f"STRING({quote(target)})",
+        *(f"STRING(coalesce(BIGINT({quote(name)}), {MISSING_CODE}))" for name in codes),
+        *(number_or(training, name, literal(means[name] or 0.0)) for name in numeric),
+        "0D",
+    )
+    with cached(inputs.toDF(*texts, *numbers, "constant")) as rows:
+        indexes = ["label", *(f"index_{at}" for at in range(len(codes)))]
+        indexer = StringIndexer(inputCols=texts, outputCols=indexes).fit(rows)
+        classes, *known_codes = indexer.labelsArray
+        # The encoder refuses a column of one code, and the learner an empty vector.
+        varying = [at for at in range(len(codes)) if len(known_codes[at]) > 1]
+        stages = [
+            OneHotEncoder(inputCol=f"index_{at}", outputCol=f"vector_{at}", dropLast=False)
+            for at in varying
+        ]
+        vectors = [stage.getOutputCol() for stage in stages]
+        stages += [
+            VectorAssembler(inputCols=[*vectors, *numbers] or ["constant"], outputCol="features"),
+            DecisionTreeClassifier(
+                maxDepth=max_depth, maxBins=max_bins, minInfoGain=1e-12, seed=DEFAULT_SEED
+            ),
+        ]
+        model = Pipeline(stages=stages).fit(indexer.transform(rows)).stages[-1]
+
+    features = [(codes[at], int(code)) for at in varying for code in known_codes[at]]
+    features += [(name, None) for name in numeric]
+    classes = list(map(int, classes)) if is_integer(df, target) else classes
+    nodes = _nodes(model._java_obj.rootNode(), 1, features, classes)
+    return DecisionTree(sorted(nodes, key=lambda node: node.node_no), type_of(df, target), means)
 
 
 def fill_with_trees(
@@ -129,42 +174,37 @@ def fill_with_trees(
 ) -> DataFrame:
     """Fill the nulls of each target in turn; later trees see the columns filled before them.
 
-    The numeric means and bins are learned once, on all rows, and shared by the trees.
+    The table is stored after each fill, so no tree is evaluated twice.
     """
-    bins = learn_bins(df, numeric, max_bins)
-    # Each tree's input evaluates all earlier trees, which makes for long generated code.
-    with configured(df.sparkSession, SHORT_METHODS):
-        for target in targets:
-            training, _ = split_by_null(df, target)
-            df = _grow(training, target, categorical, bins, max_depth).fill(df, target)
+    for target in targets:
+        df = store(fit_tree(df, target, categorical, numeric, max_depth, max_bins).fill(df, target))
     return df
 
 
-def _grow(
-    training: DataFrame, target: str, categorical: Sequence[str], bins: Bins, max_depth: int
-) -> DecisionTree:
-    codes = [name for name in categorical if name != target]
-    features, class_type = [*codes, *bins.thresholds], type_of(training, target)
-    if not features or max_depth < 1:
-        raise ValueError("a tree needs a feature and a depth of at least 1")
-
-    def with_rule(node: Node, position: int, value: int) -> Node:
-        name = features[position]
-        if position < len(codes):
-            return replace(node, feature=name, code=value)
-        return replace(node, feature=name, threshold=bins.thresholds[name][value])
-
-    nodes: dict[int, Node] = {}
-    splits: dict[int, tuple[int, int]] = {}
-    with cached(bin_rows(training, target, codes, bins)) as blocks:
-        for depth in range(max_depth):
-            counts = count_classes(blocks, splits, depth, len(codes), class_type)
-            for best in best_splits(counts, len(codes), class_type):
-                whole, *children = (Node(*described) for described in best.nodes)
-                if children:
-                    splits[whole.node_no] = (best.position, best.value)
-                    whole = with_rule(whole, best.position, best.value)
-                nodes |= {node.node_no: node for node in (whole, *children)}
-            if max(splits, default=0) < 2**depth:
-                break
-    return DecisionTree([nodes[number] for number in sorted(nodes)], class_type, bins.means)
+def _in_fixed_order(training: DataFrame, row_count: int) -> DataFrame:
+    """Rows placed by their values alone, so that the learner always samples the same ones."""
+    few = min(_FEW_TASKS, math.ceil(row_count / _LEAST_TASK_ROWS))
+    tasks = max(few, math.ceil(row_count / _MOST_TASK_ROWS))
+    columns = [quote(name) for name in training.columns]
+    return training.repartition(tasks, *columns).sortWithinPartitions(*columns)
+
+
+def _nodes(
+    fitted: Any, node_no: int, features: Sequence[tuple[str, int | None]], classes: Sequence[Any]
+) -> Iterator[Node]:
+    """A fitted node and all below it. `features` has the column and code at each position."""
+    predicted = classes[int(fitted.prediction())]
+    node = Node(node_no, int(fitted.impurityStats().count()), predicted, fitted.impurity())
+    if not fitted.numDescendants():
+        yield node
+        return
+    split, children = fitted.split(), [fitted.leftChild(), fitted.rightChild()]
+    feature, code = features[split.featureIndex()]
+    if code is None:
+        yield replace(node, feature=feature, threshold=split.threshold())
+    else:
+        yield replace(node, feature=feature, code=code)
+        if 1.0 in split.leftCategories():
+            children.reverse()
+    for child_no, child in enumerate(children, 2 * node_no):
+        yield from _nodes(child, child_no, features, classes)

@@ -67,16 +67,16 @@ def test_the_tree_does_not_depend_on_how_the_rows_are_divided(spark):
     assert first == second
 
 
-def test_codes_dealt_into_shards_give_the_same_tree(spark):
+def test_rare_codes_are_split_on_whatever_the_shuffle_partitions(spark):
     df = spark.range(20_000).selectExpr(
         "IF(id % 3 = 0, -1, id % 500) AS code",
         "id % 2 AS side",
         "INT(code IN (77, 400)) + INT(pmod(hash(id), 10) < 2 + side) AS kind",
     )
-    in_one_shard = fit_tree(df, "kind", ["code", "side"], [], max_depth=3)
+    tree = fit_tree(df, "kind", ["code", "side"], [], max_depth=3)
     with configured(spark, {"spark.sql.shuffle.partitions": "600"}):
-        assert fit_tree(df, "kind", ["code", "side"], [], max_depth=3) == in_one_shard
-    assert {77, 400} <= {node.code for node in in_one_shard.nodes}
+        assert fit_tree(df, "kind", ["code", "side"], [], max_depth=3) == tree
+    assert {77, 400} <= {node.code for node in tree.nodes}
 
 
 def test_later_trees_see_the_earlier_fills(spark):
