@@ -50,3 +50,10 @@ def ends_inside_quotes(line: str) -> str:
     text = r'"(?:[^"]++|"")*+'
     pattern = rf'\A(?:(?:{text}"|(?!"))[^,]*+,)*+{text}\z'
     return f"""contains({line}, '"') AND {line} RLIKE {literal(pattern)}"""
+
+
+def closes_quotes(line: str) -> str:
+    """SQL that is true if a CSV line can be the rest of a record cut inside a quoted field."""
+    text = r'(?:[^"]++|"")*+'
+    pattern = rf'\A{text}"(?:,(?:"{text}"?|[^,"]*+))*+\r?\z'
+    return f"""contains({line}, '"') AND {line} RLIKE {literal(pattern)}"""

@@ -1,15 +1,37 @@
 """Headered CSV files in which quotes are doubled and a backslash is plain text."""
 
-from typing import Any
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from functools import reduce
+from typing import Any, NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from gapfit.functions.parsing import NOTATIONS, closes_quotes, ends_inside_quotes, parse_as
+from gapfit.functions.sql import quote
+
+DIALECT = {
+    "header": True,
+    "quote": '"',
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "encoding": "UTF-8",
+    "maxColumns": 1 << 20,
+}
+
+_KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_WIDENINGS = {("int", "bigint"), ("int", "double"), ("bigint", "double")}
+# Spark takes a line of tabs or other control characters for a blank one.
+_SEEMS_BLANK = r"value RLIKE '\\A[\\x00-\\x20]++\\z' AND trim(value) != ''"
+# Where a reader stands between two lines.
+_OUTSIDE, _IN_QUOTES, _LOST = range(3)
 
-from gapfit.functions.parsing import ends_inside_quotes
 
-DIALECT = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8"}
+class _Survey(NamedTuple):
+    """What a scan of the lines found: files whose records span lines, and seemingly blank lines."""
 
-_WIDENINGS = {("int", "bigint"), ("int", "double"), ("bigint", "double")}
+    multiline_files: list[str]
+    has_control_lines: bool
 
 
 def read_csv(
@@ -18,55 +40,146 @@ def read_csv(
     schema: StructType | str | None = None,
     *,
     infer_types: bool = True,
-    multiline: bool | None = None,
+    strict: bool = False,
     **options: Any,
 ) -> DataFrame:
     """Read a CSV file or a folder of them.
 
     Names come from the header and types from the values, unless `schema` declares both by
     position or `infer_types` is off, which leaves every column as text. Empty fields and values
-    that do not fit a declared type are null; short lines are padded and surplus fields ignored.
+    that do not fit their type are null; `strict` also refuses the lenient spellings, such as
+    ``1.5d``, that Spark takes for numbers. Short lines are padded, surplus fields are ignored and
+    lines of only spaces are skipped. Other `options` go to Spark.
 
-    Spark can split a large file among tasks only if no record spans lines. Unless `multiline`
-    says whether any does, a scan for unclosed quotes finds out. Lines of only spaces are skipped,
-    except among multiline records, where Spark reads them as values. Other `options` go to Spark.
+    Files are split among tasks, except those whose values hold line breaks. A quote that is never
+    closed spoils only its own line. If its file also has real line breaks, nothing tells where its
+    records end, and a ValueError names the file.
     """
-    if multiline is None:
-        multiline = has_multiline_records(spark, path)
-    reader = spark.read.options(**(DIALECT | options), multiLine=multiline)
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.csv(path, inferSchema=infer_types)
+    options = DIALECT | options
+    survey = _survey(spark, path, options)
+    if schema is None:
+        reader = spark.read.options(**options, multiLine=bool(survey.multiline_files))
+        schema = reader.csv(path, inferSchema=infer_types and not survey.multiline_files).schema
+        if infer_types and survey.multiline_files:
+            schema = _inferred(_read(spark, path, schema, survey, options))
+    elif isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    if not strict:
+        return _read(spark, path, schema, survey, options)
+
+    kinds = {field.name: field.dataType.simpleString() for field in schema}
+    as_text = [StructField(f.name, StringType()) if kinds[f.name] in NOTATIONS else f for f in schema]
+    typed = (
+        f"{parse_as(quote(name), kind) if kind in NOTATIONS else quote(name)} AS {quote(name)}"
+        for name, kind in kinds.items()
+    )
+    return _read(spark, path, StructType(as_text), survey, options).selectExpr(*typed)
 
 
 def read_csv_as(spark: SparkSession, path: str, layout: str, **options: Any) -> DataFrame:
-    """Read a delivery with inferred types and fit it, by position, to an existing table's layout.
+    """Read a delivery strictly, with inferred types, and fit it by position to a table's layout.
 
     Inferred numbers are widened as needed. If some column was inferred as a type that would not
     convert exactly, the files are read with the layout declared, so only the odd values are lost.
     """
-    inferred, wanted = read_csv(spark, path, **options), StructType.fromDDL(layout)
+    inferred, wanted = read_csv(spark, path, strict=True, **options), StructType.fromDDL(layout)
     types = [column.dataType.simpleString() for column in wanted]
     changes = {(found, kind) for (_, found), kind in zip(inferred.dtypes, types) if found != kind}
     if len(inferred.columns) != len(wanted) or not changes <= _WIDENINGS:
-        return read_csv(spark, path, wanted, **options)
+        return read_csv(spark, path, wanted, strict=True, **options)
     return inferred.toDF(*wanted.names).to(wanted)
 
 
-def has_multiline_records(spark: SparkSession, path: str) -> bool:
-    """Whether some line ends inside a quoted field, as a record with a line break does."""
-    return not spark.read.text(path).where(ends_inside_quotes("value")).isEmpty()
+def save_csv(df: DataFrame, path: str, *, single_file: bool = False) -> None:
+    """Write a new folder of CSV files.
+
+    Outer spaces, quotes, line breaks, NaN and every digit survive; an empty string reads as null.
+    Every task writes its own file. With `single_file` one task writes all rows, which only suits a
+    small result; the work before the write stays parallel.
+    """
+    writer = (df.repartition(1) if single_file else df).write
+    writer.options(**DIALECT, **_KEEP_SPACES).csv(path, lineSep="\n")
 
 
 def write_csv(df: DataFrame, path: str, *, single_file: bool = False) -> DataFrame:
-    """Write a new folder of CSV files and return their rows, read back with the same types.
+    """`save_csv`, and return the rows that the files hold, read back with the same types."""
+    save_csv(df, path, single_file=single_file)
+    return read_csv(df.sparkSession, path, df.schema, lineSep="\n")
 
-    Outer spaces, quotes, line breaks, NaN and every digit survive. An empty string comes back as
-    null, and Spark's CSV library drops the NUL characters of a text that also holds a quote.
 
-    Every task writes its own file. With `single_file` one task writes all rows, which only suits a
-    small result; the work before the write stays parallel.
+def _lines(spark: SparkSession, path: str, options: dict[str, Any]) -> DataFrame:
+    return spark.read.options(**options).text(path)
+
+
+def _survey(spark: SparkSession, path: str, options: dict[str, Any]) -> _Survey:
+    """Follow the quotes of every file in one parallel scan.
+
+    A line that opens or closes a quote is a ``step``: for each state, the state that it leads to.
+    Steps are chained in order within each split, and the splits' within each file.
     """
-    writer = (df.repartition(1) if single_file else df).write.options(**DIALECT)
-    writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, lineSep="\n")
-    return read_csv(df.sparkSession, path, df.schema, multiline=True, lineSep="\n")
+    reopens = ends_inside_quotes("""('"' || value)""")
+    steps = (
+        _lines(spark, path, options)
+        .selectExpr(
+            "_metadata.file_path AS file",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS line",
+            "value",
+            f"{ends_inside_quotes('value')} AS opens",
+            f"{closes_quotes('value')} AS closes",
+            f"{_SEEMS_BLANK} AS control",
+        )
+        .where("opens OR closes OR control")
+        .selectExpr(
+            "*",
+            f"""array(
+                IF(opens, {_IN_QUOTES}, {_OUTSIDE}),
+                CASE WHEN opens AND NOT closes THEN {_LOST}
+                     WHEN {reopens} THEN {_IN_QUOTES} ELSE {_OUTSIDE} END,
+                {_LOST}) AS step""",
+        )
+    )
+
+    def chained(order: str) -> list[Column]:
+        in_order = f"sort_array(collect_list(struct({order}, step))).step"
+        chain = f"aggregate({in_order}, sequence(0, {_LOST}), (s, t) -> transform(s, i -> t[i]))"
+        return [F.expr(f"{chain} AS step"), *(F.max(c).alias(c) for c in ("closes", "control", "opens"))]
+
+    files = steps.groupBy("file", "split").agg(*chained("line")).groupBy("file").agg(*chained("split"))
+    found = files.collect()
+    spanning = [row for row in found if row.opens and row.closes]
+    if broken := sorted(row.file for row in spanning if row.step[_OUTSIDE] != _OUTSIDE):
+        raise ValueError(f"a quote is not closed, among values that span lines, in {broken[:10]}")
+    return _Survey([row.file for row in spanning], any(row.control for row in found))
+
+
+def _read(
+    spark: SparkSession, path: str, schema: StructType, survey: _Survey, options: dict[str, Any]
+) -> DataFrame:
+    """Read each file in the way that it needs; a filter on the path prunes the others unopened."""
+    is_multiline = F.col("_metadata.file_path").isin(survey.multiline_files)
+    parts = [spark.read.options(**options).csv(path, schema).where(~is_multiline)]
+    if survey.multiline_files:
+        # Among multiline records Spark keeps a line of spaces, as one that lacks fields.
+        with_line = StructType([*schema, StructField("_malformed", StringType())])
+        reader = spark.read.options(**options, columnNameOfCorruptRecord="_malformed")
+        records = reader.csv(path, with_line, multiLine=True).where(is_multiline)
+        blank_line = r"_malformed RLIKE '\\A[ \\r\\n]*+\\z'"
+        no_value = f"nullif(trim(STRING({quote(schema[0].name)})), '') IS NULL"
+        parts.append(records.where(f"({blank_line} AND {no_value}) IS NOT TRUE").drop("_malformed"))
+    if survey.has_control_lines:
+        skipped = _lines(spark, path, options).where(~is_multiline).where(_SEEMS_BLANK)
+        first = F.col("value").try_cast(schema[0].dataType).alias(schema[0].name)
+        parts.append(skipped.select(first))
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
+def _inferred(texts: DataFrame) -> StructType:
+    """The types that Spark's CSV reader infers for columns that have been read as text."""
+    spark, options = texts.sparkSession, DIALECT | {"header": False}
+    # The first line sets the number of columns, even if there are no rows.
+    nothing = spark.range(1).select(F.lit(",".join(['""'] * len(texts.columns))))
+    lines = nothing.union(texts.select(F.to_csv(F.struct("*"), options | _KEEP_SPACES)))
+    dataset = getattr(lines._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    typed = spark.read.options(**options, inferSchema=True)._jreader.csv(dataset)
+    return DataFrame(typed, spark).toDF(*texts.columns).schema

@@ -40,6 +40,7 @@ def test_a_local_session_gets_one_temporary_folder(tmp_path, monkeypatch):
     paths = [work_path(session, "name") for _ in range(2)]
     (folder,) = tmp_path.iterdir()
     assert all(path.startswith(str(folder)) for path in paths)
+    assert session.sparkContext.getCheckpointDir() is None
 
 
 def test_a_cache_is_released_only_by_whoever_made_it(spark):
