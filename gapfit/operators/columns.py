@@ -13,6 +13,12 @@ def present(df: DataFrame, wanted: Iterable[str]) -> list[str]:
     return [name for name in dict.fromkeys(wanted) if name in available]
 
 
+def resolve(df: DataFrame, names: Iterable[str]) -> list[str]:
+    """The names as `df` spells them, whatever their case. One that it lacks stays as given."""
+    spelled = {name.lower(): name for name in df.columns}
+    return [name if name in df.columns else spelled.get(name.lower(), name) for name in names]
+
+
 def matching(
     df: DataFrame, *, prefix: str = "", contains: str = "", exclude: Collection[str] = ()
 ) -> list[str]:

@@ -10,32 +10,23 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
 
 import numpy as np
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
+from gapfit.functions.lasso import deviations, solve_lasso
 from gapfit.functions.missing import as_number, is_integer, number_or
 from gapfit.functions.moments import Moments, Scatter
 from gapfit.functions.sql import literal, look_up, quote, with_expressions
-from gapfit.operators.frequencies import value_counts
+from gapfit.operators.indicators import fit_indicators
 from gapfit.operators.rows import drop_incomplete_rows
 from gapfit.operators.summaries import collect_summaries, summarize
 from gapfit.sources import filesystem
-from gapfit.sources.workspace import cached, small_table
-
-# Moments grow with the square of the number of features. With more category values than this,
-# the fit is left to pyspark.ml, whose sparse vectors cost nothing for an indicator that is off.
-DENSE_LEVELS = 256
-
-# A model is written into the plans that use it, so its number of category values is limited.
-MAX_LEVELS = 100_000
+from gapfit.sources.workspace import small_table
 
 FillValues = Mapping[str, float | None]
 
@@ -151,6 +142,19 @@ class RegressionSummary:
         named = dict(zip(use, weights[positions].tolist()))
         return LinearModel(intercept, named, fills, scatter.rows, rmse)
 
+    def lasso_path(self, penalties: Sequence[float]) -> Iterator[tuple[LinearModel, float]]:
+        """The mean-filled model under each L1 penalty, with its objective; none without rows."""
+        if not self.labelled.rows:
+            return
+        fills, weights = self.means(), np.zeros(len(self.features))
+        scatter = self._scatter(fills)
+        for penalty in penalties:
+            weights = solve_lasso(scatter, penalty, weights)
+            intercept = float(scatter.means[-1] - weights @ scatter.means[:-1])
+            mse, named = scatter.mse(intercept, weights), dict(zip(self.features, weights.tolist()))
+            objective = mse / 2 + penalty * float(np.abs(weights) @ deviations(scatter))
+            yield LinearModel(intercept, named, fills, scatter.rows, math.sqrt(mse)), objective
+
     def rmse(self, model: LinearModel) -> float | None:
         """The error on these rows of a numeric model that was fitted on any rows."""
         if model.intercept is None or not self.labelled.rows:
@@ -190,86 +194,26 @@ def fit_linear(
     numeric: Sequence[str],
     categorical: Sequence[str] = (),
     fill_values: FillValues | None = None,
+    max_groups: int = 2_000_000,
 ) -> LinearModel:
     """Fit `label` on numeric features and on indicators of categorical ones, without a penalty.
 
     Numeric gaps take `fill_values` or else their column's mean. Rows that lack the label or a
     category are not fitted. Each category value but the rarest gets an indicator. Constant
     features weigh 0, and features that repeat one another share their weight.
+
+    The system is solved in memory, from a row per category value and per pair of values that
+    occur together. More than `max_groups` of either raise an error before memory runs out.
     """
-    if not categorical:
-        return summarize_regression(df, label, numeric).fit(fill_values)
     rows = drop_incomplete_rows(df, categorical)
-    levels = _learn_levels(drop_incomplete_rows(rows, [label]), categorical)
-    if sum(map(len, levels.values())) <= DENSE_LEVELS:
-        return _fit_dense(rows, label, numeric, levels, fill_values)
-    return _fit_sparse(rows, label, levels, fit_linear(rows, label, numeric, (), fill_values))
-
-
-def _learn_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """Each column's values as text, by descending frequency and then by text."""
-    counts = value_counts(df, columns, as_text=True).take(MAX_LEVELS + 1)
-    if len(counts) > MAX_LEVELS:
-        raise ValueError(
-            f"{list(columns)} have more than {MAX_LEVELS} values, too many for one model to hold; "
-            "merge rare values first, or fit a model per value with fit_by_group"
-        )
-    counts.sort(key=lambda row: (-row.row_count, row.value))
-    return {name: [row.value for row in counts if row.column_name == name] for name in columns}
-
-
-def _fit_dense(
-    rows: DataFrame,
-    label: str,
-    numeric: Sequence[str],
-    levels: Mapping[str, list[str]],
-    fill_values: FillValues | None,
-) -> LinearModel:
-    """Fit exactly, with each indicator as one more numeric feature."""
-    indicated = [(name, level) for name in levels for level in levels[name][:-1]]
-    indicators = {
-        f"_indicator_{at}": f"STRING({quote(name)}) = {literal(level)}"
-        for at, (name, level) in enumerate(indicated)
-    }
-    design = with_expressions(rows, indicators)
-    model = summarize_regression(design, label, [*numeric, *indicators]).fit(fill_values)
-    level_weights = {name: dict.fromkeys(levels[name], 0.0) for name in levels}
-    for (name, level), indicator in zip(indicated, indicators):
-        level_weights[name][level] = model.weights[indicator]
-    return replace(
-        model,
-        weights={name: model.weights[name] for name in numeric},
-        fill_values={name: model.fill_values[name] for name in numeric},
-        level_weights=level_weights,
-    )
-
-
-def _fit_sparse(
-    rows: DataFrame, label: str, levels: Mapping[str, list[str]], numeric_model: LinearModel
-) -> LinearModel:
-    """Refit a numeric model with many indicators added, iteratively and on sparse vectors."""
-    fills, varying = numeric_model.fill_values, [name for name in levels if len(levels[name]) > 1]
-    numbers = [f"number_{at}" for at in range(len(fills))]
-    texts, indexes, vectors = (
-        [f"{kind}_{at}" for at in range(len(varying))] for kind in ("text", "index", "vector")
-    )
-    inputs = [number_or(rows, name, literal(fill or 0.0)) for name, fill in fills.items()]
-    inputs += [f"STRING({quote(name)})" for name in varying]
-    design = drop_incomplete_rows(rows, [label]).selectExpr(as_number(label), *inputs)
-    stages = [
-        StringIndexer(inputCols=texts, outputCols=indexes),
-        OneHotEncoder(inputCols=indexes, outputCols=vectors),
-        VectorAssembler(inputCols=numbers + vectors, outputCol="features"),
-        LinearRegression(solver="l-bfgs", maxIter=1000, tol=1e-12),
-    ]
-    with cached(design.toDF("label", *numbers, *texts)) as training:
-        indexer, *_, fitted = Pipeline(stages=stages).fit(training).stages
-        rmse = fitted.summary.rootMeanSquaredError
-
-    coefficients = iter(fitted.coefficients.toArray().tolist())
-    weights = dict(zip(fills, coefficients))
-    level_weights = {name: dict.fromkeys(levels[name], 0.0) for name in levels}
-    for name, (*indicated, rarest) in zip(varying, indexer.labelsArray):
-        level_weights[name] = dict(zip(indicated, coefficients)) | {rarest: 0.0}
-    train_rows = numeric_model.train_rows
-    return LinearModel(fitted.intercept, weights, fills, train_rows, rmse, level_weights)
+    summary = summarize_regression(rows, label, numeric)
+    model = summary.fit(fill_values)
+    if not categorical or not model.train_rows:
+        return model
+    fills = model.fill_values
+    numbers = [number_or(rows, name, literal(fill or 0.0)) for name, fill in fills.items()]
+    scatter = summary.labelled.filled([*fills.values(), None])
+    labelled = drop_incomplete_rows(rows, [label])
+    fit = fit_indicators(labelled, [*numbers, as_number(label)], scatter, categorical, max_groups)
+    weights, rmse = dict(zip(fills, fit.weights)), math.sqrt(fit.mse)
+    return LinearModel(fit.intercept, weights, fills, scatter.rows, rmse, fit.level_weights)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from gapfit.functions.randomness import DEFAULT_SEED
 from gapfit.functions.sql import array_literal, quote, with_expressions
-from gapfit.operators.columns import with_every_position
+from gapfit.operators.columns import resolve, with_every_position
 from gapfit.operators.group_models import model_table, predict_by_group
 from gapfit.operators.metrics import regression_metrics, with_rmse
 from gapfit.operators.regression import (
@@ -26,7 +26,7 @@ from gapfit.operators.regression import (
 from gapfit.operators.rows import drop_incomplete_rows
 from gapfit.operators.sampling import assign_folds, mark_holdout
 from gapfit.session import run_concurrently
-from gapfit.sources.workspace import small_table
+from gapfit.sources.workspace import small_table, store
 
 # Squared errors this close, relatively, count as equal.
 _TIE = 1e-9
@@ -40,12 +40,19 @@ def holdout_regression(
     keys: Sequence[str] | None = None,
     test_fraction: float = 0.1,
     seed: int = DEFAULT_SEED,
+    predict_training: bool = False,
 ) -> DataFrame:
-    """Fit on most rows; append ``is_test``, the test rows' ``prediction`` and ``test_rmse``."""
-    marked = mark_holdout(df, keys, test_fraction, seed)
+    """Fit on most rows; append ``is_test``, the test rows' ``prediction`` and ``test_rmse``.
+
+    The label and the features may be named in any case. With `predict_training` the fitted rows
+    get a prediction too.
+    """
+    (label,), numeric, categorical = (resolve(df, c) for c in ([label], numeric, categorical))
+    marked = _marked(df, keys, test_fraction, seed)
     model = fit_linear(marked.where("NOT is_test"), label, numeric, categorical)
     scored = with_expressions(marked, {"prediction": _on_test_rows(marked, model)})
-    return with_rmse(scored, label, {"test_rmse": "prediction"})
+    scored = with_rmse(scored, label, {"test_rmse": "prediction"})
+    return model.transform(scored) if predict_training else scored
 
 
 def compare_feature_sets(
@@ -60,7 +67,7 @@ def compare_feature_sets(
 
     Appends ``is_test``, and for each set ``<name>_prediction`` and ``<name>_rmse``.
     """
-    marked = mark_holdout(df, keys, test_fraction, seed)
+    marked = _marked(df, keys, test_fraction, seed)
     train = marked.where("NOT is_test")
     fits = [partial(fit_linear, train, label, *features) for features in feature_sets.values()]
     models = dict(zip(feature_sets, run_concurrently(df.sparkSession, *fits)))
@@ -149,6 +156,31 @@ def feature_ablation(
     return small_table(spark, rows, "left_out string, train_rmse double, test_rmse double")
 
 
+def lasso_path(
+    train: DataFrame,
+    test: DataFrame,
+    label: str,
+    features: Sequence[str],
+    penalties: Sequence[float],
+) -> DataFrame:
+    """Which features survive each L1 ``penalty``: a ``weight`` per step and ``term``.
+
+    Each row also has its model's ``objective``, ``train_rmse`` and ``test_rmse``. Either table is
+    read once, however many penalties there are.
+    """
+    spark = train.sparkSession
+    fitted, held_out = run_concurrently(
+        spark, *(partial(summarize_regression, rows, label, features) for rows in (train, test))
+    )
+    rows = []
+    for step_no, (model, objective) in enumerate(fitted.lasso_path(penalties)):
+        errors = objective, model.train_rmse, held_out.rmse(model)
+        for term, weight in [("intercept", model.intercept), *model.weights.items()]:
+            rows.append((step_no, term, penalties[step_no], weight, *errors))
+    schema = "step_no int, term string, penalty double, weight double, objective double"
+    return small_table(spark, rows, f"{schema}, train_rmse double, test_rmse double")
+
+
 def forward_selection(
     df: DataFrame, label: str, candidates: Sequence[str], steps: int
 ) -> DataFrame:
@@ -171,5 +203,11 @@ def forward_selection(
     return small_table(df.sparkSession, rows, "step_no int, feature string, rmse double")
 
 
+def _marked(df: DataFrame, keys: Sequence[str] | None, fraction: float, seed: int) -> DataFrame:
+    """The rows with ``is_test``; stored if it took a shuffle, which every pass would repeat."""
+    marked = mark_holdout(df, keys, fraction, seed)
+    return marked if keys else store(marked)
+
+
 def _on_test_rows(marked: DataFrame, model: LinearModel) -> str:
     return f"IF(is_test, {model.expression(marked)}, NULL)"

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gapfit.operators.columns import matching
+from gapfit.operators.columns import matching, present, resolve
 from gapfit.operators.validation import compare_feature_sets
 from gapfit.sources.tables import read_table
 
@@ -20,10 +20,12 @@ def compare_revenue_models(
     """On one 90/10 split, compare a numeric revenue model with one that adds the categories.
 
     The numeric features are the columns whose name starts with `numeric_prefix`. The default
-    names are those of the delivered CSV files.
+    names are those of the delivered CSV files; names match in any case, and the key may be absent.
     """
     restaurants = read_table(spark, path)
+    key, label, *categorical = resolve(restaurants, [key, label, *categorical])
     numeric = matching(restaurants, prefix=numeric_prefix, exclude=[key, label, *categorical])
     feature_sets = {"numeric": (numeric, ()), "mixed": (numeric, categorical)}
-    compared = compare_feature_sets(restaurants, label, feature_sets, [key])
+    keys = present(restaurants, [key]) or None
+    compared = compare_feature_sets(restaurants, label, feature_sets, keys)
     return compared.drop(*(name for name in restaurants.columns if name not in (key, label)))

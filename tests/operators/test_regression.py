@@ -14,7 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
 from gapfit.functions.moments import Moments
-from gapfit.operators import group_models, metrics, regression, validation
+from gapfit.operators import group_models, metrics, validation
 from gapfit.operators.regression import LinearModel, fit_linear
 from tests import brute_force as brute
 from tests.helpers import NAN, assert_rows, frame, rows, table
@@ -106,12 +106,12 @@ def test_no_rows_give_a_model_that_predicts_nothing(line):
 
 
 def test_unfit_inputs_are_named_in_the_error(spark):
-    ids = spark.range(regression.MAX_LEVELS + 1)
+    ids = spark.range(101)
     df = ids.selectExpr("id", "IF(id = 3, DOUBLE('Infinity'), id) AS area")
     with pytest.raises(ValueError, match="area: it holds infinite"):
         fit_linear(df, "id", ["area"])
     with pytest.raises(ValueError, match="too many for one model"):
-        fit_linear(df, "id", [], ["area"])
+        fit_linear(df, "id", [], ["area"], max_groups=100)
 
 
 def test_categories_that_were_not_fitted_get_no_prediction(spark):
@@ -124,17 +124,20 @@ def test_categories_that_were_not_fitted_get_no_prediction(spark):
     assert_rows(model.transform(df), [(*row, p) for row, p in zip(records, predictions)])
 
 
-def test_a_category_with_many_values_is_fitted_on_sparse_vectors(spark, noisy):
-    towns = np.arange(600) % (regression.DENSE_LEVELS + 4)
-    data = noisy.assign(town=[f"\u00e9 {town}" for town in towns], lone="x", y=noisy.y + towns % 7)
+@pytest.mark.parametrize("count", [257, 2000])
+def test_nested_categories_get_the_least_norm_weights(spark, noisy, count):
+    data = pd.concat([noisy] * 6, ignore_index=True)
+    towns = np.random.default_rng(0).permutation(np.arange(len(data)) % count)
+    data = data.assign(town=[f"\u00e9 {town}" for town in towns], lone="x", y=data.y + towns % 7)
+    data = data.assign(county=(towns // 10).astype(str), altitude=1e6 + towns // 10)
     data.loc[::9, "a"] = NAN
-    df = spark.createDataFrame(data).coalesce(2)
-    model = fit_linear(df, "y", ["a", "b"], ["lone", "town"])
+    numeric, categorical = ["a", "b", "altitude"], ["lone", "town", "county"]
+    model = fit_linear(spark.createDataFrame(data), "y", numeric, categorical)
 
-    design, indicators = brute.with_indicators(data, data, ["town"])
-    expected = brute.fit(design, ["a", "b", *indicators], "y").predict(design)
-    assert list(frame(model.transform(df)).prediction) == pytest.approx(list(expected), abs=1e-4)
-    assert model.train_rmse == pytest.approx(brute.rmse(data.y - expected))
+    design, indicators = brute.with_indicators(data, data, categorical)
+    expected = brute.fit(design, [*numeric, *indicators], "y")
+    assert_rows(model.terms(spark).select("term", "weight"), expected.terms(), 1e-7, 1e-9)
+    assert model.train_rmse == pytest.approx(brute.rmse(data.y - expected.predict(design)))
 
 
 def test_models_by_group_with_a_hot_a_small_and_a_null_group(spark, noisy):
