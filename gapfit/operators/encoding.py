@@ -8,14 +8,13 @@ column may have any number of labels, and nulls pass through instead of stopping
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapfit.functions.sql import array_literal, array_of, literal, quote, with_expressions
 from gapfit.operators.columns import cells, name_at_position
 from gapfit.operators.frequencies import value_counts
-from gapfit.operators.joins import join_on_key
+from gapfit.operators.joins import HOT_KEY_SHARE, join_on_key
 from gapfit.operators.windows import running_total
 from gapfit.sources.workspace import store
 
@@ -132,21 +131,17 @@ def assemble_features(
     )
 
 
-def with_ml_vector(assembled: DataFrame, output: str = "features") -> DataFrame:
-    """Replace the columns of `assemble_features` by a vector that ``pyspark.ml`` models take."""
-    sparse = "struct(0Y AS type, vector_size AS size, positions AS indices, entries AS values)"
-    # This struct is how a sparse vector is stored; only a UDF can declare it to be one.
-    as_vector = F.arrow_udf(lambda vectors: vectors, VectorUDT())
-    with_vector = assembled.withColumn(output, as_vector(F.expr(sparse)))
-    return with_vector.drop("vector_size", "positions", "entries")
-
-
 def _entries(dictionary: DataFrame, column: str) -> DataFrame:
-    return dictionary.where(f"column_name = {literal(column)}").selectExpr(
-        "label AS _label", "label_index AS _index", "label_count AS _count"
-    )
+    """One column's part of a dictionary, stored so that a join is planned by its own size."""
+    own = dictionary.where(f"column_name = {literal(column)}")
+    return store(own.selectExpr("label AS _label", "label_index AS _index", "label_count AS _count"))
 
 
 def _look_up(df: DataFrame, dictionary: DataFrame, column: str) -> DataFrame:
     labelled = df.selectExpr("*", f"STRING({quote(column)}) AS _label")
-    return join_on_key(labelled, _entries(dictionary, column), "_label", "left")
+    entries = _entries(dictionary, column)
+
+    def most_frequent() -> list[str]:
+        return [row._label for row in entries.where(f"_index < {1 / HOT_KEY_SHARE}").collect()]
+
+    return join_on_key(labelled, entries, "_label", "left", most_frequent)

@@ -1,5 +1,7 @@
 """Key joins that stay balanced when one key holds a large share of the rows."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,11 @@ _FEW_SPLITS_BYTES = 1 << 30
 
 
 def join_on_key(
-    observations: DataFrame, entities: DataFrame, key: str, how: str = "inner"
+    observations: DataFrame,
+    entities: DataFrame,
+    key: str,
+    how: str = "inner",
+    known_hot: Callable[[], list] | None = None,
 ) -> DataFrame:
     """Attach entity columns to observations, in an ``inner`` or ``left`` join.
 
@@ -29,12 +35,13 @@ def join_on_key(
     broadcast a side there is no shuffle to balance. Otherwise the observations' hot keys are
     salted: adaptive execution sizes partitions by their input, and so misses a key whose narrow
     rows become wide ones in the join. A stream cannot be measured beforehand and is left to it.
+    The hot keys come from a sample, unless the caller can list them with `known_hot`.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     if observations.isStreaming or _fits_broadcast(entities) or _fits_broadcast(observations):
         return observations.join(entities, key, how)
-    hot = hot_keys(observations, key)
+    hot = known_hot() if known_hot else hot_keys(observations, key)
     if not hot and how == "inner":
         # Without a salt, tables that are bucketed by the key need no shuffle at all.
         return observations.join(entities, key)

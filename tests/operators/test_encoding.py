@@ -5,7 +5,8 @@ from pyspark.errors import PySparkException
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 
 from gapfit.operators import encoding
-from tests.helpers import assert_rows, rows, table, without_broadcasts
+from gapfit.session import configured
+from tests.helpers import assert_rows, plan_of, rows, table, without_broadcasts
 
 
 def test_indexes_and_indicators_equal_those_of_pyspark_ml(spark):
@@ -84,4 +85,11 @@ def test_assembled_vectors_equal_those_of_pyspark_ml(spark):
     widths = encoding.learn_code_widths(df, ["a", "b"])
     own = encoding.assemble_features(df, widths, ["x", "n"])
     assert_rows(own, expected)
-    assert encoding.with_ml_vector(own, "v").collect() == assembled.drop("va", "vb").collect()
+
+
+def test_a_small_dictionary_is_broadcast_beside_a_large_one(spark):
+    df = spark.range(200_000).selectExpr("sha1(string(id)) AS zoning", "id % 400 AS zip")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        dictionary = encoding.learn_labels(df, ["zoning", "zip"])
+        plan = plan_of(encoding.index_labels(df, dictionary, "zip", "index").groupBy("index").count())
+    assert "BroadcastHashJoin" in plan and "_salt" not in plan
