@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gapfit.session import configured
@@ -58,7 +59,8 @@ def publish_aggregate(aggregate: DataFrame, path: str) -> StreamJob:
     table = VersionedTable(aggregate.sparkSession, path)
     # A replayed batch is published again, because the state store only commits what is read.
     writer = _writer(aggregate, path).foreachBatch(lambda result, _: table.publish(result))
-    return StreamJob(table.spark, writer.outputMode("complete"), table.read)
+    read = _reader(table, lambda: _without_rows(aggregate))
+    return StreamJob(table.spark, writer.outputMode("complete"), read)
 
 
 def fold_batches(
@@ -76,8 +78,19 @@ def fold_batches(
         if version < batch_id:
             table.publish(update(table.read() if version >= 0 else None, batch), batch_id)
 
-    writer = _writer(stream, path).foreachBatch(fold)
-    return StreamJob(stream.sparkSession, writer, VersionedTable(stream.sparkSession, path).read)
+    spark = stream.sparkSession
+    read = _reader(VersionedTable(spark, path), lambda: update(None, _without_rows(stream)))
+    return StreamJob(spark, _writer(stream, path).foreachBatch(fold), read)
+
+
+def _reader(table: VersionedTable, at_first: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+    """Read a table that, until a first batch has arrived, is what no rows at all would give."""
+    return lambda: table.read() if table.version() >= 0 else at_first()
+
+
+def _without_rows(stream: DataFrame) -> DataFrame:
+    nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in stream.schema)
+    return stream.sparkSession.range(0).select(*nulls)
 
 
 def _writer(stream: DataFrame, path: str) -> DataStreamWriter:

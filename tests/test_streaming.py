@@ -110,3 +110,12 @@ def test_a_hot_parcel_in_the_stream_is_split_among_tasks(spark, tmp_path):
         query.awaitTermination()
     assert "skew=true" in query._jsq.explainInternal(False)
     assert job.read().count() == 90_000
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_a_job_can_be_read_before_any_file_has_arrived(spark, fixed_inputs, tmp_path, job):
+    name, needed = JOBS[job]
+    (tmp_path / f"{name}.parquet").mkdir()
+    stream = load_stream(spark, str(tmp_path), name)
+    result = job(stream, *(fixed_inputs[need] for need in needed), f"{tmp_path}/out").catch_up()
+    assert (result.where("train_rows > 0") if job is jobs.refit_logerror else result).isEmpty()
