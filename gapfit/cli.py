@@ -23,6 +23,7 @@ JOBS = (
     restaurants.compare_revenue_models,
     imputation.sampled_tree_training,
     imputation.sampled_tree_imputation,
+    imputation.fill_category,
     scoring.train_model,
     scoring.refresh_scores,
 )

@@ -5,9 +5,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from gapfit.functions.missing import is_missing, type_of
+from gapfit.functions.missing import is_missing, known, type_of
 from gapfit.functions.sql import array_literal, literal, look_up, quote, with_expressions
 from gapfit.operators.columns import present
+from gapfit.operators.joins import join_on_key
 from gapfit.operators.profiling import mean_as_fill_value, summarize_numbers
 
 # The code that stands for "missing" when that is a category of its own.
@@ -72,6 +73,27 @@ def fill_mean(df: DataFrame, columns: Sequence[str], widen: bool = False) -> Dat
     return fill_constants(df, learn_means(df, columns))
 
 
+def fill_from_earlier(
+    df: DataFrame, earlier: DataFrame, key: str, columns: Sequence[str]
+) -> DataFrame:
+    """Fill gaps with what an `earlier` table, with one row per `key`, knew of the same entity.
+
+    A gap that it cannot fill stays as it was. Appends how many of the row's `columns` were filled,
+    ``carried_count``, and how many are still missing, ``missing_count``.
+    """
+    olds = {name: f"_earlier_{at}" for at, name in enumerate(columns)}
+    offered = earlier.selectExpr(quote(key), *(f"{known(earlier, c)} AS {olds[c]}" for c in olds))
+    carried = {c: f"{is_missing(df, c)} AND {old} IS NOT NULL" for c, old in olds.items()}
+    missing = [f"{is_missing(df, c)} AND {old} IS NULL" for c, old in olds.items()]
+    outputs = {
+        c: f"IF({carried[c]}, CAST({old} AS {type_of(df, c)}), {quote(c)})" for c, old in olds.items()
+    }
+    for name, conditions in (("carried_count", carried.values()), ("missing_count", missing)):
+        outputs[name] = " + ".join(f"INT({condition})" for condition in conditions) or "0"
+    filled = with_expressions(join_on_key(df, offered, key, "left"), outputs)
+    return filled.selectExpr(*map(quote, df.columns), "carried_count", "missing_count")
+
+
 def imputation_audit(
     df: DataFrame, columns: Sequence[str], constants: Mapping[str, float]
 ) -> DataFrame:

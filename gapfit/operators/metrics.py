@@ -46,6 +46,28 @@ def regression_metrics(
     return pairs.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in metrics.items()))
 
 
+def confusion_matrix(
+    df: DataFrame, actual: str, predicted: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """The ``row_count`` of each ``actual_class`` and ``predicted_class``, overall or per group.
+
+    ``actual_share`` and ``predicted_share`` relate it to either class's rows, so on the diagonal
+    they are recall and precision. ``accuracy`` is the group's.
+    """
+    keys = [quote(name) for name in by]
+    classes = f"{quote(actual)} AS actual_class", f"{quote(predicted)} AS predicted_class"
+    counts = df.selectExpr(*keys, *classes).groupBy(*keys, "actual_class", "predicted_class")
+    rows, hits = F.col("row_count"), F.expr("IF(actual_class = predicted_class, row_count, 0)")
+    group = Window.partitionBy(*keys)
+    return counts.agg(F.count("*").alias("row_count")).withColumns(
+        {
+            "actual_share": rows / F.sum(rows).over(Window.partitionBy(*keys, "actual_class")),
+            "predicted_share": rows / F.sum(rows).over(Window.partitionBy(*keys, "predicted_class")),
+            "accuracy": F.sum(hits).over(group) / F.sum(rows).over(group),
+        }
+    )
+
+
 def with_rmse(df: DataFrame, label: str, outputs: Mapping[str, str]) -> DataFrame:
     """Append to every row the overall RMSE of each prediction column that `outputs` maps to."""
     errors = {

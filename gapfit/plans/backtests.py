@@ -12,12 +12,12 @@ from gapfit.operators.profiling import missingness_report
 from gapfit.operators.regression import LinearModel, summarize_regression
 from gapfit.operators.rows import drop_incomplete_rows
 from gapfit.plans.housing import (
+    SALE_KEY,
     clean,
     code_columns,
     fill_defaults,
     fit_logerror,
     read_year,
-    sale_keys,
 )
 from gapfit.presets import LOGERROR, OUTCOME, REGRESSORS
 from gapfit.session import run_concurrently
@@ -37,7 +37,11 @@ def complete_case_backtest(
 
     The fit uses every labelled row, with gaps at their mean; only complete rows are scored.
     """
-    train, test = map(clean, _read_years(spark, folder, train_year, test_year))
+    train, test = run_concurrently(
+        spark,
+        lambda: store(clean(read_year(spark, folder, train_year))),
+        lambda: clean(read_year(spark, folder, test_year)),
+    )
     summary = summarize_regression(train, LOGERROR, present(train, REGRESSORS))
     model = summary.fit()
     label = f"DOUBLE({LOGERROR}) AS label"
@@ -72,25 +76,25 @@ def profiled_backtest(
     """Backtest with sparse columns found from the data and missing codes drawn.
 
     Each column's null ratio in the training year, and whether it was dropped, is written to
-    `report`. Codes are not regressors, so only the test year needs them drawn: there the draws
-    complete rows that could otherwise not be scored.
+    `report`. Each year draws from its own codes, which completes rows that could otherwise not be
+    scored.
     """
-    train, test = map(fill_defaults, _read_years(spark, folder, train_year, test_year))
-    ratios = store(missingness_report(drop_columns(train, OUTCOME)), report)
+
+    def read(year: int) -> DataFrame:
+        return store(fill_defaults(read_year(spark, folder, year, keyed=True)))
+
+    train, test = run_concurrently(spark, partial(read, train_year), partial(read, test_year))
+    ratios = store(missingness_report(drop_columns(train, OUTCOME, [SALE_KEY])), report)
     dropped = sorted(row.column_name for row in ratios.where("excluded").collect())
-    train, test = train.drop(*dropped), test.drop(*dropped)
-    model, drawn = run_concurrently(
-        spark,
-        partial(fit_logerror, train),
-        partial(fill_weighted, test, code_columns(test), sale_keys(test)),
-    )
+
+    def draw(sales: DataFrame) -> DataFrame:
+        sales = sales.drop(*dropped)
+        return fill_weighted(sales, code_columns(sales), [SALE_KEY])
+
+    model, drawn = run_concurrently(spark, lambda: fit_logerror(draw(train)), partial(draw, test))
     return score_complete_rows(model, drawn).selectExpr(
         f"{array_literal(dropped, 'string')} AS dropped_columns",
         f"{model.train_rows}L AS train_rows",
         "count(1) AS test_rows",
         "sqrt(avg(residual * residual)) AS rmse",
     )
-
-
-def _read_years(spark: SparkSession, folder: str, *years: int) -> list[DataFrame]:
-    return run_concurrently(spark, *(partial(read_year, spark, folder, year) for year in years))

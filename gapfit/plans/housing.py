@@ -5,14 +5,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from gapfit import presets
-from gapfit.operators.columns import derive, drop_columns, matching, present
+from gapfit.functions.randomness import key_hash
+from gapfit.operators.columns import derive, drop_columns, matching, present, resolve
 from gapfit.operators.fills import fill_constants, fill_flags
 from gapfit.operators.joins import join_on_key
 from gapfit.operators.metrics import with_residual
 from gapfit.operators.regression import LinearModel, fit_linear
+from gapfit.operators.rows import number_copies
 from gapfit.presets import LOGERROR, PARCEL
 from gapfit.session import run_concurrently
 from gapfit.sources.tables import find_table, read_table
+from gapfit.sources.workspace import store
+
+SALE_KEY = "_sale_key"
 
 
 def join_sales(transactions: DataFrame, properties: DataFrame) -> DataFrame:
@@ -24,30 +29,36 @@ def read_files(spark: SparkSession, *paths: str) -> list[DataFrame]:
     """Open files of parcels or sales, as CSV or Parquet, inferring their types side by side.
 
     Inference takes a number column for text if it is empty or spells NaN in lower case. Those
-    among the label and the regressors are converted, so that their gaps are seen as gaps.
+    among the label and the regressors are converted, so that their gaps are seen as gaps. The
+    columns that models use may be spelled in any case.
     """
 
     def read(path: str) -> DataFrame:
         df, numbers = read_table(spark, path), (LOGERROR, *presets.REGRESSORS)
+        names = [*presets.MODEL_COLUMNS, *presets.OUTCOME, *numbers]
+        df = df.withColumnsRenamed({a: b for a, b in zip(resolve(df, names), names) if a != b})
         mistaken = [name for name, kind in df.dtypes if kind == "string" and name in numbers]
         return derive(df, casts=dict.fromkeys(mistaken, "double")) if mistaken else df
 
     return run_concurrently(spark, *(partial(read, path) for path in paths))
 
 
-def read_sales(spark: SparkSession, properties_path: str, transactions_path: str) -> DataFrame:
-    """Read a period's two files and join them."""
-    return join_sales(*read_files(spark, transactions_path, properties_path))
+def read_sales(
+    spark: SparkSession, properties_path: str, transactions_path: str, keyed: bool = False
+) -> DataFrame:
+    """Read a period's two files and join them; if `keyed`, `with_sale_key`."""
+    transactions, properties = read_files(spark, transactions_path, properties_path)
+    return join_sales(with_sale_key(transactions) if keyed else transactions, properties)
 
 
-def read_year(spark: SparkSession, folder: str, year: int) -> DataFrame:
+def read_year(spark: SparkSession, folder: str, year: int, keyed: bool = False) -> DataFrame:
     """The sales of a folder's ``properties_<year>`` and ``transactions_<year>`` files.
 
     The transactions may also be named ``train_<year>``.
     """
     properties = find_table(spark, folder, f"properties_{year}")
     transactions = find_table(spark, folder, f"transactions_{year}", f"train_{year}")
-    return read_sales(spark, properties, transactions)
+    return read_sales(spark, properties, transactions, keyed)
 
 
 def fill_defaults(df: DataFrame) -> DataFrame:
@@ -65,9 +76,15 @@ def code_columns(df: DataFrame) -> list[str]:
     return matching(df, contains="id", exclude=[PARCEL])
 
 
-def sale_keys(sales: DataFrame) -> list[str]:
-    """What tells sales apart when codes are drawn. A sale reported twice draws alike both times."""
-    return present(sales, [PARCEL, *presets.OUTCOME])
+def with_sale_key(sales: DataFrame) -> DataFrame:
+    """Add a `SALE_KEY` that differs even between copies of a sale, so that each draws on its own.
+
+    It takes a shuffle, so add it to the narrow transactions before they are joined.
+    """
+    if SALE_KEY in sales.columns:
+        return sales
+    numbered = number_copies(sales, SALE_KEY)
+    return store(derive(numbered, {SALE_KEY: key_hash(numbered, numbered.columns)}))
 
 
 def fit_logerror(sales: DataFrame) -> LinearModel:

@@ -3,16 +3,18 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gapfit.functions.sql import quote, with_expressions
 from gapfit.operators.columns import present, select_present
 from gapfit.operators.draws import fill_weighted
 from gapfit.operators.fills import learn_means
-from gapfit.operators.rows import split_by_null
+from gapfit.operators.metrics import confusion_matrix
+from gapfit.operators.rows import number_copies, split_by_null
 from gapfit.operators.sampling import mark_holdout, sample_fraction
-from gapfit.operators.trees import fit_tree
-from gapfit.plans.housing import join_sales, read_files
-from gapfit.presets import CATEGORICAL, NUMERIC, PARCEL, QUALITY
+from gapfit.operators.trees import DecisionTree, fit_tree
+from gapfit.plans.housing import SALE_KEY, join_sales, read_files, with_sale_key
+from gapfit.presets import CATEGORICAL, NUMERIC, OUTCOME, PARCEL, QUALITY
 from gapfit.session import run_concurrently
 from gapfit.sources.workspace import store
 
@@ -20,10 +22,18 @@ from gapfit.sources.workspace import store
 def sampled_tree_training(
     spark: SparkSession, path: str, target: str = QUALITY, fraction: float = 0.01
 ) -> DataFrame:
-    """Quickly train a coarse tree on a sample of parcels and score the rows it learned from."""
+    """Quickly train a coarse tree on a sample of rows and score the rows it learned from.
+
+    `path` holds parcels or joined sales. Each sale of a parcel is drawn on its own.
+    """
     (table,) = read_files(spark, path)
-    known, _ = split_by_null(sample_fraction(table, fraction, [PARCEL]), target)
-    return _predict_sample(table, known, target, max_bins=10)
+    known, _ = split_by_null(_model_columns(table, target), target)
+    if present(table, OUTCOME):
+        numbered = number_copies(known, "copy_no")
+    else:
+        numbered = known.withColumn("copy_no", F.lit(0))
+    sample = sample_fraction(numbered, fraction, [PARCEL, "copy_no"])
+    return _predict_sample(table, sample, target, max_bins=10)
 
 
 def sampled_tree_imputation(
@@ -35,16 +45,46 @@ def sampled_tree_imputation(
 ) -> DataFrame:
     """On a sample of sales, learn a category where it is known and predict it for every row.
 
-    `path` holds joined sales, or parcels if their `transactions` are a separate file. In that case
-    the narrow transactions are sampled before the join.
+    `path` holds joined sales, or parcels if their `transactions` are a separate file.
     """
     if transactions is None:
         sales = _model_columns(*read_files(spark, path), target)
         return _predict_sample(sales, sample_fraction(sales, fraction), target)
     parcels, sold = read_files(spark, path, transactions)
-    sold = sold.select(PARCEL)
-    sample = join_sales(sample_fraction(sold, fraction), parcels)
-    return _predict_sample(join_sales(sold, parcels), sample, target)
+    sales = store(join_sales(with_sale_key(sold.select(PARCEL)), _model_columns(parcels, target)))
+    return _predict_sample(sales, sample_fraction(sales, fraction, [SALE_KEY]), target)
+
+
+def fill_category(spark: SparkSession, path: str, output: str, target: str = QUALITY) -> DataFrame:
+    """Write the parcels to `output` as Parquet, with nothing changed but the gaps of `target`.
+
+    Returns each parcel's given, ``predicted`` and ``filled`` value.
+    """
+    (parcels,) = read_files(spark, path)
+    tree = fit_tree(parcels, target, present(parcels, CATEGORICAL), present(parcels, NUMERIC))
+    tree.fill(parcels, target).write.parquet(output)
+    filled = f"coalesce({quote(target)}, predicted) AS filled"
+    return tree.transform(parcels).selectExpr(PARCEL, quote(target), "predicted", filled)
+
+
+def evaluate_tree(
+    tree: DecisionTree, trained_on: DataFrame, later: DataFrame, target: str = QUALITY
+) -> DataFrame:
+    """Which classes a tree confuses, by ``cohort`` of the parcels whose class is known.
+
+    The cohorts are ``training``, and among the `later` parcels ``returning`` and ``new``.
+    """
+
+    def scored(parcels: DataFrame) -> DataFrame:
+        known, _ = split_by_null(parcels, target)
+        return tree.transform(known).select(PARCEL, quote(target), "predicted")
+
+    training = scored(trained_on)
+    returning = training.select(PARCEL, F.lit("returning").alias("cohort"))
+    cohorts = training.withColumn("cohort", F.lit("training")).unionByName(
+        scored(later).join(returning, PARCEL, "left").fillna({"cohort": "new"})
+    )
+    return confusion_matrix(cohorts, target, "predicted", by=["cohort"])
 
 
 def compare_category_fills(

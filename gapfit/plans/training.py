@@ -11,16 +11,17 @@ from gapfit.operators.metrics import ERROR_METRICS, regression_metrics
 from gapfit.operators.regression import summarize_regression
 from gapfit.operators.validation import compare_models
 from gapfit.plans.housing import (
+    SALE_KEY,
     code_columns,
     fill_defaults,
     fit_logerror,
     read_files,
     read_sales,
-    sale_keys,
+    with_sale_key,
 )
 from gapfit.presets import DEFAULTS, LOGERROR, NUMERIC, REGRESSORS
 from gapfit.session import run_concurrently
-from gapfit.sources.csv import write_csv
+from gapfit.sources.csv import save_csv
 from gapfit.sources.workspace import store
 
 
@@ -31,11 +32,11 @@ def prepare(
 
     Returns the table and the `statistics` that filled it, by default its own. The defaults go in
     first, so that those columns never receive a mean. The sales are stored once, because both the
-    statistics and whatever uses the result would repeat the join.
+    statistics and whatever uses the result would repeat the join. Every row draws on its own.
     """
-    stored = store(fill_defaults(sales))
+    stored = store(fill_defaults(with_sale_key(sales)))
     statistics = statistics or FillStatistics.learn(stored, NUMERIC, code_columns(stored))
-    return statistics.fill(stored, sale_keys(stored)), statistics
+    return statistics.fill(stored, [SALE_KEY]).drop(SALE_KEY), statistics
 
 
 def train_and_evaluate(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -61,8 +62,8 @@ def prepare_train_evaluate(
     """
     train_sales, test_sales = run_concurrently(
         spark,
-        partial(read_sales, spark, train_properties, train_transactions),
-        partial(read_sales, spark, test_properties, test_transactions),
+        partial(read_sales, spark, train_properties, train_transactions, keyed=True),
+        partial(read_sales, spark, test_properties, test_transactions, keyed=True),
     )
     if reuse_statistics:
         train, statistics = prepare(train_sales)
@@ -74,8 +75,8 @@ def prepare_train_evaluate(
     metrics, _, _ = run_concurrently(
         spark,
         partial(train_and_evaluate, train, test),
-        partial(write_csv, train, f"{output}/train"),
-        partial(write_csv, test, f"{output}/test"),
+        partial(save_csv, train, f"{output}/train"),
+        partial(save_csv, test, f"{output}/test"),
     )
     return metrics
 

@@ -6,19 +6,21 @@ from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 
 from gapfit.operators import validation
+from gapfit.operators.fills import fill_sentinel
 from gapfit.operators.metrics import with_residual
+from gapfit.operators.rows import drop_incomplete_rows
 from gapfit.operators.stages import LeastSquares, MeanFiller
 from gapfit.plans import backtests, training
-from gapfit.plans.housing import fill_defaults
-from gapfit.presets import LOGERROR, NUMERIC, PARCEL, REGRESSORS, SALE_DATE
+from gapfit.plans.housing import SALE_KEY, fill_defaults
+from gapfit.presets import CATEGORICAL, LOGERROR, NUMERIC, PARCEL, REGRESSORS, SALE_DATE
 from gapfit.queries.inputs import load_sales
 from gapfit.sources.tables import table_path
-from gapfit.sources.workspace import work_path
+from gapfit.sources.workspace import store, work_path
 
 
 def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2016 sales made ready for a model: defaults filled, codes drawn and means filled."""
-    prepared, _ = training.prepare(load_sales(spark, data_dir, 2016))
+    prepared, _ = training.prepare(load_sales(spark, data_dir, 2016, keyed=True))
     return prepared
 
 
@@ -72,6 +74,24 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.feature_ablation(train, test, LOGERROR, REGRESSORS)
 
 
+def lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2016 model's weights under ten halving L1 penalties, and how each predicts 2017."""
+    train, test = load_sales(spark, data_dir, 2016), load_sales(spark, data_dir, 2017)
+    penalties = [0.02 / 2**step for step in range(10)]
+    return validation.lasso_path(train, test, LOGERROR, REGRESSORS, penalties)
+
+
+def sales_holdout_with_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled 2016 sale by a model with city, zip and other codes, tested on a tenth."""
+    sales = drop_incomplete_rows(load_sales(spark, data_dir, 2016, keyed=True), [LOGERROR])
+    sales = sales.select(SALE_KEY, PARCEL, SALE_DATE, LOGERROR, *NUMERIC, *CATEGORICAL)
+    sales = store(fill_sentinel(sales, CATEGORICAL))
+    scored = validation.holdout_regression(
+        sales, LOGERROR, NUMERIC, CATEGORICAL, [SALE_KEY], predict_training=True
+    )
+    return scored.select(PARCEL, SALE_DATE, LOGERROR, "is_test", "prediction", "test_rmse")
+
+
 def compare_numeric_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2017 error of the 2016 model under four ways of filling numeric gaps."""
     train, test = load_sales(spark, data_dir, 2016), load_sales(spark, data_dir, 2017)

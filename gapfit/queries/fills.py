@@ -114,6 +114,30 @@ def fill_from_training_statistics(spark: SparkSession, data_dir: str) -> DataFra
     return FillStatistics.load(spark, saved).fill(parcels, [PARCEL])
 
 
+# The model columns whose gaps have no known meaning.
+CARRIED = [name for name in (*CATEGORICAL, *NUMERIC) if name not in DEFAULTS]
+
+
+def fill_from_previous_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2017 parcels with gaps filled by their own 2016 values, so fewer need a mean or a draw."""
+    parcels, earlier = (load(spark, data_dir, f"properties_{year}") for year in (2017, 2016))
+    return fills.fill_from_earlier(parcels, earlier, PARCEL, CARRIED)
+
+
+FILL_FROM_PREVIOUS_YEAR_SQL = """
+    SELECT * EXCLUDE (gaps), (gaps - ({gaps}))::INT AS carried_count, ({gaps})::INT AS missing_count
+    FROM (
+        SELECT now.* REPLACE ({filled}), {gaps} AS gaps
+        FROM properties_2017 now
+        LEFT JOIN (SELECT parcelid, {earlier} FROM properties_2016) USING (parcelid)
+    )
+""".format(
+    gaps=" + ".join(f"({known_sql(name)} IS NULL)::INT" for name in CARRIED),
+    filled=", ".join(f"coalesce({known_sql(c)}, old_{c}, {c}) AS {c}" for c in CARRIED),
+    earlier=", ".join(f"{known_sql(name)} AS old_{name}" for name in CARRIED),
+)
+
+
 def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many numbers preparation fills in the 2016 sales, and how that shifts each column."""
     return fills.imputation_audit(load_sales(spark, data_dir, 2016), NUMERIC, DEFAULTS)

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gapfit.plans.housing import join_sales
+from gapfit.plans.housing import join_sales, with_sale_key
 from gapfit.presets import DEFAULTS, PARCEL, SPARSE
 from gapfit.sources.tables import PROPERTIES_SCHEMA, load
 
@@ -12,9 +12,10 @@ PROPERTY_TYPES = dict(column.split() for column in PROPERTIES_SCHEMA.split(","))
 CODES = [name for name in PROPERTY_TYPES if "id" in name and name != PARCEL]
 
 
-def load_sales(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
-    """A year's transactions joined to that year's parcels."""
+def load_sales(spark: SparkSession, data_dir: str, year: int, keyed: bool = False) -> DataFrame:
+    """A year's transactions joined to that year's parcels; if `keyed`, `with_sale_key`."""
     transactions = load(spark, data_dir, f"transactions_{year}")
+    transactions = with_sale_key(transactions) if keyed else transactions
     return join_sales(transactions, load(spark, data_dir, f"properties_{year}"))
 
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gapfit.operators.columns import select_present
-from gapfit.operators.trees import fill_with_trees, fit_tree
+from gapfit.operators.trees import DecisionTree, fill_with_trees, fit_tree
 from gapfit.plans import imputation
 from gapfit.presets import CATEGORICAL, MODEL_COLUMNS, NUMERIC, PARCEL, QUALITY
 from gapfit.sources.tables import load, table_path
-from gapfit.sources.workspace import store, work_path
+from gapfit.sources.workspace import work_path
 
 
 def decision_tree_classify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,11 +20,16 @@ def decision_tree_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_decision_tree(spark: SparkSession, data_dir: str, column: str = QUALITY) -> DataFrame:
     """Deliver the 2017 parcels with `column` filled; list its given, predicted and filled value."""
-    parcels = load(spark, data_dir, "properties_2017")
-    tree = fit_tree(parcels, column, CATEGORICAL, NUMERIC)
-    store(tree.fill(parcels, column), work_path(spark, "filled.parquet"))
-    filled = f"coalesce({column}, predicted) AS filled"
-    return tree.transform(parcels).selectExpr(PARCEL, column, "predicted", filled)
+    parcels, output = table_path(data_dir, "properties_2017"), work_path(spark, "filled.parquet")
+    return imputation.fill_category(spark, parcels, output, column)
+
+
+def evaluate_saved_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classes that the saved 2016 quality tree confuses, on its own and on the 2017 parcels."""
+    parcels, path = load(spark, data_dir, "properties_2016"), work_path(spark, "tree.json")
+    fit_tree(parcels, QUALITY, CATEGORICAL, NUMERIC).save(spark, path)
+    later = load(spark, data_dir, "properties_2017")
+    return imputation.evaluate_tree(DecisionTree.load(spark, path), parcels, later)
 
 
 def fill_categories_in_turn(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import os
 import subprocess
 import sys
 from pathlib import Path
+from unittest.mock import Mock
 
 import duckdb
 import pytest
@@ -84,6 +85,15 @@ def test_the_test_period_takes_its_own_or_the_training_means(
     assert_rows(read_csv(spark, f"{tmp_path}/out/test"), [(1, 0.9, 9), (2, 0.5, filled)])
 
 
+def test_copies_of_one_sale_each_draw_on_their_own(spark):
+    known = [(at, 0.1, 7 if at % 4 else 1) for at in range(100)]
+    schema = "parcelid bigint, logerror double, buildingqualitytypeid int"
+    sales = table(spark, schema, known + [(100, 0.2, None)] * 2000)
+    prepared, _ = training.prepare(sales)
+    assert_about(prepared.where("parcelid = 100 AND buildingqualitytypeid = 1").count(), 2000, 0.25)
+    assert_rows(training.prepare(sales.repartition(5))[0], rows(prepared))
+
+
 def test_prepared_files_may_lack_regressors(spark, tmp_path):
     (tmp_path / "train.csv").write_text("logerror,roomcnt,poolcnt\n1,1,\n2,2,\n3,3,\n")
     (tmp_path / "test.csv").write_text("logerror,roomcnt,poolcnt,taxamount\n5,4,1,7\n3,,1,8\n")
@@ -116,6 +126,28 @@ def test_revenue_models_on_csv_with_spaces_in_its_names(spark, small_dir, csv_di
     assert_rows(compared, rows(restaurant_queries.compare_feature_sets(spark, small_dir)))
 
 
+def test_revenue_models_need_no_id_and_take_names_in_any_case(spark, tmp_path):
+    rows_written = spark.range(300).selectExpr("id % 5 AS P1", "id % 2 AS TYPE", "P1 + TYPE AS Revenue")
+    write_csv(rows_written, f"{tmp_path}/in")
+    compared = frame(restaurants.compare_revenue_models(spark, f"{tmp_path}/in", categorical=["Type"]))
+    assert_about(compared.is_test.sum(), 300, 0.1)
+    assert len(compared) == 300 and compared.mixed_rmse[0] < 1e-9 < compared.numeric_rmse[0]
+
+
+def test_sampled_imputation_joins_the_parcels_once(spark, small_dir, monkeypatch):
+    joins = Mock(wraps=imputation.join_sales)
+    monkeypatch.setattr(imputation, "join_sales", joins)
+    imputation.sampled_tree_imputation(spark, *(f"{small_dir}/{n}.parquet" for n in RAW_FILES[:2]))
+    assert joins.call_count == 1
+
+
+def test_each_sale_of_a_parcel_is_sampled_on_its_own(spark, tmp_path):
+    columns = "1 AS parcelid", "4 AS buildingqualitytypeid", "0.1D AS logerror", "2 AS roomcnt"
+    spark.range(2000).selectExpr(*columns).write.parquet(f"{tmp_path}/sales.parquet")
+    sample = imputation.sampled_tree_training(spark, f"{tmp_path}/sales.parquet", fraction=0.1)
+    assert_about(sample.count(), 2000, 0.1)
+
+
 def test_sampled_trees_on_a_joined_csv_ignore_the_outcome(spark, tmp_path):
     """The label follows from logerror alone, so a tree that ignores it cannot beat a constant."""
     sales = spark.range(4000).selectExpr(

@@ -34,6 +34,7 @@ STATED = {
     fills.fill_defaults: fills.FILL_DEFAULTS_SQL,
     fills.fill_sentinel: fills.FILL_SENTINEL_SQL,
     fills.fill_mean: fills.FILL_MEAN_SQL,
+    fills.fill_from_previous_year: fills.FILL_FROM_PREVIOUS_YEAR_SQL,
     fills.imputation_audit: fills.IMPUTATION_AUDIT_SQL,
     features.string_index: features.STRING_INDEX_SQL,
     features.one_hot_indexed: features.ONE_HOT_INDEXED_SQL,

@@ -1,7 +1,11 @@
 """The tree queries describe their rows truly and come close to a tree that tries every split."""
 
+from pathlib import Path
+
+import pandas as pd
 import pytest
 
+from gapfit.plans import imputation
 from gapfit.presets import CATEGORICAL, NUMERIC, QUALITY
 from gapfit.queries import trees
 from tests import brute_force as brute
@@ -64,6 +68,31 @@ def test_fill_decision_tree(spark, data_dir):
     assert_well_trained(training, training.predicted, brute.means(training, NUMERIC))
 
 
+def test_the_delivered_table_differs_only_in_the_filled_column(spark, small_dir, tmp_path):
+    source, target = f"{small_dir}/properties_2017.parquet", "heatingorsystemtypeid"
+    listed = frame(imputation.fill_category(spark, source, f"{tmp_path}/out.parquet", target))
+    parcels = brute.read(small_dir, "properties_2017").set_index("parcelid").sort_index()
+    delivered = brute.read(tmp_path, "out").set_index("parcelid").sort_index()
+    expected = parcels.assign(**{target: listed.set_index("parcelid").filled})
+    assert parcels[target].isna().any() and delivered[target].notna().all()
+    pd.testing.assert_frame_equal(delivered, expected)
+
+
+def test_evaluate_saved_tree(spark, data_dir):
+    cells = frame(trees.evaluate_saved_tree(spark, data_dir))
+    old, new = (brute.read(data_dir, f"properties_{y}").dropna(subset=QUALITY) for y in (2016, 2017))
+    returning = new.parcelid.isin(old.parcelid)
+    for name, parcels in {"training": old, "returning": new[returning], "new": new[~returning]}.items():
+        own = cells[cells.cohort == name]
+        assert dict(own.groupby("actual_class").row_count.sum()) == dict(parcels[QUALITY].value_counts())
+        for side in ("actual", "predicted"):
+            totals = own.groupby(f"{side}_class").row_count.transform("sum")
+            assert list(own[f"{side}_share"]) == pytest.approx(list(own.row_count / totals))
+        accuracy = own.row_count[own.actual_class == own.predicted_class].sum() / len(parcels)
+        assert list(own.accuracy.unique()) == pytest.approx([accuracy])
+        assert name == "new" or accuracy > parcels[QUALITY].value_counts(normalize=True).max()
+
+
 def test_fill_categories_in_turn(spark, data_dir):
     parcels = brute.read(data_dir, "properties_2017").set_index("parcelid").sort_index()
     filled = frame(trees.fill_categories_in_turn(spark, data_dir))
@@ -73,6 +102,21 @@ def test_fill_categories_in_turn(spark, data_dir):
         known = parcels[name].dropna()
         assert (filled[name][known.index] == known).all()
         assert filled[name].isin(known).all()
+    alone = frame(trees.fill_decision_tree(spark, data_dir)).set_index("parcelid").sort_index()
+    assert list(filled[QUALITY]) == list(alone.filled)
+    assert sum(filled[name][parcels[name].isna()].nunique() > 1 for name in CATEGORICAL) >= 2
+
+
+@pytest.mark.parametrize(
+    "job, slack", [(imputation.sampled_tree_training, 0.08), (imputation.sampled_tree_imputation, 0.05)]
+)
+def test_a_sample_of_over_a_thousand_rows_gives_a_good_tree(spark, small_dir, job, slack):
+    data_dir = Path(small_dir).with_name("sf0.1")
+    parcels = brute.read(data_dir, "properties_2016")
+    rows = beside_parcels(job(spark, f"{data_dir}/properties_2016.parquet", fraction=0.04), parcels)
+    training = rows.dropna(subset=QUALITY)
+    assert len(training) >= 1000
+    assert_well_trained(training, training.predicted, brute.means(parcels, NUMERIC), slack)
 
 
 def test_sampled_tree_training(spark, data_dir):
