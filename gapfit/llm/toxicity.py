@@ -1,15 +1,17 @@
 """Toxicity by compression distance, with one zstandard dictionary for each kind of text.
 
 Every window of a text is compressed with both dictionaries, and its *saving* is the bytes by which
-the toxic one wins. A window is one word: an insult saves two to eight bytes, which the chance
-differences of a longer window drown. Toxic documents are mostly ordinary words, so the toxic
-dictionary is trained only on the stems that set them apart.
+the toxic one wins. A window is a word or the beginning of one: an insult saves two to eight bytes,
+which the chance differences of a longer window drown. Toxic documents are mostly ordinary words,
+so the toxic dictionary is trained only on the stems that set them apart.
 """
 
+import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,7 @@ STEMS_PER_DOCUMENT = 6
 CALIBRATION_FOLDS = 3
 MEMO_ENTRIES = 500_000
 
-_WINDOW = re.compile(r"\w{1,32}")
+_WORD = re.compile(r"\w{1,32}")
 # zstandard stores very short inputs as they are, so a window gets a tail that always compresses.
 _TAIL = bytes(32)
 
@@ -54,23 +56,37 @@ class Savings(dict):
 
     def __init__(self, toxic: bytes, ordinary: bytes):
         self.dictionaries = toxic, ordinary
-        self.toxic, self.ordinary = _compressor(toxic).compress, _compressor(ordinary).compress
+        with_toxic, with_ordinary = _compressor(toxic).compress, _compressor(ordinary).compress
+
+        @lru_cache(MEMO_ENTRIES // 4)
+        def lengths(window: str) -> tuple[int, int]:
+            padded = window.encode() + _TAIL
+            return len(with_toxic(padded)), len(with_ordinary(padded))
+
+        self.lengths = lengths
 
     def __reduce__(self):
         return type(self), self.dictionaries
 
     def __missing__(self, word: str) -> int:
-        saving = 0
-        for letters in _WINDOW.findall(word):
-            window = f" {letters} ".encode() + _TAIL
-            saving = max(saving, len(self.ordinary(window)) - len(self.toxic(window)))
-        saving = min(saving, THRESHOLDS[-1])
+        saving = min(max([0, *map(self._best_saving, _WORD.findall(word))]), THRESHOLDS[-1])
         if len(self) >= MEMO_ENTRIES:
             self.clear()
         if len(word) <= 64:
             self[word] = saving
         return saving
 
+    def _best_saving(self, letters: str) -> int:
+        """Of the whole word, and of its beginnings while one toxic match still spans them."""
+        toxic, ordinary = self.lengths(f" {letters} ")
+        best, shortest = ordinary - toxic, math.inf
+        for stem in _stems(letters):
+            toxic, ordinary = self.lengths(stem)
+            if toxic > shortest:
+                break
+            best, shortest = max(best, ordinary - toxic), toxic
+        return best
+
     def evidence(self, texts: Sequence[str]) -> np.ndarray:
         """For each text and threshold, a damped percentage of the windows that reach it."""
         counts = np.zeros((len(texts), THRESHOLDS[-1] + 1))
@@ -91,8 +107,8 @@ class ToxicityModel:
     def transform(self, docs: DataFrame) -> DataFrame:
         """Append the probability ``score`` of each whole text and ``predicted``, 1 from 0.5 up.
 
-        A null or empty text scores like any text without a toxic window. Rows are scored on their
-        own, so null ids and repeated rows pass through.
+        What counts is the share of toxic windows, however long the text; a null or empty text has
+        none. Rows are scored on their own, so null ids and repeated rows pass through.
         """
 
         def score(texts: pa.Array) -> pa.Array:
@@ -113,7 +129,7 @@ def fit_toxicity(
     texts = docs.where("text IS NOT NULL").select("doc_id", excerpt(example_chars).alias("text"))
     sample = collect_labelled(texts, binary_labels(labels, "toxic"), max_examples)
     examples = list({row.text: row for row in sample}.values())
-    words = [sorted(set(_WINDOW.findall(row.text.lower()))) for row in examples]
+    words = [sorted(set(_WORD.findall(row.text.lower()))) for row in examples]
     is_toxic = np.array([row.label for row in examples], bool)
 
     def train(used: np.ndarray) -> Savings:
@@ -132,10 +148,10 @@ def fit_toxicity(
     return ToxicityModel(savings, Logistic.fit(evidence, is_toxic, importance))
 
 
-def _stems(word: str) -> list[str]:
+def _stems(word: str) -> Iterator[str]:
     """The beginnings of a word's window that are long enough for zstandard to gain from."""
     window = f" {word} "
-    return [window[:end] for end in range(5, min(len(window), 13) + 1)]
+    return (window[:end] for end in range(5, min(len(window), 13) + 1))
 
 
 def _train_dictionaries(toxic: list[list[str]], ordinary: list[list[str]]) -> Savings:
