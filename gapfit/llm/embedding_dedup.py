@@ -104,9 +104,10 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def _choose_pivots(nodes: DataFrame, index: PivotIndex) -> np.ndarray:
-    """Sampled unit vectors, no two of which could link with one same vector.
+    """The unit centres of the clusters in a sample, most of which are single vectors.
 
     Were a dense cluster to hold many pivots, its members would rank them at random and share few.
+    So a sampled vector crowds out the later ones within twice the linking angle.
     """
     count = nodes.count()
     wanted = min(index.max_pivots, math.ceil(4 * math.sqrt(count)))
@@ -115,15 +116,15 @@ def _choose_pivots(nodes: DataFrame, index: PivotIndex) -> np.ndarray:
     padded = np.zeros((len(sample), max(map(len, sample), default=1)))
     for row, vector in zip(padded, sample):
         row[: len(vector)] = vector.values.to_numpy()
-    pivots = _unit(padded)
-    crowded = np.zeros(len(pivots), bool)
-    step = max(1, _STEP_NUMBERS // max(1, len(pivots)))
-    for start in range(0, len(pivots), step):
-        too_close = pivots[start : start + step] @ pivots.T > 2 * index.threshold**2 - 1
-        for at, neighbours in enumerate(too_close, start):
+    vectors, centres = _unit(padded), []
+    crowded = np.zeros(len(vectors), bool)
+    step = max(1, _STEP_NUMBERS // max(1, len(vectors)))
+    for start in range(0, len(vectors), step):
+        for at, cosines in enumerate(vectors[start : start + step] @ vectors.T, start):
             if not crowded[at]:
-                crowded[at + 1 :] |= neighbours[at + 1 :]
-    return pivots[~crowded]
+                crowded |= cosines > 2 * index.threshold**2 - 1
+                centres.append(vectors[cosines >= min(index.threshold, cosines[at])].sum(axis=0))
+    return _unit(np.reshape(centres, (-1, padded.shape[1])))
 
 
 def _describe(nodes: DataFrame, pivots: np.ndarray, index: PivotIndex) -> DataFrame:
@@ -163,7 +164,7 @@ def _describe(nodes: DataFrame, pivots: np.ndarray, index: PivotIndex) -> DataFr
 
 
 def _candidates(tile: pa.StructArray, index: PivotIndex) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of a tile that share enough pivots, and that no core or earlier list answers for."""
+    """The pairs of a tile that share enough pivots, unless a core or an earlier list has them."""
     sides, nearest = tile.field("side").to_numpy(), _matrix(tile.field("nearest"))
     left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
 
