@@ -125,8 +125,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, with_decoded: bool = False) ->
         token_bytes = tokenizer.token_bytes()
         for batch in batches:
             for rows in text_slices(batch["text"]):
-                texts = as_strings(batch["text"][rows])
-                packed = [b"".join(map(packed_ids, split(text, concurrent=False))) for text in texts]
+                texts = (split(text, concurrent=False) for text in as_strings(batch["text"][rows]))
+                packed = [b"".join(map(packed_ids, pieces)) for pieces in texts]
                 offsets = offsets_of([len(ids) // 4 for ids in packed])
                 ids = Ragged(np.frombuffer(b"".join(packed), np.int32), offsets).to_arrow()
                 decoded = {"decoded": _decode(ids, token_bytes)} if with_decoded else {}

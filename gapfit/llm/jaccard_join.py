@@ -146,7 +146,8 @@ def _prefix_buckets(sets: DataFrame, rule: Similarity, hold: Store) -> DataFrame
         .groupBy("id", "size", "holders", "bucket")
         .count()
         .withColumn("from_here", F.sum("count").over(commonest_first))
+        .withColumn("centrality", F.expr("sum(holders * count / size) OVER (PARTITION BY id)"))
         .where(f"100 * from_here >= {rule.percent} * size")
-        .select("bucket", "id", "size")
-        .distinct()
+        .groupBy("bucket", "id", "size")
+        .agg(F.max("centrality").alias("centrality"))
     )

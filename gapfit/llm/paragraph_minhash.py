@@ -77,7 +77,8 @@ def repeated_paragraphs(
     postings = paragraphs.selectExpr("id", "end - start AS size", "explode(keys) AS key")
     collisions = postings.groupBy("key").agg(F.min("id").alias("bucket"), F.max("id").alias("last"))
     collisions = store(collisions.where("bucket != last").select("key", "bucket"))
-    members = store(postings.join(collisions, "key").select("bucket", "id", "size").distinct())
+    colliding = postings.join(collisions, "key").groupBy("bucket", "id", "size")
+    members = store(colliding.agg(F.count("*").alias("centrality")))
 
     sets = store(_shingle_sets(texts, nodes.join(members, "id", "semi"), rule))
     keepers = store(first_of_component(nodes, spanning_links(members, sets, rule, store), store))

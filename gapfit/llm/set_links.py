@@ -1,7 +1,8 @@
 """Verify the exact Jaccard similarity of the token sets that share a bucket.
 
-Members are rows of ``bucket``, ``id`` and ``size``; sets are rows of ``id`` and sorted ``tokens``.
-Ids are hashes. A tile holds two blocks at most, however large its bucket is.
+Members are rows of ``bucket``, ``id``, ``size`` and ``centrality``, a guess at how like the rest of
+the bucket the set is. Sets are rows of ``id``, which is a hash, and sorted ``tokens``. A tile holds
+two blocks at most, however large its bucket is.
 """
 
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ from gapfit.llm.tiles import map_tiles, pair_blocks, settle_largest
 from gapfit.llm.words import SHINGLE_WORDS
 from gapfit.sources.workspace import Store
 
-# About this many members of a large bucket visit each of its blocks.
+# About this many random members of a large bucket, and its most central one, visit every block.
 _SCOUTS = 8
 
 
@@ -68,8 +69,10 @@ def spanning_links(
         F.expr("ceil(sum(load)) AS blocks"),
         F.expr("count(*) AS n_members"),
         F.expr(f"min(id) + {_SCOUTS} * pow(2, 64) / count(*) AS last_scout"),
+        F.expr("max(struct(centrality, id)).id AS centre"),
     )
-    visited = "if(id <= last_scout, sequence(0L, blocks - 1), array(pmod(xxhash64(id), blocks)))"
+    is_scout = "id <= last_scout OR id = centre"
+    visited = f"if({is_scout}, sequence(0L, blocks - 1), array(pmod(xxhash64(id), blocks)))"
     in_blocks = (
         members.join(store(buckets.where("n_members > 1")), "bucket")
         .selectExpr("bucket", "id", "blocks > 1 AS divided", f"explode({visited}) AS block")
@@ -80,8 +83,14 @@ def spanning_links(
     if divided.isEmpty():
         return within.select("id", "other")
 
-    # A group is named by its smallest id, which is a scout's if it has one.
-    grouped = divided.groupBy("bucket", "id", "size").agg(F.min("other").alias("group"))
+    # The groups that one scout joined in different blocks all take the same name.
+    grouped = divided.groupBy("bucket", "id", "size").agg(F.min("other").alias("other"))
+    names = (
+        divided.join(grouped.selectExpr("bucket", "id", "other AS group"), ["bucket", "id"])
+        .groupBy("bucket", "other")
+        .agg(F.min("group").alias("group"))
+    )
+    grouped = grouped.join(store(names), ["bucket", "other"])
     settled = store(settle_largest(grouped.withColumn("load", rule.load()), "group", store))
     placed = pair_blocks(settled, store)
     placed = placed.selectExpr("tile", "side", "bucket", "id", "true AS divided")

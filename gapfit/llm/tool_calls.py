@@ -62,11 +62,11 @@ def format_chats(
     links = store(_link(calls, results))
 
     entry = (f"{_CANONICAL_JSON} AS json", "coalesce(array_size(calls), 0) AS n_calls", "problems")
-    said = messages.where("tool_call_id IS NULL").selectExpr("conv_id", "turn", "-1 AS step", *entry)
+    others = messages.where("tool_call_id IS NULL")
     answered = results.join(links.hint("shuffle_hash"), ["conv_id", "id"], "left").selectExpr(
         "conv_id", "coalesce(call.turn, turn) AS turn", "coalesce(call.step, -1) AS step", *entry
     )
-    entries = said.union(answered)
+    entries = others.selectExpr("conv_id", "turn", "-1 AS step", *entry).union(answered)
     faults = _link_problems(calls, links).union(_argument_problems(calls, tools))
     entries = entries.unionByName(faults.where("size(problems) > 0"), allowMissingColumns=True)
     return _assemble(entries.withColumn("part", F.expr(f"turn div {part_turns}")), max_messages)

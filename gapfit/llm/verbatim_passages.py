@@ -51,8 +51,8 @@ def repeated_passages(texts: DataFrame, width: int, store: Store) -> DataFrame:
     def expand(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         words = Words(batch["text"])
         windows, minima = _windows(words, width)
-        colliding = np.sort(batch["keys"].flatten().to_numpy())
-        windows = windows.where(colliding.take(colliding.searchsorted(minima), mode="clip") == minima)
+        keys = np.sort(batch["keys"].flatten().to_numpy())
+        windows = windows.where(keys.take(keys.searchsorted(minima), mode="clip") == minima)
         hashes = words.run_hashes(windows.values, windows.values + width)
         starts = (windows.values - words.bounds[windows.owners]).astype(np.int32)
         return {

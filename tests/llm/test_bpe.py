@@ -63,7 +63,8 @@ def test_odd_rows_make_the_round_trip(spark, tokenizer, library_encode):
     records = [*enumerate(texts), (2, texts[2]), (None, "it's 🙂")]
     encoded = bpe.encode(documents(spark, records), tokenizer, with_decoded=True)
     expected = [
-        (doc_id, library_encode(text or ""), *[(text or "").encode()] * 2) for doc_id, text in records
+        (doc_id, library_encode(text or ""), (text or "").encode(), (text or "").encode())
+        for doc_id, text in records
     ]
     assert_rows(encoded.withColumn("again", bpe.decode("ids", tokenizer)), expected)
     assert bpe.encode(documents(spark, []), tokenizer).isEmpty()

@@ -49,11 +49,13 @@ def test_a_sample_is_bounded_and_keeps_rare_labels(spark):
 
 def test_labels_go_by_majority(spark):
     votes = [(1, 1), (1, 1), (1, 0), (2, 0), (2, 1), (3, None), (3, 0), (4, 7), (None, 1)]
-    assert_rows(binary_labels(table(spark, "doc_id long, toxic int", votes), "toxic"), [(1, 1), (3, 0)])
+    labels = binary_labels(table(spark, "doc_id long, toxic int", votes), "toxic")
+    assert_rows(labels, [(1, 1), (3, 0)])
 
 
 def test_languages_of_held_out_documents(spark, large_dir):
-    found = held_out_rows(queries.predicted_languages(spark, large_dir), large_dir, "documents", 1, 3)
+    predicted = queries.predicted_languages(spark, large_dir)
+    found = held_out_rows(predicted, large_dir, "documents", 1, 3)
     assert (found.lang_pred == found.lang).mean() > 0.99 and found.rejected.mean() < 0.01
 
 
@@ -62,7 +64,7 @@ def test_language_of_odd_rows(spark):
     ignored = [(None, None, "aa"), (1, "123", "digits"), (2, prose(0, 50), None), known[0]]
     model = fit_language_model(documents(spark, known + ignored), steps_per_language=1000)
     mostly_later = f"{prose(0, 3000, 'aa')} {prose(0, 90_000, 'cc')}"
-    texts = [None, "", "12 – 34 ½!", prose(-1, 9, "bb").upper(), mostly_later, "Совсем другой язык"]
+    texts = [None, "", "12 – 34 ½!", prose(-1, 9, "bb").upper(), mostly_later, "Другой язык"]
     docs = documents(spark, [*enumerate(texts), (None, texts[3]), (None, texts[3])])
     found = rows(model.transform(docs).select("lang_pred", "rejected", "score", "language"))
     assert found[:3] == [("und", True, 0.0, "own")] * 3
@@ -96,7 +98,8 @@ def test_toxicity_of_odd_rows(spark):
     found = frame(model.transform(docs))
     assert list(found.predicted) == [0] * 5 + [1] * 4 and found.score.between(0, 1).all()
     assert model.transform(documents(spark, [])).isEmpty()
-    assert set(frame(fit_toxicity(documents(spark, []), labels.limit(0)).transform(docs)).score) == {0}
+    untrained = fit_toxicity(documents(spark, []), labels.limit(0))
+    assert set(frame(untrained.transform(docs)).score) == {0}
 
 
 def test_quality_of_held_out_documents(spark, large_dir):
@@ -124,7 +127,7 @@ def test_quality_of_odd_rows(spark):
     known = [(at, prose(at, 50) if at % 2 else "$$$ " * (at + 1), "aa", "s") for at in range(80)]
     odd = [(100, None), (101, ""), (None, prose(0, 60_000)), known[1], (3, "$$$ $$$")]
     docs = documents(spark, known + odd)
-    crawled = [(1, "not a url", None), (1, None, "<p>"), (None, "http://a.example/", ""), (2, "", "")]
+    crawled = [(1, "no url", None), (1, None, "<p>"), (None, "http://a.example/", ""), (2, "", "")]
     metadata = page_metadata(docs, table(spark, "doc_id long, url string, html string", crawled))
     labels = table(spark, "doc_id long, quality int", [(at, at % 2) for at in range(4, 70)])
     found = frame(score_quality(docs, metadata, labels, exchanges=1))

@@ -29,7 +29,8 @@ def test_chains_hubs_and_repeated_links(spark, task_links):
 
 def test_members_meet_once_in_small_tiles_unless_both_are_settled(spark):
     members = [(1, at, 0.1, at >= 25) for at in range(300)] + [(2, 900, 0.1, False)]
-    placed = pair_blocks(table(spark, "bucket int, id int, load double, settled boolean", members), store)
+    schema = "bucket int, id int, load double, settled boolean"
+    placed = pair_blocks(table(spark, schema, members), store)
     tiles = defaultdict(list)
     for tile, *member in rows(placed.select("tile", "id", "side")):
         tiles[tile].append(member)

@@ -10,8 +10,8 @@ from tests.llm.corpus import SYLLABLES, documents, edited, prose, words_of
 
 
 def test_planted_faults_go_stage_by_stage(spark):
-    languages, passage = list(SYLLABLES), prose("passage", 60)
-    clean = [(at, prose(at, 150, languages[at % 3]), languages[at % 3], f"s{at % 2}") for at in range(90)]
+    languages, passage = list(SYLLABLES) * 30, prose("passage", 60)
+    clean = [(at, prose(at, 150, lang), lang, f"s{at % 2}") for at, lang in enumerate(languages)]
     quoting = [(at, f"{prose(at, 90)} a{at} {passage} z{at}", "aa", "s0") for at in (90, 91)]
     odd = [(None, prose("long", 15_000), None, None)]
     copies = [clean[0], (100, *clean[1][1:]), (101, edited(clean[2][1], 0, 1), *clean[2][2:])]

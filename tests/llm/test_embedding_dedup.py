@@ -51,7 +51,7 @@ def test_a_dense_third_of_the_rows_is_counted_exactly(spark):
 
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, NAN], [float("inf"), 1.0]]
-    records = [(1, [1e200, 1e200]), (2, [1e-200, 1e-200]), (2, [1e-200, 1e-200]), (None, [3.0, 3.1])]
+    records = [(1, [1e200, 1e200]), *[(2, [1e-200, 1e-200])] * 2, (None, [3.0, 3.1])]
     records += [(3, [1.0, 1.0, 0.0]), (4, [-1.0, -1.0]), *enumerate(unusable, start=10)]
     embeddings = table(spark, "vec_id int, embedding array<double>", records)
     expected = [(1, 3, 1, True), (2, 3, 1, False), (2, 3, 1, False), (None, 3, 1, False)]

@@ -6,10 +6,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gapfit.llm import queries, signature_tree
+from gapfit.llm import queries, set_links, signature_tree
 from gapfit.llm.arrays import Ragged, offsets_of
 from gapfit.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from gapfit.llm.set_links import Similarity
+from gapfit.llm.tiles import pair_blocks
 from tests.helpers import assert_rows, rows, without_broadcasts
 from tests.llm import corpus
 from tests.llm.corpus import documents, edited, prose, shingles_of, similar_positions
@@ -79,9 +80,27 @@ def test_pairs_and_membership_hold_every_link(spark, records):
     assert_rows(membership, enumerate(names))
 
 
+def test_copies_that_link_only_to_their_original_never_meet_in_pairs(spark, monkeypatch):
+    original, open_members = prose(0, 150).split(), []
+    texts = [original] + [
+        [f"x{n}" if at in (10 + n % 30, 50 + n % 31, 100 + n % 29) else word for at, word in words]
+        for n in range(600)
+        for words in [enumerate(original)]
+    ]
+
+    def counting(members, store):
+        open_members.append(members.where("NOT settled").count())
+        return pair_blocks(members, store)
+
+    monkeypatch.setattr(set_links, "pair_blocks", counting)
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = near_duplicate_groups(docs, Similarity(block_sets=16))
+    assert set(rows(found.select("component_id"))) == {(0,)} and open_members == [0]
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     text = prose(0, 200)
-    docs = documents(spark, [(5, text), (2, edited(text, 0, 1)), (2, edited(text, 0, 1)), (7, None)])
+    docs = documents(spark, [(5, text), *[(2, edited(text, 0, 1))] * 2, (7, None)])
     assert_rows(drop_near_duplicates(docs), [rows(docs)[1], rows(docs)[3]])
 
 

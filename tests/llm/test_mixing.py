@@ -54,7 +54,8 @@ def test_each_source_gives_its_target_in_whole_epochs_and_one_cut(spark, docs):
 
 def test_the_plan_depends_on_the_seed_and_not_on_the_partitions(spark, docs):
     def taken(table, **options):
-        return Counter(rows(plan_mix(table, cycled_weights(1), **options).select("doc_id", "taken")))
+        planned = plan_mix(table, cycled_weights(1), **options)
+        return Counter(rows(planned.select("doc_id", "taken")))
 
     first = taken(docs)
     with configured(spark, {"spark.sql.shuffle.partitions": "1"}):

@@ -42,8 +42,10 @@ def words_to_remove(records):
 
 def test_bands_reach_the_wanted_recall_at_the_threshold():
     tokens = np.random.default_rng(0).integers(-(2**63), 2**63, (5000, 100))
-    halves = [Ragged(half.ravel(), np.arange(5001) * 90) for half in (tokens[:, :90], tokens[:, 10:])]
-    left, right = (band_keys(half, *tune_bands(80, 0.99)) for half in halves)
+    left, right = (
+        band_keys(Ragged(part.ravel(), np.arange(5001) * 90), *tune_bands(80, 0.99))
+        for part in (tokens[:, :90], tokens[:, 10:])
+    )
     assert (left == right).any(axis=1).mean() > 0.985
     assert not (left[1:] == right[:-1]).any()
 
@@ -51,12 +53,12 @@ def test_bands_reach_the_wanted_recall_at_the_threshold():
 def test_removals_equal_those_of_a_plain_search(spark):
     long = prose("long", 40_000)
     texts = [
-        f"{prose(n, 5 + n)} {prose(('pasted', size).__repr__(), size)} end{n} {prose(-n, 40)}"
+        f"{prose(n, 5 + n)} {prose(str(size), size)} end{n} {prose(-n, 40)}"
         for n, size in enumerate([48, 49, 50, 51, 120] * 3, start=1)
     ]
-    texts += [f"intro{n}\n{edited(prose('hot', 200), n, 1)}\n{prose(n + 99, 60)}" for n in range(40)]
+    texts += [f"i{n}\n{edited(prose('hot', 200), n, 1)}\n{prose(n + 99, 60)}" for n in range(40)]
     texts += [prose("far", 90), edited(prose("far", 90), 0, 12), prose("far", 90).upper()]
-    texts += [prose("wrapped", 80), prose("wrapped", 80).replace(" ", "\n"), "la " * 300, "la " * 70]
+    texts += [prose("wrap", 80), prose("wrap", 80).replace(" ", "\n"), "la " * 300, "la " * 70]
     texts += [f"{prose('self', 70)}\n" * 3, None, "", " ", long, f"before {long[9:]} after"]
     records = [*enumerate(texts), (20, texts[20]), (0, texts[4]), (None, texts[2])]
 

@@ -9,7 +9,7 @@ import pytest
 from gapfit.llm.tool_calls import format_chats
 from tests.helpers import plan_of, rows, table
 
-MESSAGES = "conv_id long, turn int, role string, text string, tool_calls string, tool_call_id string"
+MESSAGES = "conv_id int, turn int, role string, text string, tool_calls string, tool_call_id string"
 PLACE = {"type": "object", "properties": {"zip": {"type": ["string", "null"]}}, "required": ["zip"]}
 TOOLS = {
     "noop": {},
@@ -50,7 +50,8 @@ def says(conv_id, turn, text, role="user"):
 
 
 def canonical(*messages):
-    return json.dumps({"messages": messages}, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    style = {"sort_keys": True, "separators": (",", ":"), "ensure_ascii": False}
+    return json.dumps({"messages": messages}, **style)
 
 
 def test_a_chat_is_canonical_whatever_its_spelling(spark, tools):
@@ -100,7 +101,8 @@ def test_arguments_are_checked_against_their_schema(spark, tools):
         ({"n": "1", "unit": "5"}, ["not_in_enum:find.unit", "wrong_type:find.n"]),
         ({"n": 0.5}, ["out_of_range:find.n", "wrong_type:find.n"]),
         ({"n": None, "m": 1}, ["unexpected:find.m", "wrong_type:find.n"]),
-        ({"n": 1, "places": [{}, {"zip": 1}]}, ["missing:find.places[].zip", "wrong_type:find.places[].zip"]),
+        ({"n": 1, "places": [{"zip": "1"}, {}]}, ["missing:find.places[].zip"]),
+        ({"n": 1, "places": [{"zip": 1}]}, ["wrong_type:find.places[].zip"]),
         ({"n": 1, "deep": [[[1]]]}, ["too_deep:find.deep[][]"]),
         ([1], ["wrong_type:find"]),
         ('{"n": ', ["malformed_arguments:find"]),
