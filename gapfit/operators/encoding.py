@@ -134,7 +134,8 @@ def assemble_features(
 def _entries(dictionary: DataFrame, column: str) -> DataFrame:
     """One column's part of a dictionary, stored so that a join is planned by its own size."""
     own = dictionary.where(f"column_name = {literal(column)}")
-    return store(own.selectExpr("label AS _label", "label_index AS _index", "label_count AS _count"))
+    renamed = own.selectExpr("label AS _label", "label_index AS _index", "label_count AS _count")
+    return store(renamed)
 
 
 def _look_up(df: DataFrame, dictionary: DataFrame, column: str) -> DataFrame:

@@ -86,7 +86,8 @@ def fill_from_earlier(
     carried = {c: f"{is_missing(df, c)} AND {old} IS NOT NULL" for c, old in olds.items()}
     missing = [f"{is_missing(df, c)} AND {old} IS NULL" for c, old in olds.items()]
     outputs = {
-        c: f"IF({carried[c]}, CAST({old} AS {type_of(df, c)}), {quote(c)})" for c, old in olds.items()
+        c: f"IF({carried[c]}, CAST({old} AS {type_of(df, c)}), {quote(c)})"
+        for c, old in olds.items()
     }
     for name, conditions in (("carried_count", carried.values()), ("missing_count", missing)):
         outputs[name] = " + ".join(f"INT({condition})" for condition in conditions) or "0"

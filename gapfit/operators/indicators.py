@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapfit.functions.moments import Scatter
-from gapfit.functions.sql import array_of, quote
+from gapfit.functions.sql import array_of, literal, quote
 from gapfit.operators.columns import cells
 from gapfit.session import run_concurrently
 
@@ -98,12 +98,18 @@ def _grouped_sums(
     """Each value's count and centred sums, the most frequent first; and each value pair's count."""
     texts = [f"STRING({quote(name)})" for name in categorical]
     sums = [f"sum_{at}" for at in range(len(numbers))]
-    centred = [f"{sql} - ({mean!r}D) AS {name}" for sql, mean, name in zip(numbers, means.tolist(), sums)]
-    by_value = cells(rows, texts, *centred).groupBy("position", "value")
-    by_value = by_value.agg(F.count("*").alias("count"), *(F.sum(name).alias(name) for name in sums))
-    both = [f"({a}, concat({x}), {b}, concat({y}))" for (a, x), (b, y) in combinations(enumerate(texts), 2)]
-    pair_type = "array<struct<first_column: int, first: string, second_column: int, second: string>>"
-    by_pair = rows.selectExpr(f"inline(CAST({array_of(both)} AS {pair_type}))")
+    centred = [f"{x} - {literal(mean)} AS {name}" for x, mean, name in zip(numbers, means, sums)]
+    by_value = (
+        cells(rows, texts, *centred)
+        .groupBy("position", "value")
+        .agg(F.count("*").alias("count"), *(F.sum(name).alias(name) for name in sums))
+    )
+    both = array_of(
+        f"({a} AS first_column, {x} AS first, {b} AS second_column, {y} AS second)"
+        for (a, x), (b, y) in combinations(enumerate(texts), 2)
+    )
+    pair = "struct<first_column: int, first: string, second_column: int, second: string>"
+    by_pair = rows.selectExpr(f"inline(CAST({both} AS array<{pair}>))")
     by_pair = by_pair.groupBy(by_pair.columns).count()
 
     def collect(groups: DataFrame) -> pd.DataFrame:

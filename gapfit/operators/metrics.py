@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapfit.functions.missing import as_number
@@ -58,12 +58,15 @@ def confusion_matrix(
     classes = f"{quote(actual)} AS actual_class", f"{quote(predicted)} AS predicted_class"
     counts = df.selectExpr(*keys, *classes).groupBy(*keys, "actual_class", "predicted_class")
     rows, hits = F.col("row_count"), F.expr("IF(actual_class = predicted_class, row_count, 0)")
-    group = Window.partitionBy(*keys)
+
+    def total(amount: Column, *within: str) -> Column:
+        return F.sum(amount).over(Window.partitionBy(*keys, *within))
+
     return counts.agg(F.count("*").alias("row_count")).withColumns(
         {
-            "actual_share": rows / F.sum(rows).over(Window.partitionBy(*keys, "actual_class")),
-            "predicted_share": rows / F.sum(rows).over(Window.partitionBy(*keys, "predicted_class")),
-            "accuracy": F.sum(hits).over(group) / F.sum(rows).over(group),
+            "actual_share": rows / total(rows, "actual_class"),
+            "predicted_share": rows / total(rows, "predicted_class"),
+            "accuracy": total(hits) / total(rows),
         }
     )
 

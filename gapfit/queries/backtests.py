@@ -63,6 +63,7 @@ def profiled_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error in each month of 2017 of a model fitted on all sales before that month."""
     sales = load_sales(spark, data_dir, 2016).union(load_sales(spark, data_dir, 2017))
+    sales = store(sales.select(LOGERROR, SALE_DATE, *REGRESSORS))
     january = datetime.date(2017, 1, 1)
     months = validation.rolling_backtest(sales, LOGERROR, REGRESSORS, SALE_DATE, january, 12)
     return months.selectExpr("month AS sale_month", "train_rows", "test_rows", "rmse", "mae")

@@ -119,7 +119,7 @@ CARRIED = [name for name in (*CATEGORICAL, *NUMERIC) if name not in DEFAULTS]
 
 
 def fill_from_previous_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 2017 parcels with gaps filled by their own 2016 values, so fewer need a mean or a draw."""
+    """The 2017 parcels with gaps filled by their own 2016 values, so that fewer need a guess."""
     parcels, earlier = (load(spark, data_dir, f"properties_{year}") for year in (2017, 2016))
     return fills.fill_from_earlier(parcels, earlier, PARCEL, CARRIED)
 

@@ -68,7 +68,10 @@ def read_csv(
         return _read(spark, path, schema, survey, options)
 
     kinds = {field.name: field.dataType.simpleString() for field in schema}
-    as_text = [StructField(f.name, StringType()) if kinds[f.name] in NOTATIONS else f for f in schema]
+    as_text = [
+        StructField(field.name, StringType()) if kinds[field.name] in NOTATIONS else field
+        for field in schema
+    ]
     typed = (
         f"{parse_as(quote(name), kind) if kind in NOTATIONS else quote(name)} AS {quote(name)}"
         for name, kind in kinds.items()
@@ -143,10 +146,11 @@ def _survey(spark: SparkSession, path: str, options: dict[str, Any]) -> _Survey:
     def chained(order: str) -> list[Column]:
         in_order = f"sort_array(collect_list(struct({order}, step))).step"
         chain = f"aggregate({in_order}, sequence(0, {_LOST}), (s, t) -> transform(s, i -> t[i]))"
-        return [F.expr(f"{chain} AS step"), *(F.max(c).alias(c) for c in ("closes", "control", "opens"))]
+        flags = [F.max(flag).alias(flag) for flag in ("opens", "closes", "control")]
+        return [F.expr(f"{chain} AS step"), *flags]
 
-    files = steps.groupBy("file", "split").agg(*chained("line")).groupBy("file").agg(*chained("split"))
-    found = files.collect()
+    splits = steps.groupBy("file", "split").agg(*chained("line"))
+    found = splits.groupBy("file").agg(*chained("split")).collect()
     spanning = [row for row in found if row.opens and row.closes]
     if broken := sorted(row.file for row in spanning if row.step[_OUTSIDE] != _OUTSIDE):
         raise ValueError(f"a quote is not closed, among values that span lines, in {broken[:10]}")

@@ -91,5 +91,6 @@ def test_a_small_dictionary_is_broadcast_beside_a_large_one(spark):
     df = spark.range(200_000).selectExpr("sha1(string(id)) AS zoning", "id % 400 AS zip")
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
         dictionary = encoding.learn_labels(df, ["zoning", "zip"])
-        plan = plan_of(encoding.index_labels(df, dictionary, "zip", "index").groupBy("index").count())
+        indexed = encoding.index_labels(df, dictionary, "zip", "index")
+        plan = plan_of(indexed.groupBy("index").count())
     assert "BroadcastHashJoin" in plan and "_salt" not in plan

@@ -127,9 +127,9 @@ def test_revenue_models_on_csv_with_spaces_in_its_names(spark, small_dir, csv_di
 
 
 def test_revenue_models_need_no_id_and_take_names_in_any_case(spark, tmp_path):
-    rows_written = spark.range(300).selectExpr("id % 5 AS P1", "id % 2 AS TYPE", "P1 + TYPE AS Revenue")
-    write_csv(rows_written, f"{tmp_path}/in")
-    compared = frame(restaurants.compare_revenue_models(spark, f"{tmp_path}/in", categorical=["Type"]))
+    path, columns = f"{tmp_path}/in", ("id % 5 AS P1", "id % 2 AS TYPE", "P1 + TYPE AS Revenue")
+    write_csv(spark.range(300).selectExpr(*columns), path)
+    compared = frame(restaurants.compare_revenue_models(spark, path, categorical=["Type"]))
     assert_about(compared.is_test.sum(), 300, 0.1)
     assert len(compared) == 300 and compared.mixed_rmse[0] < 1e-9 < compared.numeric_rmse[0]
 

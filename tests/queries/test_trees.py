@@ -80,11 +80,14 @@ def test_the_delivered_table_differs_only_in_the_filled_column(spark, small_dir,
 
 def test_evaluate_saved_tree(spark, data_dir):
     cells = frame(trees.evaluate_saved_tree(spark, data_dir))
-    old, new = (brute.read(data_dir, f"properties_{y}").dropna(subset=QUALITY) for y in (2016, 2017))
+    old = brute.read(data_dir, "properties_2016").dropna(subset=QUALITY)
+    new = brute.read(data_dir, "properties_2017").dropna(subset=QUALITY)
     returning = new.parcelid.isin(old.parcelid)
-    for name, parcels in {"training": old, "returning": new[returning], "new": new[~returning]}.items():
+    cohorts = {"training": old, "returning": new[returning], "new": new[~returning]}
+    for name, parcels in cohorts.items():
         own = cells[cells.cohort == name]
-        assert dict(own.groupby("actual_class").row_count.sum()) == dict(parcels[QUALITY].value_counts())
+        class_sizes = own.groupby("actual_class").row_count.sum()
+        assert dict(class_sizes) == dict(parcels[QUALITY].value_counts())
         for side in ("actual", "predicted"):
             totals = own.groupby(f"{side}_class").row_count.transform("sum")
             assert list(own[f"{side}_share"]) == pytest.approx(list(own.row_count / totals))
@@ -108,7 +111,8 @@ def test_fill_categories_in_turn(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "job, slack", [(imputation.sampled_tree_training, 0.08), (imputation.sampled_tree_imputation, 0.05)]
+    "job, slack",
+    [(imputation.sampled_tree_training, 0.08), (imputation.sampled_tree_imputation, 0.05)],
 )
 def test_a_sample_of_over_a_thousand_rows_gives_a_good_tree(spark, small_dir, job, slack):
     data_dir = Path(small_dir).with_name("sf0.1")
