@@ -5,10 +5,13 @@ All but the last return the columns they were given, extra ones included. An emp
 empty table, texts of any length are processed whole, and a null id ranks after all others.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gapfit.llm import bpe, jaccard_join, language_id, mixing, substring_dedup
 from gapfit.llm.queries import SOURCE_WEIGHTS, load, multilingual_tokenizer
+from gapfit.session import session_builder
 from gapfit.sources.workspace import store
 
 
@@ -67,3 +70,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    arguments = parser.parse_args()
+    session = session_builder("corpus pipeline").getOrCreate()
+    run(session, arguments.folder).write.parquet(arguments.output)
