@@ -10,11 +10,12 @@ nothing but ones in its upper bitmaps, so Spark first deals the sets into bucket
    filtering). A shingle stands for the bucket of its first holder, so a set lands in few buckets.
 """
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapfit.llm.arrays import map_texts
+from gapfit.llm.arrays import Ragged, map_texts
 from gapfit.llm.components import first_of_component
 from gapfit.llm.documents import row_key, seniority, unused_name
 from gapfit.llm.set_links import Similarity, all_links, spanning_links
@@ -37,7 +38,7 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
     """
     with scratch(docs.sparkSession) as hold:
         rows, nodes, sets, members = _deal(docs, rule, hold)
-        nodes = first_of_component(nodes, spanning_links(members, sets, rule, hold), hold)
+        nodes = hold(first_of_component(nodes, spanning_links(members, sets, rule, hold), hold))
         return store(
             rows.join(nodes.select("id", "first"), "id").selectExpr(
                 "doc_id",
@@ -88,36 +89,46 @@ def _deal(docs: DataFrame, rule: Similarity, hold: Store) -> tuple[DataFrame, ..
     nodes = hold(rows.groupBy("id", "size").agg(first.alias("first")))
 
     def shingle(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        tokens = Words(batch["text"]).shingles(rule.shingle_words).distinct()
-        return {"id": batch["id"], "size": tokens.sizes, "tokens": tokens.to_arrow()}
+        ids, tokens = _sets(batch, rule)
+        return {"id": ids, "size": tokens.sizes, "tokens": tokens.to_arrow()}
 
-    suspects = _screen(rows, nodes, rule).select("id", "first.row_key").join(texts, "row_key")
+    suspects = hold(_screen(texts, nodes, rule)).join(texts, "row_key")
     sets = hold(map_texts(suspects, shingle, "id long, size long, tokens array<long>"))
     return rows, nodes, sets, hold(_prefix_buckets(sets, rule, hold))
 
 
+def _sets(batch: pa.RecordBatch, rule: Similarity) -> tuple[np.ndarray, Ragged]:
+    """An id for each text's set of shingles, and the sets."""
+    tokens = Words(batch["text"]).shingles(rule.shingle_words).distinct()
+    return scramble(tokens.sums()), tokens
+
+
 def _summarise(texts: DataFrame, rule: Similarity) -> DataFrame:
-    """The ``id`` and ``size`` of each row's set, and the shingles that the screen looks at."""
-    share = min(1.0, _SCREEN_MARGIN * max(1, 100 - rule.percent) / 100)
+    """The ``id`` and ``size`` of each row's set. Empty sets are not equal to one another."""
 
     def summarise(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        tokens = Words(batch["text"]).shingles(rule.shingle_words).distinct()
-        return {
-            "row_key": batch["row_key"],
-            "doc_id": batch["doc_id"],
-            "id": scramble(tokens.sums()),
-            "size": tokens.sizes,
-            "screened": tokens.where(in_lowest(tokens.values, share)).to_arrow(),
-        }
+        ids, tokens = _sets(batch, rule)
+        carried = {"row_key": batch["row_key"], "doc_id": batch["doc_id"]}
+        return carried | {"id": ids, "size": tokens.sizes}
+
+    rows = map_texts(texts, summarise, "row_key long, doc_id long, id long, size long")
+    return rows.withColumn("id", F.expr("if(size > 0, id, row_key)"))
 
-    schema = "row_key long, doc_id long, id long, size long, screened array<long>"
-    return map_texts(texts, summarise, schema).withColumn("id", F.expr("if(size > 0, id, row_key)"))
 
+def _screen(texts: DataFrame, nodes: DataFrame, rule: Similarity) -> DataFrame:
+    """The first row of each set that could link if it shared all shingles not known to be its own.
+
+    The texts are shingled anew, which costs less than the disk to keep their shingles would.
+    """
+    share = min(1.0, _SCREEN_MARGIN * max(1, 100 - rule.percent) / 100)
+
+    def post(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        ids, tokens = _sets(batch, rule)
+        return {"id": ids, "tokens": tokens.where(in_lowest(tokens.values, share)).to_arrow()}
 
-def _screen(rows: DataFrame, nodes: DataFrame, rule: Similarity) -> DataFrame:
-    """The sets that could still link if they shared every shingle not known to be theirs alone."""
     alone = (
-        rows.selectExpr("id", "explode(screened) AS token")
+        map_texts(texts.select("text"), post, "id long, tokens array<long>")
+        .selectExpr("id", "explode(tokens) AS token")
         .groupBy("token")
         .agg(F.min("id").alias("id"), F.max("id").alias("last"))
         .where("id = last")
@@ -125,7 +136,7 @@ def _screen(rows: DataFrame, nodes: DataFrame, rule: Similarity) -> DataFrame:
         .agg(F.count("*").alias("alone"))
     )
     may_link = f"size > 0 AND 100 * (size - coalesce(alone, 0)) >= {rule.percent} * size"
-    return nodes.join(alone, "id", "left").where(may_link)
+    return nodes.join(alone, "id", "left").where(may_link).select("first.row_key")
 
 
 def _prefix_buckets(sets: DataFrame, rule: Similarity, hold: Store) -> DataFrame:
