@@ -56,8 +56,10 @@ def remove_repeats(
         .groupBy(F.col("row_key").alias(key))
         .agg(F.sort_array(F.collect_set(F.struct("start", "end", "is_paragraph"))).alias(name))
     )
-    # Only the texts that lose something are sent to Python.
-    cut = F.arrow_udf(_cut_texts, _CUT_SCHEMA)(F.when(F.isnotnull(name), F.col("text")), name)
+    # Only the texts that lose something are sent to Python, and only once: were the function known
+    # to be deterministic, Spark would run a second copy of it for a filter on its result.
+    cut_texts = F.arrow_udf(_cut_texts, _CUT_SCHEMA).asNondeterministic()
+    cut = cut_texts(F.when(F.isnotnull(name), F.col("text")), name)
     result = docs.withColumn(key, row_key()).join(cuts, key, "left").withColumn(name, cut)
     result = with_text(result, F.coalesce(F.col(name)["text"], F.col("text")))
     if report:
