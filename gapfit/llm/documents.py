@@ -24,6 +24,14 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def attach(docs: DataFrame, findings: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join narrow findings to documents by one plan at every size.
+
+    Findings grow with the corpus, so they are not broadcast, and a hash join sorts no texts.
+    """
+    return docs.join(findings.hint("shuffle_hash"), key, how)
+
+
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
     """Replace the text, and bring ``n_chars`` in line with it where the table has that column."""
     changes = {"text": text}

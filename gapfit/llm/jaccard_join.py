@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gapfit.llm.arrays import Ragged, map_texts
 from gapfit.llm.components import first_of_component
-from gapfit.llm.documents import row_key, seniority, unused_name
+from gapfit.llm.documents import attach, row_key, seniority, unused_name
 from gapfit.llm.set_links import Similarity, all_links, spanning_links
 from gapfit.llm.words import Words, in_lowest, scramble
 from gapfit.sources.workspace import Store, scratch, store
@@ -54,7 +54,8 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
     """Keep one row, with all its columns, of each group of `near_duplicate_groups`."""
     key = unused_name(docs, "row_key")
     kept = near_duplicate_groups(docs, rule).where("kept").select(F.col("row_key").alias(key))
-    return docs.withColumn(key, row_key()).join(kept, key, "semi").dropDuplicates([key]).drop(key)
+    rows = attach(docs.withColumn(key, row_key()), kept, key, "semi")
+    return rows.dropDuplicates([key]).drop(key)
 
 
 def similar_pairs(docs: DataFrame, rule: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
@@ -92,7 +93,7 @@ def _deal(docs: DataFrame, rule: Similarity, hold: Store) -> tuple[DataFrame, ..
         ids, tokens = _sets(batch, rule)
         return {"id": ids, "size": tokens.sizes, "tokens": tokens.to_arrow()}
 
-    suspects = hold(_screen(texts, nodes, rule)).join(texts, "row_key")
+    suspects = attach(texts, hold(_screen(texts, nodes, rule)), "row_key", "semi")
     sets = hold(map_texts(suspects, shingle, "id long, size long, tokens array<long>"))
     return rows, nodes, sets, hold(_prefix_buckets(sets, rule, hold))
 

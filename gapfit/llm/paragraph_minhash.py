@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gapfit.llm.arrays import Ragged, map_texts
 from gapfit.llm.components import first_of_component
+from gapfit.llm.documents import attach
 from gapfit.llm.set_links import Similarity, spanning_links
 from gapfit.llm.words import Words, scramble
 from gapfit.sources.workspace import Store
@@ -98,5 +99,5 @@ def _shingle_sets(texts: DataFrame, nodes: DataFrame, rule: Similarity) -> DataF
 
     places = F.collect_list(F.struct("id", "first.start", "first.end")).alias("places")
     wanted = nodes.groupBy(F.col("first.row_key").alias("row_key")).agg(places)
-    holders = texts.join(wanted, "row_key").dropDuplicates(["row_key"])
+    holders = attach(texts, wanted, "row_key").dropDuplicates(["row_key"])
     return map_texts(holders, shingle, "id long, tokens array<long>")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapfit.llm.arrays import text_slices
-from gapfit.llm.documents import row_key, seniority, unused_name, with_text
+from gapfit.llm.documents import attach, row_key, seniority, unused_name, with_text
 from gapfit.llm.paragraph_minhash import repeated_paragraphs
 from gapfit.llm.set_links import Similarity
 from gapfit.llm.verbatim_passages import repeated_passages
@@ -60,7 +60,7 @@ def remove_repeats(
     # to be deterministic, Spark would run a second copy of it for a filter on its result.
     cut_texts = F.arrow_udf(_cut_texts, _CUT_SCHEMA).asNondeterministic()
     cut = cut_texts(F.when(F.isnotnull(name), F.col("text")), name)
-    result = docs.withColumn(key, row_key()).join(cuts, key, "left").withColumn(name, cut)
+    result = attach(docs.withColumn(key, row_key()), cuts, key, "left").withColumn(name, cut)
     result = with_text(result, F.coalesce(F.col(name)["text"], F.col("text")))
     if report:
         return result.withColumns({field: F.col(name)[field] for field in _REPORT}).drop(key, name)

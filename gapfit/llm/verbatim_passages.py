@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapfit.llm.arrays import Ragged, map_texts, offsets_of, ranges
+from gapfit.llm.documents import attach
 from gapfit.llm.words import Words
 from gapfit.sources.workspace import Store
 
@@ -69,7 +70,7 @@ def repeated_passages(texts: DataFrame, width: int, store: Store) -> DataFrame:
     suspects = colliding.groupBy("row_key").agg(F.collect_set("key").alias("keys"))
 
     schema = f"{holder}, key array<long>, start array<int>"
-    expanded = store(map_texts(texts.join(suspects, "row_key"), expand, schema))
+    expanded = store(map_texts(attach(texts, suspects, "row_key"), expand, schema))
     windows = expanded.selectExpr("row_key", "seniority", "inline(arrays_zip(key, start))")
     # Windows that start within `width` words of each other overlap, and so form one span.
     return (
