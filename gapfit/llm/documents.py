@@ -24,12 +24,12 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def attach(docs: DataFrame, findings: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join narrow findings to documents by one plan at every size.
+def attach(rows: DataFrame, findings: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join narrow findings, one per key, to documents or their shingles, alike at every size.
 
-    Findings grow with the corpus, so they are not broadcast, and a hash join sorts no texts.
+    Findings grow with the corpus, so they are not broadcast, and a hash join sorts no rows.
     """
-    return docs.join(findings.hint("shuffle_hash"), key, how)
+    return rows.join(findings.hint("shuffle_hash"), key, how)
 
 
 def with_text(docs: DataFrame, text: Column) -> DataFrame:

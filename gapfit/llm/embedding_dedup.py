@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gapfit.functions.batches import row_groups
 from gapfit.llm.components import first_of_component, smallest_connected
 from gapfit.llm.documents import seniority
-from gapfit.llm.tiles import map_tiles, pair_blocks, settle_largest
+from gapfit.llm.tiles import fill_tiles, map_tiles, pair_blocks, settle_largest
 from gapfit.sources.workspace import scratch, store
 
 # Matrices of pivot scores or of candidate pairs hold at most this many numbers.
@@ -69,7 +69,7 @@ def near_duplicate_vectors(embeddings: DataFrame, index: PivotIndex = PivotIndex
             "id", "core", "length", f"explode(slice(nearest, 1, {index.lists})) AS pivot"
         ).selectExpr("*", "xxhash64(pivot, length) AS bucket", f"1 / {index.block_vectors} AS load")
         placed = pair_blocks(settle_largest(members, "core", hold), hold)
-        filled = placed.select("tile", "side", "pivot", "id").join(described, "id")
+        filled = fill_tiles(placed.select("tile", "side", "pivot", "id"), described)
         found = hold(map_tiles(filled, lambda t: _link(t, index), "id long, other long, n long"))
 
         in_core = described.where("core IS NOT NULL").select("id", "core", "copies")

@@ -12,13 +12,13 @@ nothing but ones in its upper bitmaps, so Spark first deals the sets into bucket
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapfit.llm.arrays import Ragged, map_texts
 from gapfit.llm.components import first_of_component
 from gapfit.llm.documents import attach, row_key, seniority, unused_name
-from gapfit.llm.set_links import Similarity, all_links, spanning_links
+from gapfit.llm.set_links import Similarity, all_links, prefix_buckets, spanning_links
 from gapfit.llm.words import Words, in_lowest, scramble
 from gapfit.sources.workspace import Store, scratch, store
 
@@ -95,7 +95,7 @@ def _deal(docs: DataFrame, rule: Similarity, hold: Store) -> tuple[DataFrame, ..
 
     suspects = attach(texts, hold(_screen(texts, nodes, rule)), "row_key", "semi")
     sets = hold(map_texts(suspects, shingle, "id long, size long, tokens array<long>"))
-    return rows, nodes, sets, hold(_prefix_buckets(sets, rule, hold))
+    return rows, nodes, sets, hold(prefix_buckets(sets, rule, hold))
 
 
 def _sets(batch: pa.RecordBatch, rule: Similarity) -> tuple[np.ndarray, Ragged]:
@@ -138,28 +138,3 @@ def _screen(texts: DataFrame, nodes: DataFrame, rule: Similarity) -> DataFrame:
     )
     may_link = f"size > 0 AND 100 * (size - coalesce(alone, 0)) >= {rule.percent} * size"
     return nodes.join(alone, "id", "left").where(may_link).select("first.row_key")
-
-
-def _prefix_buckets(sets: DataFrame, rule: Similarity, hold: Store) -> DataFrame:
-    """The buckets of each set: any two linked sets are together in at least one.
-
-    Shingles are ordered by their number of holders, then by their first holder. The rarest shingle
-    that two linked sets share is followed, in both, by all the rest of their overlap.
-    """
-    postings = sets.selectExpr("id", "size", "explode(tokens) AS token")
-    shared = hold(
-        postings.groupBy("token")
-        .agg(F.count("*").alias("holders"), F.min("id").alias("bucket"))
-        .where("holders > 1")
-    )
-    commonest_first = Window.partitionBy("id").orderBy(F.desc("holders"), F.desc("bucket"))
-    return (
-        postings.join(shared, "token")
-        .groupBy("id", "size", "holders", "bucket")
-        .count()
-        .withColumn("from_here", F.sum("count").over(commonest_first))
-        .withColumn("centrality", F.expr("sum(holders * count / size) OVER (PARTITION BY id)"))
-        .where(f"100 * from_here >= {rule.percent} * size")
-        .groupBy("bucket", "id", "size")
-        .agg(F.max("centrality").alias("centrality"))
-    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gapfit.llm.arrays import Ragged, map_texts
 from gapfit.llm.components import first_of_component
 from gapfit.llm.documents import attach
-from gapfit.llm.set_links import Similarity, spanning_links
+from gapfit.llm.set_links import Similarity, prefix_buckets, spanning_links
 from gapfit.llm.words import Words, scramble
 from gapfit.sources.workspace import Store
 
@@ -75,18 +75,36 @@ def repeated_paragraphs(
     nodes = store(paragraphs.groupBy("id").agg(first.alias("first")))
 
     # A bucket is named by its smallest id, so paragraphs that share several bands meet only once.
-    postings = paragraphs.selectExpr("id", "end - start AS size", "explode(keys) AS key")
+    postings = paragraphs.selectExpr("id", "explode(keys) AS key")
     collisions = postings.groupBy("key").agg(F.min("id").alias("bucket"), F.max("id").alias("last"))
     collisions = store(collisions.where("bucket != last").select("key", "bucket"))
-    colliding = postings.join(collisions, "key").groupBy("bucket", "id", "size")
+    colliding = attach(postings, collisions, "key").groupBy("bucket", "id")
     members = store(colliding.agg(F.count("*").alias("centrality")))
 
     sets = store(_shingle_sets(texts, nodes.join(members, "id", "semi"), rule))
-    keepers = store(first_of_component(nodes, spanning_links(members, sets, rule, store), store))
+    links = spanning_links(store(_thinned(members, sets, rule, store)), sets, rule, store)
+    keepers = store(first_of_component(nodes, links, store))
     repeats = paragraphs.join(keepers, "id").where("seniority > first.seniority")
     return repeats.select("row_key", "start", "end")
 
 
+def _thinned(members: DataFrame, sets: DataFrame, rule: Similarity, store: Store) -> DataFrame:
+    """The members to verify, with those of buckets over a block dealt anew by their rare shingles.
+
+    One passage inside many unlike paragraphs makes them collide. That would cost the square of
+    their number, whereas `prefix_buckets` parts them and still loses no link.
+    """
+    sizes = store(members.groupBy("bucket").count())
+    members = members.join(sizes, "bucket")
+    crowded = members.where(f"count > {rule.block_sets}")
+    small = members.where(f"count <= {rule.block_sets}").join(sets.select("id", "size"), "id")
+    small = small.selectExpr("bucket", "id", "size", "size AS reach", "centrality")
+    if sizes.where(f"count > {rule.block_sets}").isEmpty():
+        return small
+    dealt = prefix_buckets(store(sets.join(crowded, "id", "semi")), rule, store)
+    return small.unionByName(dealt.withColumn("bucket", F.xxhash64("bucket")))
+
+
 def _shingle_sets(texts: DataFrame, nodes: DataFrame, rule: Similarity) -> DataFrame:
     """The ``tokens`` of each distinct paragraph, read from the place where it ``first`` occurs."""
 
@@ -95,9 +113,9 @@ def _shingle_sets(texts: DataFrame, nodes: DataFrame, rule: Similarity) -> DataF
         origins = np.repeat(words.bounds[:-1], batch["places"].value_lengths())
         runs = tuple(origins + places.field(edge).to_numpy() for edge in ("start", "end"))
         tokens = words.shingles(rule.shingle_words, runs).distinct()
-        return {"id": places.field("id"), "tokens": tokens.to_arrow()}
+        return {"id": places.field("id"), "size": tokens.sizes, "tokens": tokens.to_arrow()}
 
     places = F.collect_list(F.struct("id", "first.start", "first.end")).alias("places")
     wanted = nodes.groupBy(F.col("first.row_key").alias("row_key")).agg(places)
     holders = attach(texts, wanted, "row_key").dropDuplicates(["row_key"])
-    return map_texts(holders, shingle, "id long, tokens array<long>")
+    return map_texts(holders, shingle, "id long, size long, tokens array<long>")

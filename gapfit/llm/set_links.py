@@ -1,25 +1,28 @@
 """Verify the exact Jaccard similarity of the token sets that share a bucket.
 
-Members are rows of ``bucket``, ``id``, ``size`` and ``centrality``, a guess at how like the rest of
-the bucket the set is. Sets are rows of ``id``, which is a hash, and sorted ``tokens``. A tile holds
-two blocks at most, however large its bucket is.
+Sets are rows of ``id``, which is a hash, ``size`` and sorted ``tokens``. Members are rows of
+``bucket``, ``id``, ``size``, ``reach`` (the largest overlap that the bucket has to find for the
+set) and ``centrality`` (a guess at how like the others it is). A tile holds two blocks at most,
+however large its bucket is.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapfit.llm import signature_tree
 from gapfit.llm.arrays import Ragged
-from gapfit.llm.tiles import map_tiles, pair_blocks, settle_largest
+from gapfit.llm.documents import attach
+from gapfit.llm.tiles import fill_tiles, map_tiles, pair_blocks, settle_largest
 from gapfit.llm.words import SHINGLE_WORDS
 from gapfit.sources.workspace import Store
 
 # About this many random members of a large bucket, and its most central one, visit every block.
 _SCOUTS = 8
+_BLOCK_STRETCH = 4
 
 
 @dataclass(frozen=True)
@@ -29,7 +32,7 @@ class Similarity:
     percent: int = 80
     shingle_words: int = SHINGLE_WORDS
     block_sets: int = 256
-    block_tokens: int = 1 << 20
+    block_tokens: int = 1 << 18
 
     def __post_init__(self):
         if not 0 < self.percent <= 100:
@@ -41,6 +44,31 @@ class Similarity:
         return F.least(share, F.lit(1.0))
 
 
+def prefix_buckets(sets: DataFrame, rule: Similarity, store: Store) -> DataFrame:
+    """Members of buckets such that any two linked sets are together in at least one.
+
+    Tokens are ordered by their number of holders, then by their first holder, which names their
+    bucket. The rarest token that two sets share is followed, in both, by the rest of their overlap.
+    """
+    postings = sets.selectExpr("id", "size", "explode(tokens) AS token")
+    shared = store(
+        postings.groupBy("token")
+        .agg(F.count("*").alias("holders"), F.min("id").alias("bucket"))
+        .where("holders > 1")
+    )
+    commonest_first = Window.partitionBy("id").orderBy(F.desc("holders"), F.desc("bucket"))
+    return (
+        attach(postings, shared, "token")
+        .groupBy("id", "size", "holders", "bucket")
+        .count()
+        .withColumn("reach", F.sum("count").over(commonest_first))
+        .withColumn("centrality", F.expr("sum(holders * count / size) OVER (PARTITION BY id)"))
+        .where(f"100 * reach >= {rule.percent} * size")
+        .groupBy("bucket", "id", "size")
+        .agg(F.max("reach").alias("reach"), F.max("centrality").alias("centrality"))
+    )
+
+
 def all_links(members: DataFrame, sets: DataFrame, rule: Similarity, store: Store) -> DataFrame:
     """Every linked pair of a bucket once, as ``id``, ``other`` and ``similarity``."""
 
@@ -50,8 +78,9 @@ def all_links(members: DataFrame, sets: DataFrame, rule: Similarity, store: Stor
         ids = tile.field("id").to_numpy()[pairs]
         return {"id": ids.min(axis=1), "other": ids.max(axis=1), "similarity": similarities}
 
-    placed = pair_blocks(members.withColumns({"load": rule.load(), "settled": F.lit(False)}), store)
-    filled = placed.select("tile", "side", "id").join(sets.select("id", "tokens"), "id")
+    members = members.withColumns({"load": rule.load(), "settled": F.lit(False)})
+    placed = pair_blocks(members, store, _BLOCK_STRETCH)
+    filled = fill_tiles(placed.select("tile", "side", "id"), sets.select("id", "tokens"))
     return map_tiles(filled, link, "id long, other long, similarity double").distinct()
 
 
@@ -68,6 +97,7 @@ def spanning_links(
     buckets = members.groupBy("bucket").agg(
         F.expr("ceil(sum(load)) AS blocks"),
         F.expr("count(*) AS n_members"),
+        F.expr("min(size) AS smallest"),
         F.expr(f"min(id) + {_SCOUTS} * pow(2, 64) / count(*) AS last_scout"),
         F.expr("max(struct(centrality, id)).id AS centre"),
     )
@@ -75,6 +105,7 @@ def spanning_links(
     visited = f"if({is_scout}, sequence(0L, blocks - 1), array(pmod(xxhash64(id), blocks)))"
     in_blocks = (
         members.join(store(buckets.where("n_members > 1")), "bucket")
+        .where(f"100 * reach >= {rule.percent} * (size + smallest - reach)")
         .selectExpr("bucket", "id", "blocks > 1 AS divided", f"explode({visited}) AS block")
         .selectExpr("xxhash64(bucket, block) AS tile", "0 AS side", "bucket", "id", "divided")
     )
@@ -92,7 +123,7 @@ def spanning_links(
     )
     grouped = grouped.join(store(names), ["bucket", "other"])
     settled = store(settle_largest(grouped.withColumn("load", rule.load()), "group", store))
-    placed = pair_blocks(settled, store)
+    placed = pair_blocks(settled, store, _BLOCK_STRETCH)
     placed = placed.selectExpr("tile", "side", "bucket", "id", "true AS divided")
     return within.union(_group_tiles(placed, sets, rule)).select("id", "other")
 
@@ -107,5 +138,5 @@ def _group_tiles(placed: DataFrame, sets: DataFrame, rule: Similarity) -> DataFr
         carried = {name: tile.field(name) for name in ("bucket", "divided", "id")}
         return carried | {"size": tokens.sizes, "other": roots}
 
-    filled = placed.join(sets.select("id", "tokens"), "id")
+    filled = fill_tiles(placed, sets.select("id", "tokens"))
     return map_tiles(filled, group, "bucket long, divided boolean, id long, size long, other long")

@@ -6,7 +6,8 @@ bucket are stored before they are joined back, since Spark can then split a hot
 """
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -15,22 +16,31 @@ from pyspark.sql import functions as F
 
 from gapfit.sources.workspace import Store
 
+_OUTPUT_ROWS = 10_000
 
-def pair_blocks(members: DataFrame, store: Store) -> DataFrame:
+
+def pair_blocks(members: DataFrame, store: Store, stretch: int = 1) -> DataFrame:
     """Send members to tiles so that any two of a bucket meet once, unless both are ``settled``.
 
     Adds ``tile`` and ``side``. In a tile of one block the side is 0 and all members are to be
     compared; in a tile of two, side -1 is to be compared with side 1. Settled members are those
     already known to belong together, so a flood of copies costs tiles in proportion to its size.
+    Where many are open, blocks grow up to `stretch` times, and members go to as many fewer tiles.
     """
+    capacity = f"least(greatest(open_load / {stretch}, 1), {stretch})"
     blocks = (
         members.groupBy("bucket")
         .agg(
-            F.expr("ceil(sum(if(settled, 0, load))) AS open_blocks"),
-            F.expr("ceil(sum(if(settled, load, 0))) AS settled_blocks"),
+            F.expr("sum(if(settled, 0, load)) AS open_load"),
+            F.expr("sum(if(settled, load, 0)) AS settled_load"),
             F.expr("count(*) AS n_members"),
         )
-        .where("n_members > 1 AND open_blocks > 0")
+        .where("n_members > 1 AND open_load > 0")
+        .selectExpr(
+            "bucket",
+            f"ceil(open_load / {capacity}) AS open_blocks",
+            f"ceil(settled_load / {capacity}) AS settled_blocks",
+        )
     )
     own_block = """
         CASE WHEN settled THEN open_blocks + pmod(xxhash64(id), settled_blocks)
@@ -60,23 +70,38 @@ def settle_largest(members: DataFrame, group: str, store: Store) -> DataFrame:
     return members.join(largest, "bucket", "left").withColumn("settled", settled).drop("largest")
 
 
+def fill_tiles(placed: DataFrame, contents: DataFrame) -> DataFrame:
+    """Give placed members the contents of their ``id``.
+
+    Near copies compress so well that Spark could take either side for small enough to broadcast.
+    """
+    return placed.join(contents.hint("merge"), "id")
+
+
 def map_tiles(
     placed: DataFrame, work: Callable[[pa.StructArray], dict[str, np.ndarray]], schema: str
 ) -> DataFrame:
     """Turn the members of each ``tile``, with all their other columns, into rows of `schema`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tiles, waiting, rows = batch["members"], [], 0
-            members = tiles.values
-            for start, end in pairwise(tiles.offsets.to_pylist()):
-                waiting.append(pa.record_batch(work(members[start:end])))
-                rows += waiting[-1].num_rows
-                if rows >= 1 << 16:
-                    yield pa.concat_batches(waiting)
-                    waiting, rows = [], 0
-            if waiting:
+        waiting, rows = [], 0
+        for _, parts in groupby(_runs(batches), key=itemgetter(0)):
+            waiting.append(pa.record_batch(work(pa.concat_arrays([part for _, part in parts]))))
+            rows += 1 + waiting[-1].num_rows
+            if rows >= _OUTPUT_ROWS:
                 yield pa.concat_batches(waiting)
+                waiting, rows = [], 0
+        if waiting:
+            yield pa.concat_batches(waiting)
+
+    # Unlike a grouped function this sends many small tiles at once, and unlike a list it can spill.
+    return placed.repartition("tile").sortWithinPartitions("tile").mapInArrow(run, schema)
+
 
-    members = F.collect_list(F.struct(*placed.drop("tile").columns)).alias("members")
-    return placed.repartition("tile").groupBy("tile").agg(members).mapInArrow(run, schema)
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.StructArray]]:
+    """Each stretch of a batch's rows that belong to one tile, with that tile."""
+    for batch in batches:
+        tiles, members = batch["tile"].to_numpy(), batch.to_struct_array()
+        cuts = np.flatnonzero(tiles[1:] != tiles[:-1]) + 1
+        for start, end in pairwise([0, *cuts.tolist(), len(tiles)]):
+            yield tiles[start], members[start:end]

@@ -66,7 +66,7 @@ def repeated_passages(texts: DataFrame, width: int, store: Store) -> DataFrame:
     holder = "row_key long, seniority long"
     signed = store(map_texts(texts, sign, f"{holder}, keys array<long>"))
     minima = signed.selectExpr("row_key", "seniority", "explode(keys) AS key")
-    colliding = minima.join(store(_held_by_several(minima)), "key", "semi")
+    colliding = attach(minima, store(_held_by_several(minima)), "key", "semi")
     suspects = colliding.groupBy("row_key").agg(F.collect_set("key").alias("keys"))
 
     schema = f"{holder}, key array<long>, start array<int>"
@@ -74,7 +74,7 @@ def repeated_passages(texts: DataFrame, width: int, store: Store) -> DataFrame:
     windows = expanded.selectExpr("row_key", "seniority", "inline(arrays_zip(key, start))")
     # Windows that start within `width` words of each other overlap, and so form one span.
     return (
-        windows.join(store(_held_by_several(windows)), "key")
+        attach(windows, store(_held_by_several(windows)), "key")
         .where("seniority > first")
         .groupBy("row_key", F.expr(f"start div {width}"))
         .agg(F.expr("bigint(min(start)) AS start"), F.expr(f"max(start) + {width}L AS end"))
