@@ -64,12 +64,12 @@ def near_duplicate_vectors(embeddings: DataFrame, index: PivotIndex = PivotIndex
                 F.min(F.struct(seniority("vec_id").alias("seniority"), "vec_id")).alias("first"),
             )
         )
-        described = hold(_describe(nodes, _choose_pivots(nodes, index), index))
-        members = described.selectExpr(
-            "id", "core", "length", f"explode(slice(nearest, 1, {index.lists})) AS pivot"
-        ).selectExpr("*", "xxhash64(pivot, length) AS bucket", f"1 / {index.block_vectors} AS load")
+        count = nodes.count()
+        pivots = _choose_pivots(nodes, count, index)
+        described = hold(_describe(nodes, pivots, index))
+        members = _inverted_lists(described, count, len(pivots), index)
         placed = pair_blocks(settle_largest(members, "core", hold), hold)
-        filled = fill_tiles(placed.select("tile", "side", "pivot", "id"), described)
+        filled = fill_tiles(placed.select("tile", "side", "pivot", "second", "id"), described)
         found = hold(map_tiles(filled, lambda t: _link(t, index), "id long, other long, n long"))
 
         in_core = described.where("core IS NOT NULL").select("id", "core", "copies")
@@ -103,13 +103,12 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _choose_pivots(nodes: DataFrame, index: PivotIndex) -> np.ndarray:
+def _choose_pivots(nodes: DataFrame, count: int, index: PivotIndex) -> np.ndarray:
     """The unit centres of the clusters in a sample, most of which are single vectors.
 
     Were a dense cluster to hold many pivots, its members would rank them at random and share few.
     So a sampled vector crowds out the later ones within twice the linking angle.
     """
-    count = nodes.count()
     wanted = min(index.max_pivots, math.ceil(4 * math.sqrt(count)))
     drawn = nodes.where(f"pmod(id, {max(1, count // (2 * wanted + 1))}) = 0").orderBy("id")
     sample = drawn.select("embedding").limit(wanted).toArrow()["embedding"]
@@ -163,6 +162,24 @@ def _describe(nodes: DataFrame, pivots: np.ndarray, index: PivotIndex) -> DataFr
     return vectors.mapInArrow(run, f"{vectors.schema.toDDL()}, {added}")
 
 
+def _inverted_lists(described: DataFrame, count: int, pivots: int, index: PivotIndex) -> DataFrame:
+    """The entries of `count` vectors in the lists of their first pivots, a ``bucket`` to a list.
+
+    Comparing a list costs the square of its length. A candidate shares further pivots, though, so
+    long lists are divided by a ``second`` one, which changes the cost and not the candidates.
+    """
+    blocks_per_list = count * index.lists / max(1, pivots) / index.block_vectors
+    can_divide = index.min_shared > 1 and pivots > index.signature_pivots**2 > 1
+    divided = can_divide and blocks_per_list > index.signature_pivots
+    seconds = "array_remove(nearest, pivot)" if divided else "array(-1)"
+    return (
+        described.selectExpr("*", f"explode(slice(nearest, 1, {index.lists})) AS pivot")
+        .selectExpr("id", "core", "length", "pivot", f"explode({seconds}) AS second")
+        .withColumn("bucket", F.xxhash64("pivot", "second", "length"))
+        .withColumn("load", F.lit(1 / index.block_vectors))
+    )
+
+
 def _candidates(tile: pa.StructArray, index: PivotIndex) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of a tile that share enough pivots, unless a core or an earlier list has them."""
     sides, nearest = tile.field("side").to_numpy(), _matrix(tile.field("nearest"))
@@ -175,7 +192,10 @@ def _candidates(tile: pa.StructArray, index: PivotIndex) -> tuple[np.ndarray, np
         return holds[left] @ holds[right].T
 
     wanted = shared(nearest, math.inf) >= min(index.min_shared, nearest.shape[1])
-    wanted &= shared(nearest[:, : index.lists], tile.field("pivot")[0].as_py()) == 0
+    pivot, second = (tile.field(name)[0].as_py() for name in ("pivot", "second"))
+    wanted &= shared(nearest[:, : index.lists], pivot) == 0
+    if second >= 0:
+        wanted &= shared(nearest, second) == (pivot < second)
     core = tile.field("core").fill_null(-1).to_numpy()
     wanted &= (core[left, None] != core[right]) | (core[right] < 0)
     rows, columns = np.nonzero(wanted if sides.any() else np.triu(wanted, 1))

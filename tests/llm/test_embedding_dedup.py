@@ -49,6 +49,14 @@ def test_a_dense_third_of_the_rows_is_counted_exactly(spark):
     assert (found.kept == (found.vec_id == found.component_id)).all()
 
 
+def test_dividing_long_lists_changes_no_result(spark):
+    random = np.random.default_rng(2)
+    originals = np.repeat(unit(random.normal(size=(600, 32))), 3, axis=0)
+    vectors = (originals + 0.04 * random.normal(size=originals.shape)).astype(np.float32)
+    whole, divided = (run(spark, vectors, PivotIndex(block_vectors=size)) for size in (512, 3))
+    assert whole.to_numpy().tolist() == divided.to_numpy().tolist() and whole.n_links.sum() > 1000
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, NAN], [float("inf"), 1.0]]
     records = [(1, [1e200, 1e200]), *[(2, [1e-200, 1e-200])] * 2, (None, [3.0, 3.1])]
