@@ -76,7 +76,7 @@ class LanguageModel:
         """The likeliest language of a text, its calibrated probability, and whether to reject."""
         logits, count, coverage = self.read(text)
         if not count or not self.languages:
-            return UNDETERMINED, 0.0, True
+            return UNDETERMINED, 0.0, not count
         chances = _softmax(logits * self.sharpness * count / (count + self.half_length))
         score = float(chances.max())
         rejected = score < self.min_score or coverage < self.min_coverage
@@ -85,9 +85,10 @@ class LanguageModel:
     def transform(self, docs: DataFrame) -> DataFrame:
         """Append ``lang_pred``, ``score`` and ``rejected`` for each whole text.
 
-        A text that is null or has no letter is ``und`` with score 0 and is rejected, as is every
-        text if no language was learned. A rejected text with letters keeps its best guess, and a
-        tie goes to the first language by name. Null ids and repeated rows pass through.
+        A text that is null or has no letter is ``und`` with score 0 and is rejected. A rejected
+        text with letters keeps its best guess, and a tie goes to the first language by name. If no
+        language was learned, all texts are ``und``, but nothing speaks against those with letters.
+        Null ids and repeated rows pass through.
         """
         name = unused_name(docs, "language")
         identified = docs.withColumn(name, self._column())

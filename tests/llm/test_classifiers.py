@@ -74,9 +74,10 @@ def test_language_of_odd_rows(spark):
     assert model.transform(documents(spark, [])).isEmpty()
 
 
-def test_without_examples_no_language_is_known(spark):
-    found = fit_language_model(documents(spark, [])).transform(documents(spark, [(1, "word")]))
-    assert rows(found.select("lang_pred", "score", "rejected")) == [("und", 0.0, True)]
+def test_without_examples_only_texts_without_letters_are_rejected(spark):
+    docs = documents(spark, [(1, "word"), (2, "42")])
+    found = fit_language_model(docs).transform(docs).select("lang_pred", "score", "rejected")
+    assert rows(found) == [("und", 0.0, False), ("und", 0.0, True)]
 
 
 def test_toxicity_of_held_out_documents(spark, large_dir):
