@@ -1,5 +1,8 @@
 """Each stage's decisions take effect, and clean documents pass untouched."""
 
+import os
+import subprocess
+import sys
 from collections import Counter
 
 import corpus_pipeline
@@ -42,3 +45,13 @@ def test_planted_faults_go_stage_by_stage(spark):
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_the_script_runs_where_tasks_cannot_import_the_package(spark, small_dir, tmp_path):
+    command = [sys.executable, corpus_pipeline.__file__, small_dir, "tokens"]
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    finished = subprocess.run(
+        command, cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=900
+    )
+    assert finished.returncode == 0, finished.stderr
+    assert not spark.read.parquet(f"{tmp_path}/tokens").where("n_tokens > 0").isEmpty()

@@ -1,5 +1,8 @@
 """The Jaccard join finds exactly the links that comparing all pairs finds."""
 
+import random
+from string import ascii_lowercase
+
 import duckdb
 import numpy as np
 import pytest
@@ -11,7 +14,9 @@ from gapfit.llm.arrays import Ragged, offsets_of
 from gapfit.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from gapfit.llm.set_links import Similarity
 from gapfit.llm.tiles import pair_blocks
-from tests.helpers import assert_rows, rows, without_broadcasts
+from gapfit.llm.words import scramble
+from gapfit.sources.workspace import store
+from tests.helpers import assert_rows, rows, table, without_broadcasts
 from tests.llm import corpus
 from tests.llm.corpus import documents, edited, prose, shingles_of, similar_positions
 
@@ -49,8 +54,8 @@ def test_the_trees_lose_no_pair(sets, percent, two_sided):
 
 
 def test_tokens_that_share_a_bit_lose_no_pair_and_unlike_sets_are_pruned():
-    random = np.random.default_rng(0)
-    halves = [random.choice(10**9, 100, replace=False).tolist() for _ in range(150)]
+    chance = np.random.default_rng(0)
+    halves = [chance.choice(10**9, 100, replace=False).tolist() for _ in range(150)]
     sets = ragged([set(part) for tokens in halves for part in (tokens[:90], tokens[10:])])
     assert signature_tree.leaves(sets).hidden.any()
     found = np.concatenate(list(signature_tree.candidates(sets, np.zeros(300, int), 80)))
@@ -80,6 +85,30 @@ def test_pairs_and_membership_hold_every_link(spark, records):
     assert_rows(membership, enumerate(names))
 
 
+def test_links_between_the_blocks_of_one_bucket_are_found(spark):
+    dense = [{*range(20), 100 + n} for n in range(60)]
+    chain = [set(range(2 * n, 2 * n + 20)) for n in range(30)]
+    couples = [set(range(1000 * (n // 2), 1000 * (n // 2) + 9 + n % 2)) for n in range(2, 62)]
+    plain = dense + chain + couples
+    ids = scramble(np.arange(len(plain))).tolist()
+    records = [(own_id, len(own), sorted(own)) for own_id, own in zip(ids, plain)]
+    sets = table(spark, "id long, size long, tokens array<long>", records)
+    members = sets.selectExpr("0L AS bucket", "id", "size", "size AS reach", "0 AS centrality")
+    links = rows(set_links.spanning_links(members, sets, Similarity(block_sets=6), store))
+    found = corpus.groups_of(len(plain), [map(ids.index, link) for link in links])
+    assert found == corpus.groups_of(len(plain), similar_positions(plain))
+
+
+def test_texts_of_many_sizes_over_few_words_lose_no_link(spark):
+    chance, rule = random.Random(0), Similarity(percent=65, shingle_words=1, block_sets=8)
+    texts = [" ".join(chance.sample(ascii_lowercase, chance.randint(3, 14))) for _ in range(400)]
+    links = similar_positions([shingles_of(text, 1) for text in texts], rule.percent)
+    found = near_duplicate_groups(documents(spark, enumerate(texts)), rule)
+    expected = list(enumerate(map(min, corpus.groups_of(len(texts), links))))
+    assert 20 < len(links) < 300
+    assert_rows(found.select("doc_id", "component_id"), expected)
+
+
 def test_copies_that_link_only_to_their_original_never_meet_in_pairs(spark, monkeypatch):
     original, open_members = prose(0, 150).split(), []
     texts = [original] + [
@@ -88,9 +117,9 @@ def test_copies_that_link_only_to_their_original_never_meet_in_pairs(spark, monk
         for words in [enumerate(original)]
     ]
 
-    def counting(members, store):
+    def counting(members, *options):
         open_members.append(members.where("NOT settled").count())
-        return pair_blocks(members, store)
+        return pair_blocks(members, *options)
 
     monkeypatch.setattr(set_links, "pair_blocks", counting)
     docs = documents(spark, enumerate(map(" ".join, texts)))
