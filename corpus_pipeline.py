@@ -18,8 +18,8 @@ from gapfit.sources.workspace import store
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from ``lang`` and drop the documents that are not clearly in one.
 
-    Null, empty and letterless texts go. A null ``lang`` does no harm, but if no row has one, no
-    language is known and nothing is kept. Repeated rows stay or go together.
+    Null, empty and letterless texts go; if no row has a ``lang``, they are all that goes. Repeated
+    rows stay or go together.
     """
     return language_id.fit_language_model(docs).drop_rejected(docs)
 
