@@ -190,11 +190,11 @@ def test_a_reloaded_delivery_doubles_no_rows(spark, tmp_path):
 def test_the_command_line_runs_where_tasks_cannot_import_the_package(spark, small_dir, tmp_path):
     package_parent = str(Path(gapfit.__file__).parent.parent)
     script = f"import sys; sys.path.append({package_parent!r}); from gapfit.cli import main; main()"
-    command = [sys.executable, "-c", script, "sampled-tree-training"]
-    command += [f"{small_dir}/properties_2016.parquet", "--fraction", "0.02", "--save", "result"]
+    command = [sys.executable, "-c", script, "complete-case-backtest", small_dir]
+    command += ["--save", "result"]
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
     finished = subprocess.run(
         command, cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=600
     )
-    assert "|parcelid" in finished.stdout, finished.stderr
+    assert "|joined_rows" in finished.stdout, finished.stderr
     assert not spark.read.parquet(f"{tmp_path}/result").isEmpty()

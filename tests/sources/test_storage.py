@@ -5,9 +5,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from gapfit.sources import filesystem
 from gapfit.sources.tables import find_table
 from gapfit.sources.versioned import VersionedTable
-from gapfit.sources.workspace import cached, small_table, store, work_path
+from gapfit.sources.workspace import cached, scratch, small_table, store, work_path
 from tests.helpers import NAN, assert_rows, rows
 
 
@@ -43,6 +44,15 @@ def test_a_local_session_gets_one_temporary_folder(tmp_path, monkeypatch):
     assert session.sparkContext.getCheckpointDir() is None
 
 
+def test_scratch_tables_go_with_their_block_and_stored_ones_stay(spark):
+    settings = spark.conf.getAll
+    with scratch(spark) as hold:
+        held = hold(spark.range(5))
+        files, kept = held.inputFiles(), store(held)
+    assert not any(filesystem.exists(spark, file) for file in files)
+    assert kept.count() == 5 and spark.conf.getAll == settings
+
+
 def test_a_cache_is_released_only_by_whoever_made_it(spark):
     df = spark.range(41)
     with cached(df):
