@@ -27,7 +27,7 @@ _SEEMS_BLANK = r"value RLIKE '\\A[\\x00-\\x20]++\\z' AND trim(value) != ''"
 _OUTSIDE, _IN_QUOTES, _LOST = range(3)
 
 
-class _Survey(NamedTuple):
+class _LineScan(NamedTuple):
     """What a scan of the lines found: files whose records span lines, and seemingly blank lines."""
 
     multiline_files: list[str]
@@ -56,16 +56,16 @@ def read_csv(
     records end, and a ValueError names the file.
     """
     options = DIALECT | options
-    survey = _survey(spark, path, options)
+    scan = _scan_lines(spark, path, options)
     if schema is None:
-        reader = spark.read.options(**options, multiLine=bool(survey.multiline_files))
-        schema = reader.csv(path, inferSchema=infer_types and not survey.multiline_files).schema
-        if infer_types and survey.multiline_files:
-            schema = _inferred(_read(spark, path, schema, survey, options))
+        reader = spark.read.options(**options, multiLine=bool(scan.multiline_files))
+        schema = reader.csv(path, inferSchema=infer_types and not scan.multiline_files).schema
+        if infer_types and scan.multiline_files:
+            schema = _inferred(_read(spark, path, schema, scan, options))
     elif isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     if not strict:
-        return _read(spark, path, schema, survey, options)
+        return _read(spark, path, schema, scan, options)
 
     kinds = {field.name: field.dataType.simpleString() for field in schema}
     as_text = [
@@ -76,7 +76,7 @@ def read_csv(
         f"{parse_as(quote(name), kind) if kind in NOTATIONS else quote(name)} AS {quote(name)}"
         for name, kind in kinds.items()
     )
-    return _read(spark, path, StructType(as_text), survey, options).selectExpr(*typed)
+    return _read(spark, path, StructType(as_text), scan, options).selectExpr(*typed)
 
 
 def read_csv_as(spark: SparkSession, path: str, layout: str, **options: Any) -> DataFrame:
@@ -114,7 +114,7 @@ def _lines(spark: SparkSession, path: str, options: dict[str, Any]) -> DataFrame
     return spark.read.options(**options).text(path)
 
 
-def _survey(spark: SparkSession, path: str, options: dict[str, Any]) -> _Survey:
+def _scan_lines(spark: SparkSession, path: str, options: dict[str, Any]) -> _LineScan:
     """Follow the quotes of every file in one parallel scan.
 
     A line that opens or closes a quote is a ``step``: for each state, the state that it leads to.
@@ -154,16 +154,16 @@ def _survey(spark: SparkSession, path: str, options: dict[str, Any]) -> _Survey:
     spanning = [row for row in found if row.opens and row.closes]
     if broken := sorted(row.file for row in spanning if row.step[_OUTSIDE] != _OUTSIDE):
         raise ValueError(f"a quote is not closed, among values that span lines, in {broken[:10]}")
-    return _Survey([row.file for row in spanning], any(row.control for row in found))
+    return _LineScan([row.file for row in spanning], any(row.control for row in found))
 
 
 def _read(
-    spark: SparkSession, path: str, schema: StructType, survey: _Survey, options: dict[str, Any]
+    spark: SparkSession, path: str, schema: StructType, scan: _LineScan, options: dict[str, Any]
 ) -> DataFrame:
     """Read each file in the way that it needs; a filter on the path prunes the others unopened."""
-    is_multiline = F.col("_metadata.file_path").isin(survey.multiline_files)
+    is_multiline = F.col("_metadata.file_path").isin(scan.multiline_files)
     parts = [spark.read.options(**options).csv(path, schema).where(~is_multiline)]
-    if survey.multiline_files:
+    if scan.multiline_files:
         # Among multiline records Spark keeps a line of spaces, as one that lacks fields.
         with_line = StructType([*schema, StructField("_malformed", StringType())])
         reader = spark.read.options(**options, columnNameOfCorruptRecord="_malformed")
@@ -171,7 +171,7 @@ def _read(
         blank_line = r"_malformed RLIKE '\\A[ \\r\\n]*+\\z'"
         no_value = f"nullif(trim(STRING({quote(schema[0].name)})), '') IS NULL"
         parts.append(records.where(f"({blank_line} AND {no_value}) IS NOT TRUE").drop("_malformed"))
-    if survey.has_control_lines:
+    if scan.has_control_lines:
         skipped = _lines(spark, path, options).where(~is_multiline).where(_SEEMS_BLANK)
         first = F.col("value").try_cast(schema[0].dataType).alias(schema[0].name)
         parts.append(skipped.select(first))
