@@ -8,10 +8,12 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# The JVM never compiles a longer method, so wide stages are better off without fused code.
-SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+# A batch on its way to Python is held several times over, outside the heap and in the worker.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
-SETTINGS = SHORT_METHODS | {
+SETTINGS = SMALL_BATCHES | {
+    # The JVM never compiles a longer method, so wide stages are better off without fused code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

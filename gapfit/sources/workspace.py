@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gapfit.functions.sql import array_literal
-from gapfit.session import configured
+from gapfit.session import SMALL_BATCHES, configured
 from gapfit.sources import filesystem
 
 Store = Callable[[DataFrame], DataFrame]
@@ -56,13 +56,14 @@ def scratch(spark: SparkSession) -> Iterator[Store]:
     """A `store` for tables that only the block needs, so a long job holds little disk at a time.
 
     The tables go to a new folder, which is removed when the block ends. During the block the
-    session frees the shuffle files of each query as it ends, not at the next garbage collection.
+    session frees the shuffle files of each query as it ends, not at the next garbage collection,
+    and sends rows to Python in small batches.
     """
     folder = work_path(spark, "scratch")
     system, location = filesystem.locate(spark, folder)
     system.mkdirs(location)
     try:
-        with configured(spark, _RELEASE_SHUFFLES):
+        with configured(spark, _RELEASE_SHUFFLES | SMALL_BATCHES):
             yield lambda df: store(df, f"{folder}/{uuid.uuid4().hex[:12]}")
     finally:
         system.delete(location, True)
