@@ -116,8 +116,9 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, with_decoded: bool = False) ->
     """Return ``doc_id`` and the token ``ids`` of each row's whole text, without a shuffle.
 
     There are no special tokens. A null or empty text has no ids, and invalid UTF-8 is encoded as
-    the replacement character. Null ids and repeated rows pass through. `with_decoded` adds the
-    bytes ``decoded`` from the ids, which saves `decode` a second trip to Python.
+    the replacement character. Null ids, repeated rows and an empty table pass through, and other
+    columns are ignored. `with_decoded` adds the bytes ``decoded`` from the ids, which saves
+    `decode` a second trip to Python.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

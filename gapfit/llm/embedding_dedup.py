@@ -48,6 +48,7 @@ def near_duplicate_vectors(embeddings: DataFrame, index: PivotIndex = PivotIndex
     smallest id that links lead to) and ``kept`` (whether that is its own). A vector that is null,
     empty or zero, or holds a null or non-finite number, links with nothing, and vectors of
     different lengths do not link. Repeated rows link with each other. A null id is kept last.
+    Other columns are ignored, and an empty table gives no rows.
     """
     is_usable = """
         exists(embedding, x -> x != 0) AND forall(embedding, x -> abs(x) < double('inf'))"""

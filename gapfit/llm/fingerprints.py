@@ -21,7 +21,8 @@ def sketch(
     """The sketch of a whole text: its retained ``hashes``, sorted, and a ``digest`` of all hashes.
 
     A text shorter than a shingle is one shingle, and a null or wordless one has none. The digest
-    tells apart texts too short to retain a hash. Equal texts have equal sketches.
+    tells apart texts too short to retain a hash. Equal texts have equal sketches. Only the text is
+    read, so other columns, repeated rows and an empty table need no care.
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"fraction must be above 0 and at most 1, not {fraction}")

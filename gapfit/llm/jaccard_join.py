@@ -34,7 +34,8 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
 
     A text shorter than a shingle is one shingle. A null or wordless text has none and links with
     nothing. Texts of any length are used whole. Rows with one id and different texts are different
-    documents, repeated rows get equal results, and a null id is the last to be kept.
+    documents, repeated rows get equal results, and a null id is the last to be kept. Other columns
+    are ignored, and an empty table gives no rows.
     """
     with scratch(docs.sparkSession) as hold:
         rows, nodes, sets, members = _deal(docs, rule, hold)

@@ -88,7 +88,7 @@ class LanguageModel:
         A text that is null or has no letter is ``und`` with score 0 and is rejected. A rejected
         text with letters keeps its best guess, and a tie goes to the first language by name. If no
         language was learned, all texts are ``und``, but nothing speaks against those with letters.
-        Null ids and repeated rows pass through.
+        Null ids, repeated rows and an empty table pass through; like-named columns are replaced.
         """
         name = unused_name(docs, "language")
         identified = docs.withColumn(name, self._column())

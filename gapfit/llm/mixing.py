@@ -42,6 +42,8 @@ def plan_mix(
     Appends ``size`` (words), ``source_size``, ``target`` (the source's) and ``taken``. A null text
     has size 0, null is a source like any other, and a source of weight 0 or without words gives
     nothing. Repeated rows count as separate documents. The order depends only on id, text and seed.
+    A text of any length can be the one that is cut. Columns that already have one of the four
+    names are replaced, and an empty table gives no rows.
     """
     name = unused_name(docs, "mix")
     planned = _with_plan(docs, name, weight, share, max_epochs, seed)

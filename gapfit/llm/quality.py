@@ -72,7 +72,8 @@ def score_quality(
     Returns ``doc_id``, the calibrated ``text_score`` and ``metadata_score``, their calibrated
     combination ``score``, and ``keep``, true from 0.5 up. A null text counts as empty, texts of
     any length are read whole, and a document may lack `page_metadata`. Null and tied labels are
-    ignored; without any label every score is 0.5. Repeated rows get equal scores.
+    ignored; without any label every score is 0.5. Repeated rows get equal scores, other columns
+    are ignored, and an empty table gives no rows.
     """
     fact_bucket = F.pmod(F.hash("fact"), F.lit(METADATA_BUCKETS))
     facts = metadata.groupBy("doc_id").agg(F.sort_array(F.collect_set(fact_bucket)).alias("facts"))

@@ -41,7 +41,9 @@ def remove_repeats(
     With `report`, every row is returned with ``removed_words``, ``removed_paragraphs`` and
     ``removed_spans`` (word positions in the old text, the end excluded). Without it no column is
     added, and rows that lost all their words go. Null and empty texts stay as they are. A document
-    may repeat itself, as may rows with one id; a null id counts as the greatest.
+    may repeat itself, as may rows with one id; a null id counts as the greatest. Texts of any
+    length are searched whole, other columns pass through unless the report replaces them, and an
+    empty table gives no rows.
     """
     texts = docs.select(row_key().alias("row_key"), seniority().alias("seniority"), "text")
     with scratch(docs.sparkSession) as hold:

@@ -53,7 +53,8 @@ def format_chats(
     Only repeated rows are dropped. Faulty calls and results stay and are named in ``problems``.
     Messages of one turn are ordered by their JSON, and those with a null id or turn are gathered
     under a null id or part. If ties put over `max_messages` in a part, it is dealt into several
-    rows, which are marked as crowded. Other columns are ignored.
+    rows, which are marked as crowded. Texts are kept whole, empty ones too. Other columns are
+    ignored, and an empty table gives no rows.
     """
     messages = _with_sorted_calls(messages)
     calls = messages.selectExpr("conv_id", "turn", "posexplode(calls) AS (step, call)")

@@ -108,7 +108,8 @@ class ToxicityModel:
         """Append the probability ``score`` of each whole text and ``predicted``, 1 from 0.5 up.
 
         What counts is the share of toxic windows, however long the text; a null or empty text has
-        none. Rows are scored on their own, so null ids and repeated rows pass through.
+        none. Rows are scored on their own, so null ids, repeated rows and an empty table pass
+        through. Columns that already have either name are replaced.
         """
 
         def score(texts: pa.Array) -> pa.Array:
