@@ -2,22 +2,28 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache
-from typing import Any
+from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gapfit.functions.sql import array_literal
-from gapfit.session import SMALL_BATCHES, configured
+from gapfit.session import SMALL_BATCHES, configured, shuffle_partitions
 from gapfit.sources import filesystem
 
-Store = Callable[[DataFrame], DataFrame]
-
 # Once a table is written, the shuffle files behind it are of no further use.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Shuffle partitions are sized for whole rows, and this many of them fill one file of keys.
+_PARTITIONS_PER_NARROW_FILE = 32
+
+
+class Store(Protocol):
+    """Writes an intermediate table and returns it. A `wide` one has more than keys and counts."""
+
+    def __call__(self, df: DataFrame, wide: bool = False) -> DataFrame: ...
 
 
 @cache
@@ -40,13 +46,16 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/gapfit-{context.applicationId}/{uuid.uuid4().hex[:12]}-{name}"
 
 
-def store(df: DataFrame, path: str | None = None) -> DataFrame:
+def store(df: DataFrame, path: str | None = None, wide: bool = True) -> DataFrame:
     """Write `df` as a new Parquet table, by default in the work folder, and return that table.
 
     The result is computed once, has a size that the optimizer knows, and outlives any executor.
+    Unless the table is `wide`, its rows are first dealt into a few files instead of many tiny ones.
     """
     spark = df.sparkSession
     path = path or work_path(spark, "table.parquet")
+    if not wide:
+        df = df.repartition(2 + shuffle_partitions(spark) // _PARTITIONS_PER_NARROW_FILE)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -64,7 +73,7 @@ def scratch(spark: SparkSession) -> Iterator[Store]:
     system.mkdirs(location)
     try:
         with configured(spark, _RELEASE_SHUFFLES | SMALL_BATCHES):
-            yield lambda df: store(df, f"{folder}/{uuid.uuid4().hex[:12]}")
+            yield lambda df, wide=False: store(df, f"{folder}/{uuid.uuid4().hex[:12]}", wide)
     finally:
         system.delete(location, True)
 

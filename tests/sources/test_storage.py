@@ -53,6 +53,11 @@ def test_scratch_tables_go_with_their_block_and_stored_ones_stay(spark):
     assert kept.count() == 5 and spark.conf.getAll == settings
 
 
+def test_a_narrow_table_is_written_to_few_files(spark):
+    keys = spark.range(100, numPartitions=20)
+    assert [len(store(keys, wide=wide).inputFiles()) for wide in (True, False)] == [20, 2]
+
+
 def test_a_cache_is_released_only_by_whoever_made_it(spark):
     df = spark.range(41)
     with cached(df):
