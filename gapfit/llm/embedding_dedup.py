@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gapfit.functions.batches import row_groups
 from gapfit.llm.components import first_of_component, smallest_connected
 from gapfit.llm.documents import seniority
-from gapfit.llm.tiles import fill_tiles, map_tiles, pair_blocks, settle_largest
+from gapfit.llm.tiles import as_load, fill_tiles, map_tiles, pair_blocks, settle_largest
 from gapfit.sources.workspace import scratch, store
 
 # Matrices of pivot scores or of candidate pairs hold at most this many numbers.
@@ -63,11 +63,12 @@ def near_duplicate_vectors(embeddings: DataFrame, index: PivotIndex = PivotIndex
                 F.first("embedding").alias("embedding"),
                 F.count("*").alias("copies"),
                 F.min(F.struct(seniority("vec_id").alias("seniority"), "vec_id")).alias("first"),
-            )
+            ),
+            wide=True,
         )
         count = nodes.count()
         pivots = _choose_pivots(nodes, count, index)
-        described = hold(_describe(nodes, pivots, index))
+        described = hold(_describe(nodes, pivots, index), wide=True)
         members = _inverted_lists(described, count, len(pivots), index)
         placed = pair_blocks(settle_largest(members, "core", hold), hold)
         filled = fill_tiles(placed.select("tile", "side", "pivot", "second", "id"), described)
@@ -177,7 +178,7 @@ def _inverted_lists(described: DataFrame, count: int, pivots: int, index: PivotI
         described.selectExpr("*", f"explode(slice(nearest, 1, {index.lists})) AS pivot")
         .selectExpr("id", "core", "length", "pivot", f"explode({seconds}) AS second")
         .withColumn("bucket", F.xxhash64("pivot", "second", "length"))
-        .withColumn("load", F.lit(1 / index.block_vectors))
+        .withColumn("load", as_load(F.lit(1 / index.block_vectors)))
     )
 
 

@@ -40,15 +40,14 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
     with scratch(docs.sparkSession) as hold:
         rows, nodes, sets, members = _deal(docs, rule, hold)
         nodes = hold(first_of_component(nodes, spanning_links(members, sets, rule, hold), hold))
-        return store(
-            rows.join(nodes.select("id", "first"), "id").selectExpr(
-                "doc_id",
-                "size AS n_shingles",
-                "first.doc_id AS component_id",
-                "row_key = first.row_key AS kept",
-                "row_key",
-            )
+        groups = rows.join(nodes.select("id", "first"), "id").selectExpr(
+            "doc_id",
+            "size AS n_shingles",
+            "first.doc_id AS component_id",
+            "row_key = first.row_key AS kept",
+            "row_key",
         )
+        return store(groups, wide=False)
 
 
 def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -95,7 +94,7 @@ def _deal(docs: DataFrame, rule: Similarity, hold: Store) -> tuple[DataFrame, ..
         return {"id": ids, "size": tokens.sizes, "tokens": tokens.to_arrow()}
 
     suspects = attach(texts, hold(_screen(texts, nodes, rule)), "row_key", "semi")
-    sets = hold(map_texts(suspects, shingle, "id long, size long, tokens array<long>"))
+    sets = hold(map_texts(suspects, shingle, "id long, size long, tokens array<long>"), wide=True)
     return rows, nodes, sets, hold(prefix_buckets(sets, rule, hold))
 
 

@@ -95,7 +95,8 @@ def _with_plan(
     ranges = store(
         keyed.select(F.col(slot).alias("slot"), "source", key_range.alias("range"), size)
         .groupBy("slot", "source", "range")
-        .agg(F.sum(size).alias("words"))
+        .agg(F.sum(size).alias("words")),
+        wide=False,
     )
     sources = ranges.groupBy("source").agg(F.sum("words").alias("source_size"))
     targets = _targets(sources, weight, share, max_epochs).withColumnRenamed("source", "owner")
@@ -104,7 +105,8 @@ def _with_plan(
         ranges.join(targets, F.expr("source <=> owner")).select(
             F.col("slot").alias(slot),
             F.struct(offset.alias("offset"), "source_size", "target").alias(name),
-        )
+        ),
+        wide=False,
     )
 
     words, source_size, target = F.col(size), F.col(name)["source_size"], F.col(name)["target"]

@@ -70,7 +70,7 @@ def repeated_paragraphs(
         }
 
     schema = "row_key long, seniority long, start long, end long, id long, keys array<long>"
-    paragraphs = store(map_texts(texts, sign, schema))
+    paragraphs = store(map_texts(texts, sign, schema), wide=True)
     first = F.min(F.struct("seniority", "row_key", "start", "end"))
     nodes = store(paragraphs.groupBy("id").agg(first.alias("first")))
 
@@ -81,7 +81,7 @@ def repeated_paragraphs(
     colliding = attach(postings, collisions, "key").groupBy("bucket", "id")
     members = store(colliding.agg(F.count("*").alias("centrality")))
 
-    sets = store(_shingle_sets(texts, nodes.join(members, "id", "semi"), rule))
+    sets = store(_shingle_sets(texts, nodes.join(members, "id", "semi"), rule), wide=True)
     links = spanning_links(store(_thinned(members, sets, rule, store)), sets, rule, store)
     keepers = store(first_of_component(nodes, links, store))
     repeats = paragraphs.join(keepers, "id").where("seniority > first.seniority")
@@ -101,7 +101,7 @@ def _thinned(members: DataFrame, sets: DataFrame, rule: Similarity, store: Store
     small = small.selectExpr("bucket", "id", "size", "size AS reach", "centrality")
     if sizes.where(f"count > {rule.block_sets}").isEmpty():
         return small
-    dealt = prefix_buckets(store(sets.join(crowded, "id", "semi")), rule, store)
+    dealt = prefix_buckets(store(sets.join(crowded, "id", "semi"), wide=True), rule, store)
     return small.unionByName(dealt.withColumn("bucket", F.xxhash64("bucket")))
 
 

@@ -90,7 +90,8 @@ def score_quality(
                 "content",
                 "coalesce(facts, array()) AS facts",
                 "label IS NULL AS unlabelled",
-            )
+            ),
+            wide=True,
         )
         examples = collect_labelled(described, labels, max_examples)
         calibration = examples[3::4]

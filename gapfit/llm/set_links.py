@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gapfit.llm import signature_tree
 from gapfit.llm.arrays import Ragged
 from gapfit.llm.documents import attach
-from gapfit.llm.tiles import fill_tiles, map_tiles, pair_blocks, settle_largest
+from gapfit.llm.tiles import as_load, fill_tiles, map_tiles, pair_blocks, settle_largest
 from gapfit.llm.words import SHINGLE_WORDS
 from gapfit.sources.workspace import Store
 
@@ -40,8 +40,7 @@ class Similarity:
 
     def load(self) -> Column:
         """The share of a block that a set of ``size`` tokens fills."""
-        share = F.greatest(F.col("size") / self.block_tokens, F.lit(1 / self.block_sets))
-        return F.least(share, F.lit(1.0))
+        return as_load(F.greatest(F.col("size") / self.block_tokens, F.lit(1 / self.block_sets)))
 
 
 def prefix_buckets(sets: DataFrame, rule: Similarity, store: Store) -> DataFrame:

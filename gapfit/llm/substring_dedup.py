@@ -47,9 +47,9 @@ def remove_repeats(
     """
     texts = docs.select(row_key().alias("row_key"), seniority().alias("seniority"), "text")
     with scratch(docs.sparkSession) as hold:
-        paragraphs = store(repeated_paragraphs(texts, min_words, rule, recall, hold))
+        paragraphs = store(repeated_paragraphs(texts, min_words, rule, recall, hold), wide=False)
     with scratch(docs.sparkSession) as hold:
-        passages = store(repeated_passages(texts, min_words, hold))
+        passages = store(repeated_passages(texts, min_words, hold), wide=False)
 
     key, name = unused_name(docs, "row_key"), unused_name(docs, "cuts")
     cuts = (

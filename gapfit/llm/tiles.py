@@ -11,7 +11,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapfit.sources.workspace import Store
@@ -19,6 +19,11 @@ from gapfit.sources.workspace import Store
 _OUTPUT_ROWS = 10_000
 
 
+def as_load(share: Column) -> Column:
+    """A share of a block as a binary fraction, whose sums are the same when a task is rerun."""
+    return F.ceil(F.least(share, F.lit(1.0)) * 2**20) / 2**20
+
+
 def pair_blocks(members: DataFrame, store: Store, stretch: int = 1) -> DataFrame:
     """Send members to tiles so that any two of a bucket meet once, unless both are ``settled``.
 
@@ -81,7 +86,7 @@ def fill_tiles(placed: DataFrame, contents: DataFrame) -> DataFrame:
 def map_tiles(
     placed: DataFrame, work: Callable[[pa.StructArray], dict[str, np.ndarray]], schema: str
 ) -> DataFrame:
-    """Turn the members of each ``tile``, with all their other columns, into rows of `schema`."""
+    """Turn the members of each ``tile``, in the order of their ids, into rows of `schema`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, rows = [], 0
@@ -95,7 +100,7 @@ def map_tiles(
             yield pa.concat_batches(waiting)
 
     # Unlike a grouped function this sends many small tiles at once, and unlike a list it can spill.
-    return placed.repartition("tile").sortWithinPartitions("tile").mapInArrow(run, schema)
+    return placed.repartition("tile").sortWithinPartitions("tile", "id").mapInArrow(run, schema)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.StructArray]]:

@@ -64,13 +64,13 @@ def repeated_passages(texts: DataFrame, width: int, store: Store) -> DataFrame:
         }
 
     holder = "row_key long, seniority long"
-    signed = store(map_texts(texts, sign, f"{holder}, keys array<long>"))
+    signed = store(map_texts(texts, sign, f"{holder}, keys array<long>"), wide=True)
     minima = signed.selectExpr("row_key", "seniority", "explode(keys) AS key")
     colliding = attach(minima, store(_held_by_several(minima)), "key", "semi")
     suspects = colliding.groupBy("row_key").agg(F.collect_set("key").alias("keys"))
 
     schema = f"{holder}, key array<long>, start array<int>"
-    expanded = store(map_texts(attach(texts, suspects, "row_key"), expand, schema))
+    expanded = store(map_texts(attach(texts, suspects, "row_key"), expand, schema), wide=True)
     windows = expanded.selectExpr("row_key", "seniority", "inline(arrays_zip(key, start))")
     # Windows that start within `width` words of each other overlap, and so form one span.
     return (
