@@ -125,6 +125,7 @@ def _grouped_sums(
         rows.sparkSession, lambda: collect(by_value), lambda: collect(by_pair)
     )
     levels = levels.sort_values(["position", "count", "value"], ascending=[True, False, True])
-    # The means are rounded, so each column's sums miss 0 by a little, which is taken out again.
-    levels[sums] -= np.outer(levels["count"], levels[sums].sum()) / levels["count"].sum()
+    # Rounding leaves each column's sums a little off 0, all of which would go to its rarest value.
+    totals = levels.groupby("position")[["count", *sums]].transform("sum")
+    levels[sums] -= totals[sums].mul(levels["count"] / totals["count"], axis=0)
     return levels.set_index(["position", "value"]), pairs.sort_values(list(pairs))

@@ -15,6 +15,7 @@ from pyspark.ml.regression import LinearRegression
 
 from gapfit.functions.moments import Moments
 from gapfit.operators import group_models, metrics, validation
+from gapfit.operators.indicators import least_norm
 from gapfit.operators.regression import LinearModel, fit_linear
 from tests import brute_force as brute
 from tests.helpers import NAN, assert_rows, frame, rows, table
@@ -140,6 +141,27 @@ def test_nested_categories_get_the_least_norm_weights(spark, noisy, count):
     assert model.train_rmse == pytest.approx(brute.rmse(data.y - expected.predict(design)))
 
 
+@given(st.integers(0, 10**6), st.integers(1, 40), st.integers(1, 60))
+@settings(deadline=None, max_examples=300)
+def test_conjugate_gradients_give_the_shortest_solution(seed, rank, width):
+    chance = np.random.default_rng(seed)
+    design = chance.normal(size=(200, rank))[:, chance.integers(rank, size=width)]
+    label, products = chance.normal(size=200), design.T @ design
+    expected = np.linalg.lstsq(design, label, rcond=1e-9)[0]
+    solution = least_norm(lambda x: products @ x / 200, design.T @ label / 200)
+    assert solution == pytest.approx(expected, abs=1e-12)
+
+
+def test_rounding_in_large_sums_does_not_reach_rare_values(spark):
+    df = spark.range(200_000).selectExpr(
+        "IF(id IN (0, 6), 'rare ' || id, STRING(id % 3)) AS kind",
+        "id % 2 AS side",
+        "IF(id = 0, 10, 0) + 3000001 * (id % 3) + 700001 * side AS y",
+    )
+    model = fit_linear(df, "y", [], ["kind", "side"])
+    assert model.level_weights["kind"]["rare 0"] == pytest.approx(10, abs=1e-3)
+
+
 def test_models_by_group_with_a_hot_a_small_and_a_null_group(spark, noisy):
     data = noisy.assign(town=["hot"] * 400 + ["flat"] * 100 + ["small"] * 29 + [None] * 71)
     data.loc[data.town == "flat", "y"] = 0.1
