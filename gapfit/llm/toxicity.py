@@ -1,13 +1,15 @@
 """Toxicity by compression distance, with one zstandard dictionary for each kind of text.
 
-Every window of a text is compressed with both dictionaries, and its *saving* is the bytes by which
-the toxic one wins. A window is a word or the beginning of one: an insult saves two to eight bytes,
-which the chance differences of a longer window drown. Toxic documents are mostly ordinary words,
-so the toxic dictionary is trained only on the stems that set them apart.
+Every window of a text is compressed with both dictionaries. Its *saving* is the share of its cost
+under the ordinary one that the toxic one avoids, so a short insult counts like a long one. A window
+is a word or the beginning of one: the chance differences of a longer window would drown the few
+bytes that an insult saves. Toxic documents are mostly ordinary words, so the toxic dictionary is
+trained only on the stems that set them apart.
 """
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -19,11 +21,13 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapfit.llm.arrays import as_strings, text_function
+from gapfit.llm.arrays import as_strings, offsets_of, text_function
 from gapfit.llm.training import Logistic, binary_labels, collect_labelled, excerpt
 
-# The savings, in bytes, at which windows are counted. Calibration gives each count its weight.
-THRESHOLDS = (1, 2, 3, 4)
+# The savings at which windows are counted. Calibration gives each count its weight.
+THRESHOLDS = (2 / 3, 1)
+# A text is judged in stretches of at most this many words, about as many as an example has.
+STRETCH_WORDS = 1000
 TOXIC_DICTIONARY_BYTES, ORDINARY_DICTIONARY_BYTES = 1 << 14, 1 << 16
 # A stem is toxic if it is this many times as frequent in toxic text.
 STEM_RATIO = 12
@@ -33,8 +37,12 @@ CALIBRATION_FOLDS = 3
 MEMO_ENTRIES = 500_000
 
 _WORD = re.compile(r"\w{1,32}")
+# Windows are framed in this, as in a dictionary, so that a whole entry costs less than a part.
+_EDGE = b"|#|"
 # zstandard stores very short inputs as they are, so a window gets a tail that always compresses.
 _TAIL = bytes(32)
+# It also finds no match in the first and last few bytes of a dictionary.
+_MARGIN = b"\1" * 8
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -44,7 +52,7 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
         hash_log=17,
         chain_log=17,
         search_log=6,
-        min_match=4,
+        min_match=6,
         strategy=zstandard.STRATEGY_LAZY2,
     )
     content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -52,7 +60,7 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 
 class Savings(dict):
-    """The saving of each word, up to the highest threshold, computed when it is first asked for."""
+    """The number of thresholds that each word's saving reaches, computed when first asked for."""
 
     def __init__(self, toxic: bytes, ordinary: bytes):
         self.dictionaries = toxic, ordinary
@@ -60,41 +68,60 @@ class Savings(dict):
 
         @lru_cache(MEMO_ENTRIES // 4)
         def lengths(window: str) -> tuple[int, int]:
-            padded = window.encode() + _TAIL
-            return len(with_toxic(padded)), len(with_ordinary(padded))
+            framed = _EDGE + window.encode() + _EDGE + _TAIL
+            return len(with_toxic(framed)), len(with_ordinary(framed))
 
         self.lengths = lengths
+        # What a window costs even if one match spans it.
+        entries = toxic.split(_EDGE)[1:-1]
+        self.overhead = max((lengths(entry.decode())[0] for entry in entries), default=0)
 
     def __reduce__(self):
         return type(self), self.dictionaries
 
     def __missing__(self, word: str) -> int:
-        saving = min(max([0, *map(self._best_saving, _WORD.findall(word))]), THRESHOLDS[-1])
+        reached = bisect_right(THRESHOLDS, max([0, *map(self._best_saving, _WORD.findall(word))]))
         if len(self) >= MEMO_ENTRIES:
             self.clear()
         if len(word) <= 64:
-            self[word] = saving
-        return saving
+            self[word] = reached
+        return reached
 
-    def _best_saving(self, letters: str) -> int:
-        """Of the whole word, and of its beginnings while one toxic match still spans them."""
-        toxic, ordinary = self.lengths(f" {letters} ")
-        best, shortest = ordinary - toxic, math.inf
+    def _saving(self, toxic: int, ordinary: int) -> float:
+        """A byte or two can be won by chance, so a cost counts as at least that of an edge."""
+        return (ordinary - toxic) / max(ordinary - self.overhead, len(_EDGE))
+
+    def _best_saving(self, letters: str) -> float:
+        """Of the whole word, and of those beginnings that one toxic match spans, edges and all."""
+        best = self._saving(*self.lengths(f" {letters} "))
         for stem in _stems(letters):
             toxic, ordinary = self.lengths(stem)
-            if toxic > shortest:
+            if toxic > self.overhead + len(_EDGE):
                 break
-            best, shortest = max(best, ordinary - toxic), toxic
+            if toxic <= self.overhead:
+                best = max(best, self._saving(toxic, ordinary))
         return best
 
-    def evidence(self, texts: Sequence[str]) -> np.ndarray:
-        """For each text and threshold, a damped percentage of the windows that reach it."""
-        counts = np.zeros((len(texts), THRESHOLDS[-1] + 1))
-        for row, text in zip(counts, texts):
-            savings = bytes(map(self.__getitem__, text.lower().split()))
-            row[:] = np.bincount(np.frombuffer(savings, np.uint8), minlength=len(row))
-        at_least = counts[:, ::-1].cumsum(axis=1)[:, ::-1]
-        return np.sqrt(np.minimum(100 * at_least[:, THRESHOLDS] / (at_least[:, :1] + 30), 3))
+    def evidence(self, words: Sequence[str]) -> list[float]:
+        """A damped percentage of the words that reach each threshold.
+
+        The last is given again, discounted if it rests on fewer than three different words.
+        """
+        reached = bytes(map(self.__getitem__, words))
+        levels = range(1, len(THRESHOLDS) + 1)
+        counts = [sum(map(reached.count, levels[at:])) for at in range(len(levels))]
+        highest = re.finditer(bytes([levels[-1]]), reached)
+        different = len({words[found.start()] for found in highest})
+        shares = [math.sqrt(min(100 * count / (len(words) + 30), 3)) for count in counts]
+        return [*shares, shares[-1] * min(different / 3, 1)]
+
+
+def _stretches(text: str) -> Iterator[list[str]]:
+    """The words of a text in stretches of even length, each of which half overlaps the next."""
+    words = text.lower().split()
+    halves = max(2, math.ceil(2 * len(words) / STRETCH_WORDS))
+    cuts = [at * len(words) // halves for at in range(halves + 1)]
+    return (words[start:end] for start, end in zip(cuts, cuts[2:]))
 
 
 @dataclass(frozen=True)
@@ -107,13 +134,15 @@ class ToxicityModel:
     def transform(self, docs: DataFrame) -> DataFrame:
         """Append the probability ``score`` of each whole text and ``predicted``, 1 from 0.5 up.
 
-        What counts is the share of toxic windows, however long the text; a null or empty text has
-        none. Rows are scored on their own, so null ids, repeated rows and an empty table pass
-        through. Columns that already have either name are replaced.
+        A text scores as its worst stretch, so clean text does not hide a toxic passage; a null or
+        empty text has no toxic window. Rows are scored on their own, so null ids, repeated rows
+        and an empty table pass through. Columns that already have either name are replaced.
         """
 
         def score(texts: pa.Array) -> pa.Array:
-            return pa.array(self.calibration.chance(self.savings.evidence(as_strings(texts))))
+            found = [[*map(self.savings.evidence, _stretches(text))] for text in as_strings(texts)]
+            chances = self.calibration.chance(np.concatenate(found))
+            return pa.array(np.maximum.reduceat(chances, offsets_of([*map(len, found)])[:-1]))
 
         scored = docs.withColumn("score", text_function(score, "double")("text"))
         return scored.withColumn("predicted", F.expr("int(score >= 0.5)"))
@@ -140,11 +169,11 @@ def fit_toxicity(
     folds = np.arange(len(examples)) % CALIBRATION_FOLDS
     savings = train(folds >= 0)
     if not is_toxic.any():
-        return ToxicityModel(savings, Logistic(np.zeros(len(THRESHOLDS)), -np.inf))
-    evidence = np.zeros((len(examples), len(THRESHOLDS)))
-    for fold in range(CALIBRATION_FOLDS):
-        unseen = [row.text for row in examples[fold::CALIBRATION_FOLDS]]
-        evidence[folds == fold] = train(folds != fold).evidence(unseen)
+        return ToxicityModel(savings, Logistic(np.zeros(len(THRESHOLDS) + 1), -np.inf))
+    unaware = [train(folds != fold) for fold in range(CALIBRATION_FOLDS)]
+    evidence = np.array(
+        [unaware[fold].evidence(row.text.lower().split()) for fold, row in zip(folds, examples)]
+    )
     importance = np.array([row.weight for row in examples])
     return ToxicityModel(savings, Logistic.fit(evidence, is_toxic, importance))
 
@@ -206,8 +235,14 @@ def _toxic_stems(toxic: list[list[str]], ordinary_words: Counter) -> dict[str, l
 
 
 def _train_dictionary(windows: list[str], size: int) -> bytes:
-    """A trained dictionary; text that fits whole needs no selection and is its own dictionary."""
-    samples = ["|".join(windows[at : at + 8]).encode() + b"|" for at in range(0, len(windows), 8)]
-    if sum(map(len, samples)) <= size:
-        return b"".join(samples) + b"|" * 8
-    return zstandard.train_dictionary(size, samples, k=24, d=6, split_point=1.0).as_bytes()
+    """A trained dictionary, less the windows that training cut in two or took again.
+
+    Text that fits whole needs no selection and is its own dictionary.
+    """
+    entries = [window.encode() for window in windows]
+    samples = [_EDGE.join(entries[at : at + 8]) + _EDGE for at in range(0, len(entries), 8)]
+    content = b"".join(samples)
+    if len(content) > size:
+        content = zstandard.train_dictionary(size, samples, k=256, d=8, split_point=1.0).as_bytes()
+    whole = filter(set(entries).__contains__, content.split(_EDGE))
+    return _EDGE.join([_MARGIN, *dict.fromkeys(whole), _MARGIN])

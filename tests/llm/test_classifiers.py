@@ -83,8 +83,8 @@ def test_without_examples_only_texts_without_letters_are_rejected(spark):
 def test_toxicity_of_held_out_documents(spark, large_dir):
     found = held_out_rows(queries.toxicity_scores(spark, large_dir), large_dir, "labels", 0, 5)
     assert (found.predicted == (found.score >= 0.5)).all()
-    assert found.predicted[found.toxic == 1].mean() > 0.85
-    assert found.toxic[found.predicted == 1].mean() > 0.9
+    assert found.predicted[found.toxic == 1].mean() > 0.92
+    assert found.toxic[found.predicted == 1].mean() > 0.97
     assert found.score.mean() == pytest.approx(found.toxic.mean(), abs=0.03)
 
 
@@ -103,6 +103,16 @@ def test_toxicity_of_odd_rows(spark):
     assert set(frame(untrained.transform(docs)).score) == {0}
 
 
+def test_a_toxic_passage_is_found_anywhere_in_a_long_clean_text(spark):
+    known = [(at, insulting(at, 100) if at < 40 else prose(at, 100)) for at in range(200)]
+    labels = spark.range(200).selectExpr("id AS doc_id", "int(id < 40) AS toxic")
+    model = fit_toxicity(documents(spark, known), labels)
+    clean, passage = prose(-1, 30_000).split(), insulting(-2, 400)
+    texts = [" ".join([*clean[:at], passage, *clean[at:]]) for at in (0, 800, 15_000, 30_000)]
+    docs = documents(spark, enumerate([" ".join(clean), *texts]))
+    assert list(frame(model.transform(docs)).predicted) == [0, 1, 1, 1, 1]
+
+
 def test_quality_of_held_out_documents(spark, large_dir):
     found = held_out_rows(queries.quality_scores(spark, large_dir), large_dir, "labels", 0, 5)
     assert found.keep[found.quality == 1].mean() > 0.98
