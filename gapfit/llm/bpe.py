@@ -34,12 +34,12 @@ class Tokenizer:
         if None in self.byte_ids:
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self.width = max(ranks.values()) + 2
-        self.merges = {
-            ranks[token[:cut]] * self.width + ranks[token[cut:]]: rank
-            for token, rank in ranks.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        }
+        # By left id, then right id: the small tables of frequent ids stay in the CPU's cache.
+        self.merges: list[dict[int, int]] = [{} for _ in range(self.width)]
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                if token[:cut] in ranks and token[cut:] in ranks:
+                    self.merges[ranks[token[:cut]]][ranks[token[cut:]]] = rank
 
     @classmethod
     def from_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> "Tokenizer":
@@ -59,27 +59,26 @@ class Tokenizer:
         stale are recognised when they come up. The id `gone` merges with nothing; it marks
         absorbed bytes and both ends of the list.
         """
-        width, rank_of, end = self.width, self.merges.get, len(piece)
-        gone = width - 1
+        merges, gone, end = self.merges, self.width - 1, len(piece)
         ids = [*map(self.byte_ids.__getitem__, piece), gone]
         following, preceding = list(range(1, end + 2)), list(range(-1, end))
         heap = [
             rank * end + at
             for at in range(end - 1)
-            if (rank := rank_of(ids[at] * width + ids[at + 1])) is not None
+            if (rank := merges[ids[at]].get(ids[at + 1])) is not None
         ]
         heapify(heap)
         while heap:
             merged, at = divmod(heappop(heap), end)
             absorbed = following[at]
-            if rank_of(ids[at] * width + ids[absorbed]) != merged:
+            if merges[ids[at]].get(ids[absorbed]) != merged:
                 continue
             before, after = preceding[at], following[absorbed]
             ids[at], ids[absorbed] = merged, gone
             following[at], preceding[after] = after, at
-            if (rank := rank_of(ids[before] * width + merged)) is not None:
+            if (rank := merges[ids[before]].get(merged)) is not None:
                 heappush(heap, rank * end + before)
-            if (rank := rank_of(merged * width + ids[after])) is not None:
+            if (rank := merges[merged].get(ids[after])) is not None:
                 heappush(heap, rank * end + at)
         return [token for token in ids if token != gone]
 
