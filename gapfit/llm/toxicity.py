@@ -14,6 +14,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -237,7 +238,8 @@ def _toxic_stems(toxic: list[list[str]], ordinary_words: Counter) -> dict[str, l
 def _train_dictionary(windows: list[str], size: int) -> bytes:
     """A trained dictionary, less the windows that training cut in two or took again.
 
-    Text that fits whole needs no selection and is its own dictionary.
+    The room that this frees goes to the windows left out, last ones first. Text that fits whole
+    needs no selection and is its own dictionary.
     """
     entries = [window.encode() for window in windows]
     samples = [_EDGE.join(entries[at : at + 8]) + _EDGE for at in range(0, len(entries), 8)]
@@ -245,4 +247,6 @@ def _train_dictionary(windows: list[str], size: int) -> bytes:
     if len(content) > size:
         content = zstandard.train_dictionary(size, samples, k=256, d=8, split_point=1.0).as_bytes()
     whole = filter(set(entries).__contains__, content.split(_EDGE))
-    return _EDGE.join([_MARGIN, *dict.fromkeys(whole), _MARGIN])
+    ranked = list(dict.fromkeys([*whole, *reversed(entries)]))
+    fitting = bisect_right(list(accumulate(len(entry + _EDGE) for entry in ranked)), size)
+    return _EDGE.join([_MARGIN, *ranked[:fitting], _MARGIN])

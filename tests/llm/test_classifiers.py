@@ -113,6 +113,14 @@ def test_a_toxic_passage_is_found_anywhere_in_a_long_clean_text(spark):
     assert list(frame(model.transform(docs)).predicted) == [0, 1, 1, 1, 1]
 
 
+def test_one_insult_in_thousands_of_examples_survives_dictionary_training(spark):
+    known = spark.range(5000).selectExpr(
+        "id AS doc_id", "id % 2 AS toxic", f"id || if(toxic = 1, ' {INSULTS[0]}', ' kari') AS text"
+    )
+    docs = documents(spark, [(1, f"so {INSULTS[0]}"), (2, "so kari")])
+    assert list(frame(fit_toxicity(known, known).transform(docs)).predicted) == [1, 0]
+
+
 def test_quality_of_held_out_documents(spark, large_dir):
     found = held_out_rows(queries.quality_scores(spark, large_dir), large_dir, "labels", 0, 5)
     assert found.keep[found.quality == 1].mean() > 0.98
