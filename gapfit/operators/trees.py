@@ -12,23 +12,27 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gapfit.functions.missing import as_number, is_integer, number_or, type_of
 from gapfit.functions.randomness import DEFAULT_SEED
-from gapfit.functions.sql import literal, quote, with_expressions
+from gapfit.functions.sql import array_literal, array_of, literal, quote, with_expressions
 from gapfit.operators.columns import select_present
 from gapfit.operators.fills import MISSING_CODE, learn_means
 from gapfit.operators.rows import split_by_null
+from gapfit.operators.screening import Indicator, contending_codes
 from gapfit.session import run_concurrently
 from gapfit.sources import filesystem
 from gapfit.sources.workspace import cached, small_table, store
 
 # The learner caches a number per row and indicator, so its partitions hold few rows.
 _MOST_TASK_ROWS, _LEAST_TASK_ROWS, _FEW_TASKS = 50_000, 2_500, 8
+# Rows times indicators: of a table that is learned with all its indicators, and of a draft.
+_FEW_CELLS, _DRAFT_CELLS = 50_000_000, 8_000_000
 
 
 @dataclass(frozen=True)
@@ -130,38 +134,30 @@ def fit_tree(
     if not row_count:
         return DecisionTree([], type_of(df, target), means)
 
-    texts = [f"text_{at}" for at in range(1 + len(codes))]
+    code_columns = [f"code_{at}" for at in range(len(codes))]
     numbers = [f"number_{at}" for at in range(len(numeric))]
-    inputs = _in_fixed_order(training, row_count).selectExpr(
+    values = [
         f"STRING({quote(target)})",
-        *(f"STRING(coalesce(BIGINT({quote(name)}), {MISSING_CODE}))" for name in codes),
+        *(f"coalesce(BIGINT({quote(name)}), {MISSING_CODE})" for name in codes),
         *(number_or(training, name, literal(means[name] or 0.0)) for name in numeric),
-        "0D",
-    )
-    with cached(inputs.toDF(*texts, *numbers, "constant")) as rows:
-        indexes = ["label", *(f"index_{at}" for at in range(len(codes)))]
-        indexer = StringIndexer(inputCols=texts, outputCols=indexes).fit(rows)
-        classes, *known_codes = indexer.labelsArray
-        # The encoder refuses a column of one code, and the learner an empty vector.
-        varying = [at for at in range(len(codes)) if len(known_codes[at]) > 1]
-        stages = [
-            OneHotEncoder(inputCol=f"index_{at}", outputCol=f"vector_{at}", dropLast=False)
-            for at in varying
-        ]
-        vectors = [stage.getOutputCol() for stage in stages]
-        stages += [
-            VectorAssembler(inputCols=[*vectors, *numbers] or ["constant"], outputCol="features"),
-            DecisionTreeClassifier(
-                maxDepth=max_depth, maxBins=max_bins, minInfoGain=1e-12, seed=DEFAULT_SEED
-            ),
-        ]
-        model = Pipeline(stages=stages).fit(indexer.transform(rows)).stages[-1]
-
-    features = [(codes[at], int(code)) for at in varying for code in known_codes[at]]
-    features += [(name, None) for name in numeric]
+    ]
+    inputs = [f"{sql} AS {name}" for sql, name in zip(values, ["text", *code_columns, *numbers])]
+    indexes = ["label", *(f"index_{at}" for at in range(len(codes)))]
+    indexer = StringIndexer(inputCols=["text", *code_columns], outputCols=indexes)
+    indexer = indexer.fit(training.selectExpr(*inputs))
+    classes, *known_codes = indexer.labelsArray
     classes = list(map(int, classes)) if is_integer(df, target) else classes
-    nodes = _nodes(model._java_obj.rootNode(), 1, features, classes)
-    return DecisionTree(sorted(nodes, key=lambda node: node.node_no), type_of(df, target), means)
+    varying = [(name, known) for name, known in zip(code_columns, known_codes) if len(known) > 1]
+    indicators = [(name, int(code)) for name, known in varying for code in known]
+
+    indexed = indexer.transform(_in_fixed_order(training, row_count).selectExpr(*inputs))
+    not_finite = " OR ".join(f"isnan({name} * 0)" for name in numbers) or "FALSE"
+    label = f"IF({not_finite}, raise_error('a tree needs finite numbers'), label) AS label"
+    with cached(indexed.selectExpr(label, *code_columns, *numbers)) as rows:
+        nodes = _grow_screened(rows, row_count, indicators, numbers, classes, max_depth, max_bins)
+    originals = dict(zip([*code_columns, *numbers], [*codes, *numeric]))
+    nodes = [replace(node, feature=originals.get(node.feature)) for node in _pruned(nodes)]
+    return DecisionTree(nodes, type_of(df, target), means)
 
 
 def fill_with_trees(
@@ -189,6 +185,109 @@ def _in_fixed_order(training: DataFrame, row_count: int) -> DataFrame:
     return training.repartition(tasks, *columns).sortWithinPartitions(*columns)
 
 
+def _grow_screened(
+    rows: DataFrame,
+    row_count: int,
+    indicators: Sequence[Indicator],
+    numbers: Sequence[str],
+    classes: Sequence[Any],
+    max_depth: int,
+    max_bins: int,
+) -> list[Node]:
+    """The nodes that the learner finds among all features, while it is given only the useful ones.
+
+    Its time and space are rows times features, yet a tree splits on few codes. A draft on a sample
+    suggests which. The tree is then grown on all rows, again with more indicators for as long as
+    one that was left out would win a node. Each repeat settles at least one more level, and the
+    draft affects only how many it takes.
+    """
+
+    def grow(part: DataFrame, offered: set[Indicator]) -> list[Node]:
+        # The learner breaks ties by position, so the features keep their order.
+        features = [indicator for indicator in indicators if indicator in offered]
+        features += [(name, None) for name in numbers]
+        return _grow(part, features, classes, max_depth, max_bins)
+
+    def contenders(nodes: list[Node]) -> tuple[set[Indicator], set[Indicator]]:
+        numbered = [replace(node, predicted=node.node_no) for node in nodes]
+        leaf = DecisionTree(numbered, "bigint", dict.fromkeys(numbers)).expression()
+        codes = list(dict.fromkeys(name for name, _ in indicators))
+        return contending_codes(rows, "label", codes, leaf, max_depth)
+
+    cell_count = row_count * len(indicators)
+    if cell_count <= _FEW_CELLS:
+        return grow(rows, set(indicators))
+    sample = rows.sample(_DRAFT_CELLS / cell_count, DEFAULT_SEED).repartition(_FEW_TASKS)
+    offered, needed = set.union(*contenders(grow(sample, set(indicators)))), set()
+    while True:
+        nodes = grow(rows, offered)
+        winners, runners_up = contenders(nodes)
+        if winners <= offered:
+            return nodes
+        needed |= winners
+        offered = needed | runners_up
+
+
+def _grow(
+    rows: DataFrame,
+    features: Sequence[tuple[str, int | None]],
+    classes: Sequence[Any],
+    max_depth: int,
+    max_bins: int,
+) -> list[Node]:
+    """Every node that Spark's learner grows for ``label`` from indicators and numbers.
+
+    ``fit`` drops splits whose sides predict alike, though a code might beat just those, and has no
+    setting against that. So this makes the call that ``fit`` makes, with pruning switched off.
+    """
+    learner = DecisionTreeClassifier(maxDepth=max_depth, maxBins=max_bins, minInfoGain=1e-12)
+    learner._transfer_params_to_java()
+    jvm = rows.sparkSession._jvm
+    arities = {at: 2 for at, (_, code) in enumerate(features) if code is not None}
+    strategy = learner._java_obj.getOldStrategy(jvm.PythonUtils.toScalaMap(arities), len(classes))
+
+    vector = array_to_vector(F.expr(_values(features)))
+    examples = rows.select("label", F.lit(1.0).alias("weight"), vector.alias("features"))
+    types = getattr(getattr(jvm.org.apache.spark.sql.catalyst, "ScalaReflection$"), "MODULE$")
+    instance = types.mirror().staticClass("org.apache.spark.ml.feature.Instance").toType()
+    instances = getattr(examples._jdf, "as")(types.encoderFor(instance, False)).rdd()
+
+    nothing, prune = jvm.scala.Option.empty(), False
+    (model,) = jvm.org.apache.spark.ml.tree.impl.RandomForest.run(
+        instances, strategy, 1, "all", DEFAULT_SEED, nothing, prune, nothing
+    )
+    return list(_nodes(model.rootNode(), 1, features, classes))
+
+
+def _values(features: Sequence[tuple[str, int | None]]) -> str:
+    """SQL for a row's indicators, column by column, followed by its numbers.
+
+    A column's indicators are cut from one constant, so the generated code does not grow with them.
+    """
+    blocks = []
+    for name in dict.fromkeys(name for name, code in features if code is not None):
+        codes = [code for column, code in features if column == name]
+        zeros = [0] * len(codes)
+        start = f"{len(codes) + 2} - INT(array_position({array_literal(codes, 'bigint')}, {name}))"
+        pattern = array_literal([*zeros, 1, *zeros], "double")
+        blocks.append(f"slice({pattern}, {start}, {len(codes)})")
+    # The learner refuses an empty vector.
+    numbers = [name for name, code in features if code is None] or ["0D"]
+    return f"concat({', '.join([*blocks, array_of(numbers)])})"
+
+
+def _pruned(nodes: Sequence[Node]) -> list[Node]:
+    """The nodes in order, without the splits below which every leaf predicts the same."""
+    kept = {node.node_no: node for node in nodes}
+    for node_no in sorted((node.node_no for node in nodes if node.feature), reverse=True):
+        left, right = kept[2 * node_no], kept[2 * node_no + 1]
+        if not (left.feature or right.feature) and left.predicted == right.predicted:
+            node = kept[node_no]
+            kept[node_no] = Node(node_no, node.row_count, left.predicted, node.gini)
+            del kept[left.node_no], kept[right.node_no]
+    return [kept[node_no] for node_no in sorted(kept)]
+
+
 def _nodes(
     fitted: Any, node_no: int, features: Sequence[tuple[str, int | None]], classes: Sequence[Any]
 ) -> Iterator[Node]:

@@ -8,6 +8,7 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
+from gapfit.operators import trees
 from gapfit.operators.stages import LeastSquares, MeanFiller, TreeFiller
 from gapfit.operators.trees import DecisionTree, fill_with_trees, fit_tree
 from gapfit.session import configured
@@ -79,6 +80,50 @@ def test_rare_codes_are_split_on_whatever_the_shuffle_partitions(spark):
     assert {77, 400} <= {node.code for node in tree.nodes}
 
 
+@pytest.fixture
+def fits(monkeypatch):
+    """The rows and the features that the learner is given, counted for each of its runs."""
+    sizes, grow = [], trees._grow
+
+    def counted(examples, features, *settings):
+        sizes.append((examples.count(), len(features)))
+        return grow(examples, features, *settings)
+
+    monkeypatch.setattr(trees, "_grow", counted)
+    return sizes
+
+
+def test_a_large_table_is_not_widened_by_codes_that_no_node_splits_on(spark, fits):
+    df = spark.range(60_000).selectExpr("id % 1000 AS code", "INT(code IN (77, 400)) AS kind")
+    tree = fit_tree(df, "kind", ["code"], [])
+    assert tree.nodes[0].row_count == 60_000
+    assert {node.code for node in tree.nodes} == {77, 400, None}
+    assert max(width for row_count, width in fits if row_count == 60_000) < 10
+
+
+def test_leaving_indicators_out_gives_the_same_tree_after_a_poor_draft(spark, monkeypatch, fits):
+    df = spark.range(6000).selectExpr(
+        "nullif(id % 150, 9) AS code",
+        "pmod(hash(id, 1), 4) AS side",
+        "pmod(hash(id, 2), 1000) AS x",
+        "IF(code IS NULL OR code = 77, 3, INT(x > 700) + INT(pmod(hash(id), 10) < side)) AS kind",
+    )
+    with_all_indicators = fit_tree(df, "kind", ["code", "side"], ["x"], max_depth=4)
+    monkeypatch.setattr(trees, "_FEW_CELLS", 3000)
+    monkeypatch.setattr(trees, "_DRAFT_CELLS", 3000)
+    fits.clear()
+    assert fit_tree(df, "kind", ["code", "side"], ["x"], max_depth=4) == with_all_indicators
+    assert sum(row_count == 6000 for row_count, _ in fits) > 1
+
+
+def test_one_row_gives_a_leaf_and_an_infinite_number_an_error(spark):
+    df = table(spark, "code int, x double, kind int", [(1, 1.0, 4), (2, float("inf"), 7)])
+    (leaf,) = fit_tree(df.where("code = 1"), "kind", ["code"], ["x"]).nodes
+    assert leaf.predicted == 4
+    with pytest.raises(Exception, match="finite numbers"):
+        fit_tree(df, "kind", ["code"], ["x"])
+
+
 def test_later_trees_see_the_earlier_fills(spark):
     records = [(1, 10, None), (2, 20, None), (0, 10, 100), (0, 20, 200), (2, None, None)]
     df = table(spark, "x int, first int, second int", records)
