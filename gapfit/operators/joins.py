@@ -21,6 +21,12 @@ _ESTIMATE_FRACTION = 0.05
 # A smaller table is read in too few partitions to salt by, so its rows are dealt out first.
 _FEW_SPLITS_BYTES = 1 << 30
 
+# A hash table cannot spill, so a task's share stays below what Spark would broadcast by default.
+_HASHED_BYTES_PER_TASK = 8 << 20
+
+# A hashed row takes more memory than a sorted one, so the other side must be this much larger.
+_HASHED_SIZE_RATIO = 3
+
 
 def join_on_key(
     observations: DataFrame,
@@ -79,9 +85,15 @@ def salted_join(
 
 
 def replace_column_by_key(df: DataFrame, newer: DataFrame, column: str, key: str) -> DataFrame:
-    """Swap `column` for its version in `newer`, in place. Rows without a match are left out."""
-    joined = join_on_key(df.drop(column), newer.select(quote(key), quote(column)), key)
-    return joined.selectExpr(*map(quote, df.columns))
+    """Swap `column` for its version in `newer`, in place. Rows without a match are left out.
+
+    Where each task can hold its share of the new values, it looks them up by hash. The wide rows
+    then pass through without being held, sorted or spilled.
+    """
+    kept, values = df.drop(column), newer.select(quote(key), quote(column))
+    if _suits_hash_join(kept, values):
+        values = values.hint("shuffle_hash")
+    return join_on_key(kept, values, key).selectExpr(*map(quote, df.columns))
 
 
 def upsert(current: DataFrame, updates: DataFrame, key: str, version: str) -> DataFrame:
@@ -126,3 +138,11 @@ def join_audit(observations: DataFrame, entities: DataFrame, key: str) -> DataFr
 def _fits_broadcast(df: DataFrame) -> bool:
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(df) <= limit
+
+
+def _suits_hash_join(probing: DataFrame, hashed: DataFrame) -> bool:
+    """Whether `hashed` is too large to broadcast, yet small per task and next to `probing`."""
+    if probing.isStreaming or _fits_broadcast(hashed):
+        return False
+    room = _HASHED_BYTES_PER_TASK * shuffle_partitions(hashed.sparkSession)
+    return estimated_bytes(hashed) <= min(room, estimated_bytes(probing) // _HASHED_SIZE_RATIO)

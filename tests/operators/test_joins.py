@@ -10,6 +10,10 @@ from gapfit.session import configured
 from tests.helpers import NAN, assert_rows, plan_of, rows, table, without_broadcasts
 
 
+def widened(df):
+    return df.selectExpr("*", *(f"xxhash64(id, {at}) AS feature_{at}" for at in range(20)))
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_the_plain_join(spark, how):
     sold = [*[("hot", 0)] * 500, (None, 1), ("a", 2), ("b", 3)]
@@ -56,6 +60,63 @@ def test_replaced_column_keeps_its_place_and_takes_gaps_too(spark):
     assert_rows(replaced, [(NAN, 1, 5), (None, 2, 6)])
 
 
+def test_replacing_a_column_does_not_sort_the_wide_rows(spark):
+    taxes = spark.range(1000).selectExpr("id", "id / 2 AS tax")
+    with without_broadcasts(spark):
+        plan = plan_of(joins.replace_column_by_key(widened(taxes), taxes, "tax", "id"))
+    assert "ShuffledHashJoin" in plan and "BuildRight" in plan and "Sort" not in plan
+
+
+@pytest.mark.parametrize(
+    "old_rows, new_rows, partitions, join",
+    [
+        (2_000_000, 1000, 8, "BroadcastHashJoin"),
+        (2_000_000, 2_000_000, 8, "ShuffledHashJoin"),
+        (2_000_000, 2_000_000, 2, "SortMergeJoin"),
+        (200_000, 2_000_000, 8, "SortMergeJoin"),
+    ],
+)
+def test_new_values_are_hashed_only_in_small_shares(spark, old_rows, new_rows, partitions, join):
+    old, new = (spark.range(n).selectExpr("id", "id / 2 AS tax") for n in (old_rows, new_rows))
+    with configured(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        replaced = joins.replace_column_by_key(widened(old), new, "tax", "id")
+        assert join in replaced._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("old_copies, new_copies", [(2, 2), (500, 2), (2, 500)])
+def test_replacing_fans_out_repeated_keys_and_drops_null_keys(spark, old_copies, new_copies):
+    before = [*[(1, 1.0)] * old_copies, (2, 2.0), (3, 3.0), (4, 4.0), (None, 5.0)]
+    after = [*[(1, 6.0)] * new_copies, (1, 7.0), (2, None), (3, NAN), (None, 8.0), (9, 9.0)]
+    old, new = (table(spark, "id int, tax double", records) for records in (before, after))
+    old = widened(old)
+    expected = rows(old.drop("tax").join(new, "id").select(old.columns))
+    with without_broadcasts(spark):
+        assert_rows(joins.replace_column_by_key(old, new, "tax", "id"), expected)
+        assert joins.replace_column_by_key(old.limit(0), new, "tax", "id").isEmpty()
+        assert joins.replace_column_by_key(old, new.limit(0), "tax", "id").isEmpty()
+
+
+def test_a_hot_key_among_the_new_values_is_hashed_in_pieces(spark):
+    taxes = spark.range(20_000, numPartitions=8).selectExpr("id", "id / 2 AS tax")
+    new = taxes.selectExpr("IF(id % 5 = 0, 7, id) AS id", "tax")
+    small_skew = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    }
+    with without_broadcasts(spark), configured(spark, small_skew):
+        replaced = joins.replace_column_by_key(widened(taxes), new, "tax", "id")
+        assert "ShuffledHashJoin(skew=true)" in plan_of(replaced)
+        assert_rows(replaced.select("id", "tax"), rows(new))
+
+
+def test_a_column_of_a_stream_can_be_replaced(spark):
+    new = spark.range(5).selectExpr("id AS value", "timestamp_seconds(id) AS timestamp")
+    stream = spark.readStream.format("rate").load()
+    assert joins.replace_column_by_key(stream, new, "timestamp", "value").isStreaming
+
+
 def test_upsert_keeps_the_highest_version(spark):
     schema = "id int, year int, score double"
     current = table(spark, schema, [(1, 1, 0.1), (2, 1, 0.2), (3, 3, 0.3), (4, 2, 0.4)])
