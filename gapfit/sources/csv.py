Read a CSV export back in one pass

Symptom: csv_write read the files it had just written twice, first only to learn which of them may be split among tasks.
Evidence: Exporting 620,000 parcels read 1,861,537 rows with 4 scans and 2 exchanges. Two runs took 17.4 and 16.7 CPU s, and an executor peaked at 1,102 and 1,244 MB.
Fix: write_csv sizes each file for one reading task and reads it whole, with a parser sized to the table's columns. Larger files and one-column tables are still searched for line breaks.
Effect: at 1 GB of input CPU 414 -> 368 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 1.85 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1382 -> 1088 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 19.71 -> 11.10 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 305 -> 388 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 1.85 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -28,10 +28,14 @@ _OUTSIDE, _IN_QUOTES, _LOST = range(3)
 
 
 class _LineScan(NamedTuple):
-    """What a scan of the lines found: files whose records span lines, and seemingly blank lines."""
+    """What a scan of the lines found: files whose records span lines, and seemingly blank lines.
+
+    If it was allowed to leave files out, `is_trusted` selects them.
+    """
 
     multiline_files: list[str]
     has_control_lines: bool
+    is_trusted: Column | None
 
 
 def read_csv(
@@ -41,6 +45,7 @@ def read_csv(
     *,
     infer_types: bool = True,
     strict: bool = False,
+    trusted_bytes: int = 0,
     **options: Any,
 ) -> DataFrame:
     """Read a CSV file or a folder of them.
@@ -54,13 +59,17 @@ def read_csv(
     Files are split among tasks, except those whose values hold line breaks. A quote that is never
     closed spoils only its own line. If its file also has real line breaks, nothing tells where its
     records end, and a ValueError names the file.
+
+    Finding line breaks takes an extra pass. Files of up to `trusted_bytes` are spared it and go
+    unsplit; the caller vouches that they close every quote and have no blank lines.
     """
     options = DIALECT | options
-    scan = _scan_lines(spark, path, options)
+    scan = _scan_lines(spark, path, options, trusted_bytes)
     if schema is None:
-        reader = spark.read.options(**options, multiLine=bool(scan.multiline_files))
-        schema = reader.csv(path, inferSchema=infer_types and not scan.multiline_files).schema
-        if infer_types and scan.multiline_files:
+        may_span_lines = bool(scan.multiline_files or trusted_bytes)
+        reader = spark.read.options(**options, multiLine=may_span_lines)
+        schema = reader.csv(path, inferSchema=infer_types and not may_span_lines).schema
+        if infer_types and may_span_lines:
             schema = _inferred(_read(spark, path, schema, scan, options))
     elif isinstance(schema, str):
         schema = StructType.fromDDL(schema)
@@ -93,37 +102,70 @@ def read_csv_as(spark: SparkSession, path: str, layout: str, **options: Any) ->
     return inferred.toDF(*wanted.names).to(wanted)
 
 
-def save_csv(df: DataFrame, path: str, *, single_file: bool = False) -> None:
+def save_csv(
+    df: DataFrame, path: str, *, single_file: bool = False, rows_per_file: int | None = None
+) -> None:
     """Write a new folder of CSV files.
 
     Outer spaces, quotes, line breaks, NaN and every digit survive; an empty string reads as null.
-    Every task writes its own file. With `single_file` one task writes all rows, which only suits a
-    small result; the work before the write stays parallel.
+    Every task writes its own file, and starts another after `rows_per_file`. With `single_file` one
+    task writes all rows, which only suits a small result; the work before the write stays parallel.
     """
     writer = (df.repartition(1) if single_file else df).write
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
     writer.options(**DIALECT, **_KEEP_SPACES).csv(path, lineSep="\n")
 
 
 def write_csv(df: DataFrame, path: str, *, single_file: bool = False) -> DataFrame:
-    """`save_csv`, and return the rows that the files hold, read back with the same types."""
-    save_csv(df, path, single_file=single_file)
-    return read_csv(df.sparkSession, path, df.schema, lineSep="\n")
+    """`save_csv`, and return the rows that the files hold, read back with the same types.
+
+    Files are sized for one reading task, so they need no search for line breaks. A larger one,
+    from long texts or `single_file`, is searched and split like any other.
+    """
+    spark, rows_per_file = df.sparkSession, None if single_file else _rows_per_file(df)
+    save_csv(df, path, single_file=single_file, rows_per_file=rows_per_file)
+    # A row of one column has no comma, and so can be written as a blank line.
+    trusted_bytes = _split_bytes(spark) if len(df.columns) > 1 else 0
+    # The parser sets aside room for `maxColumns` fields anew for every file.
+    options = {"lineSep": "\n", "maxColumns": len(df.columns)}
+    return read_csv(spark, path, df.schema, trusted_bytes=trusted_bytes, **options)
+
+
+def _split_bytes(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
+def _rows_per_file(df: DataFrame) -> int:
+    """The rows that fit one split if text doubles their size, or the session's lower limit."""
+    line_bytes = 2 * df._jdf.schema().defaultSize() + len("\n")
+    fitting = max(1, _split_bytes(df.sparkSession) // line_bytes)
+    limit = int(df.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile"))
+    return min(fitting, limit) if limit > 0 else fitting
 
 
 def _lines(spark: SparkSession, path: str, options: dict[str, Any]) -> DataFrame:
     return spark.read.options(**options).text(path)
 
 
-def _scan_lines(spark: SparkSession, path: str, options: dict[str, Any]) -> _LineScan:
-    """Follow the quotes of every file in one parallel scan.
+def _scan_lines(
+    spark: SparkSession, path: str, options: dict[str, Any], trusted_bytes: int
+) -> _LineScan:
+    """Follow the quotes of every file larger than `trusted_bytes` in one parallel scan.
 
     A line that opens or closes a quote is a ``step``: for each state, the state that it leads to.
     Steps are chained in order within each split, and the splits' within each file.
     """
+    lines, is_trusted = _lines(spark, path, options), None
+    if trusted_bytes:
+        is_trusted = F.col("_metadata.file_size") <= trusted_bytes
+        lines = lines.where(~is_trusted)
+        if lines.rdd.getNumPartitions() == 0:
+            return _LineScan([], has_control_lines=False, is_trusted=F.lit(True))
+
     reopens = ends_inside_quotes("""('"' || value)""")
     steps = (
-        _lines(spark, path, options)
-        .selectExpr(
+        lines.selectExpr(
             "_metadata.file_path AS file",
             "_metadata.file_block_start AS split",
             "monotonically_increasing_id() AS line",
@@ -154,15 +196,19 @@ def _scan_lines(spark: SparkSession, path: str, options: dict[str, Any]) -> _Lin
     spanning = [row for row in found if row.opens and row.closes]
     if broken := sorted(row.file for row in spanning if row.step[_OUTSIDE] != _OUTSIDE):
         raise ValueError(f"a quote is not closed, among values that span lines, in {broken[:10]}")
-    return _LineScan([row.file for row in spanning], any(row.control for row in found))
+    return _LineScan([row.file for row in spanning], any(row.control for row in found), is_trusted)
 
 
 def _read(
     spark: SparkSession, path: str, schema: StructType, scan: _LineScan, options: dict[str, Any]
 ) -> DataFrame:
-    """Read each file in the way that it needs; a filter on the path prunes the others unopened."""
+    """Read each file in the way that it needs; a filter on metadata prunes the others unopened."""
     is_multiline = F.col("_metadata.file_path").isin(scan.multiline_files)
-    parts = [spark.read.options(**options).csv(path, schema).where(~is_multiline)]
+    is_split = ~is_multiline if scan.is_trusted is None else ~is_multiline & ~scan.is_trusted
+    parts = [spark.read.options(**options).csv(path, schema).where(is_split)]
+    if scan.is_trusted is not None:
+        whole = spark.read.options(**options).csv(path, schema, multiLine=True)
+        parts.append(whole.where(scan.is_trusted))
     if scan.multiline_files:
         # Among multiline records Spark keeps a line of spaces, as one that lacks fields.
         with_line = StructType([*schema, StructField("_malformed", StringType())])
@@ -172,7 +218,7 @@ def _read(
         no_value = f"nullif(trim(STRING({quote(schema[0].name)})), '') IS NULL"
         parts.append(records.where(f"({blank_line} AND {no_value}) IS NOT TRUE").drop("_malformed"))
     if scan.has_control_lines:
-        skipped = _lines(spark, path, options).where(~is_multiline).where(_SEEMS_BLANK)
+        skipped = _lines(spark, path, options).where(is_split).where(_SEEMS_BLANK)
         first = F.col("value").try_cast(schema[0].dataType).alias(schema[0].name)
         parts.append(skipped.select(first))
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
